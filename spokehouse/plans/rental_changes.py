@@ -1,0 +1,74 @@
+"""Merging the log of opened, closed, corrected and cancelled rentals into the stored rentals."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokehouse.model.operational import CHANGE_ID, CHANGED_AT, RENTALS
+from spokehouse.model.table import Table
+from spokehouse.operators.dedupe import CHANGE_ORDER, latest_changes
+from spokehouse.operators.joins import matching
+from spokehouse.operators.merge import stage_upsert
+from spokehouse.session import concurrently
+from spokehouse.sources.scratch import measured_snapshot, scratch_scope
+from spokehouse.sources.store import Load, Store
+
+# The last change applied to each rental. It outlives a deleted rental, so that an older change cannot revive it.
+APPLIED_CHANGES = Table(
+    "applied_rental_changes", (RENTALS["rental_id"], CHANGED_AT, CHANGE_ID), partition_by=RENTALS.partition_by
+)
+
+
+@dataclass(frozen=True)
+class StagedMerge:
+    """The changes that take effect, one per rental, and the two loads that apply them."""
+
+    changes: DataFrame
+    count: int
+    rentals: Load
+    applied: Load
+
+
+def merge_rental_changes(store: Store, changes: DataFrame) -> int:
+    """Apply a batch of changes in one step and return the number of rentals affected.
+
+    Each rental's latest change decides, so batches may overlap, repeat or come in any order.
+    """
+    with scratch_scope(store.spark):
+        merge = stage_merge(store, changes)
+        store.publish(merge.rentals, merge.applied)
+    return merge.count
+
+
+def stage_merge(store: Store, changes: DataFrame) -> StagedMerge:
+    """Stage the inserts, updates and deletes of the changes that are newer than any applied so far."""
+    store.create(RENTALS, APPLIED_CHANGES)
+    position = F.struct(*CHANGE_ORDER)
+    applied = matching(store.read(APPLIED_CHANGES), changes, "rental_id").select("rental_id", position.alias("_applied"))
+    newer, count = measured_snapshot(
+        latest_changes(changes, "rental_id")
+        .join(applied, "rental_id", "left")
+        .where(F.col("_applied").isNull() | (position > F.col("_applied")))
+        .drop("_applied")
+    )
+    if not count:
+        return StagedMerge(newer, 0, Load(RENTALS), Load(APPLIED_CHANGES))
+
+    surviving = newer.where(~F.col("is_deleted")).withColumn("recorded_at", F.localtimestamp())
+    loads = concurrently(
+        store.spark,
+        [
+            lambda: stage_upsert(store, RENTALS, newer, surviving, ["rental_id"]),
+            lambda: stage_upsert(store, APPLIED_CHANGES, newer, newer, ["rental_id"]),
+        ],
+    )
+    return StagedMerge(newer, count, *loads)
+
+
+def rentals_with_last_change(store: Store) -> DataFrame:
+    """The stored rentals with ``last_change_id``, which is null for those that no change has touched."""
+    applied = store.read(APPLIED_CHANGES).select("rental_id", F.col("change_id").alias("last_change_id"))
+    return store.read(RENTALS).join(applied, "rental_id", "left")
