@@ -16,30 +16,26 @@ from spokehouse.sources.uploads import HEADER_LINE, MALFORMED, lines_of, parse_l
 
 
 def record_faults(lines: DataFrame, problems: Collection[str], tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
-    """Every fault of the given kinds in uploaded lines, found in one pass without a shuffle.
+    """Every fault of the given kinds in uploaded lines, found without a shuffle.
 
     Columns: ``file_name``, ``line_no``, ``table_name``, ``field_no``, ``column_name``, ``problem`` and
     ``raw_value``. A malformed line is reported once, whole, as field 0; its fields are not looked at.
     """
+    wanted = ", ".join(f"'{problem}'" for problem in problems)
+
+    def fault(field_no: int, column: str, problem: str, raw_value: str) -> str:
+        details = f"{field_no} AS field_no, {column} AS column_name, {problem} AS problem, {raw_value} AS raw_value"
+        return f"if({problem} IN ({wanted}), struct({details}), NULL)"
 
     def faults(table: Table) -> DataFrame:
-        def fault(field_no: int, column: str | None, problem, raw_value: str):
-            details = F.struct(
-                F.lit(field_no).alias("field_no"),
-                F.lit(column).cast("string").alias("column_name"),
-                problem.alias("problem"),
-                F.col(raw_value).alias("raw_value"),
-            )
-            return F.when(problem.isin(*problems), details)
-
-        per_field = (
-            fault(field_no, field.name, F.col(f"{field.name}_problem"), f"{field.name}_text")
+        per_field = ", ".join(
+            fault(field_no, f"'{field.name}'", f"{field.name}_problem", f"{field.name}_text")
             for field_no, field in enumerate(table.upload_fields, start=1)
         )
-        whole_line = F.array(fault(0, None, F.lit(MALFORMED), "line_text"))
-        found = F.array_compact(F.when(F.col("well_formed"), F.array(*per_field)).otherwise(whole_line))
-        fields = with_fields(_records_of(lines, table), table).select("file_name", "line_no", found.alias("_found"))
-        return fields.select("file_name", "line_no", F.lit(table.name).alias("table_name"), F.inline_outer("_found"))
+        whole_line = fault(0, "CAST(NULL AS STRING)", f"'{MALFORMED}'", "line_text")
+        found = f"inline(if(well_formed, array({per_field}), array({whole_line})))"
+        fields = with_fields(_records_of(lines, table), table)
+        return fields.selectExpr("file_name", "line_no", f"'{table.name}' AS table_name", found)
 
     return union_all(map(faults, tables)).where(F.col("problem").isNotNull())
 

@@ -181,11 +181,13 @@ def daily_utilisation(rentals: DataFrame, bikes: DataFrame) -> DataFrame:
     piece = seconds_between(F.greatest("start_time", midnight), F.least("end_time", next_midnight))
     ridden = (
         rentals.where(is_completed_ride())
-        .join(bikes.select(BIKE, "bike_type"), BIKE)
         .withColumn("date", each_date(F.to_date("start_time"), F.to_date("end_time")))
         .where(F.col("end_time") > midnight)
+        .groupBy(BIKE, "date")
+        .agg(F.sum(piece).alias("seconds"))
+        .join(bikes.select(BIKE, "bike_type"), BIKE)
         .groupBy("bike_type", "date")
-        .agg(F.sum(piece).cast(SECONDS_TOTAL).alias("ridden_seconds"), F.count_distinct(BIKE).alias("bikes_used"))
+        .agg(F.sum("seconds").cast(SECONDS_TOTAL).alias("ridden_seconds"), F.count("*").alias("bikes_used"))
     )
     fleet = bikes.groupBy("bike_type").agg(F.count("*").alias("fleet_size"))
     utilisation = ratio(F.col("ridden_seconds"), F.col("fleet_size") * SECONDS_PER_DAY)

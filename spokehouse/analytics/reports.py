@@ -115,12 +115,18 @@ def weekend_use_by_bike_type(warehouse: Store, year: int) -> DataFrame:
     bikes = warehouse.read(DIM_BIKES).select("bike_id", "bike_type_id")
     return (
         _facts(warehouse, FACT_RENTALS, year)
+        .groupBy("bike_id", "quarter", "is_weekend")
+        .agg(
+            F.count("*").alias("rentals"),
+            F.count("duration_minutes").alias("closed"),
+            F.sum("duration_minutes").alias("minutes"),
+        )
         .join(bikes, "bike_id")
         .groupBy("bike_type_id", "quarter", "is_weekend")
         .agg(
-            F.count("*").alias("rentals"),
-            F.count_distinct("bike_id").alias("bikes"),
-            F.avg("duration_minutes").alias("mean_minutes"),
+            F.sum("rentals").alias("rentals"),
+            F.count("*").alias("bikes"),
+            ratio(F.sum("minutes"), F.sum("closed")).alias("mean_minutes"),
         )
         .join(warehouse.read(DIM_BIKE_TYPES), "bike_type_id")
         .select("bike_type", "quarter", "is_weekend", "hourly_rate", "rentals", "bikes", "mean_minutes")

@@ -1,4 +1,4 @@
-"""Strict reading of CSV text.
+"""SQL expressions for the strict reading of CSV text.
 
 Spark's CSV reader forgives stray quotes, skips empty lines and trims numbers. An upload with any of
 those has to be refused, so lines are split and values recognised with the patterns here.
@@ -6,11 +6,9 @@ those has to be refused, so lines are split and values recognised with the patte
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from spokehouse.functions.rules import UNREADABLE, assign, broken_rule
+from spokehouse.functions.rules import UNREADABLE, assigned_sql, broken_rule_sql
 from spokehouse.model.table import DATE, TEXT, TIMESTAMP, Field
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
@@ -23,39 +21,40 @@ MONTH_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields_sql(line: str) -> str:
     """The fields of a line, quotes still on, as far as the line keeps the quoting rule."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return f"""if(contains({line}, '"'), regexp_extract_all({line} || ',', r'{FIELD_AND_COMMA}'), split({line}, ','))"""
 
 
-def is_well_formed(line: Column, fields: Column, width: Column | int) -> Column:
+def well_formed_sql(line: str, fields: str, width: int) -> str:
     """Whether the fields are ``width`` in number and make up the whole line."""
-    return (F.size(fields) == width) & (F.array_join(fields, ",") == line)
+    return f"size({fields}) = {width} AND array_join({fields}, ',') = {line}"
 
 
-def unquote(field: Column) -> Column:
+def unquoted_sql(field: str) -> str:
     """The text of a field: null if it is empty and unquoted, the empty string if it is empty and quoted."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""
 
 
-def read_value(text: Column, field: Field) -> Column:
-    """The typed value of a field's text. It only has meaning where ``value_problem`` is null."""
+def value_sql(text: str, field: Field) -> str:
+    """The typed value of a field's text. It only has meaning where ``problem_sql`` gives null."""
     if field.type == DATE:
-        reordered = F.regexp_replace(text, MONTH_FIRST_DATE, "$3-$1-$2")
-        text = F.when(text.rlike(ISO_DATE), text).when(text.rlike(MONTH_FIRST_DATE), reordered)
+        text = (
+            f"CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN {text} "
+            f"WHEN {text} RLIKE r'{MONTH_FIRST_DATE}' THEN regexp_replace({text}, r'{MONTH_FIRST_DATE}', '$3-$1-$2') END"
+        )
     elif field.type == TIMESTAMP:
-        text = F.when(text.rlike(ISO_TIMESTAMP), text)
-    return assign(text, TEXT, field)
+        text = f"CASE WHEN {text} RLIKE r'{ISO_TIMESTAMP}' THEN {text} END"
+    return assigned_sql(text, TEXT, field)
 
 
-def value_problem(text: Column, value: Column, field: Field) -> Column:
-    """What keeps a field's text out of its column, given its ``read_value``; null if nothing does."""
+def problem_sql(text: str, value: str, field: Field) -> str:
+    """What keeps a field's text out of its column, given its typed value; null if nothing does."""
     if isinstance(field.type, IntegralType):
-        unreadable = ~text.rlike(INTEGER)
+        unreadable = f"{text} NOT RLIKE r'{INTEGER}'"
     elif isinstance(field.type, DecimalType):
-        unreadable = ~text.rlike(DECIMAL)
+        unreadable = f"{text} NOT RLIKE r'{DECIMAL}'"
     else:
-        unreadable = text.isNotNull() & value.isNull()
-    return F.when(unreadable, UNREADABLE).otherwise(broken_rule(text, value, field))
+        unreadable = f"{text} IS NOT NULL AND {value} IS NULL"
+    return f"if({unreadable}, '{UNREADABLE}', {broken_rule_sql(text, value, field)})"

@@ -1,9 +1,11 @@
-"""Fitting a value into a declared column, and the rules that it can break on the way."""
+"""Fitting a value into a declared column, and the rules that it can break on the way.
+
+These are applied to every column of every load, so they are written as SQL: Spark takes a whole expression in
+one call, where the column API makes several calls to the JVM for each operator in it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from spokehouse.model.table import Field
@@ -15,24 +17,27 @@ OUT_OF_RANGE = "out_of_range"
 NOT_ALLOWED = "not_allowed"
 
 
-def assign(value: Column, value_type: DataType, field: Field) -> Column:
-    """The value as the field stores it; null if it does not fit the field's type.
+def assigned_sql(value: str, value_type: DataType, field: Field) -> str:
+    """SQL for a value as the field stores it; null if it does not fit the field's type.
 
     Fractions go half away from zero, where a plain cast would cut them off.
-    Text is cut to the field's length, which ``broken_rule`` allows for spaces only.
+    Text is cut to the field's length, which ``broken_rule_sql`` allows for spaces only.
     """
     if isinstance(value_type, FractionalType) and isinstance(field.type, IntegralType):
-        value = F.round(value)
+        value = f"round({value})"
     if value_type != field.type:
-        value = value.try_cast(field.type)
-    return value.substr(1, field.max_length) if field.max_length else value
+        value = f"try_cast({value} AS {field.type.simpleString()})"
+    return f"left({value}, {field.max_length})" if field.max_length else value
 
 
-def broken_rule(offered: Column, assigned: Column, field: Field) -> Column:
-    """The name of the rule that a value breaks in a field, or null if it breaks none."""
-    rule = F.when(offered.isNull(), F.lit(MISSING if field.required else None)).when(assigned.isNull(), OUT_OF_RANGE)
+def broken_rule_sql(offered: str, assigned: str, field: Field) -> str:
+    """SQL for the name of the rule that an offered value breaks in a field; null if it breaks none."""
+    rules = {OUT_OF_RANGE: f"{offered} IS NOT NULL AND {assigned} IS NULL"}
+    if field.required:
+        rules[MISSING] = f"{offered} IS NULL"
     if field.max_length:
-        rule = rule.when(F.length(F.rtrim(offered)) > field.max_length, TOO_LONG)
+        rules[TOO_LONG] = f"length(rtrim({offered})) > {field.max_length}"
     if field.between:
-        rule = rule.when(~assigned.between(*field.between), NOT_ALLOWED)
-    return rule
+        rules[NOT_ALLOWED] = f"{assigned} NOT BETWEEN {field.between[0]} AND {field.between[1]}"
+    cases = " ".join(f"WHEN {condition} THEN '{rule}'" for rule, condition in rules.items())
+    return f"CASE {cases} END"

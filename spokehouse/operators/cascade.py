@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.model.table import Table, parents_first, waves
 from spokehouse.operators.joins import with_membership
-from spokehouse.session import concurrently
+from spokehouse.session import for_each
 from spokehouse.sources.scratch import measured_snapshot
 from spokehouse.sources.store import Load, Store
 
@@ -59,7 +58,7 @@ def cascade_delete(
         return store.stage(table, survivors, store.folders(table, partitions), checked=False)
 
     for wave in waves(parents_first(tables)):
-        removals.update(zip(wave, concurrently(store.spark, (partial(find, table) for table in wave)), strict=True))
+        removals.update(for_each(store.spark, wave, find))
     shrinking = [table for table, removal in removals.items() if removal.rows]
-    store.publish(*concurrently(store.spark, (partial(stage_survivors, table) for table in shrinking)))
+    store.publish(*for_each(store.spark, shrinking, stage_survivors).values())
     return removals

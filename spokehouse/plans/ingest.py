@@ -17,9 +17,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.totals import or_zero
@@ -27,7 +27,7 @@ from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.table import BIGINT, INT, TEXT, Field, Table, parents_first, waves
 from spokehouse.operators.dedupe import first_per_key
 from spokehouse.operators.joins import absent_from, lookup, matching
-from spokehouse.session import concurrently
+from spokehouse.session import concurrently, for_each
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.operational import Source
@@ -60,20 +60,24 @@ UPLOAD_LOG = Table(
 
 @dataclass(frozen=True)
 class Uploads:
-    """One table's files, as far as they can be judged without looking at stored rows.
+    """One table's files that wait to be judged.
 
-    ``files`` has ``file_name``, ``records`` and ``bad_record``, which describes the first if there is one.
-    ``offers`` has the first record of each key in each file without a bad record.
+    ``files`` has ``file_name``, ``records`` and ``fault``, which describes the first bad record if there is one.
+    ``offers`` has each file's first sound record of each key.
     """
 
     table: Table
     files: DataFrame
     offers: DataFrame
 
+    def without(self, stored: DataFrame) -> Uploads:
+        """Drop the offers of stored keys, which leaves the candidates."""
+        return replace(self, offers=snapshot(absent_from(self.offers, stored, self.table.key)))
+
 
 @dataclass(frozen=True)
 class Judgement:
-    """Each file's ``outcome`` and ``reason``, and the records to add with the file and line they come from."""
+    """Each file with the ``verdict`` that refuses it, if any, and the records to add with their file and line."""
 
     table: Table
     files: DataFrame
@@ -86,23 +90,22 @@ def ingest_uploads(store: Store, folder: str, tables: Iterable[Table] = OPERATIO
     Rows are published together with their log and a note of progress. A run that stopped is continued where
     it left off, because judging a table's files a second time, against its new rows, could end differently.
     """
-    tables = _prepare(store, folder, tables)
-    progress = store.mark(PROGRESS, {"run_no": 0, "loaded": None})
-    loaded = progress["loaded"] or []
-    run_no = progress["run_no"] + (progress["loaded"] is None)
+    run = store.mark(PROGRESS, {"run_no": 0, "finished": True})
+    if run["finished"]:
+        run = {"run_no": run["run_no"] + 1, "finished": False, "loaded": []}
+    remaining = [table for table in _prepare(store, folder, tables) if table.name not in run["loaded"]]
 
-    def load(table: Table) -> list[Load]:
-        uploads = screen(read_records(store.spark, folder, table), table)
-        return stage_judgement(store, judge(uploads, store.read(table), store), run_no, 1)
+    def stage(table: Table) -> list[Load]:
+        return stage_judgement(store, judge(candidates[table], store), run["run_no"], pass_no=1)
 
     with scratch_scope(store.spark):
-        for wave in waves(parents_first(table for table in tables if table.name not in loaded)):
-            staged = concurrently(store.spark, (partial(load, table) for table in wave))
-            loaded = loaded + [table.name for table in wave]
-            loads = [load for loads in staged for load in loads]
-            store.publish(*loads, marks={PROGRESS: {"run_no": run_no, "loaded": loaded}})
-    store.publish(marks={PROGRESS: {"run_no": run_no, "loaded": None}})
-    return store.read(UPLOAD_LOG).where(F.col("run_no") == run_no)
+        candidates = for_each(store.spark, remaining, partial(_read_candidates, store, folder))
+        for wave in waves(parents_first(remaining)):
+            staged = for_each(store.spark, wave, stage)
+            run = run | {"loaded": run["loaded"] + [table.name for table in wave]}
+            store.publish(*chain(*staged.values()), marks={PROGRESS: run})
+    store.publish(marks={PROGRESS: run | {"finished": True}})
+    return store.read(UPLOAD_LOG).where(F.col("run_no") == run["run_no"])
 
 
 def ingest_in_passes(store: Store, folder: str, order: Sequence[Table]) -> DataFrame:
@@ -114,64 +117,58 @@ def ingest_in_passes(store: Store, folder: str, order: Sequence[Table]) -> DataF
     """
     order = _prepare(store, folder, order)
     run_no = store.mark(PROGRESS, {"run_no": 0})["run_no"] + 1
-    store.publish(marks={PROGRESS: {"run_no": run_no, "loaded": None}})
-    pending: dict[Table, Uploads] = {}
+    store.publish(marks={PROGRESS: {"run_no": run_no, "finished": True}})
 
-    def read(table: Table) -> None:
-        pending[table] = screen(read_records(store.spark, folder, table), table)
-
-    def load(table: Table, pass_no: int) -> list[Load]:
-        judgement = judge(pending[table], store.read(table), store)
-        refused = judgement.files.where(F.col("outcome") != ACCEPTED).drop("outcome", "reason")
-        pending[table] = replace(pending[table], files=refused)
-        return stage_judgement(store, judgement, run_no, pass_no)
+    def stage(table: Table) -> list[Load]:
+        judgement = judge(pending[table], store)
+        rows, log = stage_judgement(store, judgement, run_no, pass_no)
+        refused = replace(pending[table], files=judgement.files.where(F.col("verdict").isNotNull()).drop("verdict"))
+        pending[table] = refused.without(store.staged_rows(rows)) if rows.rows else refused
+        return [rows, log]
 
     with scratch_scope(store.spark):
-        concurrently(store.spark, (partial(read, table) for table in order))
-        due = set(order)
-        for pass_no in count(1):
-            if not due:
-                break
+        pending = for_each(store.spark, order, partial(_read_candidates, store, folder))
+        due, pass_no = set(order), 0
+        while due:
+            pass_no += 1
             for wave in waves(order):
-                staged = concurrently(store.spark, (partial(load, table, pass_no) for table in wave if table in due))
-                loads = [load for loads in staged for load in loads]
+                loads = list(chain(*for_each(store.spark, due.intersection(wave), stage).values()))
                 store.publish(*loads)
                 grown = {load.table for load in loads if load.rows}
-                due = due - set(wave) | {table for table in order if grown & {table, *table.parents}}
+                due = due.difference(wave) | {table for table in order if grown & {table, *table.parents}}
     return store.read(UPLOAD_LOG).where(F.col("run_no") == run_no)
 
 
 def screen(records: DataFrame, table: Table) -> Uploads:
-    """Find each file's first bad record, and the offers of the files that have none."""
-    is_record = F.col("line_no") > HEADER_LINE
-    bad_line = F.when(is_record & F.col("problem").isNotNull(), F.col("line_no"))
-    files = snapshot(
-        records.groupBy("file_name").agg(
-            F.count_if(is_record).alias("records"), F.min_by(_at_line(F.col("problem")), bad_line).alias("bad_record")
-        )
-    )
-    sound = records.where(is_record).join(files.where(F.col("bad_record").isNull()), "file_name", "left_semi")
-    return Uploads(table, files, snapshot(first_per_key(sound.drop("problem"), ["file_name", table.key], ["line_no"])))
+    """Find each file's first bad record and its offers: all that can be said without looking at stored rows."""
+    is_record, is_sound = F.col("line_no") > HEADER_LINE, F.col("problem").isNull()
+    files = records.groupBy("file_name").agg(F.count_if(is_record).alias("records"))
+    faults = records.where(is_record & ~is_sound).groupBy("file_name").agg(_first_fault(BAD_RECORD, F.col("problem")))
+    offers = first_per_key(records.where(is_record & is_sound).drop("problem"), [table.key, "file_name"], ["line_no"])
+    snapshots = (partial(snapshot, rows) for rows in (files.join(faults, "file_name", "left"), offers))
+    return Uploads(table, *concurrently(records.sparkSession, snapshots))
 
 
-def judge(uploads: Uploads, stored: DataFrame, parents: Source) -> Judgement:
-    """Decide each file's outcome against the table's ``stored`` rows and its parent tables."""
+def judge(uploads: Uploads, stored: Source) -> Judgement:
+    """Decide each file's outcome against the stored tables, taking its offers as its candidates."""
     table = uploads.table
-    candidates = snapshot(absent_from(uploads.offers, stored, table.key))
-
-    faults = [_fault(uploads.files.where(F.col("bad_record").isNotNull()), BAD_RECORD, F.col("bad_record"), F.lit(0))]
-    for column in table.unique_columns:
-        reason = _at_line(F.lit(f"{column} is taken"))
-        faults.append(_fault(_clashes(candidates, stored, table.key, column), NOT_UNIQUE, reason, F.col("line_no")))
-    for parent in table.parents:
-        reason = _at_line(F.lit(f"{parent.key} is not in {parent.name}"))
-        faults.append(_fault(absent_from(candidates, parents.read(parent), parent.key), ORPHAN, reason, F.col("line_no")))
-    first_faults = first_per_key(union_all(faults), ["file_name"], ["_precedence", "_line", "reason"])
+    candidates = uploads.offers.join(uploads.files.where(F.col("fault").isNotNull()), "file_name", "left_anti")
+
+    findings = [
+        (_clashes(candidates, stored.read(table), table.key, column), NOT_UNIQUE, f"{column} is taken")
+        for column in table.unique_columns
+    ] + [
+        (absent_from(uploads.offers, stored.read(parent), parent.key), ORPHAN, f"{parent.key} is not in {parent.name}")
+        for parent in table.parents
+    ]
+    faults = (rows.select("file_name", _fault(outcome, F.lit(reason)).alias("verdict")) for rows, outcome, reason in findings)
     files = snapshot(
-        uploads.files.join(first_faults.drop("_precedence", "_line"), "file_name", "left").fillna({"outcome": ACCEPTED})
+        union_all([uploads.files.withColumn("verdict", F.col("fault")), *faults])
+        .groupBy("file_name")
+        .agg(*(F.min(column).alias(column) for column in ("records", "fault", "verdict")))
     )
 
-    accepted = candidates.join(files.where(F.col("outcome") == ACCEPTED), "file_name", "left_semi")
+    accepted = uploads.offers.join(files.where(F.col("verdict").isNotNull()), "file_name", "left_anti")
     return Judgement(table, files, first_per_key(accepted, [table.key], ["file_name"]))
 
 
@@ -183,13 +180,15 @@ def stage_judgement(
     log = judgement.files.join(added, "file_name", "left").withColumns(
         {
             "table_name": F.lit(judgement.table.name),
+            "outcome": F.coalesce("verdict.outcome", F.lit(ACCEPTED)),
+            "reason": F.expr("'line ' || verdict.line_no || ': ' || verdict.reason"),
             "rows_added": or_zero("rows_added"),
             "run_no": F.lit(run_no),
             "pass_no": F.lit(pass_no),
         }
     )
     writes = {judgement.table: judgement.additions.withColumn("recorded_at", F.localtimestamp()), UPLOAD_LOG: log}
-    return concurrently(store.spark, (partial(store.stage, table, rows, checked=False) for table, rows in writes.items()))
+    return concurrently(store.spark, (partial(store.stage, table, rows) for table, rows in writes.items()))
 
 
 def _prepare(store: Store, folder: str, tables: Iterable[Table]) -> list[Table]:
@@ -202,35 +201,34 @@ def _prepare(store: Store, folder: str, tables: Iterable[Table]) -> list[Table]:
     return [table for table in tables if present.exists(table.name)]
 
 
+def _read_candidates(store: Store, folder: str, table: Table) -> Uploads:
+    return screen(read_records(store.spark, folder, table), table).without(store.read(table))
+
+
 def _clashes(candidates: DataFrame, stored: DataFrame, key: str, column: str) -> DataFrame:
     """The candidates whose value is stored, or is held by another key in the same or an earlier file.
 
-    The first holder of a value is in the way of every other key. That holder's own key only clashes from
-    the first file that has a rival. Two aggregates per value say so without pairing its holders.
+    A value is contested from the first file in which a key other than its first holder offers it, and every
+    holder from that file on clashes. Two aggregates per value find that file without pairing the holders.
     """
     holders = candidates.where(F.col(column).isNotNull()).select("file_name", "line_no", key, column)
     taken = matching(holders, matching(stored.select(column), holders, column), column)
 
-    contested = (
+    shared = (
         holders.groupBy(column)
         .agg(F.min_by(key, F.struct("file_name", key)).alias("_first_key"), (F.min(key) != F.max(key)).alias("_shared"))
         .where("_shared")
     )
-    rivalry = lookup(holders, contested, [column], "inner")
-    rivals = rivalry.where(F.col(key) != F.col("_first_key"))
-    since = rivals.groupBy(column).agg(F.min("file_name").alias("_since"))
-    return union_all([taken, lookup(holders, since, [column], "inner").where(F.col("file_name") >= F.col("_since"))])
+    rivals = lookup(holders, shared, [column], "inner").where(F.col(key) != F.col("_first_key"))
+    contested = rivals.groupBy(column).agg(F.min("file_name").alias("_since"))
+    return union_all([taken, lookup(holders, contested, [column], "inner").where("file_name >= _since")])
 
 
-def _at_line(problem):
-    return F.concat(F.lit("line "), F.col("line_no").cast("string"), F.lit(": "), problem)
+def _fault(outcome: str, reason: Column) -> Column:
+    """Why a line refuses its file. Faults sort by the precedence of their outcome, then by line."""
+    precedence = F.lit(REFUSALS.index(outcome)).alias("precedence")
+    return F.struct(precedence, "line_no", F.lit(outcome).alias("outcome"), reason.alias("reason"))
 
 
-def _fault(rows: DataFrame, outcome: str, reason, line) -> DataFrame:
-    return rows.select(
-        "file_name",
-        F.lit(outcome).alias("outcome"),
-        reason.alias("reason"),
-        F.lit(REFUSALS.index(outcome)).alias("_precedence"),
-        line.cast("bigint").alias("_line"),
-    )
+def _first_fault(outcome: str, reason: Column) -> Column:
+    return F.min(_fault(outcome, reason)).alias("fault")

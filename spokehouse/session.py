@@ -5,11 +5,13 @@ from __future__ import annotations
 import contextvars
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
@@ -21,6 +23,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh runs many short queries: keep their generated code, and skip noting each column's Python call site.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -42,3 +47,9 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
+
+
+def for_each(spark: SparkSession, items: Iterable[K], job: Callable[[K], T]) -> dict[K, T]:
+    """Run one job per item ``concurrently`` and return the results by item."""
+    items = list(items)
+    return dict(zip(items, concurrently(spark, (partial(job, item) for item in items)), strict=True))

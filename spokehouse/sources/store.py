@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.errors import ConcurrentWrite, LoadRefused
-from spokehouse.functions.rules import assign, broken_rule
+from spokehouse.functions.rules import assigned_sql, broken_rule_sql
 from spokehouse.model.table import Table
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import empty_frame
@@ -81,6 +81,10 @@ class Store:
         """The table's rows. ``partitions`` only skips folders, so other rows may come along."""
         return self._scan(table, self.folders(table, partitions))
 
+    def staged_rows(self, load: Load) -> DataFrame:
+        """The rows that a load wrote."""
+        return self._scan(load.table, load.added)
+
     def preview(self, load: Load) -> DataFrame:
         """The table's rows as they will be once the load is published."""
         kept = [path for path in self.folders(load.table) if path not in load.replaced]
@@ -200,16 +204,15 @@ class Store:
 
 def _conform(rows: DataFrame, table: Table, checked: bool) -> DataFrame:
     """The table's columns in its types, and in ``_broken`` the first rule that each row breaks."""
-    absent = {column.name: F.lit(None).cast(column.type) for column in table.fields if column.name not in rows.columns}
-    rows = rows.withColumns(absent) if absent else rows
-    if not checked:
-        cast = (F.col(column.name).cast(column.type) for column in table.fields)
-        return rows.select(*cast, F.lit(None).cast("string").alias("_broken"))
-
-    values, problems = [], []
+    offered_types = {column.name: column.dataType for column in rows.schema}
+    values, problems = [], ["CAST(NULL AS STRING)"]
     for column in table.fields:
-        offered = F.col(column.name)
-        value = assign(offered, rows.schema[column.name].dataType, column)
-        values.append(value.alias(column.name))
-        problems.append(F.concat(F.lit(f"{column.name}: "), broken_rule(offered, value, column)))
-    return rows.select(*values, F.coalesce(*problems).alias("_broken"))
+        type_name = column.type.simpleString()
+        offered = f"`{column.name}`" if column.name in offered_types else f"CAST(NULL AS {type_name})"
+        if checked:
+            value = assigned_sql(offered, offered_types.get(column.name, column.type), column)
+            problems.append(f"'{column.name}: ' || {broken_rule_sql(offered, value, column)}")
+        else:
+            value = f"CAST({offered} AS {type_name})"
+        values.append(f"{value} AS `{column.name}`")
+    return rows.selectExpr(*values, f"coalesce({', '.join(problems)}) AS _broken")

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.csv_text import is_well_formed, read_value, split_fields, unquote, value_problem
+from spokehouse.functions.csv_text import problem_sql, split_fields_sql, unquoted_sql, value_sql, well_formed_sql
 from spokehouse.model.table import Table
 from spokehouse.session import concurrently
 from spokehouse.sources.scratch import snapshot
@@ -33,28 +33,26 @@ def with_fields(lines: DataFrame, table: Table) -> DataFrame:
     Adds ``well_formed`` and, for each field, its typed value under the field's name, its unquoted text under
     ``<name>_text`` and the rule that it breaks, if any, under ``<name>_problem``.
     """
-    fields = table.upload_fields
-    line, split = F.col("line_text"), F.col("_fields")
-    text = {field.name: F.col(f"{field.name}_text") for field in fields}
+    fields = {f"{field.name}_text": field for field in table.upload_fields}
+    well_formed = well_formed_sql("line_text", "_fields", len(fields))
+    texts = (f"{unquoted_sql(f'get(_fields, {index})')} AS {text}" for index, text in enumerate(fields))
+    values = (f"{value_sql(text, field)} AS {field.name}" for text, field in fields.items())
+    problems = (f"{problem_sql(text, field.name, field)} AS {field.name}_problem" for text, field in fields.items())
     return (
-        lines.withColumn("_fields", split_fields(line))
-        .withColumn("well_formed", is_well_formed(line, split, len(fields)))
-        .withColumns({f"{field.name}_text": unquote(F.get(split, index)) for index, field in enumerate(fields)})
-        .withColumns({field.name: read_value(text[field.name], field) for field in fields})
-        .withColumns({f"{f.name}_problem": value_problem(text[f.name], F.col(f.name), f) for f in fields})
-        .drop("_fields")
+        lines.selectExpr("*", f"{split_fields_sql('line_text')} AS _fields")
+        .selectExpr(*lines.columns, f"{well_formed} AS well_formed", *texts)
+        .selectExpr("*", *values)
+        .selectExpr("*", *problems)
     )
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Replace ``line_text`` by typed columns and ``problem``: the line's first fault, null if it has none."""
     names = [field.name for field in table.upload_fields]
-    problem = F.coalesce(
-        F.when(~F.col("well_formed"), MALFORMED),
-        *(F.concat(F.lit(f"{name}: "), f"{name}_problem") for name in names),
-    )
+    field_problems = ", ".join(f"'{name}: ' || {name}_problem" for name in names)
     kept = [column for column in lines.columns if column != "line_text"]
-    return with_fields(lines, table).select(*kept, *names, problem.alias("problem"))
+    problem = f"if(well_formed, coalesce({field_problems}), '{MALFORMED}') AS problem"
+    return with_fields(lines, table).selectExpr(*kept, *names, problem)
 
 
 def read_records(spark: SparkSession, uploads: str, table: Table) -> DataFrame:
@@ -81,7 +79,7 @@ def to_records(text: DataFrame, table: Table, spark: SparkSession | None = None)
 
     in_file_order = Window.partitionBy("file_name").orderBy(F.length("_path"), "_path", "_split")
     lines_before = F.sum("_lines").over(in_file_order) - F.col("_lines")
-    splits = (
+    splits = snapshot(
         parsed.groupBy("_path", "_split")
         .agg(F.min("_position").alias("_first"), F.count("*").alias("_lines"))
         .withColumn("file_name", F.concat(F.lit(f"{table.name}/"), _upload_name(F.col("_path"))))

@@ -38,7 +38,7 @@ def ingest_continuously(store: Store, folder: str, table: Table, every: str | No
         streamed = matching(store.read(origins), uploads.offers, table.key)
         stored = store.read(table)
         preexisting = absent_from(matching(stored.select(table.key), uploads.offers, table.key), streamed, table.key)
-        judgement = judge(uploads, preexisting, store)
+        judgement = judge(uploads.without(preexisting), store)
         additions = snapshot(judgement.additions.join(streamed, table.key, "left_anti"))
         loads, origin_load = concurrently(
             store.spark,
