@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import in_year, month_start
 from spokehouse.functions.durations import ride_minutes
-from spokehouse.functions.totals import money_sum, or_zero
+from spokehouse.functions.totals import money_sum, or_zero, ratio
 from spokehouse.model.warehouse import RENTABLE_STATUSES
 from spokehouse.operators.dedupe import latest_changes
 from spokehouse.operators.joins import with_membership
@@ -99,6 +99,21 @@ def stale_totals(
     return facts.join(totals.where(F.col("current_count") > F.col("stored_count")), "user_phone")
 
 
+def arrival_delays(rentals: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """How many days after their start events reach the database, and the share that is in by then.
+
+    It tells how long a period has to stay open to reloading before it is as complete as its readers need.
+    """
+    delays = union_all(
+        events.select(F.lit(source).alias("source_table"), F.datediff("recorded_at", start).alias("days_late"))
+        for source, events, start in (("rentals", rentals, "start_time"), ("maintenance", maintenance, "date_start"))
+    )
+    source = Window.partitionBy("source_table")
+    arrived = ratio(F.sum("events").over(source.orderBy("days_late")), F.sum("events").over(source))
+    counts = delays.groupBy("source_table", "days_late").agg(F.count("*").alias("events"))
+    return counts.withColumn("share_arrived", arrived)
+
+
 def dimension_drift(stored: DataFrame, changes: DataFrame, key: str, attributes: Collection[str]) -> DataFrame:
     """One row per attribute in which a stored member differs from its latest change; a deletion is one row."""
 

@@ -7,8 +7,9 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.rules import MISSING, NOT_ALLOWED, TOO_LONG, broken_rule_sql
 from spokehouse.model.operational import OPERATIONAL_TABLES
-from spokehouse.model.table import Table
+from spokehouse.model.table import Field, Table
 from spokehouse.operators.integrity import orphans
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.operational import Source
@@ -64,6 +65,21 @@ def repeated_keys(lines: DataFrame, source: Source, tables: Iterable[Table] = OP
     )
 
 
+def rule_scorecard(source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
+    """For every stored column, the rows checked and how many are missing, too long or outside the allowed range."""
+
+    def scores(table: Table) -> DataFrame:
+        def column_scores(field: Field) -> str:
+            broken = broken_rule_sql(field.name, field.name, field)
+            counts = ", ".join(f"count_if({broken} = '{rule}') AS {rule}" for rule in (MISSING, TOO_LONG, NOT_ALLOWED))
+            return f"struct('{field.name}' AS column_name, count(*) AS rows_checked, {counts})"
+
+        columns = F.array(*(F.expr(column_scores(field)) for field in table.fields)).alias("columns")
+        return source.read(table).agg(columns).select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+
+    return union_all(map(scores, tables))
+
+
 def missing_parents(source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
     """One row for each row and declared foreign key whose value is not a key of the parent table."""
     return union_all(

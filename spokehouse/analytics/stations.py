@@ -11,6 +11,7 @@ from spokehouse.functions.dates import each_date, in_period
 from spokehouse.functions.durations import SECONDS_TOTAL, is_completed_ride, seconds_between
 from spokehouse.functions.totals import or_zero, ratio
 from spokehouse.operators.graph import page_rank
+from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import last_before, scan_ordered, sum_before
 from spokehouse.sources.scratch import snapshot
 
@@ -67,21 +68,22 @@ def peak_load(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     swept = scan_ordered(
         events, [STATION], ["at", "step", "rental_id"], out=sum_before(F.col("step")), since=last_before(F.col("at"))
     )
-    levels = (
-        swept.where(F.col("out") > 0)
-        .groupBy(STATION, "out")
-        .agg(F.min("since").alias("first_at"), F.sum(seconds_between(F.col("since"), F.col("at"))).alias("seconds"))
-    )
-    over_capacity = F.sum(F.when(F.col("out") > F.col("capacity"), F.col("seconds")))
-    return (
-        stations.join(levels, STATION, "left")
-        .groupBy(STATION, "capacity")
+    out, known = F.col("out"), stations.select(STATION, "capacity")
+    loads = (
+        lookup(swept.where(out > 0), known, [STATION], "inner")
+        .groupBy(STATION)
         .agg(
-            or_zero(F.max("out")).alias("peak_out"),
-            F.max_by("first_at", "out").alias("peak_at"),
-            or_zero(over_capacity).cast(SECONDS_TOTAL).alias("seconds_over_capacity"),
+            F.max(out).alias("peak_out"),
+            F.min_by("since", F.struct(-out, "since")).alias("peak_at"),
+            F.sum(F.when(out > F.col("capacity"), seconds_between(F.col("since"), F.col("at")))).alias("seconds"),
         )
     )
+    return known.join(loads, STATION, "left").select(
+        *known.columns,
+        or_zero("peak_out").alias("peak_out"),
+        "peak_at",
+        or_zero("seconds").cast(SECONDS_TOTAL).alias("seconds_over_capacity"),
+    )
 
 
 def bike_moves(rentals: DataFrame, stations: DataFrame) -> DataFrame:

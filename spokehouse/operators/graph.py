@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup, with_membership, with_totals
+from spokehouse.operators.joins import lookup, with_totals
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.scratch import measured_snapshot, snapshot
 
+STEPS_PER_SNAPSHOT = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected edges (``a``, ``b``) to ``root``, the smallest node of its component.
@@ -38,37 +40,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select("node", "root")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, over edges (``source``, ``node``, ``weight``) among them.
 
-    A walk at a node without outgoing edges jumps. Iteration ends once no score moves by more than
-    ``tolerance`` times the least that jumping gives a node, which bounds each relative error by ``tolerance``.
+    Scores are proportional to the visits made by one walk from every node, each ending at its first jump, and a
+    walk at a dead end always jumps. Visits are 1 plus the damped inflow, so several steps need no global sum and
+    fit in one query. If no node's visits move by more than some amount over those steps, none is off by more
+    than that share of its limit; scaling to a total of 1 at most doubles the error.
     """
-    shares = with_totals(edges, "source", _outgoing=F.sum("weight"))
-    shares = snapshot(shares.select("source", "node", (F.col("weight") / F.col("_outgoing")).alias("_share")))
-    sources = shares.select(F.col("source").alias("node")).distinct()
-    nodes, (count, dead_ends) = measured_snapshot(
-        with_membership(nodes, sources, "node", "_has_exit"), F.struct(F.count("*"), F.count_if(~F.col("_has_exit")))
-    )
-    scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
-    stranded, movement = dead_ends / max(count, 1), 1.0
+    # An edge of no weight from each node to itself keeps the nodes that nothing flows into.
+    loops = nodes.select(F.col("node").alias("source"), "node", F.lit(0).alias("weight"))
+    weighted = with_totals(union_all([edges, loops]), "source", _outgoing=F.sum("weight"))
+    shares = snapshot(weighted.select("source", "node", F.try_divide("weight", "_outgoing").alias("_share")))
+    visits, ending = F.col("visits"), F.when(F.col("_dead_end"), 1.0).otherwise(1 - damping)
 
-    while movement * count > tolerance * (1 - damping):
-        inflow = lookup(shares, scores.select(F.col("node").alias("source"), "score"), ["source"], "inner")
-        arriving = inflow.select("node", (F.col("score") * F.col("_share")).alias("_inflow"))
-        jump = (1 - damping + damping * stranded) / count
-        stepped = (
-            union_all([arriving, scores.select("node", "score", "_has_exit", F.lit(0.0).alias("_inflow"))])
-            .groupBy("node")
-            .agg(
-                (jump + damping * F.sum("_inflow")).alias("score"),
-                F.max("score").alias("_before"),
-                F.max("_has_exit").alias("_has_exit"),
+    walks = nodes.count()
+    estimate, total, movement = nodes.withColumn("visits", F.lit(1 / (1 - damping))), 1.0, float(walks > 0)
+    result = estimate
+    while movement > tolerance / 2:
+        stepped = estimate
+        for _ in range(STEPS_PER_SNAPSHOT):
+            stepped = (
+                lookup(shares, stepped.select(F.col("node").alias("source"), visits), ["source"], "inner")
+                .groupBy("node")
+                .agg(
+                    (1 + damping * F.sum(visits * F.coalesce("_share", F.lit(0.0)))).alias("visits"),
+                    F.bool_or(F.col("_share").isNull()).alias("_dead_end"),
+                )
             )
+        result, (total, ended, movement) = measured_snapshot(
+            stepped.join(estimate.select("node", visits.alias("_before")), "node"),
+            F.struct(F.sum(visits), F.sum(visits * ending), F.max(F.abs(visits - F.col("_before")))),
         )
-        progress = F.struct(
-            F.sum(F.when(F.col("_has_exit"), 0.0).otherwise(F.col("score"))),
-            F.max(F.abs(F.col("score") - F.col("_before"))),
-        )
-        scores, (stranded, movement) = measured_snapshot(stepped, progress)
-    return scores.select("node", "score")
+        # Every walk ends exactly once. Scaling to that removes the error that would be slowest to fade.
+        estimate = result.select("node", (visits * (walks / ended)).alias("visits"))
+    return result.select("node", (visits / total).alias("score"))

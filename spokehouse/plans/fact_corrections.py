@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.dates import in_years
 from spokehouse.model.operational import RENTALS
 from spokehouse.model.warehouse import DIM_USERS, FACT_RENTALS
 from spokehouse.operators.dedupe import CHANGE_ORDER, first_per_key
@@ -12,27 +13,29 @@ from spokehouse.operators.joins import lookup, matching
 from spokehouse.operators.merge import partitions_of
 from spokehouse.plans.dimensions import stage_calendar, stage_users, start_dates, with_surrogate_keys
 from spokehouse.plans.facts import RIDER_TOTALS, keyed_rides, rental_facts, rider_totals, stage_facts
-from spokehouse.plans.rental_changes import stage_merge
-from spokehouse.plans.star import LoadSettings
+from spokehouse.plans.rental_changes import StagedMerge, stage_merge
+from spokehouse.plans.star import LoadSettings, start_run
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.scratch import scratch_scope, snapshot
-from spokehouse.sources.store import Store
+from spokehouse.sources.store import Load, Store
 
 
-def rebuild_years(warehouse: Store, rentals: DataFrame, settings: LoadSettings, run_no: int) -> int:
+def rebuild_years(warehouse: Store, rentals: DataFrame, settings: LoadSettings) -> int:
     """Replace the facts of ``settings.years`` by those that the rentals give, in one step; returns their number.
 
     Other years' files are not touched. ``rentals`` is the whole history, because the totals are lifetime ones.
     """
     with scratch_scope(warehouse.spark):
-        warehouse.publish(stage_calendar(warehouse, start_dates(rentals), settings.weekend))
+        dates = start_dates(rentals.where(in_years("start_time", settings.years)))
+        warehouse.publish(stage_calendar(warehouse, dates, settings.weekend))
     facts = rental_facts(warehouse, rentals, settings.years, settings.statuses)
-    load = stage_facts(warehouse, FACT_RENTALS, facts, run_no, warehouse.folders(FACT_RENTALS, settings.years))
+    old_folders = warehouse.folders(FACT_RENTALS, settings.years)
+    load = stage_facts(warehouse, FACT_RENTALS, facts, start_run(warehouse), old_folders)
     warehouse.publish(load)
     return load.rows
 
 
-def apply_rental_changes(store: Store, changes: DataFrame, settings: LoadSettings, run_no: int) -> int:
+def apply_rental_changes(store: Store, changes: DataFrame, settings: LoadSettings) -> int:
     """Merge changes into the store's rentals and bring its rental fact in line, both in one step.
 
     Facts of changed rentals are inserted, updated under their old id, or deleted. The lifetime totals of
@@ -41,35 +44,9 @@ def apply_rental_changes(store: Store, changes: DataFrame, settings: LoadSetting
     """
     with scratch_scope(store.spark):
         merge = stage_merge(store, changes)
-        if not merge.count:
-            return 0
-        surviving = merge.changes.where(~F.col("is_deleted"))
-        store.publish(stage_calendar(store, start_dates(surviving), settings.weekend))
-
-        before = matching(store.read(RENTALS), merge.changes, "rental_id")
-        riders = snapshot(union_all(side.select("user_phone") for side in (before, surviving)).distinct())
-        totals = rider_totals(matching(store.preview(merge.rentals), riders, "user_phone"))
-        restated = snapshot(
-            totals.select(F.col("user_phone").alias("source_phone"), F.struct(*RIDER_TOTALS).alias("_totals"))
-        )
-
-        affected = matching(store.read(FACT_RENTALS), riders.toDF("source_phone"), "source_phone")
-        years = partitions_of(affected, FACT_RENTALS)
-        stored = store.read(FACT_RENTALS, years)
-        held_years = None if settings.years is None else {*settings.years, *store.folders(FACT_RENTALS).values()}
-        old_ids = matching(stored.select("rental_id", "fact_id"), merge.changes, "rental_id")
-        rebuilt = keyed_rides(store, surviving, held_years, settings.statuses).join(old_ids, "rental_id", "left")
-        rebuilt = with_surrogate_keys(rebuilt, store, DIM_USERS).withColumnRenamed("user_phone", "source_phone")
-        untouched = stored.join(merge.changes, "rental_id", "left_anti")
-
-        facts = lookup(union_all([untouched, rebuilt]), restated, ["source_phone"]).withColumns(
-            {
-                name: F.when(F.col("_totals").isNull(), F.col(name)).otherwise(F.col("_totals")[name])
-                for name in RIDER_TOTALS
-            }
-        )
-        fact_load = stage_facts(store, FACT_RENTALS, facts, run_no, store.folders(FACT_RENTALS, years))
-        store.publish(merge.rentals, merge.applied, fact_load)
+        if merge.count:
+            store.publish(stage_calendar(store, start_dates(merge.surviving), settings.weekend))
+            store.publish(merge.rentals, merge.applied, _stage_corrected_facts(store, merge, settings))
     return merge.count
 
 
@@ -94,3 +71,23 @@ def repair_user_keys(warehouse: Store) -> None:
             repaired = lookup(unkeyed, found, ["source_phone", "start_year"])
             facts = union_all([stored.where(F.col("user_id").isNotNull()), repaired])
             warehouse.publish(warehouse.stage(FACT_RENTALS, facts, warehouse.folders(FACT_RENTALS, years)))
+
+
+def _stage_corrected_facts(store: Store, merge: StagedMerge, settings: LoadSettings) -> Load:
+    replaced = matching(store.read(RENTALS), merge.changes, "rental_id")
+    riders = snapshot(union_all(side.select("user_phone") for side in (replaced, merge.surviving)).distinct())
+    totals = rider_totals(matching(store.preview(merge.rentals), riders, "user_phone"))
+    restated = totals.select(F.col("user_phone").alias("source_phone"), F.struct(*RIDER_TOTALS).alias("_new"))
+
+    years = partitions_of(matching(store.read(FACT_RENTALS), riders.toDF("source_phone"), "source_phone"), FACT_RENTALS)
+    stored = store.read(FACT_RENTALS, years)
+    held_years = None if settings.years is None else {*settings.years, *store.folders(FACT_RENTALS).values()}
+    rebuilt = (
+        with_surrogate_keys(keyed_rides(store, merge.surviving, held_years, settings.statuses), store, DIM_USERS)
+        .withColumnRenamed("user_phone", "source_phone")
+        .join(matching(stored.select("rental_id", "fact_id"), merge.changes, "rental_id"), "rental_id", "left")
+    )
+    facts = union_all([stored.join(merge.changes, "rental_id", "left_anti"), rebuilt])
+    current = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in RIDER_TOTALS}
+    facts = lookup(facts, restated, ["source_phone"]).withColumns(current)
+    return stage_facts(store, FACT_RENTALS, facts, start_run(store), store.folders(FACT_RENTALS, years))

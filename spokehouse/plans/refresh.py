@@ -17,7 +17,7 @@ from spokehouse.operators.integrity import null_violations, orphans, refuse_viol
 from spokehouse.plans.facts import MatchRule
 from spokehouse.plans.inventory import row_counts
 from spokehouse.plans.source_snapshot import SourceSnapshot, import_source
-from spokehouse.plans.star import LoadSettings, staged_loads
+from spokehouse.plans.star import LoadSettings, staged_loads, start_run
 from spokehouse.sources.frames import small_frame, union_all
 from spokehouse.sources.operational import Source
 from spokehouse.sources.scratch import scratch_scope
@@ -51,11 +51,10 @@ def refresh_warehouse(
     instead of starting another. ``on_stored`` is told of each table as soon as readers can see its new rows.
     """
     warehouse.create(*WAREHOUSE_TABLES, REFRESH_LOG)
-    last = warehouse.mark(PROGRESS, {"run_no": 0, "finished": True})
-    if last["finished"]:
+    if warehouse.mark(PROGRESS, {"finished": True})["finished"]:
         import_source(source, warehouse, SOURCE_TABLES)
-        saved = _save(settings or LoadSettings())
-        warehouse.publish(marks={PROGRESS: {"run_no": last["run_no"] + 1, "finished": False, "settings": saved, "added": {}}})
+        run = {"run_no": start_run(warehouse), "settings": _save(settings or LoadSettings()), "added": {}}
+        warehouse.publish(marks={PROGRESS: run | {"finished": False}})
     return resume_refresh(warehouse, on_stored)
 
 
@@ -115,8 +114,12 @@ def _close_run(warehouse: Store, refusal: str | None = None) -> None:
 
 
 def _save(settings: LoadSettings) -> dict:
-    lists = {name: sorted(value) for name, value in asdict(settings).items() if isinstance(value, (set, frozenset, range))}
-    return asdict(settings) | lists | {"load_date": settings.load_date.isoformat()}
+    return asdict(settings) | {
+        "years": None if settings.years is None else list(settings.years),
+        "statuses": list(settings.statuses),
+        "weekend": list(settings.weekend),
+        "load_date": settings.load_date.isoformat(),
+    }
 
 
 def _restore(saved: dict) -> LoadSettings:

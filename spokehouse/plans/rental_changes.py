@@ -31,6 +31,11 @@ class StagedMerge:
     rentals: Load
     applied: Load
 
+    @property
+    def surviving(self) -> DataFrame:
+        """The changed rentals as they now are, without the deleted ones."""
+        return self.changes.where(~F.col("is_deleted"))
+
 
 def merge_rental_changes(store: Store, changes: DataFrame) -> int:
     """Apply a batch of changes in one step and return the number of rentals affected.

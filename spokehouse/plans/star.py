@@ -26,8 +26,11 @@ from spokehouse.model.warehouse import (
 from spokehouse.plans import dimensions, facts
 from spokehouse.plans.facts import MatchRule
 from spokehouse.session import concurrently
+from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.store import Load, Store
 
+LAST_RUN = "last run"
+
 FED_BY = {
     DIM_USERS: {USERS},
     DIM_BIKE_TYPES: {BIKE_TYPES},
@@ -51,10 +54,18 @@ class LoadSettings:
     allow_unknown_types: bool = False
 
 
-def load_star(warehouse: Store, inputs: Mapping[Table, DataFrame], settings: LoadSettings, run_no: int = 1) -> None:
+def start_run(warehouse: Store) -> int:
+    """Take the next run number. Every job that adds facts stamps them with its own, as ``load_run``."""
+    run_no = warehouse.mark(LAST_RUN, 0) + 1
+    warehouse.publish(marks={LAST_RUN: run_no})
+    return run_no
+
+
+def load_star(warehouse: Store, inputs: Mapping[Table, DataFrame], settings: LoadSettings) -> None:
     """Load the dimensions and facts that the given operational tables feed. The others stay as they are."""
-    for load in staged_loads(warehouse, inputs, settings, run_no):
-        warehouse.publish(load)
+    with scratch_scope(warehouse.spark):
+        for load in staged_loads(warehouse, inputs, settings, start_run(warehouse)):
+            warehouse.publish(load)
 
 
 def staged_loads(

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.analytics import estimates, fleet, revenue, riders, stations
+from spokehouse.analytics import estimates, fleet, revenue, riders, snapshots, stations
 from spokehouse.learning.churn import predict_churn
 from spokehouse.learning.demand import forecast_demand
 from spokehouse.learning.repair_cost import predict_costs
@@ -94,6 +94,17 @@ def fleet_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.daily_utilisation(*read(spark, data_dir, RENTALS, BIKES))
 
 
+def fleet_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes per type and status at the end of each day of the report year."""
+    year = date(REPORT_YEAR, 1, 1), date(REPORT_YEAR, 12, 31)
+    return snapshots.daily_fleet_status(*read(spark, data_dir, BIKES, BIKE_CHANGES), *year)
+
+
+def rental_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each rental started, ended, was recorded and was paid for."""
+    return snapshots.rental_milestones(*read(spark, data_dir, RENTALS, PAYMENTS, FEEDBACKS))
+
+
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rider satisfaction by bike type and model."""
     return fleet.ratings_by_model(*read(spark, data_dir, FEEDBACKS, RENTALS, BIKES))

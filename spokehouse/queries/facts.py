@@ -89,11 +89,17 @@ def facts_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("fact_table", "user_phone", "bike_serial_number", "station_name", "date", "duration", "load_run")
 
 
+def fact_rentals_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rental fact after the earlier load and a top-up that matches on source ids: none is doubled or lost."""
+    warehouse = _after_runs(spark, data_dir, RENTAL_INPUTS, [EARLIER_LOAD, None], MatchRule.SOURCE_ID)
+    return read_with_natural_keys(warehouse, FACT_RENTALS).select("rental_id", *RENTAL_COLUMNS, "load_run")
+
+
 def fact_rentals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental fact, by source id, after the change log is applied to it."""
     store = store_holding(spark, data_dir, RENTALS)
     load_star(store, inputs(spark, data_dir, *RENTAL_INPUTS), ANY_BIKE_TYPE)
-    fact_corrections.apply_rental_changes(store, *read(spark, data_dir, RENTAL_CHANGES), ANY_BIKE_TYPE, run_no=2)
+    fact_corrections.apply_rental_changes(store, *read(spark, data_dir, RENTAL_CHANGES), ANY_BIKE_TYPE)
     return read_with_natural_keys(store, FACT_RENTALS).select("rental_id", *RENTAL_COLUMNS)
 
 
@@ -105,7 +111,7 @@ def fact_rentals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     [rentals] = read(spark, data_dir, RENTALS)
     last_year = rentals.agg(F.year(F.max("start_time"))).first()[0] or REPORT_YEAR
-    fact_corrections.rebuild_years(warehouse, rentals, replace(ANY_BIKE_TYPE, years=range(REPORT_YEAR, last_year + 1)), 2)
+    fact_corrections.rebuild_years(warehouse, rentals, replace(ANY_BIKE_TYPE, years=range(REPORT_YEAR, last_year + 1)))
 
     minutes = F.col("duration_minutes")
     return (
@@ -167,6 +173,6 @@ def _after_runs(
 ) -> Store:
     """A new warehouse after one load on each of the days, where None stands for now."""
     warehouse = new_store(spark)
-    for run_no, day in enumerate(days, start=1):
-        load_star(warehouse, inputs(spark, data_dir, *tables, before=day), replace(ANY_BIKE_TYPE, match_rule=rule), run_no)
+    for day in days:
+        load_star(warehouse, inputs(spark, data_dir, *tables, before=day), replace(ANY_BIKE_TYPE, match_rule=rule))
     return warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.analytics import audits
-from spokehouse.analytics.data_quality import missing_parents, record_faults, repeated_keys
+from spokehouse.analytics.data_quality import missing_parents, record_faults, repeated_keys, rule_scorecard
 from spokehouse.functions.rules import MISSING, NOT_ALLOWED, OUT_OF_RANGE, TOO_LONG, UNREADABLE
 from spokehouse.model.operational import (
     BIKE_CHANGES,
@@ -61,6 +61,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_parents(Exports(spark, data_dir))
 
 
+def check_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored values of each column are missing, too long or outside their allowed range."""
+    return rule_scorecard(Exports(spark, data_dir))
+
+
+def audit_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rentals and jobs are recorded, day by day."""
+    return audits.arrival_delays(*read(spark, data_dir, RENTALS, MAINTENANCE))
+
+
 def audit_source_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rental and job, and its money, as loaded or as left out for a reason."""
     return audits.load_reconciliation(*read(spark, data_dir, RENTALS, MAINTENANCE, USERS, BIKES, STATIONS), REPORT_YEAR)

@@ -6,7 +6,7 @@ WITH seen AS (
     SELECT *, count(*) OVER rider AS total_count, sum(micros) OVER rider AS total_micros, sum(total_price) OVER rider AS spend
     FROM seen WINDOW rider AS (PARTITION BY load_run, user_phone)
 )
-SELECT u.user_phone, r.bike_serial_number, s.station_name, r.date, r.minutes AS duration_minutes,
+SELECT rental_id, u.user_phone, r.bike_serial_number, s.station_name, r.date, r.minutes AS duration_minutes,
     total_count AS total_rentals_count,
     (sign(total_micros) * ((abs(total_micros) + 30000000) // 60000000))::BIGINT AS total_rentals_duration,
     spend::DECIMAL(20, 2) AS total_rentals_price, load_run, micros

@@ -174,7 +174,7 @@ class Store:
 
     def retired_folders(self, table: Table) -> list[str]:
         """The table's folders that were replaced, or were staged and never published."""
-        live = self.folders(table)
+        live = {path for entry in self._listing["tables"].values() for path in entry["folders"]}
         loads = [self._written_folders(f"{table.name}/{name}") for name in self._root.names(table.name)]
         return [path for folders in loads for path in folders if path not in live]
 

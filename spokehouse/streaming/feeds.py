@@ -15,14 +15,15 @@ from spokehouse.sources.scratch import scratch_path
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that land in a folder, under the table's declared schema."""
-    return spark.readStream.schema(table.schema).options(**_limit(files_per_batch)).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(table.schema).options(**limit).parquet(folder)
 
 
 def split_deliveries(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
     """Cut rows into ``count`` consecutive deliveries of about equal size along a numeric order of arrival."""
-    fractions = [step / count for step in range(1, count)]
-    cuts = (rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or [0] * len(fractions)) if fractions else []
-    reached = [F.lit(False), *(arrival <= cut for cut in cuts), F.lit(True)]
+    quantiles = F.percentile_approx(arrival, [step / count for step in range(count)], 100)
+    cuts = rows.agg(quantiles).first()[0] or [0] * count
+    reached = [F.lit(False), *(arrival <= cut for cut in cuts[1:]), F.lit(True)]
     return [rows.where(now & ~before) for before, now in pairwise(reached)]
 
 
@@ -38,7 +39,3 @@ def replay(deliveries: Mapping[Table, list[DataFrame]], start_job: Callable[...,
         for folder, rows in zip(feeds.values(), arrivals, strict=True):
             rows.write.mode("append").parquet(folder)
         start_job(*(read_feed(spark, folder, table) for table, folder in feeds.items())).awaitTermination()
-
-
-def _limit(files_per_batch: int | None) -> dict:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
