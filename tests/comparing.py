@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from spokehouse.queries.expected import expected_sql
 
@@ -36,10 +35,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert got == wanted or close, f"{actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
 
 
-def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
-    assert_same_rows(actual.toArrow(), expected.select(*actual.columns).toArrow())
-
-
 def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
     """Compare with the named SQL. A generated key, which SQL cannot state, must be unique and positive."""
     for key in GENERATED_KEYS & set(actual.column_names):
