@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import in_year, month_start
 from spokehouse.functions.durations import ride_minutes
 from spokehouse.functions.totals import money_sum, or_zero, ratio
+from spokehouse.model.operational import RENTALS
+from spokehouse.model.table import MONEY_TOTAL
 from spokehouse.model.warehouse import RENTABLE_STATUSES
 from spokehouse.operators.dedupe import latest_changes
+from spokehouse.operators.diff import diff_snapshots
 from spokehouse.operators.joins import with_membership
 from spokehouse.sources.frames import union_all
 
@@ -114,6 +117,17 @@ def arrival_delays(rentals: DataFrame, maintenance: DataFrame) -> DataFrame:
     return counts.withColumn("share_arrived", arrived)
 
 
+def rental_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rentals that were added, altered or removed between two snapshots, and what each did to revenue."""
+    compared = [field.name for field in RENTALS.upload_fields if field.name != RENTALS.key]
+    return diff_snapshots(before, after, RENTALS.key, compared).select(
+        RENTALS.key,
+        "change",
+        F.array_join("changed_columns", ",").alias("changed_columns"),
+        (or_zero("after.total_price") - or_zero("before.total_price")).cast(MONEY_TOTAL).alias("revenue_change"),
+    )
+
+
 def dimension_drift(stored: DataFrame, changes: DataFrame, key: str, attributes: Collection[str]) -> DataFrame:
     """One row per attribute in which a stored member differs from its latest change; a deletion is one row."""
 

@@ -16,7 +16,9 @@ from spokehouse.sources.operational import Source
 from spokehouse.sources.uploads import HEADER_LINE, MALFORMED, lines_of, parse_lines, with_fields
 
 
-def record_faults(lines: DataFrame, problems: Collection[str], tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
+def record_faults(
+    lines: DataFrame, problems: Collection[str], tables: Iterable[Table] = OPERATIONAL_TABLES
+) -> DataFrame:
     """Every fault of the given kinds in uploaded lines, found without a shuffle.
 
     Columns: ``file_name``, ``line_no``, ``table_name``, ``field_no``, ``column_name``, ``problem`` and
@@ -44,18 +46,17 @@ def record_faults(lines: DataFrame, problems: Collection[str], tables: Iterable[
 def repeated_keys(lines: DataFrame, source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
     """The key and unique values that occur more than once among stored rows and sound uploaded records together."""
 
-    def occurrences(rows: DataFrame, table: Table, counts, stored: bool) -> DataFrame:
-        values = (
-            F.struct(F.lit(column).alias("column_name"), F.when(counts, F.col(column).cast("string")).alias("key_value"))
-            for column in (table.key, *table.unique_columns)
-        )
-        return rows.select(F.lit(table.name).alias("table_name"), F.inline(F.array(*values)), F.lit(stored).alias("_stored"))
+    def occurrences(rows: DataFrame, table: Table, stored: bool) -> DataFrame:
+        counts = "true" if stored else "problem IS NULL"
+        columns = (table.key, *table.unique_columns)
+        values = ", ".join(f"'{column}', if({counts}, string({column}), NULL)" for column in columns)
+        stacked = f"stack({len(columns)}, {values}) AS (column_name, key_value)"
+        return rows.selectExpr(f"'{table.name}' AS table_name", stacked, f"{stored} AS _stored")
 
     sides = []
     for table in tables:
-        records = parse_lines(_records_of(lines, table), table)
-        sides.append(occurrences(records, table, F.col("problem").isNull(), stored=False))
-        sides.append(occurrences(source.read(table), table, F.lit(True), stored=True))
+        sides.append(occurrences(parse_lines(_records_of(lines, table), table), table, stored=False))
+        sides.append(occurrences(source.read(table), table, stored=True))
     return (
         union_all(sides)
         .where(F.col("key_value").isNotNull())

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.reports import grain
 from spokehouse.functions.dates import each_date, in_year
 from spokehouse.functions.durations import ride_minutes
-from spokehouse.functions.totals import or_zero
 from spokehouse.model.table import BIGINT, BINARY, INT, TEXT, Field, Table
 from spokehouse.operators.heavy_values import heavy_values
 from spokehouse.sources.scratch import snapshot
@@ -55,7 +54,11 @@ def rider_rollup(
             sketches = sketches.where(F.col(column).isin(*chosen))
     return (
         sketches.cube("quarter", "station_name")
-        .agg(grain().alias("grain"), F.sum("rentals").alias("rentals"), _riders(F.col("riders")).alias("riders_estimate"))
+        .agg(
+            grain().alias("grain"),
+            F.sum("rentals").alias("rentals"),
+            _riders(F.col("riders")).alias("riders_estimate"),
+        )
         .select("grain", "quarter", "station_name", "rentals", "riders_estimate")
     )
 
@@ -80,8 +83,8 @@ def rolling_riders(rentals: DataFrame) -> DataFrame:
             *(_riders(F.when(age < days, F.col("riders"))).alias(name) for name, days in periods.items()),
         )
     )
-    dates = daily.agg(F.min("_day").alias("first"), F.max("_day").alias("last")).select(each_date("first", "last").alias("date"))
-    return dates.join(figures, "date", "left").select("date", *(or_zero(name).alias(name) for name in ("rentals", *periods)))
+    span = daily.agg(F.min("_day").alias("first"), F.max("_day").alias("last"))
+    return span.select(each_date("first", "last").alias("date")).join(figures, "date", "left").fillna(0)
 
 
 def duration_quantiles(rentals: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -34,7 +34,8 @@ def profitability(bikes: DataFrame, rentals: DataFrame, maintenance: DataFrame)
     margins = snapshot(
         bikes.join(earned, BIKE, "left")
         .join(spent, BIKE, "left")
-        .select(BIKE, "bike_type", *(or_zero(name).alias(name) for name in ("rentals", "jobs", "revenue", "repair_cost")))
+        .select(BIKE, "bike_type", "rentals", "jobs", "revenue", "repair_cost")
+        .fillna(0)
         .withColumn("margin", (F.col("revenue") - F.col("repair_cost")).cast(MONEY_TOTAL))
     ).withColumn("_loss", -F.col("margin"))
     better = count_smaller(margins, ["bike_type"], "_loss", "_better")
@@ -63,7 +64,8 @@ def status_at_ride_start(
     """Whether each of the year's rentals qualifies by its bike's status at the time, and by the status first stored."""
     states = union_all(side.drop("bike_type", "bike_model") for side in (bikes, bike_changes))
     frozen = bikes.select(BIKE, F.col("bike_status").isin(*statuses).alias("_frozen"))
-    timeline = snapshot(lookup(last_per_key(states, [BIKE, "changed_at"], ["change_id"]).drop("change_id"), frozen, [BIKE]))
+    one_per_instant = last_per_key(states, [BIKE, "changed_at"], ["change_id"]).drop("change_id")
+    timeline = snapshot(lookup(one_per_instant, frozen, [BIKE]))
     rides = rentals.where(in_year("start_time", year)).select("rental_id", BIKE, "start_time")
     return as_of_join(rides, timeline, BIKE, at="start_time", since="changed_at", row_id="rental_id").select(
         "rental_id",

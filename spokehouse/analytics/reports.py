@@ -7,6 +7,7 @@ The facts' lifetime totals repeat on every row and are never summed across facts
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from spokehouse.model.warehouse import (
     DIM_TIME,
     DIM_USERS,
     FACT_MAINTENANCE,
+    FACT_PAYMENTS,
     FACT_RENTALS,
 )
 from spokehouse.plans.dimensions import with_attributes
@@ -29,62 +31,74 @@ from spokehouse.sources.store import Store
 GRAINS = ("quarter_station", "quarter", "station", "year")
 
 
+@dataclass(frozen=True)
+class Subject:
+    """What a report shows of a fact: how many facts, how many distinct members of a dimension, and one sum.
+
+    ``headings`` names these three figures.
+    """
+
+    fact: Table
+    members: Table
+    summed: str
+    headings: tuple[str, str, str]
+
+
+RENTALS = Subject(FACT_RENTALS, DIM_USERS, "duration_minutes", ("rentals", "riders", "minutes"))
+MAINTENANCE = Subject(FACT_MAINTENANCE, DIM_BIKES, "duration_days", ("jobs", "bikes", "repair_days"))
+TAKINGS = Subject(FACT_PAYMENTS, DIM_USERS, "amount", ("payments", "payers", "takings"))
+
+
 def rental_report(
     warehouse: Store, year: int, quarters: Collection[int] | None = None, stations: Collection[str] | None = None
 ) -> DataFrame:
     """Rentals, distinct known riders and minutes by quarter and station. Unknown stations share a null name."""
-    figures = (
-        _facts(warehouse, FACT_RENTALS, year, quarters, stations)
-        .groupBy("quarter", "station_id")
-        .agg(
-            F.count("*").alias("rentals"),
-            F.count_distinct("user_id").alias("riders"),
-            F.sum("duration_minutes").alias("minutes"),
-        )
-    )
-    return _named(figures, warehouse).select("quarter", "station_name", "rentals", "riders", "minutes")
+    rides = _facts(warehouse, FACT_RENTALS, year, quarters, stations)
+    return _by_quarter_and_station(warehouse, RENTALS, rides)
 
 
 def maintenance_report(
     warehouse: Store, year: int, quarters: Collection[int] | None = None, stations: Collection[str] | None = None
 ) -> DataFrame:
     """Jobs, distinct known bikes and days in the workshop by starting quarter and station."""
-    figures = (
-        _facts(warehouse, FACT_MAINTENANCE, year, quarters, stations)
-        .groupBy("quarter", "station_id")
-        .agg(
-            F.count("*").alias("jobs"),
-            F.count_distinct("bike_id").alias("bikes"),
-            F.sum("duration_days").alias("repair_days"),
-        )
-    )
-    return _named(figures, warehouse).select("quarter", "station_name", "jobs", "bikes", "repair_days")
+    jobs = _facts(warehouse, FACT_MAINTENANCE, year, quarters, stations)
+    return _by_quarter_and_station(warehouse, MAINTENANCE, jobs)
+
+
+def takings_report(
+    warehouse: Store, year: int, quarters: Collection[int] | None = None, stations: Collection[str] | None = None
+) -> DataFrame:
+    """Payments, distinct known payers and money net of refunds, by quarter of payment and station of the ride."""
+    payments = _facts(warehouse, FACT_PAYMENTS, year, quarters, stations)
+    return _by_quarter_and_station(warehouse, TAKINGS, payments)
 
 
-def rental_subtotals(warehouse: Store, year: int) -> DataFrame:
-    """The rental report's figures at every ``grain`` that its filters can show, with riders counted afresh at each.
+def subtotals(warehouse: Store, subject: Subject, year: int) -> DataFrame:
+    """A report's figures at every ``grain`` that its filters can show, with members counted afresh at each.
 
-    Facts are first reduced to one row per rider, quarter and station, so the cube expands those and not the facts.
+    Facts are first reduced to one row per member, quarter and station, so the cube expands those and not the facts.
     The year's row is there even without facts.
     """
-    per_rider = (
-        _facts(warehouse, FACT_RENTALS, year)
-        .groupBy("quarter", "station_id", "user_id")
-        .agg(F.count("*").alias("rentals"), F.sum("duration_minutes").alias("minutes"))
-    )
-    levels = per_rider.cube("quarter", "station_id").agg(
-        grain().alias("grain"),
-        F.sum("rentals").alias("rentals"),
-        F.count_distinct("user_id").alias("riders"),
-        F.sum("minutes").alias("minutes"),
+    facts, members, total = subject.headings
+    levels = (
+        _facts(warehouse, subject.fact, year)
+        .groupBy("quarter", "station_id", subject.members.key)
+        .agg(F.count("*").alias(facts), F.sum(subject.summed).alias(total))
+        .cube("quarter", "station_id")
+        .agg(
+            grain().alias("grain"),
+            F.sum(facts).alias(facts),
+            F.count_distinct(subject.members.key).alias(members),
+            F.sum(total).alias(total),
+        )
     )
-    blank_year = warehouse.spark.range(1).select(F.lit("year").alias("grain"))
+    blank_year = warehouse.spark.sql(f"SELECT 'year' AS grain, 0 AS {facts}, 0 AS {members}")
     figures = (
         union_all([levels, blank_year])
         .groupBy("grain", "quarter", "station_id")
-        .agg(or_zero(F.sum("rentals")).alias("rentals"), or_zero(F.sum("riders")).alias("riders"), F.sum("minutes").alias("minutes"))
+        .agg(*(F.sum(heading).alias(heading) for heading in subject.headings))
     )
-    return _named(figures, warehouse).select("grain", "quarter", "station_name", "rentals", "riders", "minutes")
+    return _named(figures, warehouse).select("grain", "quarter", "station_name", *subject.headings)
 
 
 def grain() -> Column:
@@ -93,9 +107,9 @@ def grain() -> Column:
 
 
 def drill_across(warehouse: Store, year: int) -> DataFrame:
-    """Rental activity beside repair load by station and month. The facts are stacked, so neither multiplies the other."""
-    rides = _facts(warehouse, FACT_RENTALS, year).select("station_id", "month", "duration_minutes", F.lit(1).alias("_ride"))
-    jobs = _facts(warehouse, FACT_MAINTENANCE, year).select("station_id", "month", "duration_days", F.lit(1).alias("_job"))
+    """Rentals beside repairs by station and month. The facts are stacked, so that neither multiplies the other."""
+    rides = _facts(warehouse, FACT_RENTALS, year).selectExpr("station_id", "month", "duration_minutes", "1 AS _ride")
+    jobs = _facts(warehouse, FACT_MAINTENANCE, year).selectExpr("station_id", "month", "duration_days", "1 AS _job")
     figures = (
         union_all([rides, jobs])
         .groupBy("station_id", "month")
@@ -105,9 +119,9 @@ def drill_across(warehouse: Store, year: int) -> DataFrame:
             F.count("_job").alias("jobs"),
             or_zero(F.sum("duration_days")).alias("repair_days"),
         )
+        .withColumn("jobs_per_100_rentals", ratio(F.col("jobs") * 100, F.col("rentals")))
     )
-    per_100 = ratio(F.col("jobs") * 100, F.col("rentals")).alias("jobs_per_100_rentals")
-    return _named(figures, warehouse).select("station_name", "month", "rentals", "minutes", "jobs", "repair_days", per_100)
+    return _named(figures, warehouse).select("station_name", *figures.drop("station_id").columns)
 
 
 def weekend_use_by_bike_type(warehouse: Store, year: int) -> DataFrame:
@@ -170,7 +184,14 @@ def _facts(
     facts = warehouse.read(fact, [year]).join(days, "time_id")
     if stations is None:
         return facts
-    return facts.join(warehouse.read(DIM_STATIONS).where(F.col("station_name").isin(*stations)), "station_id", "left_semi")
+    chosen = warehouse.read(DIM_STATIONS).where(F.col("station_name").isin(*stations))
+    return facts.join(chosen, "station_id", "left_semi")
+
+
+def _by_quarter_and_station(warehouse: Store, subject: Subject, facts: DataFrame) -> DataFrame:
+    measures = F.count("*"), F.count_distinct(subject.members.key), F.sum(subject.summed)
+    figures = facts.groupBy("quarter", "station_id").agg(*measures).toDF("quarter", "station_id", *subject.headings)
+    return _named(figures, warehouse).select("quarter", "station_name", *subject.headings)
 
 
 def _named(figures: DataFrame, warehouse: Store) -> DataFrame:

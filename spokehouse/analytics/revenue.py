@@ -27,7 +27,11 @@ def quarterly_station_revenue(rentals: DataFrame, stations: DataFrame) -> DataFr
     return (
         null_if_unknown(per_name, stations, "station_name")
         .groupBy("station_name", "year", "quarter")
-        .agg(F.sum("rentals").alias("rentals"), F.sum("unpriced").alias("unpriced"), or_zero(money_sum(revenue)).alias("revenue"))
+        .agg(
+            F.sum("rentals").alias("rentals"),
+            F.sum("unpriced").alias("unpriced"),
+            or_zero(money_sum(revenue)).alias("revenue"),
+        )
         .withColumn("prior_year_revenue", F.max(revenue).over(year_before))
         .withColumn("revenue_share", ratio(revenue, F.sum(revenue).over(Window.partitionBy("year", "quarter"))))
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import in_year, month_start
 from spokehouse.functions.durations import ride_minutes
 from spokehouse.functions.text import folded
 from spokehouse.functions.totals import money_sum, or_zero, ratio
+from spokehouse.model.table import MONEY_TOTAL
 from spokehouse.model.warehouse import RENTABLE_STATUSES
 from spokehouse.operators.graph import connected_components
 from spokehouse.operators.joins import lookup
@@ -24,7 +25,7 @@ PHONE = "user_phone"
 def cohort_retention(users: DataFrame, rentals: DataFrame) -> DataFrame:
     """For the users who registered in each month, how many ride in that month and in each one after it."""
 
-    def month_number(column: str):
+    def month_number(column: str) -> Column:
         return F.year(column) * 12 + F.month(column)
 
     cohorts = users.select(PHONE, month_start("registration_date").alias("cohort_month"))
@@ -54,9 +55,12 @@ def value_scores(users: DataFrame, rentals: DataFrame, grades: int = 5) -> DataF
         )
         .join(users.select(PHONE), PHONE)
     )
-    graded = {"recency_score": F.unix_date("last_ride"), "frequency_score": F.col("rentals"), "spend_score": F.col("spend")}
-    graded = {name: value.cast("decimal(22,2)") for name, value in graded.items()}
-
+    # All three are given one type, so that one pass ranks them together.
+    graded = {
+        "recency_score": F.unix_date("last_ride").cast(MONEY_TOTAL),
+        "frequency_score": F.col("rentals").cast(MONEY_TOTAL),
+        "spend_score": F.col("spend"),
+    }
     values = riders.withColumns(graded).unpivot([], list(graded), "_score", "_value")
     grade = F.call_function("div", F.col("_below") * grades, F.lit(max(rider_count, 1))) + 1
     scale = snapshot(count_smaller(values, ["_score"], "_value", "_below").withColumn("_grade", grade.cast("int")))
@@ -110,5 +114,6 @@ def account_groups(users: DataFrame, user_changes: DataFrame) -> DataFrame:
         held.select(PHONE)
         .distinct()
         .join(grouped.withColumnRenamed("node", PHONE), PHONE, "left")
-        .select(PHONE, F.coalesce("root", PHONE).alias("group_phone"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        .select(PHONE, F.coalesce("root", PHONE).alias("group_phone"), "group_size")
+        .fillna({"group_size": 1})
     )

@@ -46,9 +46,8 @@ def rental_milestones(rentals: DataFrame, payments: DataFrame, feedbacks: DataFr
     ``paid_in_full_at`` is the time of the first payment, by time and then id, that brings the running total up to
     the price. A later refund does not take it back.
     """
-    running = scan_ordered(
-        payments.drop("payment_method"), ["rental_id"], ["payment_time", "payment_id"], _before=sum_before(F.col("amount"))
-    )
+    order = ["payment_time", "payment_id"]
+    running = scan_ordered(payments.drop("payment_method"), ["rental_id"], order, _before=sum_before(F.col("amount")))
     covers_price = F.col("_before") + F.col("amount") >= F.col("total_price")
     paid = (
         lookup(running, rentals.select("rental_id", "total_price"), ["rental_id"], "inner")

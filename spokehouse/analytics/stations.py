@@ -20,10 +20,11 @@ STATION = "station_name"
 
 def hourly_profile(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     """Each known station's rentals by weekday and hour, and which of those at most 168 hours is its peak."""
-    per_hour = rentals.groupBy(STATION, F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour")).count()
     station = Window.partitionBy(STATION)
     return (
-        per_hour.groupBy(STATION, (F.weekday("date") + 1).alias("iso_weekday"), "hour")
+        rentals.groupBy(STATION, F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour"))
+        .count()
+        .groupBy(STATION, (F.weekday("date") + 1).alias("iso_weekday"), "hour")
         .agg(F.sum("count").alias("rentals"), F.count("*").alias("active_dates"))
         .join(stations, STATION, "left_semi")
         .withColumn("station_share", ratio(F.col("rentals"), F.sum("rentals").over(station)))
@@ -118,6 +119,5 @@ def flow_rank(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     ranked = page_rank(stations.select(F.col(STATION).alias("node")), edges)
     for end, name in (("node", "moves_in"), ("source", "moves_out")):
         ranked = ranked.join(edges.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(name)), "node", "left")
-    return ranked.select(
-        F.col("node").alias(STATION), or_zero("moves_in").alias("moves_in"), or_zero("moves_out").alias("moves_out"), "score"
-    )
+    counts = ["moves_in", "moves_out"]
+    return ranked.select(F.col("node").alias(STATION), *counts, "score").fillna(0, counts)

@@ -3,158 +3,122 @@
 from __future__ import annotations
 
 import argparse
-import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from spokehouse.analytics.reports import maintenance_report, rental_report
-from spokehouse.errors import LoadRefused
+from spokehouse import commands
+from spokehouse.errors import ConcurrentWrite, LoadRefused, MissingTable
 from spokehouse.functions.dates import DAY_NAMES, FRIDAY_SATURDAY
-from spokehouse.model.operational import OPERATIONAL_TABLES, RENTALS
-from spokehouse.model.warehouse import FACT_RENTALS, RENTABLE_STATUSES, REPORT_YEAR
-from spokehouse.operators.cascade import cascade_delete
-from spokehouse.plans.end_to_end import load_and_report
-from spokehouse.plans.fact_corrections import rebuild_years
+from spokehouse.model.operational import OPERATIONAL_TABLES
+from spokehouse.model.warehouse import RENTABLE_STATUSES, REPORT_YEAR
 from spokehouse.plans.facts import MatchRule
-from spokehouse.plans.ingest import ingest_uploads
-from spokehouse.plans.inventory import ALL_TABLES, create_schemas, row_counts
-from spokehouse.plans.refresh import refresh_warehouse
-from spokehouse.plans.source_snapshot import control_totals, import_source
-from spokehouse.plans.star import LoadSettings
-from spokehouse.queries.catalog import all_queries
+from spokehouse.queries.catalog import all_queries, describe_queries
 from spokehouse.session import build_session
-from spokehouse.sources.frames import small_frame
-from spokehouse.sources.operational import Database, Exports, Source
-from spokehouse.sources.store import Store
 
-TABLES = {table.name: table for table in ALL_TABLES}
-REPORTS = {"rentals": rental_report, "maintenance": maintenance_report}
+PREVIEW_ROWS = 50
 
 
-def create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Create the operational and warehouse tables that the store lacks."""
-    create_schemas(spark, args.store)
-    return row_counts(Store(spark, args.store), ALL_TABLES)
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and write or preview the table that it gives. Returns the exit code."""
+    args = build_parser().parse_args(argv)
+    try:
+        result = args.action(SparkSession.getActiveSession() or build_session(), args)
+    except (LoadRefused, ConcurrentWrite, MissingTable, FileNotFoundError) as problem:
+        print(f"spokehouse: {problem}", file=sys.stderr)
+        return 1
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(PREVIEW_ROWS, truncate=False)
+    return 0
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load uploaded CSV files into the operational tables and tell what became of each."""
-    tables = [TABLES[name] for name in args.tables] if args.tables else OPERATIONAL_TABLES
-    return ingest_uploads(Store(spark, args.store), args.uploads, tables)
+def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per function in ``commands``, which also supplies its help text."""
+    parser = argparse.ArgumentParser(prog="spokehouse", description="Load and query the bicycle-hire warehouse.")
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    operational_tables = [table.name for table in OPERATIONAL_TABLES]
 
+    def command(action: Callable, *option_groups: Callable, **layout) -> argparse.ArgumentParser:
+        added = subcommands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__, **layout)
+        for add_options in option_groups:
+            add_options(added)
+        added.add_argument("--output", help="new folder for the whole result as Parquet, instead of a preview")
+        added.set_defaults(action=action)
+        return added
 
-def snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Import the operational tables into the store's source snapshot and give its control totals."""
-    store = Store(spark, args.store)
-    return control_totals(import_source(_source(args, store), store))
+    command(commands.create, _store)
+    command(commands.ingest, _store, _uploads).add_argument("--tables", nargs="+", choices=operational_tables)
+    command(commands.snapshot, _store, _source)
+    command(commands.refresh, _store, _source, _load)
+    command(commands.run, _store, _uploads, _year)
+    command(commands.payments, _store, _source)
+
+    command(commands.backfill, _store, _source, _load)
+    command(commands.merge, _store, _exports, _load).add_argument("target", choices=commands.MERGES)
+    command(commands.dedupe, _store)
+    deleting = command(commands.delete, _store)
+    deleting.add_argument("table", choices=commands.TABLES)
+    deleting.add_argument("--where", required=True, help="SQL condition on the table's rows")
+    command(commands.compact, _store).add_argument("table", help="any table of the store")
 
+    streaming = command(commands.stream, _store, _interval)
+    streaming.add_argument("job", choices=commands.STREAMS)
+    streaming.add_argument("--feeds", required=True, help="folder with one subfolder of Parquet files per table")
+    command(commands.watch, _store, _uploads, _interval).add_argument("table", choices=commands.WATCHABLE)
 
-def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add what is new to the dimensions and facts, or finish a refresh that stopped."""
-    store = Store(spark, args.store)
-    return refresh_warehouse(_source(args, store), store, _settings(args))
+    reporting = command(commands.report, _store, _year)
+    reporting.add_argument("subject", choices=commands.REPORTS)
+    reporting.add_argument("--quarters", type=int, nargs="+", choices=range(1, 5))
+    reporting.add_argument("--stations", nargs="+")
+    command(commands.sql, _store).add_argument("statement")
+    querying = command(
+        commands.query, _exports, epilog=describe_queries(), formatter_class=argparse.RawDescriptionHelpFormatter
+    )
+    querying.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries listed below")
+    return parser
 
 
-def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the chosen years of the rental fact and leave the others untouched."""
-    store = Store(spark, args.store)
-    rebuild_years(store, _source(args, store).read(RENTALS), _settings(args))
-    return store.read(FACT_RENTALS).groupBy("start_year").count()
+def _store(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="folder or URI of the stored tables")
 
 
-def delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Delete the rows that meet a condition, and everything that points to them."""
-    store = Store(spark, args.store)
-    removals = cascade_delete(store, filter(store.exists, ALL_TABLES), {TABLES[args.table]: F.expr(args.where)})
-    removed = [(table.name, removal.rows) for table, removal in removals.items()]
-    return small_frame(spark, removed, "table_name string, rows_removed bigint")
+def _uploads(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--uploads", required=True, help="folder with one subfolder of CSV files per table")
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Report on a loaded warehouse by quarter and station."""
-    return REPORTS[args.subject](Store(spark, args.store), args.year, args.quarters, args.stations)
+def _exports(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--exports", required=True, help="folder with one <table>.parquet per table")
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Create, ingest, refresh and report in one go."""
-    return load_and_report(spark, args.uploads, args.store, args.year)
+def _year(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--year", type=int, default=REPORT_YEAR, help="default: %(default)s")
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one of the ready-made queries over a folder of Parquet exports."""
-    return all_queries()[args.name](spark, args.exports)
+def _interval(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spokehouse", description="Load and query the bicycle-hire warehouse.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _source(parser: argparse.ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group()
+    origin.add_argument("--exports", help="read a folder of Parquet exports instead of the store's operational tables")
+    origin.add_argument("--jdbc", type=Path, help="read a database, given a JSON file with its url, options and names")
 
-    def options() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
 
-    def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__, parents=shared, help=action.__doc__, description=action.__doc__)
-        added.add_argument("--output", help="new folder for the whole result as Parquet, instead of a preview")
-        added.set_defaults(action=action)
-        return added
-
-    store, uploads, year, source, load = (options() for _ in range(5))
-    store.add_argument("--store", required=True, help="folder or URI of the stored tables")
-    uploads.add_argument("--uploads", required=True, help="folder with one subfolder of CSV files per table")
-    year.add_argument("--year", type=int, default=REPORT_YEAR)
-    origin = source.add_mutually_exclusive_group()
-    origin.add_argument("--exports", help="read a folder of Parquet exports instead of the store's operational tables")
-    origin.add_argument("--jdbc", type=Path, help="read a database, given a JSON file of JDBC options with its url")
-    load.add_argument("--years", type=int, nargs="+", default=[REPORT_YEAR])
+def _load(parser: argparse.ArgumentParser) -> None:
+    load = parser.add_argument_group("what the facts take in")
+    load.add_argument("--years", type=int, nargs="+", default=[REPORT_YEAR], help="default: %(default)s")
     load.add_argument("--statuses", nargs="+", default=RENTABLE_STATUSES, help="bike statuses whose rentals count")
-    load.add_argument("--load-date", type=date.fromisoformat, default=date.today())
+    load.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
     load.add_argument("--weekend", nargs="+", choices=DAY_NAMES, default=FRIDAY_SATURDAY, metavar="DAY")
-    load.add_argument("--match-rule", type=MatchRule, choices=list(MatchRule), default=MatchRule.EXACT)
-
-    command(create, store)
-    command(ingest, store, uploads).add_argument("--tables", nargs="+", choices=[t.name for t in OPERATIONAL_TABLES])
-    command(snapshot, store, source)
-    command(refresh, store, source, load)
-    command(backfill, store, source, load)
-    deleting = command(delete, store)
-    deleting.add_argument("table", choices=TABLES)
-    deleting.add_argument("--where", required=True, help="SQL condition on the table's rows")
-    reporting = command(report, store, year)
-    reporting.add_argument("subject", choices=REPORTS)
-    reporting.add_argument("--quarters", type=int, nargs="+", choices=range(1, 5))
-    reporting.add_argument("--stations", nargs="+")
-    command(run, store, uploads, year)
-    querying = command(query)
-    querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    querying.add_argument("--exports", required=True, help="folder with one <table>.parquet per table")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    try:
-        result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except LoadRefused as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return 1
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(50, truncate=False)
-    return 0
-
-
-def _source(args: argparse.Namespace, store: Store) -> Source:
-    if args.jdbc:
-        options = json.loads(args.jdbc.read_text())
-        return Database(store.spark, options.pop("url"), options)
-    return Exports(store.spark, args.exports) if args.exports else store
-
-
-def _settings(args: argparse.Namespace) -> LoadSettings:
-    return LoadSettings(args.years, args.statuses, args.load_date, args.weekend, args.match_rule)
+    load.add_argument(
+        "--match-rule",
+        type=MatchRule,
+        choices=list(MatchRule),
+        default=MatchRule.EXACT,
+        help="how a refresh recognises stored facts (default: %(default)s)",
+    )

@@ -7,3 +7,10 @@ class LoadRefused(Exception):
 
 class ConcurrentWrite(Exception):
     """Another job changed the store after this one opened it. No table was changed."""
+
+
+class MissingTable(LookupError):
+    """The store has no such table, usually because the job that fills it has not run yet."""
+
+    def __init__(self, name: str, location: str):
+        super().__init__(f"there is no table {name} in {location}")

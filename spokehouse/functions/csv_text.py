@@ -40,9 +40,10 @@ def unquoted_sql(field: str) -> str:
 def value_sql(text: str, field: Field) -> str:
     """The typed value of a field's text. It only has meaning where ``problem_sql`` gives null."""
     if field.type == DATE:
+        year_first = f"regexp_replace({text}, r'{MONTH_FIRST_DATE}', '$3-$1-$2')"
         text = (
             f"CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN {text} "
-            f"WHEN {text} RLIKE r'{MONTH_FIRST_DATE}' THEN regexp_replace({text}, r'{MONTH_FIRST_DATE}', '$3-$1-$2') END"
+            f"WHEN {text} RLIKE r'{MONTH_FIRST_DATE}' THEN {year_first} END"
         )
     elif field.type == TIMESTAMP:
         text = f"CASE WHEN {text} RLIKE r'{ISO_TIMESTAMP}' THEN {text} END"

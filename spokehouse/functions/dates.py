@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column
@@ -19,8 +20,8 @@ SATURDAY_SUNDAY = ("Saturday", "Sunday")
 
 def day_name(day: Column | str, padded: bool = False) -> Column:
     """The English name of the weekday, optionally filled with spaces to the length of the longest."""
-    names = [name.ljust(DAY_NAME_WIDTH) if padded else name for name in DAY_NAMES]
-    return F.lit(names)[F.weekday(day)]
+    names = ", ".join(f"'{name.ljust(DAY_NAME_WIDTH if padded else 0)}'" for name in DAY_NAMES)
+    return F.get(F.expr(f"array({names})"), F.weekday(day))
 
 
 def is_weekend(day: Column | str, weekend: Collection[str]) -> Column:
@@ -49,7 +50,10 @@ def in_years(column: str, years: Iterable[int] | None) -> Column:
     """Whether a date or timestamp lies in any of the years; ``None`` stands for every year."""
     if years is None:
         return F.lit(True)
-    return reduce(or_, (in_year(column, year) for year in years), F.lit(False))
+    consecutive = groupby(enumerate(sorted(set(years))), key=lambda placed: placed[1] - placed[0])
+    spans = ([year for _, year in span] for _, span in consecutive)
+    periods = (in_period(column, date(span[0], 1, 1), date(span[-1] + 1, 1, 1)) for span in spans)
+    return reduce(or_, periods, F.lit(False))
 
 
 def month_start(moment: Column | str) -> Column:

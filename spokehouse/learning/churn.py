@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.learning.linear_models import learn_probability
@@ -19,7 +19,7 @@ def predict_churn(rentals: DataFrame, users: DataFrame, cut: date, horizon_days:
     """
     cuts = {cut, cut - timedelta(days=horizon_days), cut - timedelta(days=max(365, horizon_days))}
 
-    def activity(at: date):
+    def activity(at: date) -> Column:
         days_ago = F.datediff(F.lit(at), F.to_date("start_time"))
         past = F.when(days_ago > 0, days_ago)
         return F.struct(
@@ -40,7 +40,8 @@ def predict_churn(rentals: DataFrame, users: DataFrame, cut: date, horizon_days:
         .where(F.col("recent_rentals") > 0)
     )
     rides_missed = F.col("idle_days") * F.col("recent_rentals") / F.least("tenure_days", F.lit(horizon_days))
-    features = [F.log1p(value) for value in ("all_rentals", "recent_rentals", "latest_rentals", "idle_days", rides_missed)]
+    signals = "all_rentals", "recent_rentals", "latest_rentals", "idle_days", rides_missed
+    features = [F.log1p(signal) for signal in signals]
     probability = learn_probability(riders.where(F.col("cut") < F.lit(cut)), features, F.col("churned"))
     return riders.where(F.col("cut") == F.lit(cut)).select(
         "user_phone", "recent_rentals", "churned", probability.alias("churn_probability")

@@ -29,12 +29,15 @@ def forecast_demand(rentals: DataFrame, stations: DataFrame, first: date, last:
     calendar year before; ``actual_rentals`` is what really happened, for evaluation only.
     """
     history, (total, history_days) = measured_snapshot(
-        rentals.where(F.col("start_time") < F.lit(first)).groupBy("station_name", F.to_date("start_time").alias("date")).count(),
+        rentals.where(F.col("start_time") < F.lit(first))
+        .groupBy("station_name", F.to_date("start_time").alias("date"))
+        .count(),
         F.struct(F.sum("count"), F.datediff(F.lit(first), F.min("date"))),
     )
     network_rate = F.lit(0.0)
     if total:
-        days = history.agg(F.min("date").alias("since")).select(each_date("since", F.date_sub(F.lit(first), 1)).alias("date"))
+        span = history.agg(F.min("date").alias("since"), F.date_sub(F.lit(first), 1).alias("until"))
+        days = span.select(each_date("since", "until").alias("date"))
         network = days.join(history.groupBy("date").agg(F.sum("count").alias("count")), "date", "left")
         network_rate = learn_rate(network, _calendar_features(first, history_days), or_zero("count"))
 
@@ -63,5 +66,6 @@ def _calendar_features(origin: date, history_days: int) -> list[Column]:
     if history_days >= MIN_DAYS_FOR_WEEKDAYS:
         features = [F.weekday("date") == weekday for weekday in range(1, 7)]
     if history_days >= MIN_DAYS_FOR_SEASONS:
-        features += [years, *(wave(2 * math.pi * harmonic * years) for harmonic in HARMONICS for wave in (F.sin, F.cos))]
+        seasons = (wave(math.tau * harmonic * years) for harmonic in HARMONICS for wave in (F.sin, F.cos))
+        features += [years, *seasons]
     return features

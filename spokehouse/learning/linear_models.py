@@ -41,13 +41,12 @@ def learn_rate(training: DataFrame, features: Sequence[Column], events: Column)
 
 
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> tuple[DataFrame, tuple[int, float]]:
-    examples = training.select(
-        F.array(*(feature.cast("double") for feature in features)).alias("features"), label.cast("double").alias("label")
-    )
+    vector = F.array(*(feature.cast("double") for feature in features))
+    examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
     return measured_snapshot(examples, F.struct(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))))
 
 
 def _linear_term(examples: DataFrame, features: Sequence[Column], family: str) -> Column:
     model = fit(examples.withColumn("features", array_to_vector("features")), family)
-    terms = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    weighted = zip(features, model.coefficients.tolist(), strict=True)
+    return sum((feature.cast("double") * weight for feature, weight in weighted), F.lit(model.intercept))

@@ -38,7 +38,9 @@ def predict_costs(maintenance: DataFrame, cut: date) -> DataFrame:
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
         quoted = fit(encoder.transform(wordings), "poisson").transform(encoder.transform(quoted))
         quote = F.round(F.least("prediction", F.lit(dearest)), DIGITS)
-    return quoted.select("maintenance_id", "job_cost", F.lit(baseline).alias("baseline_cost"), quote.alias("predicted_cost"))
+    return quoted.select(
+        "maintenance_id", "job_cost", F.lit(baseline).alias("baseline_cost"), quote.alias("predicted_cost")
+    )
 
 
 def _vocabulary(wordings: DataFrame) -> list[str]:

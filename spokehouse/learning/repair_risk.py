@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.totals import or_zero
 from spokehouse.learning.linear_models import learn_probability
 from spokehouse.operators.joins import lookup
 from spokehouse.sources.frames import union_all
@@ -17,54 +16,61 @@ BIKE = "bike_serial_number"
 TRAINING_CUTS = 3
 # Added to both sides of a ratio of counts, so that a bike with little history stays near the fleet's average.
 PRIOR_EVENTS = 2
+KNOWN_COUNTS = ("prior_jobs", "prior_rentals", "recent_rentals")
 
 
-def predict_repairs(bikes: DataFrame, maintenance: DataFrame, rentals: DataFrame, cut: date, horizon_days: int = 90) -> DataFrame:
+def predict_repairs(
+    bikes: DataFrame, maintenance: DataFrame, rentals: DataFrame, cut: date, horizon_days: int = 90
+) -> DataFrame:
     """The probability that a job starts on each bike within the horizon after the cut.
 
     The model learns from earlier cuts whose answers are known by this one. Counts are taken relative to the
     fleet's average at the same cut, so that shorter histories are comparable. ``needed_repair`` is what really
     happened, for evaluation only.
     """
-    cuts = [cut - timedelta(days=horizon_days * back) for back in range(TRAINING_CUTS + 1)]
-    counts = ("prior_jobs", "prior_rentals", "recent_rentals", "coming_jobs")
+
+    def relative(value: str, name: str) -> Column:
+        return F.log((F.col(value) + PRIOR_EVENTS) / (F.col(f"_fleet_{name}") + PRIOR_EVENTS))
+
+    fleet = _with_averages(snapshot(_counts_at_cuts(bikes, maintenance, rentals, cut, horizon_days)))
+    features = [*(relative(name, name) for name in KNOWN_COUNTS), relative("_type_jobs", "prior_jobs")]
+    probability = learn_probability(fleet.where(F.col("cuts_back") > 0), features, F.col("needed_repair"))
+    return fleet.where(F.col("cuts_back") == 0).select(
+        BIKE, "prior_jobs", "prior_rentals", "needed_repair", probability.alias("repair_probability")
+    )
+
+
+def _counts_at_cuts(bikes: DataFrame, maintenance: DataFrame, rentals: DataFrame, cut: date, days: int) -> DataFrame:
+    """One row per bike and cut, with what was known at that cut and whether a repair followed."""
     is_job = F.col("_is_job")
 
-    def history(at: date) -> Column:
-        days_ago = F.datediff(F.lit(at), "_day")
-        conditions = (
-            is_job & (days_ago > 0),
-            ~is_job & (days_ago > 0),
-            ~is_job & days_ago.between(1, horizon_days),
-            is_job & days_ago.between(1 - horizon_days, 0),
+    def counts(cuts_back: int) -> Column:
+        days_ago = F.datediff(F.lit(cut - timedelta(days=days * cuts_back)), "_day")
+        return F.struct(
+            F.count_if(is_job & (days_ago > 0)).alias("prior_jobs"),
+            F.count_if(~is_job & (days_ago > 0)).alias("prior_rentals"),
+            F.count_if(~is_job & days_ago.between(1, days)).alias("recent_rentals"),
+            F.bool_or(is_job & days_ago.between(1 - days, 0)).alias("needed_repair"),
         )
-        return F.struct(*(F.count_if(condition).alias(name) for name, condition in zip(counts, conditions, strict=True)))
 
-    events = union_all(
-        [
-            maintenance.select(BIKE, F.col("date_start").alias("_day"), F.lit(True).alias("_is_job")),
-            rentals.select(BIKE, F.to_date("start_time").alias("_day"), F.lit(False).alias("_is_job")),
-        ]
-    )
-    fleet = snapshot(
-        bikes.join(events.groupBy(BIKE).agg(F.array(*map(history, cuts)).alias("_at_cuts")), BIKE, "left")
-        .withColumn("cuts_back", F.explode(F.lit(list(range(len(cuts))))))
-        .select(BIKE, "bike_type", "cuts_back", *(or_zero(F.get("_at_cuts", "cuts_back")[name]).alias(name) for name in counts))
+    jobs = maintenance.selectExpr(BIKE, "date_start AS _day", "true AS _is_job")
+    rides = rentals.selectExpr(BIKE, "to_date(start_time) AS _day", "false AS _is_job")
+    at_cuts = F.array(*map(counts, range(TRAINING_CUTS + 1))).alias("_at_cuts")
+    return (
+        bikes.join(union_all([jobs, rides]).groupBy(BIKE).agg(at_cuts), BIKE, "left")
+        .withColumn("cuts_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTS))))
+        .withColumn("_counts", F.get("_at_cuts", "cuts_back"))
+        .select(BIKE, "bike_type", "cuts_back", "_counts.*")
+        .fillna(dict.fromkeys(KNOWN_COUNTS, 0) | {"needed_repair": False})
     )
 
-    def fleet_mean(name: str) -> Column:
-        same_cut = Window.partitionBy("cuts_back")
-        return (F.sum(F.sum(name)).over(same_cut) / F.sum(F.count("*")).over(same_cut)).alias(f"_fleet_{name}")
-
-    def relative(value: str, name: str) -> Column:
-        return F.log((F.col(value) + PRIOR_EVENTS) / (F.col(f"_fleet_{name}") + PRIOR_EVENTS))
 
-    known = counts[:-1]
-    means = fleet.groupBy("cuts_back", "bike_type").agg(F.avg("prior_jobs").alias("_type_jobs"), *map(fleet_mean, known))
-    fleet = lookup(fleet, means, ["cuts_back", "bike_type"])
-    features = [*(relative(name, name) for name in known), relative("_type_jobs", "prior_jobs")]
-    needed_repair = F.col("coming_jobs") > 0
-    probability = learn_probability(fleet.where(F.col("cuts_back") > 0), features, needed_repair)
-    return fleet.where(F.col("cuts_back") == 0).select(
-        BIKE, "prior_jobs", "prior_rentals", needed_repair.alias("needed_repair"), probability.alias("repair_probability")
+def _with_averages(fleet: DataFrame) -> DataFrame:
+    """Add the whole fleet's mean of each count, and the mean number of jobs of the bike's type, at the same cut."""
+    same_cut = Window.partitionBy("cuts_back")
+    fleet_size = F.sum(F.count("*")).over(same_cut)
+    means = fleet.groupBy("cuts_back", "bike_type").agg(
+        F.avg("prior_jobs").alias("_type_jobs"),
+        *((F.sum(F.sum(name)).over(same_cut) / fleet_size).alias(f"_fleet_{name}") for name in KNOWN_COUNTS),
     )
+    return lookup(fleet, means, ["cuts_back", "bike_type"])

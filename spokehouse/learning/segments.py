@@ -44,7 +44,7 @@ def segment_riders(rentals: DataFrame, users: DataFrame, segments: int = 3) -> D
         for name, (mean, spread) in zip(habits, moments, strict=True)
     ]
     points = riders.select(array_to_vector(F.array(*point)).alias("features"))
-    fits = (partial(KMeans(k=segments, seed=seed, maxIter=100).fit, points) for seed in range(STARTS))
+    fits = (partial(KMeans(k=segments, seed=seed, maxIter=100, solver="row").fit, points) for seed in range(STARTS))
     best = min(concurrently(rentals.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return riders.withColumn("segment", _nearest(point, sorted(centre.tolist() for centre in best.clusterCenters())))
 

@@ -1,6 +1,6 @@
-"""The star schema: five dimensions and the two facts that share them."""
+"""The star schema: five dimensions, the two facts that a refresh loads, and two facts that other jobs add."""
 
-from spokehouse.model.table import BIGINT, BOOLEAN, DATE, INT, MONEY, MONEY_TOTAL, TEXT, Field, Table
+from spokehouse.model.table import BIGINT, BOOLEAN, DATE, INT, MONEY, MONEY_TOTAL, TEXT, Field, Table, id_blocks
 
 # What the facts hold unless a load says otherwise: the reported year, and rides on bikes in these statuses.
 REPORT_YEAR = 2024
@@ -114,6 +114,38 @@ FACT_MAINTENANCE = Table(
     partition_by="start_year",
 )
 
+# The streamed rental fact. It is keyed on the source id and has each ride's own price, so that no row goes stale.
+FACT_RIDES = Table(
+    "fact_rides",
+    (
+        Field("rental_id", BIGINT),
+        *FACT_RENTALS.foreign_keys,
+        FACT_RENTALS["duration_minutes"],
+        Field("total_price", MONEY, required=False),
+    ),
+    partition_by=id_blocks("rental_id"),
+)
+
+FACT_PAYMENTS = Table(
+    "fact_payments",
+    (
+        Field("payment_id", BIGINT),
+        DIM_USERS.pointer(required=False),
+        DIM_BIKES.pointer(required=False),
+        DIM_STATIONS.pointer(required=False),
+        DIM_TIME.pointer(),
+        Field("amount", MONEY),
+        Field("payment_method", TEXT),
+        Field("rental_id", BIGINT),
+        Field("payment_year", INT),
+    ),
+    partition_by="payment_year",
+)
+
 DIMENSIONS = (DIM_USERS, DIM_BIKE_TYPES, DIM_BIKES, DIM_STATIONS, DIM_TIME)
 FACTS = (FACT_RENTALS, FACT_MAINTENANCE)
 WAREHOUSE_TABLES = DIMENSIONS + FACTS
+OPTIONAL_FACTS = (FACT_RIDES, FACT_PAYMENTS)
+
+# The column that traces each fact back to the event that it came from.
+SOURCE_IDS = {FACT_RENTALS: "rental_id", FACT_MAINTENANCE: "maintenance_id"}

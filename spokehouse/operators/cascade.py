@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,54 +10,42 @@ from pyspark.sql import functions as F
 from spokehouse.model.table import Table, parents_first, waves
 from spokehouse.operators.joins import with_membership
 from spokehouse.session import for_each
-from spokehouse.sources.scratch import measured_snapshot
+from spokehouse.sources.scratch import Batch, capture
 from spokehouse.sources.store import Load, Store
 
 
-@dataclass(frozen=True)
-class Removal:
-    """The rows that a deletion takes from one table: their keys, their number and the partitions they lie in."""
-
-    keys: DataFrame
-    rows: int
-    partitions: list[int] | None
-
-
 def cascade_delete(
     store: Store, tables: Iterable[Table], roots: Mapping[Table, Column | DataFrame]
-) -> dict[Table, Removal]:
+) -> dict[Table, Batch]:
     """Delete the ``roots``, each a condition or a frame of keys, and their descendants among ``tables``.
 
-    Only rows that really go take their children along, so a row that was already an orphan stays.
-    All tables change in one step, and only in the partitions that lose rows: a job that stops midway has
-    changed nothing and can simply be run again.
+    Returns the keys removed from each table. Only rows that really go take their children along, so a row that
+    was already an orphan stays. All tables change in one step, and only in the partitions that lose rows: a job
+    that stops midway has changed nothing and can simply be run again.
     """
-    removals: dict[Table, Removal] = {}
+    removed: dict[Table, Batch] = {}
 
     def judged(table: Table, partitions: list[int] | None = None) -> DataFrame:
         """The table's rows, with ``_goes`` true on those to delete."""
         root = roots.get(table, F.lit(False))
-        doomed = {parent.key: removals[parent].keys for parent in table.parents if parent in removals}
+        doomed = {parent.key: keys.rows for parent, keys in removed.items() if keys.count and parent in table.parents}
         if isinstance(root, DataFrame):
             doomed[table.key], root = root.select(table.key).distinct(), F.lit(False)
-        rows = store.read(table, partitions).withColumn("_goes", root.eqNullSafe(True))
+        rows, goes = store.read(table, partitions), root.eqNullSafe(True)
         for column, keys in doomed.items():
-            rows = with_membership(rows, keys, column, "_hit").withColumn("_goes", F.col("_goes") | F.col("_hit"))
-            rows = rows.drop("_hit")
-        return rows
+            rows = with_membership(rows, keys, column, f"_by_{column}")
+            goes |= F.col(f"_by_{column}")
+        return rows.withColumn("_goes", goes)
 
-    def find(table: Table) -> Removal:
-        going = judged(table).where("_goes").select(table.key, F.expr(table.partition_by or "0").alias("_partition"))
-        keys, (count, partitions) = measured_snapshot(going, F.struct(F.count("*"), F.collect_set("_partition")))
-        return Removal(keys.drop("_partition"), count, list(partitions) if table.partition_by else None)
+    def find(table: Table) -> Batch:
+        return capture(judged(table).where("_goes"), table, columns=[table.key])
 
     def stage_survivors(table: Table) -> Load:
-        partitions = removals[table].partitions
-        survivors = judged(table, partitions).where(~F.col("_goes"))
-        return store.stage(table, survivors, store.folders(table, partitions), checked=False)
+        partitions = removed[table].partitions
+        return store.stage_rewrite(table, judged(table, partitions).where("NOT _goes"), partitions)
 
     for wave in waves(parents_first(tables)):
-        removals.update(for_each(store.spark, wave, find))
-    shrinking = [table for table, removal in removals.items() if removal.rows]
+        removed.update(for_each(store.spark, wave, find))
+    shrinking = [table for table, keys in removed.items() if keys.count]
     store.publish(*for_each(store.spark, shrinking, stage_survivors).values())
-    return removals
+    return removed

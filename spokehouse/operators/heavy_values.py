@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.sources.frames import union_all
@@ -21,7 +21,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFr
     column has at most ``one_in``.
     """
 
-    def counter(column: str):
+    def counter(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(COUNTERS)).alias("_counter")
 
     is_heavy = F.col("count") * one_in >= F.col("total")

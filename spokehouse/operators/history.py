@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.ordered import last_before, next_value, scan_ordered, sum_before
-from spokehouse.sources.scratch import snapshot
+from spokehouse.operators.ordered import Ordering, last_before, next_value, sum_before
+from spokehouse.sources.scratch import measured_snapshot, snapshot
 
 
 def build_versions(
@@ -21,10 +21,14 @@ def build_versions(
     """
     exists = ~F.col(deleted) if deleted else F.lit(True)
     state = F.struct(F.when(exists, F.struct(*attributes)).alias("attributes"))
-    compared = scan_ordered(snapshot(log), [key], order, _previous=last_before(state))
-    turns = snapshot(compared.where(~state.eqNullSafe(F.col("_previous"))).drop("_previous"))
+    log, row_count = measured_snapshot(log)
+    in_order = Ordering(log, [key], order, row_count)
+    compared = in_order.scan(log, _previous=last_before(state))
+    turns = compared.where(~state.eqNullSafe(F.col("_previous"))).drop("_previous")
+    if in_order.is_sliced:
+        turns = snapshot(turns)
     return (
-        scan_ordered(turns, [key], order, _earlier=sum_before(exists.cast("int")), valid_to=next_value(F.col(at)))
+        in_order.scan(turns, _earlier=sum_before(exists.cast("int")), valid_to=next_value(F.col(at)))
         .where(exists)
         .select(
             key,

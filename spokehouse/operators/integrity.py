@@ -13,11 +13,8 @@ from spokehouse.sources.frames import union_all
 
 
 def null_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per row and required column that is null: the row's key and ``column_name``."""
-    missing = [F.when(F.col(field.name).isNull(), field.name) for field in table.fields if field.required]
-    return rows.where(F.coalesce(*missing).isNotNull()).select(
-        table.key, F.explode(F.array_compact(F.array(*missing))).alias("column_name")
-    )
+    """The rows with a null in a required column. Parquet's null counts let the scan skip the files that have none."""
+    return rows.where(" OR ".join(f"`{field.name}` IS NULL" for field in table.fields if field.required))
 
 
 def unique_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

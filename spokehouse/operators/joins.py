@@ -2,8 +2,8 @@
 
 Adaptive execution splits a hot partition only when both inputs of a join come straight from a shuffle and
 nothing later relies on the join's partitioning. The usual ``groupBy`` and join back defeats that, because
-the aggregate's shuffle is reused. Null-safe keys hash differently from plain ones, so these joins always get
-shuffles of their own, and a hot key is split whenever the other side is too large to broadcast.
+the aggregate's shuffle is reused. Null-safe keys hash differently from plain ones, so a ``lookup`` always gets
+shuffles of its own, and a hot key is split whenever the other side is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with at most one row per value of ``on``. Null matches null."""
-    renamed = table.withColumnsRenamed({column: f"_match_{column}" for column in on})
-    condition = [F.col(column).eqNullSafe(F.col(f"_match_{column}")) for column in on]
-    return rows.join(renamed, condition, how).drop(*(f"_match_{column}" for column in on))
+    renamed = {column: f"_match_{column}" for column in on}
+    condition = F.expr(" AND ".join(f"`{column}` <=> `{match}`" for column, match in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+def with_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFrame:
     """Repeat each key's aggregates on all of its rows, like a window over the whole key but safe for a hot one."""
     per_key = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
     return lookup(rows, per_key, [key])
@@ -29,13 +29,14 @@ def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
 
 def with_membership(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean that tells whether each row's ``key`` is among the table's, which are unique."""
-    members = table.select(key, F.lit(True).alias(flag))
-    return lookup(rows, members, [key]).withColumn(flag, F.col(flag).isNotNull())
+    members = table.selectExpr(key, f"true AS {flag}")
+    return lookup(rows, members, [key]).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
 def null_if_unknown(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Blank each row's ``key`` where it is not among the table's."""
-    return with_membership(rows, table, key, "_known").withColumn(key, F.when(F.col("_known"), F.col(key))).drop("_known")
+    flagged = with_membership(rows, table, key, "_known")
+    return flagged.withColumn(key, F.when(F.col("_known"), F.col(key))).drop("_known")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, on: Sequence[str], nulls_match: bool) -> DataFrame:
@@ -44,14 +45,26 @@ def unseen(batch: DataFrame, stored: DataFrame, on: Sequence[str], nulls_match:
     return lookup(batch, (seen if nulls_match else seen.dropna()).distinct(), on, "left_anti")
 
 
-def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def matching(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """The table's rows whose ``key`` occurs in the batch. A small batch is broadcast, so the table is only scanned."""
-    return lookup(table, batch.select(key).distinct(), [key], "left_semi")
+    return lookup(table, batch.select(*key).distinct(), key, "left_semi")
 
 
-def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The batch rows whose ``key`` is not in a table that may be far larger than the batch.
+def absent_from(batch: DataFrame, table: DataFrame, *key: str, within: DataFrame | None = None) -> DataFrame:
+    """The batch rows whose ``key`` is not among the table's, which are unique and may be far more numerous.
 
-    An anti join cannot broadcast its left side, so on its own it would shuffle the whole table for any batch.
+    An anti join cannot broadcast its left side, so on its own it would shuffle a large table for any batch.
+    Where the batch's keys are small enough to broadcast, the table is only scanned for them, and those found,
+    which cannot be more, are broadcast back. Spark cannot size a batch that comes out of a join: for such a one,
+    pass a scan that holds all its keys as ``within``.
     """
-    return lookup(batch, matching(table.select(key), batch, key), [key], "left_anti")
+    keys, wanted = table.select(*key), (batch if within is None else within).select(*key)
+    if not _is_small(keys) and _is_small(wanted):
+        keys = F.broadcast(matching(keys, wanted, *key))
+    return batch.join(keys, list(key), "left_anti")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is under its threshold for broadcasting."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokehouse.model.table import Table
 from spokehouse.operators.dedupe import first_per_key
-from spokehouse.operators.joins import lookup
-from spokehouse.operators.keys import with_dense_keys
+from spokehouse.operators.joins import absent_from, lookup
+from spokehouse.operators.keys import with_sparse_keys
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.scratch import measured_snapshot
+from spokehouse.sources.scratch import Batch
 from spokehouse.sources.store import Load, Store
 
 
@@ -20,30 +19,21 @@ def stage_insert_if_absent(store: Store, table: Table, offered: DataFrame, order
     """Add one row for each key that the table lacks, with a surrogate key if the table has one.
 
     Stored rows always win. Among offers of one key the first in ``order`` wins, by default the smallest row.
+    One shuffle serves to drop repeats, to find the stored keys and to number the rest.
     """
-    identity = list(table.natural_key or [table.key])
-    distinct = first_per_key(offered, identity, order or offered.columns)
-    new, count = measured_snapshot(distinct.join(store.read(table).select(*identity), identity, "left_anti"))
-    if not count:
-        return Load(table)
+    identity = table.natural_key or (table.key,)
+    new = absent_from(first_per_key(offered, identity, order or offered.columns), store.read(table), *identity)
     if table.generated_key:
-        new = with_dense_keys(new, count, table.key, identity, store.highest_key(table))
+        new = with_sparse_keys(new.sortWithinPartitions(*identity), table.key, store.highest_key(table))
     return store.stage(table, new)
 
 
-def stage_upsert(store: Store, table: Table, touched: DataFrame, rows: DataFrame, on: Sequence[str]) -> Load:
+def stage_upsert(store: Store, table: Table, touched: Batch, rows: DataFrame, on: Sequence[str]) -> Load:
     """Remove the stored rows that match a ``touched`` row in the ``on`` columns, and add ``rows``.
 
     ``touched`` has one row per value of ``on``. Only the partitions that it falls into are read and rewritten.
-    Stored rows are carried over as they are, so nothing is checked.
     """
-    partitions = partitions_of(touched, table)
-    kept = lookup(store.read(table, partitions), touched.select(*on), on, "left_anti")
-    return store.stage(table, union_all([kept, rows]), store.folders(table, partitions), checked=False)
-
-
-def partitions_of(rows: DataFrame, table: Table) -> list[int] | None:
-    """The table's partitions that the rows belong to; None, which stands for all, if it is not partitioned."""
-    if not table.partition_by:
-        return None
-    return [partition for (partition,) in rows.select(F.expr(table.partition_by)).distinct().collect()]
+    if not touched.count:
+        return Load(table)
+    kept = lookup(store.read(table, touched.partitions), touched.rows.select(*on), on, "left_anti")
+    return store.stage_rewrite(table, union_all([kept, rows]), touched.partitions)

@@ -70,34 +70,57 @@ def last_before(value: Column) -> Running:
 def next_value(value: Column) -> Running:
     """The value of the following row, null for the last. The value may be null only in a key's first row."""
     return Running(
-        value, lambda column, window: F.lead(column).over(window), lambda position: F.min_by(value, position), F.coalesce
+        value,
+        lambda column, window: F.lead(column).over(window),
+        lambda position: F.min_by(value, position),
+        F.coalesce,
     )
 
 
-def scan_ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
-    """Add running measures per key, in ascending ``order``, which must tell a key's rows apart.
+class Ordering:
+    """The rows of each key in ascending ``order``, which must tell them apart, and where the large keys are cut.
 
-    ``rows`` is counted straight away and may be read several times, so pass a scan or a snapshot.
-    Without a large key this is a plain window; with one it still shuffles the rows only once.
+    ``rows`` is sampled straight away, and counted first unless its ``row_count`` is known.
     """
-    position = F.struct(*order)
-    cuts, most_cuts = _find_cuts(rows, keys, position)
-    if not most_cuts:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: measure.across(measure.value, window) for name, measure in measures.items()})
-
-    sliced = _with_slice(lookup(rows, F.broadcast(cuts), keys), position, most_cuts)
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    contributions = (
-        sliced.where(F.col("_cuts").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
-        .select(*keys, "_slice", *(m.across(F.col(n), by_slice).alias(f"_other_{n}") for n, m in measures.items()))
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = sliced.drop("_cuts").withColumns({name: m.across(m.value, in_slice) for name, m in measures.items()})
-    merged = (measure.merge(F.col(name), F.col(f"_other_{name}")).alias(name) for name, measure in measures.items())
-    return lookup(local, F.broadcast(snapshot(contributions)), [*keys, "_slice"]).select(*rows.columns, *merged)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
+        self._keys, self._order = keys, order
+        self._cuts, self._most_cuts = _find_cuts(rows, keys, order, rows.count() if row_count is None else row_count)
+
+    @property
+    def is_sliced(self) -> bool:
+        return bool(self._most_cuts)
+
+    def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
+        """Add running measures to the rows, or to some of them.
+
+        Without a large key this is a plain window. With one the rows are read twice, but still shuffled only once.
+        """
+        if not self.is_sliced:
+            return self._scan_groups(rows, self._keys, measures)
+
+        position, slice_keys = F.struct(*self._order), [*self._keys, "_slice"]
+        sliced = _with_slice(lookup(rows, F.broadcast(self._cuts), self._keys), position, self._most_cuts)
+        by_slice = Window.partitionBy(*self._keys).orderBy("_slice")
+        from_others = (each.across(F.col(name), by_slice).alias(f"_other_{name}") for name, each in measures.items())
+        contributions = snapshot(
+            sliced.where(F.col("_cuts").isNotNull())
+            .groupBy(*slice_keys)
+            .agg(*(each.summary(position).alias(name) for name, each in measures.items()))
+            .select(*slice_keys, *from_others)
+        )
+        local = self._scan_groups(sliced.drop("_cuts"), slice_keys, measures)
+        merged = (each.merge(F.col(name), F.col(f"_other_{name}")).alias(name) for name, each in measures.items())
+        return lookup(local, F.broadcast(contributions), slice_keys).select(*rows.columns, *merged)
+
+    def _scan_groups(self, rows: DataFrame, groups: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*self._order)
+        return rows.withColumns({name: each.across(each.value, window) for name, each in measures.items()})
+
+
+def scan_ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+    """Add running measures per key, in ascending ``order``. ``rows`` is read repeatedly: pass a scan or a snapshot."""
+    return Ordering(rows, keys, order).scan(rows, **measures)
 
 
 def as_of_join(rows: DataFrame, timeline: DataFrame, key: str, at: str, since: str, row_id: str) -> DataFrame:
@@ -115,26 +138,28 @@ def as_of_join(rows: DataFrame, timeline: DataFrame, key: str, at: str, since: s
 
 def count_smaller(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """For each distinct value within each key, the number of that key's rows with a strictly smaller value."""
-    tallies = snapshot(rows.groupBy(*keys, value).count())
-    return scan_ordered(tallies, keys, [value], **{name: sum_before(F.col("count"))}).drop("count")
+    tallies, distinct_values = measured_snapshot(rows.groupBy(*keys, value).count())
+    ascending = Ordering(tallies, keys, [value], distinct_values)
+    return ascending.scan(tallies, **{name: sum_before(F.col("count"))}).drop("count")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[DataFrame | None, int | None]:
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
+) -> tuple[DataFrame | None, int | None]:
     """For each key larger than a slice, the sorted positions at which to cut it; and the most cuts of any key."""
     conf = rows.sparkSession.conf
     slices = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    row_count = rows.count()
     slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), row_count // slices)
     if row_count <= slice_rows:
         return None, None
 
     step = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = (
-        rows.select(*keys, position.alias("_position"))
+        rows.select(*keys, F.struct(*order).alias("_position"))
         .sample(step / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
         .where(F.col("_rank") % step == 0)
@@ -149,5 +174,6 @@ def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
     rows = rows.withColumn("_slice", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + (1 << bit)
-        rows = rows.withColumn("_slice", F.when(F.get("_cuts", further - 1) < position, further).otherwise(F.col("_slice")))
+        is_past_cut = F.get("_cuts", further - 1) < position
+        rows = rows.withColumn("_slice", F.when(is_past_cut, further).otherwise(F.col("_slice")))
     return rows

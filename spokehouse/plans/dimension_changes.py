@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +14,11 @@ from spokehouse.operators.dedupe import CHANGE_ORDER, last_per_key, latest_chang
 from spokehouse.operators.history import build_versions
 from spokehouse.operators.integrity import refuse_violations, unique_violations
 from spokehouse.operators.joins import matching, unseen
-from spokehouse.operators.keys import with_dense_keys
-from spokehouse.operators.merge import stage_insert_if_absent, stage_upsert
+from spokehouse.operators.keys import with_dense_keys, with_sparse_keys
+from spokehouse.operators.merge import stage_upsert
 from spokehouse.session import concurrently
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.scratch import measured_snapshot, scratch_scope
+from spokehouse.sources.scratch import Batch, capture, measured_snapshot, scratch_scope
 from spokehouse.sources.store import Load, Store
 
 SERIAL = "bike_serial_number"
@@ -74,23 +77,19 @@ def merge_current_bikes(warehouse: Store, changes: DataFrame) -> None:
     that reached a bike did to it; a first load through ``as_first_state`` counts as ``unchanged``.
     """
     warehouse.create(CURRENT_BIKES)
-    position, attributes = F.struct(*CHANGE_ORDER), F.struct(*BIKE_ATTRIBUTES)
-    latest = latest_changes(changes, SERIAL)
-
-    def stage_updates() -> Load:
-        stored = warehouse.read(CURRENT_BIKES).select(SERIAL, "bike_id", position.alias("_at"), attributes.alias("_was"))
-        action = F.when(attributes == F.col("_was"), "unchanged").otherwise("updated")
-        newer, count = measured_snapshot(
-            latest.join(stored, SERIAL).where(position > F.col("_at")).withColumn("merge_action", action)
-        )
-        return stage_upsert(warehouse, CURRENT_BIKES, newer, newer, [SERIAL]) if count else Load(CURRENT_BIKES)
-
-    def stage_inserts() -> Load:
-        action = F.when(F.col("change_id").isNull(), "unchanged").otherwise("inserted")
-        return stage_insert_if_absent(warehouse, CURRENT_BIKES, latest.withColumn("merge_action", action))
-
+    position, attributes, is_new = F.struct(*CHANGE_ORDER), F.struct(*BIKE_ATTRIBUTES), F.col("bike_id").isNull()
+    stored = warehouse.read(CURRENT_BIKES).select(SERIAL, "bike_id", position.alias("_at"), attributes.alias("_was"))
+    compared = latest_changes(changes, SERIAL).join(stored, SERIAL, "left")
+    action = (
+        F.when(F.col("change_id").isNull() | (attributes == F.col("_was")), "unchanged")
+        .when(is_new, "inserted")
+        .otherwise("updated")
+    )
     with scratch_scope(warehouse.spark):
-        warehouse.publish(*concurrently(warehouse.spark, [stage_updates, stage_inserts]))
+        newer = capture(compared.where(is_new | (position > F.col("_at"))), CURRENT_BIKES)
+        rows = newer.rows.withColumn("merge_action", action).sortWithinPartitions("bike_id", SERIAL)
+        keyed = with_sparse_keys(rows, "bike_id", warehouse.highest_key(CURRENT_BIKES))
+        warehouse.publish(stage_upsert(warehouse, CURRENT_BIKES, newer, keyed, [SERIAL]))
 
 
 def merge_bike_history(warehouse: Store, changes: DataFrame) -> None:
@@ -99,21 +98,22 @@ def merge_bike_history(warehouse: Store, changes: DataFrame) -> None:
     Every change is kept in ``BIKE_STATES``, even one that alters nothing, because a late change before it can
     turn it into the start of a version. Of the changes at one instant only the last counts.
     """
+
+    def stage_versions(new: Batch) -> Load:
+        log = union_all([matching(warehouse.read(BIKE_STATES), new.rows, SERIAL), new.rows])
+        states = last_per_key(log, [SERIAL, "changed_at"], ["change_id"])
+        versions = build_versions(states, SERIAL, ["changed_at"], BIKE_ATTRIBUTES, at="changed_at")
+        touched = replace(new, rows=new.rows.select(SERIAL).distinct())
+        return stage_upsert(warehouse, BIKE_HISTORY, touched, versions, [SERIAL])
+
     warehouse.create(BIKE_STATES, BIKE_HISTORY)
     with scratch_scope(warehouse.spark):
-        batch = changes.select(*BIKE_STATES.columns).distinct()
+        offered = changes.select(*BIKE_STATES.columns).distinct()
         known = matching(warehouse.read(BIKE_STATES), changes, SERIAL)
-        new, count = measured_snapshot(unseen(batch, known, [SERIAL, "change_id"], nulls_match=True))
-        if not count:
-            return
-
-        def stage_versions() -> Load:
-            log = union_all([matching(warehouse.read(BIKE_STATES), new, SERIAL), new])
-            states = last_per_key(log, [SERIAL, "changed_at"], ["change_id"])
-            versions = build_versions(states, SERIAL, ["changed_at"], BIKE_ATTRIBUTES, at="changed_at")
-            return stage_upsert(warehouse, BIKE_HISTORY, new.select(SERIAL).distinct(), versions, [SERIAL])
-
-        warehouse.publish(*concurrently(warehouse.spark, [stage_versions, lambda: warehouse.stage(BIKE_STATES, new)]))
+        new = capture(unseen(offered, known, [SERIAL, "change_id"], nulls_match=True), BIKE_STATES)
+        if new.count:
+            writes = partial(stage_versions, new), partial(warehouse.stage, BIKE_STATES, new.rows)
+            warehouse.publish(*concurrently(warehouse.spark, writes))
 
 
 def user_versions(users: DataFrame, user_changes: DataFrame) -> DataFrame:
@@ -137,5 +137,6 @@ def rebuild_user_history(warehouse: Store, users: DataFrame, user_changes: DataF
         )
         doubled = unique_violations(versions.where("is_current"), ["user_phone"])
         refuse_violations({"phones with two current versions": doubled})
-        new = with_dense_keys(versions.where(is_new), new_count, "user_id", identity, warehouse.highest_key(USER_HISTORY))
+        highest_key = warehouse.highest_key(USER_HISTORY)
+        new = with_dense_keys(versions.where(is_new), new_count, "user_id", identity, highest_key)
         warehouse.replace(USER_HISTORY, union_all([versions.where(~is_new), new]))

@@ -1,22 +1,24 @@
-"""Correcting stored rental facts, which the scheduled refresh never does. Each job rewrites only the years it affects."""
+"""Correcting stored facts, which the scheduled refresh never does. Each job rewrites only the years it affects."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.errors import LoadRefused
 from spokehouse.functions.dates import in_years
 from spokehouse.model.operational import RENTALS
-from spokehouse.model.warehouse import DIM_USERS, FACT_RENTALS
+from spokehouse.model.table import Table
+from spokehouse.model.warehouse import DIM_USERS, FACT_RENTALS, SOURCE_IDS, WAREHOUSE_TABLES
+from spokehouse.operators.cascade import cascade_delete
 from spokehouse.operators.dedupe import CHANGE_ORDER, first_per_key
 from spokehouse.operators.joins import lookup, matching
-from spokehouse.operators.merge import partitions_of
 from spokehouse.plans.dimensions import stage_calendar, stage_users, start_dates, with_surrogate_keys
 from spokehouse.plans.facts import RIDER_TOTALS, keyed_rides, rental_facts, rider_totals, stage_facts
 from spokehouse.plans.rental_changes import StagedMerge, stage_merge
 from spokehouse.plans.star import LoadSettings, start_run
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.scratch import scratch_scope, snapshot
+from spokehouse.sources.scratch import capture, scratch_scope, snapshot
 from spokehouse.sources.store import Load, Store
 
 
@@ -25,9 +27,8 @@ def rebuild_years(warehouse: Store, rentals: DataFrame, settings: LoadSettings)
 
     Other years' files are not touched. ``rentals`` is the whole history, because the totals are lifetime ones.
     """
-    with scratch_scope(warehouse.spark):
-        dates = start_dates(rentals.where(in_years("start_time", settings.years)))
-        warehouse.publish(stage_calendar(warehouse, dates, settings.weekend))
+    dates = start_dates(rentals.where(in_years("start_time", settings.years)))
+    warehouse.publish(stage_calendar(warehouse, dates, settings.weekend))
     facts = rental_facts(warehouse, rentals, settings.years, settings.statuses)
     old_folders = warehouse.folders(FACT_RENTALS, settings.years)
     load = stage_facts(warehouse, FACT_RENTALS, facts, start_run(warehouse), old_folders)
@@ -42,52 +43,74 @@ def apply_rental_changes(store: Store, changes: DataFrame, settings: LoadSetting
     every rider who gained or lost by a change are restated on all of that rider's facts, so the result equals
     a full rebuild. Returns the number of rentals affected.
     """
+    store.create(RENTALS, *WAREHOUSE_TABLES)
+    if store.folders(FACT_RENTALS) and not store.folders(RENTALS):
+        raise LoadRefused("totals cannot be restated, because the store lacks the rentals that its facts came from")
     with scratch_scope(store.spark):
         merge = stage_merge(store, changes)
-        if merge.count:
+        if merge.changes.count:
             store.publish(stage_calendar(store, start_dates(merge.surviving), settings.weekend))
             store.publish(merge.rentals, merge.applied, _stage_corrected_facts(store, merge, settings))
-    return merge.count
+    return merge.changes.count
 
 
 def add_late_users(warehouse: Store, user_changes: DataFrame) -> int:
     """Add each phone that the dimension lacks from its earliest change that is no deletion; returns their number."""
     arrivals = first_per_key(user_changes.where(~F.col("is_deleted")), ["user_phone"], CHANGE_ORDER)
-    with scratch_scope(warehouse.spark):
-        load = stage_users(warehouse, arrivals.withColumnRenamed("change_id", "first_change_id"))
+    load = stage_users(warehouse, arrivals.withColumnRenamed("change_id", "first_change_id"))
     warehouse.publish(load)
     return load.rows
 
 
 def repair_user_keys(warehouse: Store) -> None:
     """Fill in the user key of the facts that were loaded before their user was in the dimension."""
-    waiting = warehouse.read(FACT_RENTALS).where(F.col("user_id").isNull())
+    waiting = warehouse.read(FACT_RENTALS).where(F.col("user_id").isNull()).select("source_phone", "start_year")
     users = warehouse.read(DIM_USERS).select(F.col("user_phone").alias("source_phone"), "user_id")
     with scratch_scope(warehouse.spark):
-        found = snapshot(waiting.select("source_phone", "start_year").distinct().join(users, "source_phone"))
-        if years := partitions_of(found, FACT_RENTALS):
-            stored = warehouse.read(FACT_RENTALS, years)
+        found = capture(waiting.distinct().join(users, "source_phone"), FACT_RENTALS)
+        if found.count:
+            stored = warehouse.read(FACT_RENTALS, found.partitions)
             unkeyed = stored.where(F.col("user_id").isNull()).drop("user_id")
-            repaired = lookup(unkeyed, found, ["source_phone", "start_year"])
+            repaired = lookup(unkeyed, found.rows, ["source_phone", "start_year"])
             facts = union_all([stored.where(F.col("user_id").isNotNull()), repaired])
-            warehouse.publish(warehouse.stage(FACT_RENTALS, facts, warehouse.folders(FACT_RENTALS, years)))
+            warehouse.publish(warehouse.stage_rewrite(FACT_RENTALS, facts, found.partitions))
+
+
+def remove_repeated_facts(warehouse: Store, fact: Table) -> int:
+    """Keep only the latest fact of each source event, and return the number removed.
+
+    The exact match rule adds open, orphaned and fractional events again on every load, which inflates each report.
+    """
+    source_id, stored = SOURCE_IDS[fact], warehouse.read(fact)
+    repeated = stored.groupBy(source_id).agg(F.count("*").alias("_facts"), F.max(fact.key).alias("_latest"))
+    superseded = stored.join(repeated.where("_facts > 1"), source_id).where(F.col(fact.key) < F.col("_latest"))
+    with scratch_scope(warehouse.spark):
+        return cascade_delete(warehouse, [fact], {fact: snapshot(superseded.select(fact.key))})[fact].count
 
 
 def _stage_corrected_facts(store: Store, merge: StagedMerge, settings: LoadSettings) -> Load:
-    replaced = matching(store.read(RENTALS), merge.changes, "rental_id")
-    riders = snapshot(union_all(side.select("user_phone") for side in (replaced, merge.surviving)).distinct())
+    changes = merge.changes.rows
+    before_and_after = matching(store.read(RENTALS), changes, "rental_id"), merge.surviving
+    riders = snapshot(union_all(side.select("user_phone") for side in before_and_after).distinct())
     totals = rider_totals(matching(store.preview(merge.rentals), riders, "user_phone"))
     restated = totals.select(F.col("user_phone").alias("source_phone"), F.struct(*RIDER_TOTALS).alias("_new"))
 
-    years = partitions_of(matching(store.read(FACT_RENTALS), riders.toDF("source_phone"), "source_phone"), FACT_RENTALS)
+    their_facts = matching(store.read(FACT_RENTALS), riders.toDF("source_phone"), "source_phone")
+    years = [year for (year,) in their_facts.select("start_year").distinct().collect()]
     stored = store.read(FACT_RENTALS, years)
+
     held_years = None if settings.years is None else {*settings.years, *store.folders(FACT_RENTALS).values()}
     rebuilt = (
         with_surrogate_keys(keyed_rides(store, merge.surviving, held_years, settings.statuses), store, DIM_USERS)
         .withColumnRenamed("user_phone", "source_phone")
-        .join(matching(stored.select("rental_id", "fact_id"), merge.changes, "rental_id"), "rental_id", "left")
+        .join(_latest_fact_ids(matching(stored, changes, "rental_id")), "rental_id", "left")
     )
-    facts = union_all([stored.join(merge.changes, "rental_id", "left_anti"), rebuilt])
+    facts = union_all([stored.join(changes, "rental_id", "left_anti"), rebuilt])
     current = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in RIDER_TOTALS}
     facts = lookup(facts, restated, ["source_phone"]).withColumns(current)
     return stage_facts(store, FACT_RENTALS, facts, start_run(store), store.folders(FACT_RENTALS, years))
+
+
+def _latest_fact_ids(facts: DataFrame) -> DataFrame:
+    """One id per rental, even where earlier loads have stored the rental more than once."""
+    return facts.groupBy("rental_id").agg(F.max("fact_id").alias("fact_id"))

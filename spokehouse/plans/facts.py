@@ -17,7 +17,15 @@ from spokehouse.functions.dates import in_years
 from spokehouse.functions.durations import job_days, ride_minutes, ride_seconds, rounded_minutes
 from spokehouse.functions.totals import money_sum
 from spokehouse.model.table import Table
-from spokehouse.model.warehouse import DIM_BIKES, DIM_STATIONS, DIM_TIME, DIM_USERS, FACT_MAINTENANCE, FACT_RENTALS
+from spokehouse.model.warehouse import (
+    DIM_BIKES,
+    DIM_STATIONS,
+    DIM_TIME,
+    DIM_USERS,
+    FACT_MAINTENANCE,
+    FACT_RENTALS,
+    SOURCE_IDS,
+)
 from spokehouse.operators.joins import lookup, unseen
 from spokehouse.operators.keys import with_sparse_keys
 from spokehouse.plans.dimensions import with_surrogate_keys
@@ -103,15 +111,14 @@ def new_rental_facts(offers: DataFrame, stored: DataFrame, rule: MatchRule) -> D
     """The offered facts that the rule does not find among the stored ones."""
     minutes = F.col("duration_minutes")
     compared = F.when(ride_seconds() == minutes * 60, minutes) if rule is MatchRule.EXACT else minutes
-    return _unmatched(
-        offers.withColumn("_duration", compared), stored.withColumn("_duration", minutes), FACT_RENTALS, "rental_id", rule
-    )
+    offers, stored = offers.withColumn("_duration", compared), stored.withColumn("_duration", minutes)
+    return _unmatched(offers, stored, FACT_RENTALS, rule)
 
 
 def new_maintenance_facts(offers: DataFrame, stored: DataFrame, rule: MatchRule) -> DataFrame:
     """The offered facts that the rule does not find among the stored ones."""
     offers, stored = (side.withColumn("_duration", F.col("duration_days")) for side in (offers, stored))
-    return _unmatched(offers, stored, FACT_MAINTENANCE, "maintenance_id", rule)
+    return _unmatched(offers, stored, FACT_MAINTENANCE, rule)
 
 
 def stage_facts(warehouse: Store, fact: Table, rows: DataFrame, run_no: int, replacing: Collection[str] = ()) -> Load:
@@ -121,8 +128,8 @@ def stage_facts(warehouse: Store, fact: Table, rows: DataFrame, run_no: int, rep
     return warehouse.stage(fact, keyed, replacing)
 
 
-def _unmatched(offers: DataFrame, stored: DataFrame, fact: Table, source_id: str, rule: MatchRule) -> DataFrame:
+def _unmatched(offers: DataFrame, stored: DataFrame, fact: Table, rule: MatchRule) -> DataFrame:
     if rule is MatchRule.SOURCE_ID:
-        return offers.join(stored.select(source_id), source_id, "left_anti").drop("_duration")
+        return offers.join(stored.select(SOURCE_IDS[fact]), SOURCE_IDS[fact], "left_anti").drop("_duration")
     compared = [*(dimension.key for dimension in fact.parents), "_duration"]
     return unseen(offers, stored, compared, nulls_match=rule is MatchRule.STORED).drop("_duration")

@@ -15,14 +15,13 @@ All files of a table are judged together by joins and aggregates, however many t
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.totals import or_zero
 from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.table import BIGINT, INT, TEXT, Field, Table, parents_first, waves
 from spokehouse.operators.dedupe import first_per_key
@@ -31,15 +30,17 @@ from spokehouse.session import concurrently, for_each
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.operational import Source
-from spokehouse.sources.scratch import scratch_scope, snapshot
+from spokehouse.sources.scratch import Batch, capture, measured_snapshot, scratch_scope
 from spokehouse.sources.store import Load, Store
-from spokehouse.sources.uploads import HEADER_LINE, read_records
+from spokehouse.sources.uploads import Uploads, read_uploads
 
 ACCEPTED = "accepted"
 BAD_RECORD = "bad_record"
 NOT_UNIQUE = "not_unique"
 ORPHAN = "orphan"
 REFUSALS = (BAD_RECORD, NOT_UNIQUE, ORPHAN)
+# A file that is refused for what other rows hold may pass later; one with a bad record never will.
+IS_BLOCKED = f"fault.outcome != '{BAD_RECORD}'"
 
 PROGRESS = "ingest"
 
@@ -59,29 +60,32 @@ UPLOAD_LOG = Table(
 
 
 @dataclass(frozen=True)
-class Uploads:
-    """One table's files that wait to be judged.
+class Pending:
+    """One table's files that wait to be judged, and the candidates of those without a bad record.
 
-    ``files`` has ``file_name``, ``records`` and ``fault``, which describes the first bad record if there is one.
-    ``offers`` has each file's first sound record of each key.
+    ``files`` has a row with each file's number of ``records``, and a row with the ``fault`` of each bad record.
     """
 
     table: Table
     files: DataFrame
-    offers: DataFrame
-
-    def without(self, stored: DataFrame) -> Uploads:
-        """Drop the offers of stored keys, which leaves the candidates."""
-        return replace(self, offers=snapshot(absent_from(self.offers, stored, self.table.key)))
+    candidates: Batch
 
 
 @dataclass(frozen=True)
 class Judgement:
-    """Each file with the ``verdict`` that refuses it, if any, and the records to add with their file and line."""
+    """One row per file with the ``fault`` that refuses it, if any, and the candidates of the accepted files."""
 
     table: Table
     files: DataFrame
-    additions: DataFrame
+    accepted: DataFrame
+    partitions: list[int] | None
+    accepted_files: int
+    blocked_files: int
+
+    def winners(self, *columns: str) -> DataFrame:
+        """The accepted candidate that supplies each new key: the key, its ``file_name`` and the given columns."""
+        key = self.table.key
+        return first_per_key(self.accepted.select(key, "file_name", *columns), [key], ["file_name"])
 
 
 def ingest_uploads(store: Store, folder: str, tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
@@ -91,15 +95,15 @@ def ingest_uploads(store: Store, folder: str, tables: Iterable[Table] = OPERATIO
     it left off, because judging a table's files a second time, against its new rows, could end differently.
     """
     run = store.mark(PROGRESS, {"run_no": 0, "finished": True})
-    if run["finished"]:
-        run = {"run_no": run["run_no"] + 1, "finished": False, "loaded": []}
+    if run["finished"] or run["folder"] != folder:
+        run = {"run_no": run["run_no"] + 1, "finished": False, "folder": folder, "loaded": []}
     remaining = [table for table in _prepare(store, folder, tables) if table.name not in run["loaded"]]
 
     def stage(table: Table) -> list[Load]:
-        return stage_judgement(store, judge(candidates[table], store), run["run_no"], pass_no=1)
+        return stage_judgement(store, judge(pending[table], store), run["run_no"], pass_no=1)
 
     with scratch_scope(store.spark):
-        candidates = for_each(store.spark, remaining, partial(_read_candidates, store, folder))
+        pending = for_each(store.spark, remaining, partial(_read_pending, store, folder))
         for wave in waves(parents_first(remaining)):
             staged = for_each(store.spark, wave, stage)
             run = run | {"loaded": run["loaded"] + [table.name for table in wave]}
@@ -111,84 +115,85 @@ def ingest_uploads(store: Store, folder: str, tables: Iterable[Table] = OPERATIO
 def ingest_in_passes(store: Store, folder: str, order: Sequence[Table]) -> DataFrame:
     """Load the folders in a fixed order, retrying refused files until a whole pass adds no row.
 
-    This serves an order that puts children before parents, and files that other files unblock. Returns the
-    run's ``UPLOAD_LOG`` rows, one for each time a file was judged. A table is judged again only after it or one
-    of its parents has grown, since nothing else can change an outcome.
+    This serves an order that puts children before parents, and files that other files unblock. A table's
+    blocked files are judged again only after it or one of its parents has grown, since nothing else can change
+    an outcome. Returns the run's ``UPLOAD_LOG`` rows; the row of a file's last pass tells where it stands.
     """
     order = _prepare(store, folder, order)
     run_no = store.mark(PROGRESS, {"run_no": 0})["run_no"] + 1
     store.publish(marks={PROGRESS: {"run_no": run_no, "finished": True}})
 
-    def stage(table: Table) -> list[Load]:
-        judgement = judge(pending[table], store)
-        rows, log = stage_judgement(store, judgement, run_no, pass_no)
-        refused = replace(pending[table], files=judgement.files.where(F.col("verdict").isNotNull()).drop("verdict"))
-        pending[table] = refused.without(store.staged_rows(rows)) if rows.rows else refused
-        return [rows, log]
+    def take_turn(pass_no: int, table: Table) -> list[Load]:
+        waiting = pending.pop(table)
+        judgement = judge(waiting, store)
+        is_news = pass_no == 1 or judgement.accepted_files
+        loads = stage_judgement(store, judgement, run_no, pass_no) if is_news else []
+        if judgement.blocked_files:
+            pending[table] = _still_blocked(waiting, judgement, store.staged_rows(loads[0])) if is_news else waiting
+        return loads
 
     with scratch_scope(store.spark):
-        pending = for_each(store.spark, order, partial(_read_candidates, store, folder))
+        pending = for_each(store.spark, order, partial(_read_pending, store, folder))
         due, pass_no = set(order), 0
         while due:
             pass_no += 1
             for wave in waves(order):
-                loads = list(chain(*for_each(store.spark, due.intersection(wave), stage).values()))
+                turns = for_each(store.spark, due.intersection(wave), partial(take_turn, pass_no))
+                loads = list(chain(*turns.values()))
                 store.publish(*loads)
                 grown = {load.table for load in loads if load.rows}
-                due = due.difference(wave) | {table for table in order if grown & {table, *table.parents}}
+                due = due.difference(wave) | {table for table in pending if grown & {table, *table.parents}}
     return store.read(UPLOAD_LOG).where(F.col("run_no") == run_no)
 
 
-def screen(records: DataFrame, table: Table) -> Uploads:
-    """Find each file's first bad record and its offers: all that can be said without looking at stored rows."""
-    is_record, is_sound = F.col("line_no") > HEADER_LINE, F.col("problem").isNull()
-    files = records.groupBy("file_name").agg(F.count_if(is_record).alias("records"))
-    faults = records.where(is_record & ~is_sound).groupBy("file_name").agg(_first_fault(BAD_RECORD, F.col("problem")))
-    offers = first_per_key(records.where(is_record & is_sound).drop("problem"), [table.key, "file_name"], ["line_no"])
-    snapshots = (partial(snapshot, rows) for rows in (files.join(faults, "file_name", "left"), offers))
-    return Uploads(table, *concurrently(records.sparkSession, snapshots))
-
-
-def judge(uploads: Uploads, stored: Source) -> Judgement:
-    """Decide each file's outcome against the stored tables, taking its offers as its candidates."""
+def screen(uploads: Uploads, stored: DataFrame) -> Pending:
+    """Find the bad records, and in the other files the first record of each key that is not stored."""
     table = uploads.table
-    candidates = uploads.offers.join(uploads.files.where(F.col("fault").isNotNull()), "file_name", "left_anti")
-
-    findings = [
-        (_clashes(candidates, stored.read(table), table.key, column), NOT_UNIQUE, f"{column} is taken")
-        for column in table.unique_columns
-    ] + [
-        (absent_from(uploads.offers, stored.read(parent), parent.key), ORPHAN, f"{parent.key} is not in {parent.name}")
-        for parent in table.parents
-    ]
-    faults = (rows.select("file_name", _fault(outcome, F.lit(reason)).alias("verdict")) for rows, outcome, reason in findings)
-    files = snapshot(
-        union_all([uploads.files.withColumn("verdict", F.col("fault")), *faults])
-        .groupBy("file_name")
-        .agg(*(F.min(column).alias(column) for column in ("records", "fault", "verdict")))
+    bad = _faults(uploads.records.where("problem IS NOT NULL"), BAD_RECORD, "problem")
+    sound = uploads.records.where("file_is_sound").drop("problem", "file_is_sound")
+    firsts = first_per_key(sound, [table.key, "file_name"], ["line_no"])
+    candidates = absent_from(firsts, stored, table.key, within=uploads.keys)
+    return Pending(table, union_all([uploads.files, bad]), capture(candidates, table))
+
+
+def judge(pending: Pending, stored: Source) -> Judgement:
+    """Decide each file's outcome against the stored tables."""
+    table, candidates = pending.table, pending.candidates.rows
+    findings = [pending.files]
+    for column in table.unique_columns:
+        clashes = _clashes(candidates, stored.read(table), table.key, column)
+        findings.append(_faults(clashes, NOT_UNIQUE, f"'{column} is taken'"))
+    for parent in table.parents:
+        orphans = absent_from(candidates, stored.read(parent), parent.key)
+        findings.append(_faults(orphans, ORPHAN, f"'{parent.key} is not in {parent.name}'"))
+    files, (accepted_files, blocked_files) = measured_snapshot(
+        union_all(findings).groupBy("file_name").agg(F.max("records").alias("records"), F.min("fault").alias("fault")),
+        F.expr(f"struct(count_if(fault IS NULL), count_if({IS_BLOCKED}))"),
     )
-
-    accepted = uploads.offers.join(files.where(F.col("verdict").isNotNull()), "file_name", "left_anti")
-    return Judgement(table, files, first_per_key(accepted, [table.key], ["file_name"]))
+    accepted = candidates.join(files.where("fault IS NOT NULL"), "file_name", "left_anti")
+    return Judgement(table, files, accepted, pending.candidates.partitions, accepted_files, blocked_files)
 
 
 def stage_judgement(
     store: Store, judgement: Judgement, run_no: int | None = None, pass_no: int | None = None
 ) -> list[Load]:
-    """Stage the added rows, stamped with the time of loading, and one log row per file."""
-    added = judgement.additions.groupBy("file_name").agg(F.count("*").alias("rows_added"))
-    log = judgement.files.join(added, "file_name", "left").withColumns(
-        {
-            "table_name": F.lit(judgement.table.name),
-            "outcome": F.coalesce("verdict.outcome", F.lit(ACCEPTED)),
-            "reason": F.expr("'line ' || verdict.line_no || ': ' || verdict.reason"),
-            "rows_added": or_zero("rows_added"),
-            "run_no": F.lit(run_no),
-            "pass_no": F.lit(pass_no),
-        }
+    """Stage the added rows, stamped with the time of loading, and then one log row per file."""
+    table = judgement.table
+    values = (field.name for field in table.upload_fields if field.name != table.key)
+    rows = judgement.winners(*values).withColumn("recorded_at", F.localtimestamp())
+    log = (
+        judgement.files.join(judgement.winners().groupBy("file_name").count(), "file_name", "left")
+        .selectExpr(
+            "file_name",
+            "records",
+            f"coalesce(fault.outcome, '{ACCEPTED}') AS outcome",
+            "'line ' || fault.line_no || ': ' || fault.reason AS reason",
+            "coalesce(count, 0) AS rows_added",
+        )
+        .withColumns({"table_name": F.lit(table.name), "run_no": F.lit(run_no), "pass_no": F.lit(pass_no)})
     )
-    writes = {judgement.table: judgement.additions.withColumn("recorded_at", F.localtimestamp()), UPLOAD_LOG: log}
-    return concurrently(store.spark, (partial(store.stage, table, rows) for table, rows in writes.items()))
+    writes = partial(store.stage, table, rows, partitions=judgement.partitions), partial(store.stage, UPLOAD_LOG, log)
+    return concurrently(store.spark, writes)
 
 
 def _prepare(store: Store, folder: str, tables: Iterable[Table]) -> list[Table]:
@@ -201,34 +206,38 @@ def _prepare(store: Store, folder: str, tables: Iterable[Table]) -> list[Table]:
     return [table for table in tables if present.exists(table.name)]
 
 
-def _read_candidates(store: Store, folder: str, table: Table) -> Uploads:
-    return screen(read_records(store.spark, folder, table), table).without(store.read(table))
+def _read_pending(store: Store, folder: str, table: Table) -> Pending:
+    return screen(read_uploads(store.spark, folder, table), store.read(table))
+
+
+def _still_blocked(before: Pending, judgement: Judgement, added: DataFrame) -> Pending:
+    """The files that are worth another try. A record whose key has just been added is no longer a candidate."""
+    table = before.table
+    files = judgement.files.where(IS_BLOCKED).drop("fault")
+    candidates = before.candidates.rows.join(files, "file_name", "left_semi")
+    return Pending(table, files, capture(absent_from(candidates, added, table.key), table))
 
 
 def _clashes(candidates: DataFrame, stored: DataFrame, key: str, column: str) -> DataFrame:
     """The candidates whose value is stored, or is held by another key in the same or an earlier file.
 
-    A value is contested from the first file in which a key other than its first holder offers it, and every
-    holder from that file on clashes. Two aggregates per value find that file without pairing the holders.
+    Each key claims a value in the first file in which it offers it, and the stored table claims it before any
+    file. From the file of the second claim on, every holder clashes, so holders are never paired. Spark keeps
+    only two claims per value in each task before it ranks them.
     """
     holders = candidates.where(F.col(column).isNotNull()).select("file_name", "line_no", key, column)
-    taken = matching(holders, matching(stored.select(column), holders, column), column)
-
-    shared = (
-        holders.groupBy(column)
-        .agg(F.min_by(key, F.struct("file_name", key)).alias("_first_key"), (F.min(key) != F.max(key)).alias("_shared"))
-        .where("_shared")
+    second_claims = (
+        union_all([holders, matching(stored.select(column), holders, column)])
+        .groupBy(column, key)
+        .agg(F.min("file_name").alias("_since"))
+        .withColumn("_claim", F.row_number().over(Window.partitionBy(column).orderBy("_since")))
+        .where("_claim = 2")
+        .select(column, "_since")
     )
-    rivals = lookup(holders, shared, [column], "inner").where(F.col(key) != F.col("_first_key"))
-    contested = rivals.groupBy(column).agg(F.min("file_name").alias("_since"))
-    return union_all([taken, lookup(holders, contested, [column], "inner").where("file_name >= _since")])
-
-
-def _fault(outcome: str, reason: Column) -> Column:
-    """Why a line refuses its file. Faults sort by the precedence of their outcome, then by line."""
-    precedence = F.lit(REFUSALS.index(outcome)).alias("precedence")
-    return F.struct(precedence, "line_no", F.lit(outcome).alias("outcome"), reason.alias("reason"))
+    return lookup(holders, second_claims, [column], "inner").where("file_name >= _since")
 
 
-def _first_fault(outcome: str, reason: Column) -> Column:
-    return F.min(_fault(outcome, reason)).alias("fault")
+def _faults(records: DataFrame, outcome: str, reason_sql: str) -> DataFrame:
+    """Why each record refuses its file. Faults sort by the precedence of their outcome, then by line."""
+    details = f"{REFUSALS.index(outcome)} AS precedence, line_no, '{outcome}' AS outcome, {reason_sql} AS reason"
+    return records.selectExpr("file_name", f"struct({details}) AS fault")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,14 @@ def create_schemas(spark: SparkSession, location: str) -> list[Table]:
     return Store(spark, location).create(*ALL_TABLES)
 
 
-def row_counts(source: Source, tables: Iterable[Table]) -> DataFrame:
-    """The ``row_count`` of each ``table_name``, as the tables stand at this call."""
-    return union_all(
-        source.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")) for table in tables
-    )
+def row_counts(source: Source, tables: Iterable[Table], **figures: Mapping[Table, int]) -> DataFrame:
+    """Each ``table_name`` with any ``figures`` given for it and its ``row_count``, as it stands at this call."""
+
+    def count(table: Table) -> DataFrame:
+        given = (f"bigint({by_table[table]}) AS {name}" for name, by_table in figures.items())
+        return source.read(table).selectExpr(f"'{table.name}' AS table_name", *given, "count(*) AS row_count")
+
+    return union_all(map(count, tables))
 
 
 def key_health(source: Source, tables: Iterable[Table]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict
 from datetime import date
 
@@ -18,9 +18,8 @@ from spokehouse.plans.facts import MatchRule
 from spokehouse.plans.inventory import row_counts
 from spokehouse.plans.source_snapshot import SourceSnapshot, import_source
 from spokehouse.plans.star import LoadSettings, staged_loads, start_run
-from spokehouse.sources.frames import small_frame, union_all
+from spokehouse.sources.frames import union_all
 from spokehouse.sources.operational import Source
-from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.store import Store
 
 SOURCE_TABLES = (USERS, BIKE_TYPES, BIKES, STATIONS, RENTALS, MAINTENANCE)
@@ -68,8 +67,7 @@ def resume_refresh(warehouse: Store, on_stored: Callable[[Table], None] | None =
         raise LookupError(f"no refresh has been started in {warehouse.location}")
     if not run["finished"]:
         try:
-            with scratch_scope(warehouse.spark):
-                _load_remaining(warehouse, run, on_stored)
+            _load_remaining(warehouse, run, on_stored)
         except LoadRefused as refusal:
             _close_run(warehouse, str(refusal))
             raise
@@ -104,24 +102,26 @@ def _validate(inputs: dict[Table, DataFrame], warehouse: Store, settings: LoadSe
 
 def _close_run(warehouse: Store, refusal: str | None = None) -> None:
     run = warehouse.mark(PROGRESS)
-    added = [(run["run_no"], table.name, run["added"].get(table.name, 0)) for table in WAREHOUSE_TABLES]
+    added = {table: run["added"].get(table.name, 0) for table in WAREHOUSE_TABLES}
     log = (
-        small_frame(warehouse.spark, added, "load_run int, table_name string, rows_added bigint")
-        .join(row_counts(warehouse, WAREHOUSE_TABLES).withColumnRenamed("row_count", "rows_after"), "table_name")
-        .withColumn("refusal", F.lit(refusal))
+        row_counts(warehouse, WAREHOUSE_TABLES, rows_added=added)
+        .withColumnRenamed("row_count", "rows_after")
+        .withColumns({"load_run": F.lit(run["run_no"]), "refusal": F.lit(refusal)})
     )
     warehouse.publish(warehouse.stage(REFRESH_LOG, log, checked=False), marks={PROGRESS: run | {"finished": True}})
 
 
 def _save(settings: LoadSettings) -> dict:
-    return asdict(settings) | {
-        "years": None if settings.years is None else list(settings.years),
-        "statuses": list(settings.statuses),
-        "weekend": list(settings.weekend),
-        "load_date": settings.load_date.isoformat(),
-    }
+    """The settings as plain values that can be published with the run."""
+
+    def plain(value):
+        if isinstance(value, date):
+            return value.isoformat()
+        return list(value) if isinstance(value, Collection) and not isinstance(value, str) else value
+
+    return {name: plain(value) for name, value in asdict(settings).items()}
 
 
 def _restore(saved: dict) -> LoadSettings:
-    typed = {"load_date": date.fromisoformat(saved["load_date"]), "match_rule": MatchRule(saved["match_rule"])}
-    return LoadSettings(**saved | typed)
+    dates = {name: date.fromisoformat(saved[name]) for name in ("load_date", "recorded_before") if saved[name]}
+    return LoadSettings(**saved | dates | {"match_rule": MatchRule(saved["match_rule"])})

@@ -13,7 +13,7 @@ from spokehouse.operators.dedupe import CHANGE_ORDER, latest_changes
 from spokehouse.operators.joins import matching
 from spokehouse.operators.merge import stage_upsert
 from spokehouse.session import concurrently
-from spokehouse.sources.scratch import measured_snapshot, scratch_scope
+from spokehouse.sources.scratch import Batch, capture, scratch_scope
 from spokehouse.sources.store import Load, Store
 
 # The last change applied to each rental. It outlives a deleted rental, so that an older change cannot revive it.
@@ -26,15 +26,14 @@ APPLIED_CHANGES = Table(
 class StagedMerge:
     """The changes that take effect, one per rental, and the two loads that apply them."""
 
-    changes: DataFrame
-    count: int
+    changes: Batch
     rentals: Load
     applied: Load
 
     @property
     def surviving(self) -> DataFrame:
         """The changed rentals as they now are, without the deleted ones."""
-        return self.changes.where(~F.col("is_deleted"))
+        return self.changes.rows.where("NOT is_deleted")
 
 
 def merge_rental_changes(store: Store, changes: DataFrame) -> int:
@@ -45,32 +44,30 @@ def merge_rental_changes(store: Store, changes: DataFrame) -> int:
     with scratch_scope(store.spark):
         merge = stage_merge(store, changes)
         store.publish(merge.rentals, merge.applied)
-    return merge.count
+    return merge.changes.count
 
 
 def stage_merge(store: Store, changes: DataFrame) -> StagedMerge:
     """Stage the inserts, updates and deletes of the changes that are newer than any applied so far."""
     store.create(RENTALS, APPLIED_CHANGES)
     position = F.struct(*CHANGE_ORDER)
-    applied = matching(store.read(APPLIED_CHANGES), changes, "rental_id").select("rental_id", position.alias("_applied"))
-    newer, count = measured_snapshot(
+    applied = matching(store.read(APPLIED_CHANGES), changes, "rental_id")
+    newer = capture(
         latest_changes(changes, "rental_id")
-        .join(applied, "rental_id", "left")
+        .join(applied.select("rental_id", position.alias("_applied")), "rental_id", "left")
         .where(F.col("_applied").isNull() | (position > F.col("_applied")))
-        .drop("_applied")
+        .drop("_applied"),
+        RENTALS,
     )
-    if not count:
-        return StagedMerge(newer, 0, Load(RENTALS), Load(APPLIED_CHANGES))
-
-    surviving = newer.where(~F.col("is_deleted")).withColumn("recorded_at", F.localtimestamp())
+    surviving = newer.rows.where("NOT is_deleted").withColumn("recorded_at", F.localtimestamp())
     loads = concurrently(
         store.spark,
         [
             lambda: stage_upsert(store, RENTALS, newer, surviving, ["rental_id"]),
-            lambda: stage_upsert(store, APPLIED_CHANGES, newer, newer, ["rental_id"]),
+            lambda: stage_upsert(store, APPLIED_CHANGES, newer, newer.rows, ["rental_id"]),
         ],
     )
-    return StagedMerge(newer, count, *loads)
+    return StagedMerge(newer, *loads)
 
 
 def rentals_with_last_change(store: Store) -> DataFrame:

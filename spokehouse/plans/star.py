@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import FRIDAY_SATURDAY
 from spokehouse.model.operational import BIKE_TYPES, BIKES, MAINTENANCE, RENTALS, STATIONS, USERS
@@ -26,7 +27,6 @@ from spokehouse.model.warehouse import (
 from spokehouse.plans import dimensions, facts
 from spokehouse.plans.facts import MatchRule
 from spokehouse.session import concurrently
-from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.store import Load, Store
 
 LAST_RUN = "last run"
@@ -44,7 +44,11 @@ FED_BY = {
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """What a load takes in and how. ``years=None`` loads the events of every year."""
+    """What a load takes in and how.
+
+    ``years=None`` loads the events of every year. With ``recorded_before``, the events that reached the database
+    on or after that day are left out, which reproduces what a load on that day would have seen.
+    """
 
     years: Collection[int] | None = (REPORT_YEAR,)
     statuses: Collection[str] = RENTABLE_STATUSES
@@ -52,6 +56,7 @@ class LoadSettings:
     weekend: Collection[str] = FRIDAY_SATURDAY
     match_rule: MatchRule = MatchRule.EXACT
     allow_unknown_types: bool = False
+    recorded_before: date | None = None
 
 
 def start_run(warehouse: Store) -> int:
@@ -63,9 +68,8 @@ def start_run(warehouse: Store) -> int:
 
 def load_star(warehouse: Store, inputs: Mapping[Table, DataFrame], settings: LoadSettings) -> None:
     """Load the dimensions and facts that the given operational tables feed. The others stay as they are."""
-    with scratch_scope(warehouse.spark):
-        for load in staged_loads(warehouse, inputs, settings, start_run(warehouse)):
-            warehouse.publish(load)
+    for load in staged_loads(warehouse, inputs, settings, start_run(warehouse)):
+        warehouse.publish(load)
 
 
 def staged_loads(
@@ -76,6 +80,7 @@ def staged_loads(
     targets: Collection[Table] = WAREHOUSE_TABLES,
 ) -> Iterator[Load]:
     """Stage one load per target that the inputs feed. Later loads read earlier ones: publish each as it comes."""
+    inputs = {table: _as_recorded(rows, settings.recorded_before) for table, rows in inputs.items()}
 
     def stage_rentals() -> Load:
         offers = facts.rental_facts(warehouse, inputs[RENTALS], settings.years, settings.statuses)
@@ -106,3 +111,7 @@ def staged_loads(
     warehouse.create(*WAREHOUSE_TABLES)
     for wave in waves(parents_first(target for target in targets if FED_BY[target] & inputs.keys())):
         yield from concurrently(warehouse.spark, (steps[target] for target in wave))
+
+
+def _as_recorded(rows: DataFrame, before: date | None) -> DataFrame:
+    return rows.where(F.col("recorded_at") < F.lit(before)) if before and "recorded_at" in rows.columns else rows

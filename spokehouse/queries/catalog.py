@@ -4,19 +4,38 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.queries import analyses, deletions, dimensions, facts, ingest, quality, reports, stages, streams
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 MODULES = (ingest, stages, quality, dimensions, facts, deletions, reports, analyses, streams)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Query]:
     """Every public function that the query modules define."""
+    return {name: query for module in MODULES for name, query in _queries_of(module).items()}
+
+
+def describe_queries() -> str:
+    """Each query's name and summary, under a heading per subject."""
+    lines = []
+    for module in MODULES:
+        lines += ["", _summary(module)]
+        lines += [f"  {name:<30}{_summary(query)}" for name, query in _queries_of(module).items()]
+    return "\n".join(lines)
+
+
+def _queries_of(module: ModuleType) -> dict[str, Query]:
     return {
         name: function
-        for module in MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.model.operational import UPLOAD_LINES
+from spokehouse.model.operational import BIKES, PAYMENTS, RENTALS, STATIONS, UPLOAD_LINES, USERS
 from spokehouse.model.table import Table
+from spokehouse.plans.payment_facts import load_payment_facts
 from spokehouse.plans.star import LoadSettings, load_star
 from spokehouse.sources.operational import Exports
 from spokehouse.sources.scratch import scratch_path
@@ -29,9 +30,9 @@ def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [Exports(spark, data_dir).read(table) for table in tables]
 
 
-def inputs(spark: SparkSession, data_dir: str, *tables: Table, before: date | None = None) -> dict[Table, DataFrame]:
-    """The exported tables as a load would have seen them on the day ``before``, by default in full."""
-    return {table: Exports(spark, data_dir, before).read(table) for table in tables}
+def inputs(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    """The exported tables in the form that a load of the star schema takes them."""
+    return dict(zip(tables, read(spark, data_dir, *tables), strict=True))
 
 
 def new_store(spark: SparkSession) -> Store:
@@ -53,6 +54,13 @@ def loaded_star(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return warehouse
 
 
+def loaded_payments(spark: SparkSession, data_dir: str) -> Store:
+    """A new warehouse after one load of the dimensions and of the payment fact."""
+    warehouse = loaded_star(spark, data_dir, USERS, BIKES, STATIONS)
+    load_payment_facts(warehouse, *read(spark, data_dir, PAYMENTS, RENTALS))
+    return warehouse
+
+
 def upload_folder(spark: SparkSession, data_dir: str, *tables: Table) -> str:
     """A new folder that holds the tables' archived uploads as CSV files."""
     folder = scratch_path(spark, "uploads")

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.errors import LoadRefused
-from spokehouse.model.operational import BIKE_TYPES, BIKES, FEEDBACKS, MAINTENANCE, PAYMENTS, RENTALS, USER_CHANGES, USERS
+from spokehouse.model.operational import (
+    BIKE_TYPES,
+    BIKES,
+    FEEDBACKS,
+    MAINTENANCE,
+    PAYMENTS,
+    RENTALS,
+    USER_CHANGES,
+    USERS,
+)
 from spokehouse.model.table import Table
 from spokehouse.model.warehouse import DIM_BIKE_TYPES, DIM_STATIONS, DIM_TIME, WAREHOUSE_TABLES
 from spokehouse.operators.cascade import cascade_delete
@@ -19,7 +28,7 @@ from spokehouse.plans.inventory import row_counts
 from spokehouse.plans.refresh import SOURCE_TABLES, refresh_warehouse
 from spokehouse.plans.star import LoadSettings
 from spokehouse.queries.common import LOAD_DATE, read, store_holding
-from spokehouse.sources.frames import small_frame, union_all
+from spokehouse.sources.frames import union_all
 from spokehouse.sources.store import Store
 
 RETIRED_TYPE = "Trail Hardtail"
@@ -31,17 +40,18 @@ def cascade_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the accounts whose latest change is a deletion, and list every row that went with them."""
     tables = (USERS, RENTALS, PAYMENTS, FEEDBACKS)
     closed = latest_changes(*read(spark, data_dir, USER_CHANGES), USERS.key).where("is_deleted")
-    removals = cascade_delete(store_holding(spark, data_dir, *tables), tables, {USERS: closed})
+    removed = cascade_delete(store_holding(spark, data_dir, *tables), tables, {USERS: closed})
     return union_all(
-        removal.keys.select(F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key"))
-        for table, removal in removals.items()
+        keys.rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key"))
+        for table, keys in removed.items()
     )
 
 
 def cascade_delete_bike_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire a bike type with its bikes, their rentals and jobs, and those rentals' payments and feedback."""
     tables = (BIKE_TYPES, BIKES, RENTALS, MAINTENANCE, PAYMENTS, FEEDBACKS)
-    return _delete_and_count(store_holding(spark, data_dir, *tables), tables, {BIKE_TYPES: F.col("bike_type") == RETIRED_TYPE})
+    roots = {BIKE_TYPES: F.col("bike_type") == RETIRED_TYPE}
+    return _delete_and_count(store_holding(spark, data_dir, *tables), tables, roots)
 
 
 def cascade_delete_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +69,6 @@ def cascade_delete_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delete_and_count(store: Store, tables: Sequence[Table], roots: Mapping[Table, Column]) -> DataFrame:
     before = row_counts(store, tables).withColumnRenamed("row_count", "rows_before")
-    removed = [(table.name, removal.rows) for table, removal in cascade_delete(store, tables, roots).items()]
-    after = row_counts(store, tables).withColumnRenamed("row_count", "rows_after")
-    return before.join(small_frame(store.spark, removed, "table_name string, rows_removed bigint"), "table_name").join(
-        after, "table_name"
-    )
+    removed = {table: keys.count for table, keys in cascade_delete(store, tables, roots).items()}
+    after = row_counts(store, tables, rows_removed=removed).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")

@@ -23,7 +23,7 @@ from spokehouse.model.warehouse import DIM_BIKE_TYPES, DIM_BIKES, DIM_STATIONS,
 from spokehouse.operators.dedupe import latest_changes
 from spokehouse.plans import dimension_changes, dimensions
 from spokehouse.plans.dense_calendar import DENSE_CALENDAR, rebuild_dense_calendar
-from spokehouse.queries.common import EARLIER_LOAD, LOAD_DATE, inputs, new_store, read
+from spokehouse.queries.common import EARLIER_LOAD, LOAD_DATE, new_store, read
 from spokehouse.streaming.feeds import split_deliveries
 
 LATER_LOAD_DATE = date(2025, 4, 15)
@@ -68,10 +68,11 @@ def dim_bikes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the start dates that the earlier load saw, then all of them."""
+    events = read(spark, data_dir, RENTALS, MAINTENANCE)
+    recorded_early = [rows.where(F.col("recorded_at") < F.lit(EARLIER_LOAD)) for rows in events]
     warehouse = new_store(spark)
-    for before in (EARLIER_LOAD, None):
-        dates = dimensions.start_dates(*inputs(spark, data_dir, RENTALS, MAINTENANCE, before=before).values())
-        warehouse.publish(dimensions.stage_calendar(warehouse, dates))
+    for seen in (recorded_early, events):
+        warehouse.publish(dimensions.stage_calendar(warehouse, dimensions.start_dates(*seen)))
     return warehouse.read(DIM_TIME)
 
 

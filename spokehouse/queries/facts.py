@@ -23,7 +23,15 @@ from spokehouse.model.operational import (
     USERS,
 )
 from spokehouse.model.table import Table
-from spokehouse.model.warehouse import DIM_TIME, DIM_USERS, FACT_MAINTENANCE, FACT_RENTALS, REPORT_YEAR, WAREHOUSE_TABLES
+from spokehouse.model.warehouse import (
+    DIM_TIME,
+    DIM_USERS,
+    FACT_MAINTENANCE,
+    FACT_PAYMENTS,
+    FACT_RENTALS,
+    REPORT_YEAR,
+    WAREHOUSE_TABLES,
+)
 from spokehouse.plans import fact_corrections
 from spokehouse.plans.dimensions import read_with_natural_keys, with_attributes
 from spokehouse.plans.end_to_end import load_and_report
@@ -36,6 +44,7 @@ from spokehouse.queries.common import (
     EARLIER_LOAD,
     LOAD_DATE,
     inputs,
+    loaded_payments,
     loaded_star,
     new_store,
     read,
@@ -48,7 +57,8 @@ from spokehouse.sources.store import Store
 
 RENTAL_INPUTS = (RENTALS, USERS, BIKES, STATIONS)
 MAINTENANCE_INPUTS = (MAINTENANCE, BIKES, STATIONS)
-RENTAL_COLUMNS = ("user_phone", "bike_serial_number", "station_name", "date", "duration_minutes", *RIDER_TOTALS)
+NATURAL_KEYS = ("user_phone", "bike_serial_number", "station_name", "date")
+RENTAL_COLUMNS = (*NATURAL_KEYS, "duration_minutes", *RIDER_TOTALS)
 MAINTENANCE_COLUMNS = ("bike_serial_number", "station_name", "date", "duration_days", *BIKE_TOTALS)
 
 # The day of the load that a backfill later brings up to date.
@@ -80,13 +90,15 @@ def fact_maintenance_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def facts_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both facts after the earlier load and two top-ups under the stored match rule; the second top-up adds nothing."""
-    warehouse = _after_runs(spark, data_dir, (*RENTAL_INPUTS, MAINTENANCE), [EARLIER_LOAD, None, None], MatchRule.STORED)
+    """Both facts after the earlier load and two top-ups under the stored match rule; the second adds nothing."""
+    days = [EARLIER_LOAD, None, None]
+    warehouse = _after_runs(spark, data_dir, (*RENTAL_INPUTS, MAINTENANCE), days, MatchRule.STORED)
+    durations = {FACT_RENTALS: "duration_minutes", FACT_MAINTENANCE: "duration_days"}
     both = union_all(
-        read_with_natural_keys(warehouse, fact).withColumns({"fact_table": F.lit(fact.name), "duration": F.col(duration)})
-        for fact, duration in ((FACT_RENTALS, "duration_minutes"), (FACT_MAINTENANCE, "duration_days"))
+        read_with_natural_keys(warehouse, fact).withColumns({"fact_table": F.lit(fact.name), "duration": F.col(column)})
+        for fact, column in durations.items()
     )
-    return both.select("fact_table", "user_phone", "bike_serial_number", "station_name", "date", "duration", "load_run")
+    return both.select("fact_table", *NATURAL_KEYS, "duration", "load_run")
 
 
 def fact_rentals_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +107,20 @@ def fact_rentals_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_natural_keys(warehouse, FACT_RENTALS).select("rental_id", *RENTAL_COLUMNS, "load_run")
 
 
+def fact_rentals_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rental fact after two loads under the exact match rule, with the facts that they doubled removed again."""
+    warehouse = _after_runs(spark, data_dir, RENTAL_INPUTS, [EARLIER_LOAD, None], MatchRule.EXACT)
+    fact_corrections.remove_repeated_facts(warehouse, FACT_RENTALS)
+    return read_with_natural_keys(warehouse, FACT_RENTALS).select("rental_id", *RENTAL_COLUMNS, "load_run")
+
+
+def fact_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment fact after one load: every payment with the user, bike and station of its rental."""
+    return read_with_natural_keys(loaded_payments(spark, data_dir), FACT_PAYMENTS).select(
+        "payment_id", "rental_id", *NATURAL_KEYS, "amount", "payment_method"
+    )
+
+
 def fact_rentals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental fact, by source id, after the change log is applied to it."""
     store = store_holding(spark, data_dir, RENTALS)
@@ -106,8 +132,8 @@ def fact_rentals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_rentals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts and minutes per month, after an early load of every year and a rebuild from the report year on."""
     warehouse = new_store(spark)
-    early = inputs(spark, data_dir, RENTALS, BIKES, before=LOAD_BEFORE_BACKFILL)
-    load_star(warehouse, early, replace(ANY_BIKE_TYPE, years=None))
+    early = replace(ANY_BIKE_TYPE, years=None, recorded_before=LOAD_BEFORE_BACKFILL)
+    load_star(warehouse, inputs(spark, data_dir, RENTALS, BIKES), early)
 
     [rentals] = read(spark, data_dir, RENTALS)
     last_year = rentals.agg(F.year(F.max("start_time"))).first()[0] or REPORT_YEAR
@@ -117,7 +143,11 @@ def fact_rentals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_attributes(warehouse.read(FACT_RENTALS), warehouse, DIM_TIME, "year", "month")
         .groupBy("year", "month")
-        .agg(F.count("*").alias("facts"), F.count_if(minutes.isNull()).alias("open_facts"), F.sum(minutes).alias("minutes"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if(minutes.isNull()).alias("open_facts"),
+            F.sum(minutes).alias("minutes"),
+        )
     )
 
 
@@ -130,16 +160,19 @@ def fact_late_user_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     facts = warehouse.read(FACT_RENTALS).join(waiting, "fact_id", "left_semi")
     return with_attributes(facts, warehouse, DIM_USERS, "user_name").select(
-        "rental_id", F.col("source_phone").alias("user_phone"), F.col("user_id").isNotNull().alias("repaired"), "user_name"
+        "rental_id",
+        F.col("source_phone").alias("user_phone"),
+        F.col("user_id").isNotNull().alias("repaired"),
+        "user_name",
     )
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of two full refreshes, on the day of the earlier load and now. A refused run logs zeros."""
-    warehouse = new_store(spark)
-    for before in (EARLIER_LOAD, None):
+    source, warehouse = store_holding(spark, data_dir, *SOURCE_TABLES), new_store(spark)
+    for day in (EARLIER_LOAD, None):
         with suppress(LoadRefused):
-            refresh_warehouse(Exports(spark, data_dir, before), warehouse, LoadSettings(load_date=before or LOAD_DATE))
+            refresh_warehouse(source, warehouse, LoadSettings(load_date=day or LOAD_DATE, recorded_before=day))
     return warehouse.read(REFRESH_LOG).drop("refusal")
 
 
@@ -150,9 +183,9 @@ def warehouse_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         if table is FACT_RENTALS:
             raise InterruptedError
 
-    warehouse = new_store(spark)
+    source, warehouse = Exports(spark, data_dir), new_store(spark)
     with suppress(InterruptedError, LoadRefused):
-        refresh_warehouse(Exports(spark, data_dir), warehouse, LoadSettings(load_date=LOAD_DATE), stop_after_rental_fact)
+        refresh_warehouse(source, warehouse, LoadSettings(load_date=LOAD_DATE), on_stored=stop_after_rental_fact)
     reopened = Store(spark, warehouse.location)
     resume_refresh(reopened)
     return key_health(reopened, WAREHOUSE_TABLES)
@@ -172,7 +205,7 @@ def _after_runs(
     spark: SparkSession, data_dir: str, tables: Sequence[Table], days: Sequence[date | None], rule: MatchRule
 ) -> Store:
     """A new warehouse after one load on each of the days, where None stands for now."""
-    warehouse = new_store(spark)
+    warehouse, exported = new_store(spark), inputs(spark, data_dir, *tables)
     for day in days:
-        load_star(warehouse, inputs(spark, data_dir, *tables, before=day), replace(ANY_BIKE_TYPE, match_rule=rule))
+        load_star(warehouse, exported, replace(ANY_BIKE_TYPE, match_rule=rule, recorded_before=day))
     return warehouse

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from spokehouse.plans.inventory import ALL_TABLES, create_schemas, row_counts
 from spokehouse.plans.rental_changes import merge_rental_changes, rentals_with_last_change
 from spokehouse.plans.source_snapshot import control_totals, import_source
 from spokehouse.queries.common import new_store, read, store_holding, upload_folder
-from spokehouse.session import concurrently
+from spokehouse.session import for_each
 from spokehouse.sources.csv_files import read_csv, write_csv
 from spokehouse.sources.operational import Exports
 from spokehouse.sources.scratch import scratch_path
@@ -46,7 +44,7 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     first = create(1)
     store, exports = Store(spark, location), Exports(spark, data_dir)
-    concurrently(spark, (partial(store.append, table, exports.read(table), checked=False) for table in OPERATIONAL_TABLES))
+    for_each(spark, OPERATIONAL_TABLES, lambda table: store.append(table, exports.read(table), checked=False))
     return first.unionByName(create(2))
 
 
@@ -85,6 +83,11 @@ def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_ingest(spark, data_dir, PAYMENTS)
 
 
+def ingest_feedbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feedback after its uploads are loaded. New feedback needs a stored rental and author, and a valid rating."""
+    return _after_ingest(spark, data_dir, FEEDBACKS)
+
+
 def ingest_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every uploaded file in one pass over all folders, parents before children."""
     store = store_holding(spark, data_dir, *OPERATIONAL_TABLES)

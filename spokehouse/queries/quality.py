@@ -13,6 +13,7 @@ from spokehouse.model.operational import (
     BIKES,
     FEEDBACKS,
     MAINTENANCE,
+    RENTAL_CHANGES,
     RENTALS,
     STATIONS,
     UPLOAD_LINES,
@@ -21,7 +22,8 @@ from spokehouse.model.operational import (
 )
 from spokehouse.model.warehouse import DIM_BIKES, DIM_USERS, REPORT_YEAR
 from spokehouse.plans.dimension_changes import BIKE_ATTRIBUTES, USER_ATTRIBUTES
-from spokehouse.queries.common import EARLIER_LOAD, read
+from spokehouse.plans.rental_changes import merge_rental_changes
+from spokehouse.queries.common import EARLIER_LOAD, read, store_holding
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.operational import Exports
 from spokehouse.sources.uploads import MALFORMED
@@ -93,3 +95,11 @@ def audit_dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         DIM_BIKES: audits.dimension_drift(*read(spark, data_dir, BIKES, BIKE_CHANGES), BIKES.key, BIKE_ATTRIBUTES),
     }
     return union_all(drift.select(F.lit(table.name).alias("table_name"), "*") for table, drift in drifts.items())
+
+
+def audit_rental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the change log really does to each rental and to revenue, found by comparing before and after."""
+    store = store_holding(spark, data_dir, RENTALS)
+    before = store.read(RENTALS)
+    merge_rental_changes(store, *read(spark, data_dir, RENTAL_CHANGES))
+    return audits.rental_differences(before, store.read(RENTALS))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.analytics import reports
 from spokehouse.model.operational import BIKE_TYPES, BIKES, MAINTENANCE, RENTALS, STATIONS, USERS
 from spokehouse.model.warehouse import REPORT_YEAR
-from spokehouse.queries.common import loaded_star
+from spokehouse.queries.common import loaded_payments, loaded_star
 
 
 def report_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,19 @@ def report_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental report with subtotals by quarter and by station, and the year's total."""
-    return reports.rental_subtotals(loaded_star(spark, data_dir, RENTALS, USERS, BIKES, STATIONS), REPORT_YEAR)
+    warehouse = loaded_star(spark, data_dir, RENTALS, USERS, BIKES, STATIONS)
+    return reports.subtotals(warehouse, reports.RENTALS, REPORT_YEAR)
+
+
+def report_maintenance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maintenance report with subtotals by quarter and by station, and the year's total."""
+    warehouse = loaded_star(spark, data_dir, MAINTENANCE, BIKES, STATIONS)
+    return reports.subtotals(warehouse, reports.MAINTENANCE, REPORT_YEAR)
+
+
+def report_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, payers and money net of refunds by quarter and station, from the payment fact."""
+    return reports.takings_report(loaded_payments(spark, data_dir), REPORT_YEAR)
 
 
 def report_drill_across(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from spokehouse.operators.keys import with_dense_keys
 from spokehouse.operators.merge import stage_insert_if_absent
 from spokehouse.plans.facts import BIKE_TOTALS, RIDER_TOTALS, bike_total_columns, rider_total_columns
 from spokehouse.queries.common import read, store_holding, upload_folder
-from spokehouse.sources.uploads import HEADER_LINE, read_records
+from spokehouse.sources.uploads import read_uploads
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +71,8 @@ def staged_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sound_records(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    records = read_records(spark, upload_folder(spark, data_dir, table), table)
-    sound = records.where((F.col("line_no") > HEADER_LINE) & F.col("problem").isNull())
-    return sound.select("file_name", "line_no", *(field.name for field in table.upload_fields))
+    uploads = read_uploads(spark, upload_folder(spark, data_dir, table), table)
+    return uploads.records.where(F.col("problem").isNull()).drop("problem", "file_is_sound")
 
 
 def _with_known_parents(events: DataFrame, bikes: DataFrame, stations: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.model.operational import (
@@ -19,18 +19,16 @@ from spokehouse.model.operational import (
     USERS,
 )
 from spokehouse.model.table import Table
-from spokehouse.model.warehouse import DIM_USERS
-from spokehouse.operators.joins import lookup
-from spokehouse.operators.ordered import count_smaller
+from spokehouse.model.warehouse import DIM_USERS, FACT_RIDES
 from spokehouse.plans.dimensions import read_with_natural_keys
 from spokehouse.queries.common import loaded_star, new_store, read, store_holding
-from spokehouse.sources.scratch import scratch_path, snapshot
+from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.uploads import lines_of, unpack_uploads
 from spokehouse.streaming import live_state, totals
 from spokehouse.streaming.feeds import replay, split_deliveries
 from spokehouse.streaming.payments import UNDERPAID_RIDES, track_underpaid_rides
 from spokehouse.streaming.uploads import ingest_continuously, origins_of
-from spokehouse.streaming.warehouse import FACT_RIDES, feed_ride_facts, feed_user_dimension
+from spokehouse.streaming.warehouse import feed_ride_facts, feed_user_dimension
 
 DELIVERIES = 3
 ARRIVAL_TIME = {RENTALS: "recorded_at", PAYMENTS: "payment_time"}
@@ -93,9 +91,7 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rentals added from CSV files that land in name order, each with the file and line it came from."""
     store, folder = store_holding(spark, data_dir, RENTALS, *RENTALS.parents), scratch_path(spark, "uploads")
     lines = lines_of(*read(spark, data_dir, UPLOAD_LINES), RENTALS)
-    by_folder = lines.withColumn("folder", F.substring_index("file_name", "/", 1))
-    in_name_order = snapshot(lookup(lines, count_smaller(by_folder, ["folder"], "file_name", "lines_before"), ["file_name"]))
-    for delivery in split_deliveries(in_name_order, F.col("lines_before"), DELIVERIES):
+    for delivery in split_deliveries(lines, F.col("file_name"), DELIVERIES):
         unpack_uploads(delivery, folder, [RENTALS])
         ingest_continuously(store, folder, RENTALS).awaitTermination()
 
@@ -104,7 +100,7 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, list[DataFrame]]:
-    def arrival(table: Table):
-        return F.unix_date(F.to_date(ARRIVAL_TIME[table])) if table in ARRIVAL_TIME else F.col("change_id")
+    def arrival(table: Table) -> Column:
+        return F.to_date(ARRIVAL_TIME[table]) if table in ARRIVAL_TIME else F.col("change_id")
 
     return {table: split_deliveries(*read(spark, data_dir, table), arrival(table), DELIVERIES) for table in tables}

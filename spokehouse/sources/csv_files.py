@@ -38,6 +38,8 @@ def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
         **DIALECT,
         multiLine="true",
         columnNameOfCorruptRecord="_unreadable",
+        # Left unset, this is the NUL character, which would then vanish from quoted text.
+        charToEscapeQuoteEscaping='"',
         # An unquoted empty field is null regardless. The default marker would also turn "" into null.
         nullValue=uuid.uuid4().hex,
     )

@@ -11,7 +11,7 @@ class Folder:
     """A folder that every executor can reach, addressed by path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(root).toString()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,52 +20,50 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class Exports:
-    """A folder with one ``<table>.parquet`` per table.
-
-    With ``recorded_before``, events that reached the database on or after that day are left out,
-    which reproduces what a load on that day would have seen.
-    """
+    """A folder with one ``<table>.parquet`` per table."""
 
     spark: SparkSession
     folder: str
-    recorded_before: date | None = None
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        if self.recorded_before and "recorded_at" in table.columns:
-            return rows.where(F.col("recorded_at") < F.lit(self.recorded_before))
-        return rows
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
 
 
 @dataclass(frozen=True)
 class Database:
     """A database reached over JDBC. ``options`` carries the caller's credentials and any other JDBC option.
 
-    A table with a numeric key is read over ``connections`` ranges of that key in parallel.
-    ``relations`` gives the table, view or aliased subquery to read where it is not named like the declared table.
+    ``names`` gives the database's name for each declared table or column that it calls otherwise. A table with a
+    numeric key is read over ``connections`` ranges of that key in parallel. Where the database does not note
+    when a row was recorded, the time of reading stands in.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    relations: Mapping[str, str] = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 32
 
     def read(self, table: Table) -> DataFrame:
-        relation = self.relations.get(table.name, table.name)
-        rows = self._load(dbtable=relation, **self._key_ranges(table, relation))
-        return rows.select(*(F.col(column.name).cast(column.type).alias(column.name) for column in table.fields))
+        rows = self._load(dbtable=self._name(table.name), **self._key_ranges(table))
+        if self._name("recorded_at").lower() not in map(str.lower, rows.columns):
+            rows = rows.withColumn("recorded_at", F.localtimestamp())
+        return rows.select(*(F.col(self._name(each.name)).cast(each.type).alias(each.name) for each in table.fields))
+
+    def _name(self, declared: str) -> str:
+        return self.names.get(declared, declared)
 
-    def _key_ranges(self, table: Table, relation: str) -> dict:
+    def _key_ranges(self, table: Table) -> dict:
         if table[table.key].type != BIGINT:
             return {}
-        low, high = self._load(query=f"SELECT MIN({table.key}) AS lo, MAX({table.key}) AS hi FROM {relation}").first()
+        key, relation = self._name(table.key), self._name(table.name)
+        low, high = self._load(query=f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {relation}").first()
         if low is None:
             return {}
-        return {"partitionColumn": table.key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
 
     def _load(self, **what) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options, "url": self.url, **what}

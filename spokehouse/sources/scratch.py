@@ -8,20 +8,34 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.model.table import Table
 from spokehouse.sources.files import TemporaryFolder
 
 _application_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A snapshot of rows that bear on a table, their number, and the partitions of the table that they fall into.
+
+    ``partitions`` is None, which stands for all, if the table is not partitioned.
+    """
+
+    rows: DataFrame
+    count: int
+    partitions: list[int] | None
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -67,9 +81,20 @@ def snapshot(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured_snapshot(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+def measured_snapshot(
+    rows: DataFrame, measure: Column | None = None, spark: SparkSession | None = None
+) -> tuple[DataFrame, Any]:
     """A ``snapshot`` and one aggregate over it, by default its row count, taken in the same pass."""
     observation = Observation()
     measure = F.count("*") if measure is None else measure
-    stored = snapshot(rows.observe(observation, measure.alias("measure")))
+    stored = snapshot(rows.observe(observation, measure.alias("measure")), spark)
     return stored, observation.get["measure"]
+
+
+def capture(rows: DataFrame, table: Table, spark: SparkSession | None = None, columns: Sequence[str] = ("*",)) -> Batch:
+    """Take a ``snapshot`` of the rows' columns, and find out in the same pass how much of the table they touch."""
+    if not table.partition_by:
+        return Batch(*measured_snapshot(rows.select(*columns), spark=spark), partitions=None)
+    placed = rows.selectExpr(*columns, f"{table.partition_by} AS _partition")
+    stored, (count, partitions) = measured_snapshot(placed, F.expr("struct(count(*), collect_set(_partition))"), spark)
+    return Batch(stored.drop("_partition"), count, sorted(partitions))

@@ -11,21 +11,25 @@ import copy
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spokehouse.errors import ConcurrentWrite, LoadRefused
+from spokehouse.errors import ConcurrentWrite, LoadRefused, MissingTable
 from spokehouse.functions.rules import assigned_sql, broken_rule_sql
-from spokehouse.model.table import Table
+from spokehouse.model.table import Field, Table
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import empty_frame
 
 LISTINGS = "_published"
 PARTITION = "part"
+# A task writes one file for each partition that it holds rows of. Beyond this many, rows are grouped first.
+MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -33,13 +37,14 @@ class Load:
     """Rows that are written but not yet published.
 
     ``added`` maps each new folder to its partition, or to None if it may hold rows of any partition.
+    ``new_keys`` spans the keys that the load has generated.
     """
 
     table: Table
     added: Mapping[str, int | None] = field(default_factory=dict)
     replaced: Collection[str] = ()
     rows: int = 0
-    highest_key: int = 0
+    new_keys: range = range(0)
 
 
 class Store:
@@ -53,9 +58,7 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, location)
         self._lock = threading.Lock()
-        listings = self._root.names(LISTINGS)
-        blank = {"version": 0, "tables": {}, "marks": {}}
-        self._listing = json.loads(self._root.read_text(f"{LISTINGS}/{listings[-1]}")) if listings else blank
+        self._listing = self._read_latest_listing()
 
     @property
     def location(self) -> str:
@@ -64,6 +67,15 @@ class Store:
     def exists(self, table: Table) -> bool:
         return table.name in self._listing["tables"]
 
+    def tables(self) -> list[Table]:
+        """The columns and partitioning of every table as it was created, without its rules."""
+
+        def fields(schema: str) -> tuple[Field, ...]:
+            return tuple(Field(each.name, each.dataType, required=False) for each in StructType.fromDDL(schema))
+
+        entries = self._listing["tables"].items()
+        return [Table(name, fields(entry["schema"]), partition_by=entry["partition_by"]) for name, entry in entries]
+
     def highest_key(self, table: Table) -> int:
         """The highest key ever generated for the table, whether or not its row still exists."""
         return self._entry(table)["highest_key"]
@@ -90,6 +102,11 @@ class Store:
         kept = [path for path in self.folders(load.table) if path not in load.replaced]
         return self._scan(load.table, [*kept, *load.added])
 
+    def create_views(self) -> None:
+        """Offer every table, as it stands now, to Spark SQL under its own name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
+
     def create(self, *tables: Table) -> list[Table]:
         """Create those of the tables that are absent, and return them. Existing tables are left alone."""
         with self._lock:
@@ -97,26 +114,35 @@ class Store:
             if absent:
                 listing = copy.deepcopy(self._listing)
                 for table in absent:
-                    self._root.make(table.name)
-                    schema = table.schema.simpleString()
-                    listing["tables"][table.name] = {"schema": schema, "folders": {}, "highest_key": 0}
+                    layout = {"schema": table.schema.simpleString(), "partition_by": table.partition_by}
+                    listing["tables"][table.name] = layout | {"folders": {}, "highest_key": 0}
                 self._write_listing(listing)
         return absent
 
-    def stage(self, table: Table, rows: DataFrame, replacing: Collection[str] = (), checked: bool = True) -> Load:
+    def stage(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        checked: bool = True,
+        partitions: Collection[int] | None = None,
+    ) -> Load:
         """Write rows for a later ``publish``, which will also retire the folders that they are ``replacing``.
 
         Columns are matched by name. Unless ``checked`` is off, the same pass audits every value against its
         field and the load is refused if any is missing, too long, too large or outside its allowed range.
+        Naming the ``partitions`` that the rows fall into keeps a wide load from ending up in countless small files.
         """
-        name = f"{table.name}/load-{uuid.uuid4().hex}"
+        if len(partitions or ()) > MAX_FILES_PER_TASK:
+            rows = _rebalanced(rows, table)
+        name, next_key = f"{table.name}/load-{uuid.uuid4().hex}", self.highest_key(table) + 1
         audit = Observation()
         audited = _conform(rows, table, checked).observe(
             audit,
-            F.count("*").alias("rows"),
-            F.count("_broken").alias("broken_rows"),
-            F.min("_broken").alias("example"),
-            F.max(table.key if table.generated_key else F.lit(0)).alias("highest_key"),
+            F.expr("count(*) AS rows"),
+            F.expr("count(_broken) AS broken_rows"),
+            F.expr("min(_broken) AS example"),
+            F.expr(f"max({table.key if table.generated_key else 0}) AS highest_key"),
         )
         output = audited.drop("_broken")
         if table.partition_by:
@@ -129,7 +155,11 @@ class Store:
         if found["broken_rows"]:
             raise LoadRefused(f"{table.name}: {found['broken_rows']} rows break a rule, such as {found['example']}")
         added = self._written_folders(name) if found["rows"] else {}
-        return Load(table, added, frozenset(replacing), found["rows"], found["highest_key"] or 0)
+        return Load(table, added, frozenset(replacing), found["rows"], range(next_key, (found["highest_key"] or 0) + 1))
+
+    def stage_rewrite(self, table: Table, rows: DataFrame, partitions: Collection[int] | None) -> Load:
+        """Stage rows in place of all that ``read`` gives for the partitions. They are carried over unchecked."""
+        return self.stage(table, rows, self.folders(table, partitions), checked=False, partitions=partitions)
 
     def publish(self, *loads: Load, marks: Mapping[str, Any] | None = None) -> None:
         """Make staged loads and progress marks visible, all in one step."""
@@ -138,11 +168,7 @@ class Store:
         with self._lock:
             listing = copy.deepcopy(self._listing)
             for load in loads:
-                if not self.folders(load.table).keys() >= set(load.replaced):
-                    raise ConcurrentWrite(f"{load.table.name} was rewritten after this load read it")
-                entry = listing["tables"][load.table.name]
-                kept = {path: part for path, part in entry["folders"].items() if path not in load.replaced}
-                entry.update(folders=kept | dict(load.added), highest_key=max(entry["highest_key"], load.highest_key))
+                _enter(load, listing["tables"][load.table.name])
             listing["marks"].update(marks or {})
             self._write_listing(listing)
 
@@ -165,12 +191,7 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have built into few, evenly sized files."""
-        rows = self.read(table)
-        if table.partition_by:
-            rows = rows.withColumn(PARTITION, F.expr(table.partition_by)).hint("rebalance", PARTITION)
-        else:
-            rows = rows.hint("rebalance")
-        self.replace(table, rows, checked=False)
+        self.replace(table, _rebalanced(self.read(table), table), checked=False)
 
     def retired_folders(self, table: Table) -> list[str]:
         """The table's folders that were replaced, or were staged and never published."""
@@ -180,7 +201,7 @@ class Store:
 
     def _entry(self, table: Table) -> dict:
         if not self.exists(table):
-            raise LookupError(f"there is no table {table.name} in {self.location}")
+            raise MissingTable(table.name, self.location)
         return self._listing["tables"][table.name]
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
@@ -194,14 +215,50 @@ class Store:
         parts = {f"{path}/{PARTITION}={value}": int(value) if value[-1].isdigit() else None for value in values}
         return parts or {path: None}
 
+    def _read_latest_listing(self) -> dict:
+        """Versions count up without gaps, so a binary search finds the latest without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not self._root.exists(_listing_name(version))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        if latest := bisect_left(range(1, bound), True, key=is_unused):
+            return json.loads(self._root.read_text(_listing_name(latest)))
+        return {"version": 0, "tables": {}, "marks": {}}
+
     def _write_listing(self, listing: dict) -> None:
         listing["version"] += 1
         self._root.make(LISTINGS)
-        if not self._root.write_new(f"{LISTINGS}/{listing['version']:012d}.json", json.dumps(listing, indent=1)):
+        if not self._root.write_new(_listing_name(listing["version"]), json.dumps(listing, indent=1)):
             raise ConcurrentWrite(f"another job has written to {self.location}; open it again and repeat the load")
         self._listing = listing
 
 
+def _enter(load: Load, entry: dict) -> None:
+    """Record a load in its table's entry, unless another load has got in its way since it was staged."""
+    if not entry["folders"].keys() >= set(load.replaced):
+        raise ConcurrentWrite(f"{load.table.name} was rewritten after this load read it")
+    if load.new_keys:
+        if load.new_keys[0] <= entry["highest_key"]:
+            raise ConcurrentWrite(f"another load has issued the same keys of {load.table.name}")
+        entry["highest_key"] = load.new_keys[-1]
+    kept = {path: part for path, part in entry["folders"].items() if path not in load.replaced}
+    entry["folders"] = kept | dict(load.added)
+
+
+def _listing_name(version: int) -> str:
+    return f"{LISTINGS}/{version:012d}.json"
+
+
+def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:
+    """Shuffle rows into tasks of even size, keeping each of the table's partitions in as few as possible."""
+    if not table.partition_by:
+        return rows.hint("rebalance")
+    return rows.withColumn(PARTITION, F.expr(table.partition_by)).hint("rebalance", PARTITION)
+
+
 def _conform(rows: DataFrame, table: Table, checked: bool) -> DataFrame:
     """The table's columns in its types, and in ``_broken`` the first rule that each row breaks."""
     offered_types = {column.name: column.dataType for column in rows.schema}

@@ -7,14 +7,14 @@ of parts that continue one another in name order, which is how a Spark job write
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.csv_text import problem_sql, split_fields_sql, unquoted_sql, value_sql, well_formed_sql
 from spokehouse.model.table import Table
-from spokehouse.session import concurrently
+from spokehouse.session import for_each
 from spokehouse.sources.scratch import snapshot
 
 MALFORMED = "malformed"
@@ -22,6 +22,22 @@ HEADER_LINE = 1
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
+@dataclass(frozen=True)
+class Uploads:
+    """One table's uploaded files.
+
+    ``files`` has each ``file_name`` and its number of ``records``, which may be 0. ``records`` has every line but
+    the headers: ``file_name``, ``line_no``, the typed columns, ``problem``, which is the line's first fault or
+    null, and ``file_is_sound``, which tells whether its whole file is free of such faults. ``keys`` has every
+    line's key without any join, so that Spark knows how large it is.
+    """
+
+    table: Table
+    files: DataFrame
+    records: DataFrame
+    keys: DataFrame
+
+
 def lines_of(lines: DataFrame, table: Table) -> DataFrame:
     """The lines, headers included, of the files in the table's folder."""
     return lines.where(F.col("file_name").startswith(f"{table.name}/"))
@@ -55,44 +71,36 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     return with_fields(lines, table).selectExpr(*kept, *names, problem)
 
 
-def read_records(spark: SparkSession, uploads: str, table: Table) -> DataFrame:
-    """Every line of the table's uploads: ``file_name``, ``line_no``, typed columns and ``problem``.
-
-    Header lines are included, so that a file without records can be seen; their values mean nothing.
-    """
-    return to_records(_with_origin(spark.read.options(**TEXT_OPTIONS).text(f"{uploads}/{table.name}")), table)
+def read_uploads(spark: SparkSession, folder: str, table: Table) -> Uploads:
+    """Read the files under ``folder/<table>/`` by position into the table's declared types."""
+    return parse_uploads(_with_origin(spark.read.options(**TEXT_OPTIONS).text(f"{folder}/{table.name}")), table)
 
 
-def stream_text(spark: SparkSession, uploads: str, table: Table) -> DataFrame:
-    """The lines of the table's uploads as they land. ``to_records`` turns each micro-batch into records."""
-    return _with_origin(spark.readStream.options(**TEXT_OPTIONS).text(f"{uploads}/{table.name}"))
+def stream_text(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The lines of the table's uploads as they land. ``parse_uploads`` turns each micro-batch into records."""
+    return _with_origin(spark.readStream.options(**TEXT_OPTIONS).text(f"{folder}/{table.name}"))
 
 
-def to_records(text: DataFrame, table: Table, spark: SparkSession | None = None) -> DataFrame:
+def parse_uploads(text: DataFrame, table: Table, spark: SparkSession | None = None) -> Uploads:
     """Parse and number lines that come straight from a text scan, without shuffling them.
 
     A large file is read in splits by many tasks. Each line gets its position within its split, and the line
     counts of the splits before it give the rest. The snapshot fixes the positions before anything uses them.
     """
-    positioned = text.withColumn("_position", F.monotonically_increasing_id())
-    parsed = snapshot(parse_lines(positioned, table), spark)
-
-    in_file_order = Window.partitionBy("file_name").orderBy(F.length("_path"), "_path", "_split")
-    lines_before = F.sum("_lines").over(in_file_order) - F.col("_lines")
-    splits = snapshot(
-        parsed.groupBy("_path", "_split")
-        .agg(F.min("_position").alias("_first"), F.count("*").alias("_lines"))
-        .withColumn("file_name", F.concat(F.lit(f"{table.name}/"), _upload_name(F.col("_path"))))
-        .select("_path", "_split", "file_name", (lines_before + 1 - F.col("_first")).alias("_shift"))
-    )
-    return (
-        parsed.join(splits, ["_path", "_split"])
-        .withColumn("line_no", F.col("_position") + F.col("_shift"))
-        .drop("_path", "_split", "_position", "_shift")
+    parsed = snapshot(parse_lines(text.withColumn("_position", F.monotonically_increasing_id()), table), spark)
+    splits = snapshot(_describe_splits(parsed, table))
+    records = parsed.join(splits, ["_path", "_split"]).selectExpr(
+        "file_name",
+        "_position + _shift AS line_no",
+        *(field.name for field in table.upload_fields),
+        "problem",
+        "file_is_sound",
     )
+    files = splits.where(f"_first + _shift = {HEADER_LINE}").select("file_name", "records")
+    return Uploads(table, files, records.where(f"line_no > {HEADER_LINE}"), parsed.select(table.key))
 
 
-def unpack_uploads(lines: DataFrame, uploads: str, tables: Iterable[Table]) -> None:
+def unpack_uploads(lines: DataFrame, folder: str, tables: Iterable[Table]) -> None:
     """Restore CSV uploads from an archive with one row per line. A large file is written in parts by many tasks."""
     spark = lines.sparkSession
 
@@ -106,10 +114,33 @@ def unpack_uploads(lines: DataFrame, uploads: str, tables: Iterable[Table]) -> N
             .drop("line_no")
             .write.mode("append")
             .partitionBy("upload")
-            .text(f"{uploads}/{table.name}", lineSep="\r\n")
+            .text(f"{folder}/{table.name}", lineSep="\r\n")
         )
 
-    concurrently(spark, (partial(unpack, table) for table in tables))
+    for_each(spark, tables, unpack)
+
+
+def _describe_splits(parsed: DataFrame, table: Table) -> DataFrame:
+    """Per split, the ``_shift`` from positions to line numbers, and what is known of the file that it is part of."""
+    whole_file = Window.partitionBy("file_name")
+    lines_before = F.sum("_lines").over(whole_file.orderBy(F.length("_path"), "_path", "_split")) - F.col("_lines")
+    has_bad_record = F.expr(f"coalesce(_last_bad + _shift > {HEADER_LINE}, false)")
+    return (
+        parsed.groupBy("_path", "_split")
+        .agg(
+            F.count("*").alias("_lines"),
+            F.min("_position").alias("_first"),
+            F.expr("max(_position) FILTER (WHERE problem IS NOT NULL) AS _last_bad"),
+        )
+        .withColumn("file_name", F.concat(F.lit(f"{table.name}/"), _upload_name(F.col("_path"))))
+        .withColumn("_shift", lines_before + 1 - F.col("_first"))
+        .withColumns(
+            {
+                "records": F.sum("_lines").over(whole_file) - 1,
+                "file_is_sound": ~F.bool_or(has_bad_record).over(whole_file),
+            }
+        )
+    )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

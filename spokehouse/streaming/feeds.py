@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.model.table import Table
 from spokehouse.sources.scratch import scratch_path
 
+ROWS_DRAWN_PER_CUT = 50
+
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that land in a folder, under the table's declared schema."""
@@ -20,10 +22,14 @@ def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: i
 
 
 def split_deliveries(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
-    """Cut rows into ``count`` consecutive deliveries of about equal size along a numeric order of arrival."""
-    quantiles = F.percentile_approx(arrival, [step / count for step in range(count)], 100)
-    cuts = rows.agg(quantiles).first()[0] or [0] * count
-    reached = [F.lit(False), *(arrival <= cut for cut in cuts[1:]), F.lit(True)]
+    """Cut rows into ``count`` consecutive deliveries along their order of arrival. Every row is in exactly one.
+
+    The cuts are placed among a few random rows, which makes the deliveries about equal in size.
+    """
+    drawn = sorted(value for (value,) in rows.select(arrival).orderBy(F.rand(0)).take(ROWS_DRAWN_PER_CUT * count))
+    if not drawn:
+        return [rows] * count
+    reached = [F.lit(False), *(arrival < drawn[len(drawn) * step // count] for step in range(1, count)), F.lit(True)]
     return [rows.where(now & ~before) for before, now in pairwise(reached)]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.model.table import BIGINT, TEXT, TIMESTAMP, Field, Table, id_blocks
 from spokehouse.operators.dedupe import latest_changes
 from spokehouse.operators.merge import stage_upsert
+from spokehouse.sources.scratch import Batch
 from spokehouse.sources.store import Load, Store
 from spokehouse.streaming.sink import BATCH_NO, current_rows, stage_updates, start_job
 
@@ -51,18 +52,20 @@ FLEET_STATUS = Table(
 )
 
 
-def track_open_rentals(store: Store, rentals: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_open_rentals(
+    store: Store, rentals: DataFrame, changes: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the list of rentals that are still out. The exported ``rentals`` are only read at the first start."""
     is_open, seeded = F.col("end_time").isNull(), f"seeded {OPEN_RENTALS.name}"
 
-    def stage_batch(changed: DataFrame, _batch_no: int) -> list[Load]:
-        still_out = changed.where(is_open & ~F.col("is_deleted")).withColumnRenamed("change_id", "last_change_id")
+    def stage_batch(changed: Batch, _batch_no: int) -> list[Load]:
+        still_out = changed.rows.where(is_open & ~F.col("is_deleted")).withColumnRenamed("change_id", "last_change_id")
         return [stage_upsert(store, OPEN_RENTALS, changed, still_out, ["rental_id"])]
 
     store.create(OPEN_RENTALS)
     if not store.mark(seeded):
         store.publish(store.stage(OPEN_RENTALS, rentals.where(is_open)), marks={seeded: True})
-    return start_job(store, OPEN_RENTALS.name, latest_changes(changes, "rental_id"), stage_batch, every)
+    return start_job(store, OPEN_RENTALS, latest_changes(changes, "rental_id"), stage_batch, every)
 
 
 def track_fleet_status(store: Store, bikes: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -72,7 +75,7 @@ def track_fleet_status(store: Store, bikes: DataFrame, changes: DataFrame, every
     """
     serial, seeded = "bike_serial_number", f"seeded {FLEET_STATUS.name}"
 
-    def stage_batch(changed: DataFrame, batch_no: int) -> list[Load]:
+    def stage_statuses(changed: DataFrame, batch_no: int) -> list[Load]:
         statuses = stage_updates(store, BIKE_STATUS, changed, batch_no)
         counts = (
             current_rows(store.preview(statuses), [serial])
@@ -83,5 +86,6 @@ def track_fleet_status(store: Store, bikes: DataFrame, changes: DataFrame, every
 
     store.create(BIKE_STATUS, FLEET_STATUS)
     if not store.mark(seeded):
-        store.publish(*stage_batch(bikes, -1), marks={seeded: True})
-    return start_job(store, FLEET_STATUS.name, latest_changes(changes.drop("bike_model"), serial), stage_batch, every)
+        store.publish(*stage_statuses(bikes, -1), marks={seeded: True})
+    latest = latest_changes(changes.drop("bike_model"), serial)
+    return start_job(store, FLEET_STATUS, latest, lambda batch, batch_no: stage_statuses(batch.rows, batch_no), every)

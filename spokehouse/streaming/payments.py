@@ -6,6 +6,7 @@ in stored tables instead, partitioned by rental id, and each batch judges again
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.functions.totals import money_sum, or_zero
 from spokehouse.model.table import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, Field, Table, id_blocks
 from spokehouse.operators.joins import lookup, matching
-from spokehouse.operators.merge import partitions_of, stage_upsert
+from spokehouse.operators.merge import stage_upsert
 from spokehouse.session import concurrently
 from spokehouse.sources.frames import union_all
+from spokehouse.sources.scratch import Batch
 from spokehouse.sources.store import Load, Store
 from spokehouse.streaming.sink import start_job
 
@@ -32,7 +34,9 @@ CHARGED_RIDES = Table(
 )
 
 RECEIPTS = Table(
-    "receipts", (_RENTAL[0], Field("amount", MONEY), Field("payment_time", TIMESTAMP)), partition_by=id_blocks("rental_id")
+    "receipts",
+    (_RENTAL[0], Field("amount", MONEY), Field("payment_time", TIMESTAMP)),
+    partition_by=id_blocks("rental_id"),
 )
 
 UNDERPAID_RIDES = Table(
@@ -59,20 +63,23 @@ def underpaid_rides(rides: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def track_underpaid_rides(store: Store, rentals: DataFrame, payments: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_underpaid_rides(
+    store: Store, rentals: DataFrame, payments: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``UNDERPAID_RIDES`` current, withdrawing a flag when a late payment settles it."""
 
-    def stage_batch(batch: DataFrame, _batch_no: int) -> list[Load]:
-        partitions = partitions_of(batch, UNDERPAID_RIDES)
-        arrived = {table: batch.where(F.col("_side") == table.name).select(*table.columns) for table in sides}
-        rides, receipts = (
-            union_all([matching(store.read(table, partitions), batch, "rental_id"), rows]) for table, rows in arrived.items()
-        )
-        touched, flags = batch.select("rental_id").distinct(), underpaid_rides(rides, receipts)
-        writes = [partial(store.stage, table, rows) for table, rows in arrived.items()]
-        return concurrently(store.spark, [*writes, partial(stage_upsert, store, UNDERPAID_RIDES, touched, flags, ["rental_id"])])
+    def stage_batch(batch: Batch, _batch_no: int) -> list[Load]:
+        writes, known = [], []
+        for table in (CHARGED_RIDES, RECEIPTS):
+            arrived = batch.rows.where(F.col("_side") == table.name).select(*table.columns)
+            earlier = matching(store.read(table, batch.partitions), batch.rows, "rental_id")
+            writes.append(partial(store.stage, table, arrived, partitions=batch.partitions))
+            known.append(union_all([earlier, arrived]))
+        touched = replace(batch, rows=batch.rows.select("rental_id").distinct())
+        writes.append(partial(stage_upsert, store, UNDERPAID_RIDES, touched, underpaid_rides(*known), ["rental_id"]))
+        return concurrently(store.spark, writes)
 
     store.create(CHARGED_RIDES, RECEIPTS, UNDERPAID_RIDES)
-    sides = {CHARGED_RIDES: rentals.where(F.col("end_time").isNotNull() & (F.col("total_price") > 0)), RECEIPTS: payments}
+    sides = {CHARGED_RIDES: rentals.where("end_time IS NOT NULL AND total_price > 0"), RECEIPTS: payments}
     both = union_all(rows.select(*table.columns, F.lit(table.name).alias("_side")) for table, rows in sides.items())
-    return start_job(store, UNDERPAID_RIDES.name, both, stage_batch, every)
+    return start_job(store, UNDERPAID_RIDES, both, stage_batch, every)

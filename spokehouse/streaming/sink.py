@@ -3,48 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.model.table import BIGINT, Field, Table
 from spokehouse.operators.dedupe import last_per_key
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.scratch import scratch_scope, snapshot
+from spokehouse.sources.scratch import capture, scratch_scope
 from spokehouse.sources.store import Load, Store
 
+T = TypeVar("T")
+
 BATCH_NO = Field("batch_no", BIGINT)
 LOADS_BETWEEN_REWRITES = 24
 
 
 def start_job(
     store: Store,
-    name: str,
+    output: Table,
     stream: DataFrame,
-    stage_batch: Callable[[DataFrame, int], Iterable[Load]],
+    stage_batch: Callable[[T, int], Iterable[Load]],
     every: str | None = None,
-    capture: Callable[[DataFrame], DataFrame] | None = None,
+    take: Callable[[DataFrame, Table, SparkSession], T] = capture,
 ) -> StreamingQuery:
-    """Start a stream that publishes what ``stage_batch`` makes of each micro-batch and its number.
+    """Start the stream that keeps ``output`` current by publishing what ``stage_batch`` makes of each micro-batch.
 
     The batch number is published in the same step as the rows, so a batch that Spark replays after a failure
-    is recognised and skipped. Each batch is first captured, by default as a snapshot, so that stateful
-    operators run once however often it is read. The job runs at the interval ``every``, such as "1 minute";
-    without one it processes what has landed and ends.
+    is recognised and skipped. ``take`` first stores the batch, so that stateful operators run once however often
+    it is read. The job runs at the interval ``every``, such as "1 minute"; without one it processes what has
+    landed and ends.
     """
-    progress = f"stream {name}"
-    capture = capture or (lambda batch: snapshot(batch, store.spark))
+    progress = f"stream {output.name}"
 
-    def write(batch: DataFrame, batch_no: int) -> None:
+    def write(rows: DataFrame, batch_no: int) -> None:
         with scratch_scope(store.spark):
-            rows = capture(batch)
+            batch = take(rows, output, store.spark)
             if batch_no > store.mark(progress, -1):
-                store.publish(*stage_batch(rows, batch_no), marks={progress: batch_no})
+                store.publish(*stage_batch(batch, batch_no), marks={progress: batch_no})
 
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_streams/{name}")
+        .option("checkpointLocation", f"{store.location}/_streams/{output.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write)
         .start()

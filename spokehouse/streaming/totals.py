@@ -12,6 +12,7 @@ from spokehouse.model.table import BIGINT, MONEY_TOTAL, TEXT, TIMESTAMP, Field,
 from spokehouse.model.warehouse import FACT_RENTALS
 from spokehouse.operators.merge import stage_upsert
 from spokehouse.plans.facts import rider_totals
+from spokehouse.sources.scratch import Batch
 from spokehouse.sources.store import Load, Store
 from spokehouse.streaming.sink import BATCH_NO, current_rows, stage_updates, start_job
 
@@ -45,12 +46,12 @@ STATION_HOURS = Table(
 def track_rider_totals(store: Store, rentals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each phone's lifetime totals current. The state holds exact seconds, so minutes are rounded only once."""
 
-    def stage_batch(changed: DataFrame, batch_no: int) -> list[Load]:
-        return [stage_updates(store, RIDER_TOTALS, changed, batch_no)]
+    def stage_batch(changed: Batch, batch_no: int) -> list[Load]:
+        return [stage_updates(store, RIDER_TOTALS, changed.rows, batch_no)]
 
     store.create(RIDER_TOTALS)
     totals = rider_totals(rentals, last_start_time=F.max("start_time"))
-    return start_job(store, RIDER_TOTALS.name, totals, stage_batch, every)
+    return start_job(store, RIDER_TOTALS, totals, stage_batch, every)
 
 
 def current_rider_totals(store: Store) -> DataFrame:
@@ -61,8 +62,8 @@ def current_rider_totals(store: Store) -> DataFrame:
 def track_station_hours(store: Store, rentals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep rentals and takings per station and hour current; a late rental corrects the hour that it belongs to."""
 
-    def stage_batch(changed: DataFrame, _batch_no: int) -> list[Load]:
-        return [stage_upsert(store, STATION_HOURS, changed, changed, ["station_name", "hour_start"])]
+    def stage_batch(changed: Batch, _batch_no: int) -> list[Load]:
+        return [stage_upsert(store, STATION_HOURS, changed, changed.rows, ["station_name", "hour_start"])]
 
     store.create(STATION_HOURS)
     is_late = F.col("recorded_at") - F.col("start_time") > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
@@ -71,4 +72,4 @@ def track_station_hours(store: Store, rentals: DataFrame, every: str | None = No
         or_zero(money_sum("total_price")).alias("revenue"),
         F.count_if(is_late).alias("late_rentals"),
     )
-    return start_job(store, STATION_HOURS.name, hours, stage_batch, every)
+    return start_job(store, STATION_HOURS, hours, stage_batch, every)

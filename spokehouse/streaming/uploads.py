@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.model.table import BIGINT, TEXT, Field, Table
 from spokehouse.operators.joins import absent_from, matching
 from spokehouse.plans.ingest import UPLOAD_LOG, judge, screen, stage_judgement
 from spokehouse.session import concurrently
-from spokehouse.sources.scratch import snapshot
 from spokehouse.sources.store import Load, Store
-from spokehouse.sources.uploads import stream_text, to_records
+from spokehouse.sources.uploads import Uploads, parse_uploads, stream_text
 from spokehouse.streaming.sink import start_job
 
 
@@ -31,25 +29,20 @@ def ingest_continuously(store: Store, folder: str, table: Table, every: str | No
     a candidate even if the stream has already added its key, so that a file's outcome does not depend on which
     files happen to share its batch.
     """
-    origins = origins_of(table)
-
-    def stage_batch(records: DataFrame, _batch_no: int) -> list[Load]:
-        uploads = screen(records, table)
-        streamed = matching(store.read(origins), uploads.offers, table.key)
-        stored = store.read(table)
-        preexisting = absent_from(matching(stored.select(table.key), uploads.offers, table.key), streamed, table.key)
-        judgement = judge(uploads.without(preexisting), store)
-        additions = snapshot(judgement.additions.join(streamed, table.key, "left_anti"))
-        loads, origin_load = concurrently(
-            store.spark,
-            [lambda: stage_judgement(store, replace(judgement, additions=additions)), lambda: store.stage(origins, additions)],
-        )
-        return [*loads, origin_load]
-
     if table.unique_columns:
         raise ValueError(f"{table.name} has unique columns, which compare files with one another: ingest it in batch")
+    origins, key = origins_of(table), table.key
+
+    def stage_batch(uploads: Uploads, _batch_no: int) -> list[Load]:
+        def not_streamed(rows: DataFrame) -> DataFrame:
+            return absent_from(rows, store.read(origins), key, within=uploads.keys)
+
+        stored_beforehand = not_streamed(matching(store.read(table), uploads.keys, key))
+        judgement = judge(screen(uploads, stored_beforehand), store)
+        judgement = replace(judgement, accepted=not_streamed(judgement.accepted))
+        stage_origins = partial(store.stage, origins, judgement.winners("line_no"))
+        loads, origin_load = concurrently(store.spark, [partial(stage_judgement, store, judgement), stage_origins])
+        return [*loads, origin_load]
+
     store.create(table, origins, UPLOAD_LOG, *table.parents)
-    lines = stream_text(store.spark, folder, table)
-    return start_job(
-        store, f"{table.name}_uploads", lines, stage_batch, every, capture=lambda text: to_records(text, table, store.spark)
-    )
+    return start_job(store, table, stream_text(store.spark, folder, table), stage_batch, every, take=parse_uploads)

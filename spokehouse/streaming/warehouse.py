@@ -6,39 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.model.table import BIGINT, MONEY, Field, Table, id_blocks
-from spokehouse.model.warehouse import DIM_USERS, DIMENSIONS, FACT_RENTALS
+from spokehouse.model.warehouse import DIM_USERS, DIMENSIONS, FACT_RIDES
 from spokehouse.operators.dedupe import first_per_key
 from spokehouse.operators.joins import absent_from
-from spokehouse.operators.merge import partitions_of
 from spokehouse.plans.dimensions import stage_calendar, stage_users, start_dates, with_surrogate_keys
 from spokehouse.plans.facts import keyed_rides
 from spokehouse.plans.star import LoadSettings
+from spokehouse.sources.scratch import Batch
 from spokehouse.sources.store import Load, Store
 from spokehouse.streaming.sink import start_job
 
-# Keyed on the source id, and with each ride's own price in place of lifetime totals, so that no row goes stale.
-FACT_RIDES = Table(
-    "fact_rides",
-    (
-        Field("rental_id", BIGINT),
-        *FACT_RENTALS.foreign_keys,
-        FACT_RENTALS["duration_minutes"],
-        Field("total_price", MONEY, required=False),
-    ),
-    partition_by=id_blocks("rental_id"),
-)
-
 
 def feed_user_dimension(warehouse: Store, user_changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add each unseen phone from its first change that is no deletion. Changes arrive in ``change_id`` order."""
 
-    def stage_batch(changes: DataFrame, _batch_no: int) -> list[Load]:
-        firsts = first_per_key(changes, ["user_phone"], ["change_id"])
+    def stage_batch(changes: Batch, _batch_no: int) -> list[Load]:
+        firsts = first_per_key(changes.rows, ["user_phone"], ["change_id"])
         return [stage_users(warehouse, firsts.withColumnRenamed("change_id", "first_change_id"))]
 
     warehouse.create(DIM_USERS)
-    return start_job(warehouse, DIM_USERS.name, user_changes.where(~F.col("is_deleted")), stage_batch, every)
+    return start_job(warehouse, DIM_USERS, user_changes.where(~F.col("is_deleted")), stage_batch, every)
 
 
 def feed_ride_facts(
@@ -47,12 +34,13 @@ def feed_ride_facts(
     """Append one fact per qualifying rental id, however late or often it arrives. New dates join the calendar first."""
     settings = settings or LoadSettings()
 
-    def stage_batch(batch: DataFrame, _batch_no: int) -> list[Load]:
-        warehouse.publish(stage_calendar(warehouse, start_dates(batch), settings.weekend))
-        stored = warehouse.read(FACT_RIDES, partitions_of(batch, FACT_RIDES))
-        new = first_per_key(absent_from(batch, stored, "rental_id"), ["rental_id"], ["recorded_at"])
+    def stage_batch(batch: Batch, _batch_no: int) -> list[Load]:
+        warehouse.publish(stage_calendar(warehouse, start_dates(batch.rows), settings.weekend))
+        stored = warehouse.read(FACT_RIDES, batch.partitions)
+        new = absent_from(first_per_key(batch.rows, ["rental_id"], ["recorded_at"]), stored, "rental_id")
         rides = keyed_rides(warehouse, new, settings.years, settings.statuses)
-        return [warehouse.stage(FACT_RIDES, with_surrogate_keys(rides, warehouse, DIM_USERS))]
+        facts = with_surrogate_keys(rides, warehouse, DIM_USERS)
+        return [warehouse.stage(FACT_RIDES, facts, partitions=batch.partitions)]
 
     warehouse.create(*DIMENSIONS, FACT_RIDES)
-    return start_job(warehouse, FACT_RIDES.name, rentals, stage_batch, every)
+    return start_job(warehouse, FACT_RIDES, rentals, stage_batch, every)

@@ -23,16 +23,21 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for index, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-            close = isinstance(got, float) and wanted is not None and math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-            assert got == wanted or close, f"{actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
+        for index, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
+            assert is_same(*pair), f"{actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
+
+
+def is_same(got, wanted) -> bool:
+    if isinstance(got, float) and wanted is not None:
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+    return got == wanted
 
 
 def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:

@@ -74,9 +74,15 @@ MOMENTS = [
         "2026-01-02 10:00:00",
     )
 ]
-SECONDS = [-150, -29.999999, 0, 0.000001, 29.999999, 30, 90, 120, 149.5, 150, 600, 600.000001, 3600, 86400, 90000, 400000]
+SECONDS = [
+    *(-150, -29.999999, 0, 0.000001, 29.999999, 30, 90, 120, 149.5, 150),
+    *(600, 600.000001, 3600, 86400, 90000, 400000),
+]
 AMOUNTS = [Decimal(text) for text in ("-5.00", "0.00", "0.01", "2.50", "5.00", "5.00", "99999999.99")]
-EMAILS = [None, "", " ", "a@x.example", " A@X.example ", "É@x.example", "é@x.example", *(f"{n}@x.example" for n in range(60))]
+EMAILS = [
+    *(None, "", " ", "a@x.example", " A@X.example ", "É@x.example", "é@x.example"),
+    *(f"{n}@x.example" for n in range(60)),
+]
 STATUSES = ["available"] * 6 + ["Available", "available ", "in_workshop", ""]
 WORDS = ["", " ", "bent fork", "BENT FORK", 'said "ok", left', "back\\slash\\", "🚲 très", '"']
 COMMENTS = [None, *WORDS, "two\nlines", "cr\rlf\r\n", '\n"\n', "x" * 9000, "null", "\x00"]

@@ -3,8 +3,10 @@
 from dataclasses import replace
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.errors import LoadRefused
 from spokehouse.model.operational import BIKE_CHANGES, BIKES, RENTAL_CHANGES, RENTALS, USER_CHANGES, USERS
 from spokehouse.model.warehouse import FACT_RENTALS
 from spokehouse.plans.dimension_changes import (
@@ -38,7 +40,8 @@ def test_rental_changes_merge_in_any_batches(spark, odd_exports):
     for batch in scrambled_batches(changes):
         assert merge_rental_changes(store, batch) > 0
     assert merge_rental_changes(store, changes) == 0
-    assert_matches_sql(rentals_with_last_change(store).drop("recorded_at").toArrow(), "rentals_merge_changes", odd_exports)
+    merged = rentals_with_last_change(store).drop("recorded_at")
+    assert_matches_sql(merged.toArrow(), "rentals_merge_changes", odd_exports)
 
 
 def test_an_older_change_does_not_revive_a_cancelled_rental(spark, store):
@@ -67,6 +70,19 @@ def test_the_fact_follows_changes_in_any_batches_and_keeps_its_ids(spark, odd_ex
     assert_matches_sql(facts.toArrow(), "fact_rentals_upsert", odd_exports)
 
 
+def test_closing_a_rental_that_was_loaded_twice_leaves_one_fact(spark, store):
+    tables = {RENTALS: frame(spark, RENTALS, rental(1, None)), BIKES: frame(spark, BIKES, bike(1))}
+    for _ in range(2):
+        load_star(store, tables, ANY_BIKE_TYPE)
+    closing = frame(spark, RENTAL_CHANGES, rental_change(1, 1, rental(1, 120)))
+    with pytest.raises(LoadRefused, match="lacks the rentals"):
+        apply_rental_changes(store, closing, ANY_BIKE_TYPE)
+
+    store.append(RENTALS, tables[RENTALS])
+    apply_rental_changes(store, closing, ANY_BIKE_TYPE)
+    assert rows_of(store.read(FACT_RENTALS), "rental_id", "duration_minutes") == [(1, 2)]
+
+
 def test_rebuilding_years_can_empty_one_and_leaves_the_others_files(spark, store):
     rentals = [rental(year, start=datetime(year, 6, 1)) for year in (2023, 2024, 2025)]
     tables = {RENTALS: frame(spark, RENTALS, *rentals), BIKES: frame(spark, BIKES, bike(1))}

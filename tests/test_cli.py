@@ -3,8 +3,12 @@ from itertools import count
 import pytest
 
 from spokehouse.cli import main
-from spokehouse.model.operational import BIKES
-from tests.building import bike, rows_of, write_tables, write_uploads
+from spokehouse.model.operational import BIKE_CHANGES, BIKES, PAYMENTS, RENTAL_CHANGES, RENTALS, USER_CHANGES, USERS
+from spokehouse.plans.star import load_star
+from spokehouse.queries.catalog import all_queries
+from spokehouse.queries.common import ANY_BIKE_TYPE
+from spokehouse.sources.operational import Exports
+from tests.building import NOON, bike, change, rental, rental_change, rows_of, user, write_tables, write_uploads
 from tests.odd_tables import EXPORTED_TABLES
 
 UPLOADS = {
@@ -23,27 +27,70 @@ UPLOADS = {
 
 @pytest.fixture
 def run(spark, tmp_path):
+    """Run a command on the test's store and return the rows that it gives."""
     outputs = (str(tmp_path / f"output-{n}") for n in count())
 
     def run(*argv: str) -> list[tuple]:
         output = next(outputs)
-        assert main([*argv, "--output", output]) == 0
+        assert main([*argv, "--store", str(tmp_path / "store"), "--output", output]) == 0
         return rows_of(spark.read.parquet(output))
 
     return run
 
 
 def test_from_plain_files_to_reports_backfill_and_deletion(run, tmp_path):
-    store, uploads = ("--store", str(tmp_path / "store")), ("--uploads", write_uploads(tmp_path / "uploads", UPLOADS))
-    assert [size for _, size in run("create", *store)] == [0] * 15
-    assert run("run", *store, *uploads) == [(2, "Quay", 1, 1, 3)]
-    assert [row[5] for row in run("ingest", *store, *uploads, "--tables", "rentals")] == [0]
-    assert {row[2] for row in run("refresh", *store, "--match-rule", "stored")} == {0}
-    assert run("report", "maintenance", *store, "--quarters", "1") == [(1, "Quay", 1, 1, 2)]
-    assert run("backfill", *store, "--years", "2023") == [(2023, 1), (2024, 1)]
-    assert ("users", "email", 1, 1) in run("snapshot", *store)
-    removed = run("delete", "bikes", *store, "--where", "bike_serial_number = 2")
+    uploads = "--uploads", write_uploads(tmp_path / "uploads", UPLOADS)
+    assert [size for _, size in run("create")] == [0] * 15
+    assert run("run", *uploads) == [(2, "Quay", 1, 1, 3)]
+    assert [row[5] for row in run("ingest", *uploads, "--tables", "rentals")] == [0]
+    assert {row[2] for row in run("refresh", "--match-rule", "stored")} == {0}
+    assert run("dedupe") == [("fact_maintenance", 0), ("fact_rentals", 0)]
+    assert run("report", "maintenance", "--quarters", "1") == [(1, "Quay", 1, 1, 2)]
+    assert run("backfill", "--years", "2023") == [(2023, 1), (2024, 1)]
+    assert ("users", "email", 1, 1) in run("snapshot")
+    removed = run("delete", "bikes", "--where", "bike_serial_number = 2")
     assert [row for row in removed if row[1]] == [("bikes", 1), ("maintenance", 1), ("rentals", 1)]
+    spend = "SELECT DISTINCT user_name, total_rentals_price FROM Fact_Rentals JOIN Dim_Users USING (user_id)"
+    assert run("sql", spend) == [("Ann", 6)]
+
+
+def test_change_logs_reach_everything_that_follows_them(run, spark, store, tmp_path):
+    tables = {USERS: [user("2")], BIKES: [bike(1)], RENTALS: [rental(1, None)], PAYMENTS: [(1, 1, 5, NOON, "card")]}
+    logs = {
+        RENTAL_CHANGES: [rental_change(1, 1, rental(1, 120))],
+        BIKE_CHANGES: [change(1, 1, bike(1, "withdrawn"))],
+        USER_CHANGES: [change(1, 1, user("1", "Late"), deleted=False)],
+    }
+    exports = Exports(spark, write_tables(tmp_path / "exports", tables | logs))
+    store.adopt({table: exports.path(table) for table in tables})
+    load_star(store, {table: store.read(table) for table in tables}, ANY_BIKE_TYPE)
+
+    for target in ("rentals", "bikes", "users"):
+        sizes = dict(run("merge", target, "--exports", exports.folder))
+    assert sizes.items() >= {"dim_bikes_current": 1, "dim_bikes_history": 2, "dim_users_history": 2}.items()
+    facts = "SELECT user_name, duration_minutes FROM fact_rentals JOIN dim_users USING (user_id)"
+    assert run("sql", facts) == [("Late", 2)]
+    assert ("fact_payments", 1) in run("payments")
+    assert len(run("compact", "dim_users")) == 2
+    assert run("sql", facts) == [("Late", 2)]
+
+
+def test_streams_catch_up_with_what_has_landed(run, tmp_path):
+    write_tables(tmp_path / "feeds" / "rentals", {RENTALS: [rental(1), rental(2)]})
+    assert run("stream", "rider-totals", "--feeds", str(tmp_path / "feeds")) == [("rider_totals", 1)]
+    [logged] = run("watch", "bike_types", "--uploads", write_uploads(tmp_path / "uploads", UPLOADS))
+    assert logged[:4] == ("bike_types/a.csv", "bike_types", 1, "accepted")
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert {line.split()[0] for line in capsys.readouterr().out.splitlines() if line} >= all_queries().keys()
+
+
+def test_a_report_before_any_load_names_the_missing_table(spark, tmp_path, capsys):
+    assert main(["report", "rentals", "--store", str(tmp_path / "store")]) == 1
+    assert "there is no table" in capsys.readouterr().err
 
 
 def test_a_query_prints_a_preview(spark, odd_exports, capsys):

@@ -37,7 +37,8 @@ def test_rollup(spark, folder, rides):
         for level in (*levels, ("year", None, None)) if day.year == 2024 else ():
             phones[level].append(phone)
     found = {row[:3]: row[3:] for row in rows_of(analyses.approx_riders_rollup(spark, folder))}
-    assert {level: rentals for level, (rentals, _) in found.items()} == {level: len(seen) for level, seen in phones.items()}
+    assert found.keys() == phones.keys()
+    assert all(rentals == len(phones[level]) for level, (rentals, _) in found.items())
     assert all(is_near(estimate, len(set(phones[level]))) for level, (_, estimate) in found.items())
 
 

@@ -4,6 +4,7 @@ from itertools import count
 import pytest
 
 from spokehouse.model.operational import BIKE_TYPES, BIKES, OPERATIONAL_TABLES, RENTALS, STATIONS, USERS
+from spokehouse.model.table import Table
 from spokehouse.plans.ingest import UPLOAD_LOG, ingest_uploads
 from spokehouse.queries.common import store_holding, upload_folder
 from spokehouse.queries.expected import expected_sql
@@ -74,6 +75,14 @@ def test_a_missing_upload_folder_is_an_error(store, tmp_path):
         ingest_uploads(store, str(tmp_path / "mistyped"))
 
 
+def test_a_stopped_run_does_not_hide_the_tables_of_another_folder(store, tmp_path):
+    monday = {"bike_types/a.csv": ["City,6"], "bikes/a.csv": ["1,City,Mk1,available"]}
+    with stopping_at("publish", BIKE_TYPES, after=True):
+        ingest_uploads(store, write_uploads(tmp_path / "monday", monday))
+    ingest_uploads(store, write_uploads(tmp_path / "tuesday", {"bike_types/b.csv": ["Cargo,9"]}))
+    assert rows_of(store.read(BIKE_TYPES), "bike_type") == [("Cargo",), ("City",)]
+
+
 def test_a_restart_ends_like_an_unbroken_run(spark, odd_exports):
     store = store_holding(spark, odd_exports, *OPERATIONAL_TABLES)
     folder = upload_folder(spark, odd_exports, *OPERATIONAL_TABLES)
@@ -86,6 +95,17 @@ def test_a_restart_ends_like_an_unbroken_run(spark, odd_exports):
     assert_matches_sql(log.toArrow(), "ingest_all_uploads", odd_exports)
 
 
+def is_blocked(row: dict, table: Table, stored: dict[str, set], offered: list[dict]) -> bool:
+    """Whether a candidate lacks a parent, or repeats a unique value that is stored or offered under another key."""
+    if any(row[parent.key] not in stored[parent.key] for parent in table.parents):
+        return True
+    for column in table.unique_columns:
+        rivals = {other[column] for other in offered if other[table.key] != row[table.key]}
+        if row[column] is not None and (row[column] in stored[column] or row[column] in rivals):
+            return True
+    return False
+
+
 def retry_file_by_file(folder: str) -> list[tuple]:
     """The retry rules applied in plain loops, to records as DuckDB reads them."""
     connection = duckdb_over(folder)
@@ -108,14 +128,7 @@ def retry_file_by_file(folder: str) -> list[tuple]:
                 firsts = {row[table.key]: row for row in reversed(records[name].values())}
                 candidates = [row for key, row in firsts.items() if key not in stored[table.key]]
                 offered += candidates
-                orphan = any(row[parent.key] not in stored[parent.key] for row in candidates for parent in table.parents)
-                clash = any(
-                    row[column] in stored[column] | {other[column] for other in offered if other[table.key] != row[table.key]}
-                    for row in candidates
-                    for column in table.unique_columns
-                    if row[column] is not None
-                )
-                if not orphan and not clash:
+                if not any(is_blocked(row, table, stored, offered) for row in candidates):
                     accepted[name] = pass_no
                     new = {row[table.key]: (name, row) for row in candidates} | new
             for name, row in new.values():

@@ -1,5 +1,7 @@
 """The models on held-out periods, and that nothing from those periods leaks into them."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -107,21 +109,24 @@ def test_later_costs_and_capitals_change_no_quote(spark, small_exports):
     [jobs] = read(spark, small_exports, MAINTENANCE)
     cost = F.when(F.col("date_start") < REPAIR_COST_CUT, F.col("job_cost")).otherwise(0)
     altered = jobs.withColumns({"job_cost": cost, "job_description": F.translate("job_description", "aeiou", "AEIOU")})
-    assert_same_predictions(*(predict_costs(rows, REPAIR_COST_CUT) for rows in (jobs, altered)), "maintenance_id", "predicted_cost")
+    both = (predict_costs(rows, REPAIR_COST_CUT) for rows in (jobs, altered))
+    assert_same_predictions(*both, "maintenance_id", "predicted_cost")
 
 
 @pytest.mark.parametrize("descriptions", [["brakes", "brakes"], ["", "?"], ["brakes worn", "brakes bent"]])
 def test_quotes_from_jobs_that_all_cost_the_same(spark, descriptions):
-    jobs = [job(n, description=text) for n, text in enumerate(descriptions)] + [job(9, start=REPAIR_COST_CUT, description="new")]
+    jobs = [job(n, description=text) for n, text in enumerate(descriptions)]
+    jobs.append(job(9, start=REPAIR_COST_CUT, description="new"))
     assert rows_of(predict_costs(frame(spark, MAINTENANCE, *jobs), REPAIR_COST_CUT)) == [(9, 10, 10, pytest.approx(10))]
 
 
 def test_one_event_is_enough_for_every_model(spark):
-    rentals = frame(spark, RENTALS, rental(1, start=pd.Timestamp("2024-09-01")), rental(2, start=pd.Timestamp("2024-12-31")))
+    rentals = frame(spark, RENTALS, rental(1, start=datetime(2024, 9, 1)), rental(2, start=datetime(2024, 12, 31)))
     users, stations = frame(spark, USERS, user("1")), frame(spark, STATIONS, ("Quay", "1 Row", 5))
     assert rows_of(predict_churn(rentals, users, CHURN_CUT)) == [("1", 1, True, 0.5)]
     assert rows_of(segment_riders(rentals, users), "segment") == [(0,)]
     repairs = predict_repairs(frame(spark, BIKES, bike(1)), frame(spark, MAINTENANCE, job(1)), rentals, REPAIR_RISK_CUT)
     assert 0 < repairs.first().repair_probability < 1
     for history in (rentals, rentals.where("rental_id = 2")):
-        assert all(0 <= day.forecast <= 1 for day in forecast_demand(history, stations, DEMAND_CUT, REPORT_DATE).collect())
+        days = forecast_demand(history, stations, DEMAND_CUT, REPORT_DATE).collect()
+        assert all(0 <= day.forecast <= 1 for day in days)

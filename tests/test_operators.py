@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.model.operational import BIKE_TYPES, BIKES, FEEDBACKS, OPERATIONAL_TABLES, RENTALS, USERS
 from spokehouse.operators.cascade import cascade_delete
+from spokehouse.operators.diff import diff_snapshots
 from spokehouse.operators.graph import connected_components, page_rank
 from spokehouse.operators.heavy_values import heavy_values
 from spokehouse.operators.joins import unseen
@@ -40,6 +42,18 @@ def test_unseen_rows(spark, nulls_match, expected):
     assert rows_of(unseen(batch, stored, ["n"], nulls_match)) == expected
 
 
+def test_a_snapshot_diff_tells_a_row_of_nulls_from_no_row(spark):
+    old = [(1, None, None), (2, "a", None), (3, "a", 1), (4, None, None)]
+    new = [(1, None, None), (2, "a", 0), (3, "A", None), (5, None, None)]
+    snapshots = (small_frame(spark, rows, "id int, text string, n int") for rows in (old, new))
+    assert rows_of(diff_snapshots(*snapshots, "id", ["text", "n"]), "id", "change", "changed_columns") == [
+        (2, "update", ["n"]),
+        (3, "update", ["text", "n"]),
+        (4, "delete", []),
+        (5, "insert", []),
+    ]
+
+
 def test_heavy_values_are_exact_at_the_threshold(spark):
     rows = spark.range(100_000).selectExpr("CASE WHEN id < 1000 THEN -1 WHEN id < 1999 THEN -2 ELSE id END AS n")
     assert rows_of(heavy_values(rows, ["n"], one_in=100), "key_value", "count", "total") == [("-1", 1000, 100_000)]
@@ -47,7 +61,8 @@ def test_heavy_values_are_exact_at_the_threshold(spark):
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark):
     chain = random.Random(0).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 600)), (700, 701), (701, 702), (702, 700), (800, 800)]
+    hub, ring = [(999, n) for n in range(500, 600)], [(700, 701), (701, 702), (702, 700)]
+    edges = [*pairwise(chain), *hub, *ring, (800, 800)]
     groups = {0: range(1, 300), 500: [*range(501, 600), 999], 700: [701, 702]}
     expected = sorted((node, root) for root, nodes in groups.items() for node in nodes)
     assert rows_of(connected_components(small_frame(spark, edges, "a int, b int"))) == expected
@@ -64,7 +79,8 @@ def solved_page_rank(nodes: list, edges: list[tuple]) -> np.ndarray:
 
 def test_page_rank_with_a_trap_a_dead_end_and_a_lone_node(spark):
     nodes, edges = list(range(6)), [(0, 1, 5), (1, 0, 1), (2, 0, 1), (2, 3, 9), (3, 4, 1)]
-    ranked = page_rank(small_frame(spark, zip(nodes), "node int"), small_frame(spark, edges, "source int, node int, weight int"))
+    links = small_frame(spark, edges, "source int, node int, weight int")
+    ranked = page_rank(small_frame(spark, zip(nodes), "node int"), links)
     assert [score for _, score in rows_of(ranked)] == pytest.approx(solved_page_rank(nodes, edges), rel=1e-4)
 
 
@@ -88,10 +104,10 @@ def test_a_stopped_cascade_changes_nothing_and_a_rerun_finishes_it(spark, odd_ex
     store = Store(spark, store.location)
     assert rows_of(row_counts(store, OPERATIONAL_TABLES)) == [row[:2] for row in before]
 
-    assert cascade_delete(store, OPERATIONAL_TABLES, roots)[BIKES].rows > 0
+    assert cascade_delete(store, OPERATIONAL_TABLES, roots)[BIKES].count > 0
     after = rows_of(key_health(store, OPERATIONAL_TABLES))
     assert all(now[3] <= earlier[3] for now, earlier in zip(after, before, strict=True))
-    assert not any(removal.rows for removal in cascade_delete(store, OPERATIONAL_TABLES, roots).values())
+    assert not any(removed.count for removed in cascade_delete(store, OPERATIONAL_TABLES, roots).values())
 
 
 def test_a_cascade_rewrites_only_the_partitions_that_lose_rows(spark, store):

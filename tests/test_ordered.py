@@ -36,7 +36,9 @@ ORDERED_QUERIES = (
 def test_running_measures_equal_a_plain_loop_however_keys_are_sliced(spark, configure, slice_rows):
     chance = random.Random(slice_rows)
     values = [None] * 12 + list(range(-3, 3))
-    rows = [(n, chance.choice(["hot", "hot", None, str(n % 50)]), n * 7 % 11, chance.choice(values)) for n in range(600)]
+    rows = [
+        (n, chance.choice(["hot", "hot", None, str(n % 50)]), n * 7 % 11, chance.choice(values)) for n in range(600)
+    ]
     expected = []
     for _, members in groupby(sorted(rows, key=lambda row: (str(row[1]), row[2], row[0])), key=lambda row: row[1]):
         members = list(members)

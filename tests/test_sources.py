@@ -1,6 +1,7 @@
 import gzip
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -13,8 +14,8 @@ from spokehouse.sources.csv_files import read_csv, write_csv
 from spokehouse.sources.frames import small_frame
 from spokehouse.sources.operational import Database, Exports
 from spokehouse.sources.scratch import scratch_path
-from spokehouse.sources.uploads import parse_lines, read_records
-from tests.building import frame, rental, rows_of, user, write_tables, write_uploads
+from spokehouse.sources.uploads import parse_lines, read_uploads
+from tests.building import frame, job, rental, rows_of, user, write_tables, write_uploads
 
 # Deliberately corrupted lines, made up for the test, and the first fault of each.
 JOB_LINES = {
@@ -47,20 +48,30 @@ def test_lines_are_read_strictly(spark):
 def test_lines_of_a_file_read_in_many_splits_keep_their_numbers(spark, tmp_path, configure):
     folder = write_uploads(tmp_path, {"bike_types/a b+%.csv": [f"{n},1.00" for n in range(2, 3000)]})
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
-    records = rows_of(read_records(spark, folder, BIKE_TYPES), "line_no", "bike_type", "file_name")
-    assert records[1:] == [(n, str(n), "bike_types/a b+%.csv") for n in range(2, 3000)]
+    uploads = read_uploads(spark, folder, BIKE_TYPES)
+    records = rows_of(uploads.records, "line_no", "bike_type", "file_name", "file_is_sound")
+    assert records == [(n, str(n), "bike_types/a b+%.csv", True) for n in range(2, 3000)]
+    assert rows_of(uploads.files) == [("bike_types/a b+%.csv", 2998)]
+
+
+def test_a_bad_record_in_one_split_marks_its_whole_file(spark, tmp_path, configure):
+    sound = [f"{n},1.00" for n in range(500)]
+    folder = write_uploads(tmp_path, {"bike_types/a.csv": sound, "bike_types/b.csv": [*sound, "", *sound]})
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    marked = read_uploads(spark, folder, BIKE_TYPES).records.groupBy("file_name", "file_is_sound").count()
+    assert rows_of(marked) == [("bike_types/a.csv", True, 500), ("bike_types/b.csv", False, 1001)]
 
 
 def test_windows_line_ends_a_missing_last_one_and_compression(spark, tmp_path):
     (tmp_path / "bike_types").mkdir()
     (tmp_path / "bike_types/a.csv").write_bytes(b"\xef\xbb\xbfheader\r\nx\ry,1\r\nz,2")
     (tmp_path / "bike_types/b.csv.gz").write_bytes(gzip.compress(b"header\nw,3\n"))
-    records = read_records(spark, str(tmp_path), BIKE_TYPES).where("line_no > 1")
-    assert rows_of(records, "hourly_rate", "bike_type", "problem") == [(1, "x\ry", None), (2, "z", None), (3, "w", None)]
+    records = rows_of(read_uploads(spark, str(tmp_path), BIKE_TYPES).records, "hourly_rate", "bike_type", "problem")
+    assert records == [(1, "x\ry", None), (2, "z", None), (3, "w", None)]
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.none() | st.text('",\\\r\n \t#\x00﻿a🚲', max_size=6), min_size=40, max_size=60))
+@given(st.lists(st.none() | st.text('",\\\r\n \t#\x00\ufeffa🚲', max_size=6), min_size=40, max_size=60))
 def test_any_text_survives_a_csv_round_trip(spark, texts):
     rows = [(n, n, "007", None, text) for n, text in enumerate(texts)]
     folder = scratch_path(spark, "csv")
@@ -104,15 +115,29 @@ def test_only_allowed_tables_are_imported(spark, store, odd_exports):
         import_source(Exports(spark, odd_exports), store, [USER_CHANGES])
 
 
-def test_a_database_table_is_read_over_ranges_of_its_key(spark, monkeypatch):
-    """No database runs here: Spark's reader is stood in for, and the address and password are made up."""
-    answers = [small_frame(spark, [(3, 90)], "lo int, hi int"), frame(spark, RENTALS, rental(3))]
-    requests = []
-    monkeypatch.setattr(type(spark.read), "options", lambda reader, **options: requests.append(options) or reader)
-    monkeypatch.setattr(type(spark.read), "load", lambda reader: answers.pop(0))
+@pytest.fixture
+def jdbc(spark, monkeypatch) -> SimpleNamespace:
+    """No database runs here: Spark's reader notes its ``requests`` and gives the prepared ``answers``."""
+    stand_in = SimpleNamespace(requests=[], answers=[])
+    reader = type(spark.read)
+    monkeypatch.setattr(reader, "options", lambda self, **options: stand_in.requests.append(options) or self)
+    monkeypatch.setattr(reader, "load", lambda self: stand_in.answers.pop(0))
+    return stand_in
 
+
+def test_a_database_table_is_read_over_ranges_of_its_key(spark, jdbc):
+    jdbc.answers += [small_frame(spark, [(3, 90)], "lo int, hi int"), frame(spark, RENTALS, rental(3))]
+    # The address and the password are made up for the test.
     database = Database(spark, "jdbc:made-up://db.invalid", {"password": "made-up"}, {"rentals": "hire.rides"}, 4)
     assert rows_of(database.read(RENTALS)) == [rental(3)]
     wanted = {"dbtable": "hire.rides", "partitionColumn": "rental_id", "lowerBound": 3, "upperBound": 90}
-    assert requests[1].items() >= (wanted | {"numPartitions": 4, "password": "made-up"}).items()
+    assert jdbc.requests[1].items() >= (wanted | {"numPartitions": 4, "password": "made-up"}).items()
     assert "made-up" not in repr(database)
+
+
+def test_a_database_may_have_its_own_column_names_and_no_time_of_recording(spark, jdbc):
+    names = {"job_description": "description", "job_cost": "cost"}
+    jobs = frame(spark, MAINTENANCE, job(1)).withColumnsRenamed(names).drop("recorded_at")
+    jdbc.answers += [small_frame(spark, [(1, 1)], "lo int, hi int"), jobs]
+    [row] = rows_of(Database(spark, "jdbc:made-up://db.invalid", names=names).read(MAINTENANCE))
+    assert row[:-1] == job(1)[:-1] and row[-1] is not None

@@ -4,13 +4,15 @@ from pathlib import Path
 import pytest
 
 from spokehouse.errors import ConcurrentWrite, LoadRefused
+from spokehouse.model.operational import USERS
 from spokehouse.model.table import INT, MONEY, TEXT, Field, Table
+from spokehouse.plans.dimensions import stage_users
 from spokehouse.session import concurrently
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import small_frame
 from spokehouse.sources.scratch import checkpoint_folder, scratch_scope, snapshot
 from spokehouse.sources.store import Store
-from tests.building import frame, rows_of, write_tables
+from tests.building import frame, rows_of, user, write_tables
 
 NOTES = Table("notes", (Field("year", INT), Field("note", TEXT, max_length=3)), partition_by="year")
 SCORES = Table("scores", (Field("score", INT, between=(1, 5)), Field("prize", MONEY, required=False)))
@@ -62,7 +64,8 @@ def test_staged_loads_and_marks_appear_together(spark, store):
     loads = store.stage(NOTES, frame(spark, NOTES, (2024, "a"))), store.stage(SCORES, frame(spark, SCORES, (1, None)))
     before = reopened(store)
     store.publish(*loads, marks={"job": 1})
-    seen = [(view.read(NOTES).count(), view.read(SCORES).count(), view.mark("job")) for view in (before, reopened(store))]
+    views = before, reopened(store)
+    seen = [(view.read(NOTES).count(), view.read(SCORES).count(), view.mark("job")) for view in views]
     assert seen == [(0, 0, None), (1, 1, 1)]
 
 
@@ -91,6 +94,25 @@ def test_two_rewrites_of_the_same_rows_cannot_both_be_published(spark, store):
         store.publish(late)
 
 
+def test_two_loads_cannot_both_issue_the_same_keys(spark, store):
+    first, second = (stage_users(store, frame(spark, USERS, user(phone))) for phone in "12")
+    store.publish(first)
+    with pytest.raises(ConcurrentWrite, match="same keys"):
+        store.publish(second)
+
+
+def test_a_store_opens_at_its_latest_version(store):
+    for step in range(18):
+        store.publish(marks={"step": step})
+        assert reopened(store).mark("step") == step
+
+
+def test_a_load_over_many_partitions_writes_one_file_for_each(spark, store):
+    scattered = spark.range(0, 1000, 1, 8).selectExpr("id % 20 AS year", "'a' AS note")
+    load = store.stage(NOTES, scattered, partitions=range(20))
+    assert load.rows == 1000 and len(store.staged_rows(load).inputFiles()) == 20
+
+
 def test_adopted_files_are_read_in_place_and_survive_a_rewrite(spark, store, tmp_path):
     path = Path(write_tables(tmp_path / "given files", {NOTES: [(2023, "a"), (2024, "b")]}), "notes.parquet")
     content = path.read_bytes()

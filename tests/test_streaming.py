@@ -17,7 +17,7 @@ from spokehouse.model.operational import (
     USERS,
 )
 from spokehouse.model.table import INT, Field, Table
-from spokehouse.model.warehouse import DIM_USERS
+from spokehouse.model.warehouse import DIM_USERS, FACT_RIDES
 from spokehouse.plans.dimensions import read_with_natural_keys
 from spokehouse.plans.ingest import UPLOAD_LOG
 from spokehouse.queries.common import loaded_star, read
@@ -28,7 +28,7 @@ from spokehouse.streaming import live_state, sink, totals
 from spokehouse.streaming.feeds import read_feed, split_deliveries
 from spokehouse.streaming.payments import UNDERPAID_RIDES, track_underpaid_rides
 from spokehouse.streaming.uploads import ingest_continuously, origins_of
-from spokehouse.streaming.warehouse import FACT_RIDES, feed_ride_facts, feed_user_dimension
+from spokehouse.streaming.warehouse import feed_ride_facts, feed_user_dimension
 from tests.building import frame, rental, rows_of, write_uploads
 from tests.comparing import assert_matches_sql
 from tests.failing import stopping_at
@@ -58,17 +58,20 @@ def run_with_failures(store: Store, job, deliveries: dict, output: Table) -> Sto
 
 
 def test_rider_totals(spark, store, odd_exports):
-    store = run_with_failures(store, totals.track_rider_totals, shuffled(spark, odd_exports, RENTALS), totals.RIDER_TOTALS)
+    deliveries = shuffled(spark, odd_exports, RENTALS)
+    store = run_with_failures(store, totals.track_rider_totals, deliveries, totals.RIDER_TOTALS)
     assert_matches_sql(totals.current_rider_totals(store).toArrow(), "stream_rider_totals", odd_exports)
 
 
 def test_station_hours(spark, store, odd_exports):
-    store = run_with_failures(store, totals.track_station_hours, shuffled(spark, odd_exports, RENTALS), totals.STATION_HOURS)
+    deliveries = shuffled(spark, odd_exports, RENTALS)
+    store = run_with_failures(store, totals.track_station_hours, deliveries, totals.STATION_HOURS)
     assert_matches_sql(store.read(totals.STATION_HOURS).toArrow(), "stream_station_hourly", odd_exports)
 
 
 def test_underpaid_rides(spark, store, odd_exports):
-    store = run_with_failures(store, track_underpaid_rides, shuffled(spark, odd_exports, RENTALS, PAYMENTS), UNDERPAID_RIDES)
+    deliveries = shuffled(spark, odd_exports, RENTALS, PAYMENTS)
+    store = run_with_failures(store, track_underpaid_rides, deliveries, UNDERPAID_RIDES)
     assert_matches_sql(store.read(UNDERPAID_RIDES).toArrow(), "stream_rental_payments", odd_exports)
 
 
@@ -121,7 +124,10 @@ def test_uploads_are_loaded_and_logged_once(spark, store, tmp_path):
     land({"bike_types/c.csv": ["City,2", "Cargo,3"]})
     store = run()
     assert rows_of(store.read(BIKE_TYPES)) == [("Cargo", 3), ("City", 1)]
-    assert rows_of(store.read(origins_of(BIKE_TYPES))) == [("Cargo", "bike_types/c.csv", 3), ("City", "bike_types/a.csv", 2)]
+    assert rows_of(store.read(origins_of(BIKE_TYPES))) == [
+        ("Cargo", "bike_types/c.csv", 3),
+        ("City", "bike_types/a.csv", 2),
+    ]
     assert rows_of(store.read(UPLOAD_LOG), "file_name", "reason", "rows_added") == [
         ("bike_types/a.csv", None, 1),
         ("bike_types/b.csv", "line 2: hourly_rate: unreadable", 0),
@@ -131,7 +137,8 @@ def test_uploads_are_loaded_and_logged_once(spark, store, tmp_path):
 
 def test_a_job_with_an_interval_keeps_running(spark, store, tmp_path):
     (tmp_path / "feed").mkdir()
-    query = totals.track_rider_totals(store, read_feed(spark, str(tmp_path / "feed"), RENTALS, 1), every="100 milliseconds")
+    feed = read_feed(spark, str(tmp_path / "feed"), RENTALS, files_per_batch=1)
+    query = totals.track_rider_totals(store, feed, every="100 milliseconds")
     for rental_id, minutes in ((1, 2), (2, 3)):
         frame(spark, RENTALS, rental(rental_id, 90)).write.mode("append").parquet(str(tmp_path / "feed"))
         query.processAllAvailable()

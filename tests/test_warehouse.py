@@ -5,20 +5,21 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.analytics.reports import maintenance_report, rental_report, riders_by_age
+from spokehouse.analytics.reports import maintenance_report, rental_report, riders_by_age, takings_report
 from spokehouse.errors import LoadRefused
-from spokehouse.model.operational import BIKE_TYPES, BIKES, MAINTENANCE, RENTALS, STATIONS, USERS
+from spokehouse.model.operational import BIKE_TYPES, BIKES, MAINTENANCE, PAYMENTS, RENTALS, STATIONS, USERS
 from spokehouse.model.warehouse import DIM_BIKES, DIM_TIME, DIM_USERS, FACT_MAINTENANCE, FACT_RENTALS, WAREHOUSE_TABLES
 from spokehouse.operators.cascade import cascade_delete
 from spokehouse.plans.facts import BIKE_TOTALS, RIDER_TOTALS, MatchRule
 from spokehouse.plans.inventory import key_health
+from spokehouse.plans.payment_facts import load_payment_facts
 from spokehouse.plans.refresh import REFRESH_LOG, refresh_warehouse
 from spokehouse.plans.star import LoadSettings, load_star
 from spokehouse.queries.catalog import all_queries
 from spokehouse.queries.common import loaded_star
 from spokehouse.sources.operational import Exports
 from spokehouse.sources.store import Store
-from tests.building import bike, frame, job, rental, rows_of, user, write_tables
+from tests.building import NOON, bike, frame, job, rental, rows_of, user, write_tables
 from tests.comparing import assert_matches_sql
 from tests.failing import stopping_at
 from tests.odd_tables import odd_tables
@@ -81,8 +82,19 @@ def test_what_each_match_rule_adds_on_a_second_load(store, rule, added_again):
 
 
 def test_jobs_on_unknown_bikes_share_one_total(store):
-    load(store, MASTERS | {MAINTENANCE: [job(1, 2), job(2, 3), job(3, None), job(4, None, serial=8), job(5, None, serial=9)]})
-    assert rows_of(store.read(FACT_MAINTENANCE), "bike_id", *BIKE_TOTALS) == [(None, 2, 20, None)] * 2 + [(1, 3, 30, 5)] * 3
+    jobs = [job(1, 2), job(2, 3), job(3, None), job(4, None, serial=8), job(5, None, serial=9)]
+    load(store, MASTERS | {MAINTENANCE: jobs})
+    totals = rows_of(store.read(FACT_MAINTENANCE), "bike_id", *BIKE_TOTALS)
+    assert totals == [(None, 2, 20, None)] * 2 + [(1, 3, 30, 5)] * 3
+
+
+def test_each_payment_becomes_one_fact_however_often_it_is_offered(spark, store):
+    load(store, MASTERS)
+    payments = [(1, 1, Decimal("5.00"), NOON, " Card"), (2, 1, Decimal("-1.00"), NOON, "card")]
+    payments.append((3, 9, Decimal("2.00"), NOON, "cash"))
+    rentals = frame(spark, RENTALS, rental(1))
+    assert [load_payment_facts(store, frame(spark, PAYMENTS, *payments[:n]), rentals) for n in (1, 3)] == [1, 2]
+    assert rows_of(takings_report(store, 2024)) == [(2, None, 1, 0, 2), (2, "Quay", 2, 1, 4)]
 
 
 @pytest.mark.parametrize(
