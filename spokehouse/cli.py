@@ -76,6 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     reporting.add_argument("--quarters", type=int, nargs="+", choices=range(1, 5))
     reporting.add_argument("--stations", nargs="+")
     command(commands.sql, _store).add_argument("statement")
+    exporting = command(commands.export, _store, _target)
+    exporting.add_argument("--tables", nargs="+", help="default: the five dimensions and two facts")
     querying = command(
         commands.query, _exports, epilog=describe_queries(), formatter_class=argparse.RawDescriptionHelpFormatter
     )
@@ -109,6 +111,13 @@ def _source(parser: argparse.ArgumentParser) -> None:
     origin.add_argument("--jdbc", type=Path, help="read a database, given a JSON file with its url, options and names")
 
 
+def _target(parser: argparse.ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--parquet", help="folder that gets one <table>.parquet per table")
+    target.add_argument("--csv", help="folder that gets one subfolder of CSV files per table")
+    target.add_argument("--jdbc", type=Path, help="JSON file that describes the database which gets the tables")
+
+
 def _load(parser: argparse.ArgumentParser) -> None:
     load = parser.add_argument_group("what the facts take in")
     load.add_argument("--years", type=int, nargs="+", default=[REPORT_YEAR], help="default: %(default)s")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from argparse import Namespace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from spokehouse.model.operational import (
     USERS,
 )
 from spokehouse.model.table import Table
-from spokehouse.model.warehouse import FACT_RENTALS, FACTS, OPTIONAL_FACTS
+from spokehouse.model.warehouse import FACT_RENTALS, FACTS, OPTIONAL_FACTS, WAREHOUSE_TABLES
 from spokehouse.operators.cascade import cascade_delete
 from spokehouse.plans import dimension_changes, fact_corrections
 from spokehouse.plans.end_to_end import load_and_report
@@ -32,6 +33,7 @@ from spokehouse.plans.refresh import refresh_warehouse
 from spokehouse.plans.source_snapshot import control_totals, import_source
 from spokehouse.plans.star import LoadSettings
 from spokehouse.queries.catalog import all_queries
+from spokehouse.sources.csv_files import write_csv
 from spokehouse.sources.frames import small_frame
 from spokehouse.sources.operational import Database, Exports, Source
 from spokehouse.sources.store import Store
@@ -136,9 +138,7 @@ def delete(spark: SparkSession, args: Namespace) -> DataFrame:
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a table's small files, and list its folders that nothing in the store needs any more."""
     store = Store(spark, args.store)
-    table = next((table for table in store.tables() if table.name == args.table), None)
-    if table is None:
-        raise MissingTable(args.table, store.location)
+    table = _stored_table(store, args.table)
     store.compact(table)
     return small_frame(spark, zip(store.retired_folders(table)), "retired_folder string")
 
@@ -171,6 +171,19 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy tables to a new folder or to a database, for reporting tools that cannot read the store."""
+    store = Store(spark, args.store)
+    tables = [_stored_table(store, name) for name in args.tables] if args.tables else WAREHOUSE_TABLES
+    for table in tables:
+        if args.csv:
+            write_csv(store.read(table), table, f"{args.csv}/{table.name}")
+        else:
+            target = _database(spark, args.jdbc) if args.jdbc else Exports(spark, args.parquet)
+            target.write(table, store.read(table))
+    return row_counts(store, tables)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over a folder of Parquet exports."""
     return all_queries()[args.name](spark, args.exports)
@@ -178,10 +191,21 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _source(args: Namespace, store: Store) -> Source:
     if args.jdbc:
-        return Database(store.spark, **json.loads(args.jdbc.read_text(encoding="utf-8")))
+        return _database(store.spark, args.jdbc)
     return Exports(store.spark, args.exports) if args.exports else store
 
 
+def _database(spark: SparkSession, description: Path) -> Database:
+    return Database(spark, **json.loads(description.read_text(encoding="utf-8")))
+
+
+def _stored_table(store: Store, name: str) -> Table:
+    for table in store.tables():
+        if table.name == name:
+            return table
+    raise MissingTable(name, store.location)
+
+
 def _settings(args: Namespace) -> LoadSettings:
     return LoadSettings(args.years, args.statuses, args.load_date, args.weekend, args.match_rule)
 

@@ -27,8 +27,8 @@ def split_fields_sql(line: str) -> str:
 
 
 def well_formed_sql(line: str, fields: str, width: int) -> str:
-    """Whether the fields are ``width`` in number and make up the whole line."""
-    return f"size({fields}) = {width} AND array_join({fields}, ',') = {line}"
+    """Whether the fields are ``width`` in number and make up the whole line, which must be valid UTF-8."""
+    return f"size({fields}) = {width} AND array_join({fields}, ',') = {line} AND is_valid_utf8({line})"
 
 
 def unquoted_sql(field: str) -> str:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.totals import or_zero
 from spokehouse.operators.joins import lookup, with_totals
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.scratch import measured_snapshot, snapshot
@@ -48,30 +51,41 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     fit in one query. If no node's visits move by more than some amount over those steps, none is off by more
     than that share of its limit; scaling to a total of 1 at most doubles the error.
     """
-    # An edge of no weight from each node to itself keeps the nodes that nothing flows into.
-    loops = nodes.select(F.col("node").alias("source"), "node", F.lit(0).alias("weight"))
-    weighted = with_totals(union_all([edges, loops]), "source", _outgoing=F.sum("weight"))
-    shares = snapshot(weighted.select("source", "node", F.try_divide("weight", "_outgoing").alias("_share")))
-    visits, ending = F.col("visits"), F.when(F.col("_dead_end"), 1.0).otherwise(1 - damping)
-
     walks = nodes.count()
-    estimate, total, movement = nodes.withColumn("visits", F.lit(1 / (1 - damping))), 1.0, float(walks > 0)
-    result = estimate
-    while movement > tolerance / 2:
+    if not walks:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    flow = _flow_along(nodes, edges, damping)
+    visits, ending = F.col("visits"), F.when(F.col("_dead_end"), 1.0).otherwise(1 - damping)
+    progress = F.struct(F.sum(visits), F.sum(visits * ending), F.max(F.abs(visits - F.col("_before"))))
+    estimate = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
+    while True:
         stepped = estimate
         for _ in range(STEPS_PER_SNAPSHOT):
-            stepped = (
-                lookup(shares, stepped.select(F.col("node").alias("source"), visits), ["source"], "inner")
-                .groupBy("node")
-                .agg(
-                    (1 + damping * F.sum(visits * F.coalesce("_share", F.lit(0.0)))).alias("visits"),
-                    F.bool_or(F.col("_share").isNull()).alias("_dead_end"),
-                )
-            )
-        result, (total, ended, movement) = measured_snapshot(
-            stepped.join(estimate.select("node", visits.alias("_before")), "node"),
-            F.struct(F.sum(visits), F.sum(visits * ending), F.max(F.abs(visits - F.col("_before")))),
-        )
+            stepped = flow(stepped)
+        compared = stepped.join(estimate.withColumnRenamed("visits", "_before"), "node")
+        result, (total, ended, movement) = measured_snapshot(compared, progress)
+        if movement <= tolerance / 2:
+            return result.select("node", (visits / total).alias("score"))
         # Every walk ends exactly once. Scaling to that removes the error that would be slowest to fade.
         estimate = result.select("node", (visits * (walks / ended)).alias("visits"))
-    return result.select("node", (visits / total).alias("score"))
+
+
+def _flow_along(nodes: DataFrame, edges: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """One step of the walk: from each node's ``visits`` to its next ones, and whether it is a ``_dead_end``.
+
+    The visits stay partitioned by node and the edges are shuffled once per query, so a step costs one shuffle.
+    Edges are distinct pairs, so even a hub has no more of them than there are nodes.
+    """
+    # An edge of no weight from each node to itself keeps the nodes that nothing flows into.
+    loops = nodes.selectExpr("node AS source", "node", "0 AS weight")
+    weighted = with_totals(union_all([edges, loops]), "source", _outgoing=F.sum("weight"))
+    shares = snapshot(weighted.select("source", "node", F.try_divide("weight", "_outgoing").alias("_share")))
+    next_visits = (1 + damping * F.sum(F.col("visits") * or_zero("_share"))).alias("visits")
+    dead_end = F.bool_or(F.col("_share").isNull()).alias("_dead_end")
+
+    def step(current: DataFrame) -> DataFrame:
+        leaving = current.selectExpr("node AS source", "visits").hint("shuffle_hash")
+        return shares.join(leaving, "source").groupBy("node").agg(next_visits, dead_end)
+
+    return step

@@ -31,7 +31,7 @@ def rebuild_years(warehouse: Store, rentals: DataFrame, settings: LoadSettings)
     warehouse.publish(stage_calendar(warehouse, dates, settings.weekend))
     facts = rental_facts(warehouse, rentals, settings.years, settings.statuses)
     old_folders = warehouse.folders(FACT_RENTALS, settings.years)
-    load = stage_facts(warehouse, FACT_RENTALS, facts, start_run(warehouse), old_folders)
+    load = stage_facts(warehouse, FACT_RENTALS, facts, start_run(warehouse), settings.years, old_folders)
     warehouse.publish(load)
     return load.rows
 
@@ -108,7 +108,7 @@ def _stage_corrected_facts(store: Store, merge: StagedMerge, settings: LoadSetti
     facts = union_all([stored.join(changes, "rental_id", "left_anti"), rebuilt])
     current = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in RIDER_TOTALS}
     facts = lookup(facts, restated, ["source_phone"]).withColumns(current)
-    return stage_facts(store, FACT_RENTALS, facts, start_run(store), store.folders(FACT_RENTALS, years))
+    return stage_facts(store, FACT_RENTALS, facts, start_run(store), held_years, store.folders(FACT_RENTALS, years))
 
 
 def _latest_fact_ids(facts: DataFrame) -> DataFrame:

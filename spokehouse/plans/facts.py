@@ -121,11 +121,18 @@ def new_maintenance_facts(offers: DataFrame, stored: DataFrame, rule: MatchRule)
     return _unmatched(offers, stored, FACT_MAINTENANCE, rule)
 
 
-def stage_facts(warehouse: Store, fact: Table, rows: DataFrame, run_no: int, replacing: Collection[str] = ()) -> Load:
-    """Stage facts. Those without an id get a new one, and those without a ``load_run`` get this run's."""
+def stage_facts(
+    warehouse: Store,
+    fact: Table,
+    rows: DataFrame,
+    run_no: int,
+    years: Collection[int] | None,
+    replacing: Collection[str] = (),
+) -> Load:
+    """Stage facts of the given years. Those without an id get a new one, and those without a run get this one."""
     run = F.coalesce("load_run", F.lit(run_no)) if "load_run" in rows.columns else F.lit(run_no)
     keyed = with_sparse_keys(rows.withColumn("load_run", run), fact.key, warehouse.highest_key(fact))
-    return warehouse.stage(fact, keyed, replacing)
+    return warehouse.stage(fact, keyed, replacing, partitions=years)
 
 
 def _unmatched(offers: DataFrame, stored: DataFrame, fact: Table, rule: MatchRule) -> DataFrame:

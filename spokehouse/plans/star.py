@@ -85,12 +85,12 @@ def staged_loads(
     def stage_rentals() -> Load:
         offers = facts.rental_facts(warehouse, inputs[RENTALS], settings.years, settings.statuses)
         new = facts.new_rental_facts(offers, warehouse.read(FACT_RENTALS, settings.years), settings.match_rule)
-        return facts.stage_facts(warehouse, FACT_RENTALS, new, run_no)
+        return facts.stage_facts(warehouse, FACT_RENTALS, new, run_no, settings.years)
 
     def stage_maintenance() -> Load:
         offers = facts.maintenance_facts(warehouse, inputs[MAINTENANCE], settings.years)
         new = facts.new_maintenance_facts(offers, warehouse.read(FACT_MAINTENANCE, settings.years), settings.match_rule)
-        return facts.stage_facts(warehouse, FACT_MAINTENANCE, new, run_no)
+        return facts.stage_facts(warehouse, FACT_MAINTENANCE, new, run_no, settings.years)
 
     def stage_bikes() -> Load:
         return dimensions.stage_bikes(warehouse, inputs[BIKES], settings.load_date, settings.allow_unknown_types)

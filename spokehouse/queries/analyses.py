@@ -1,4 +1,4 @@
-"""Analyses, estimates and predictions that read the exported tables directly."""
+"""Analyses of revenue, bikes, stations and riders that read the exported tables directly."""
 
 from __future__ import annotations
 
@@ -6,12 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.analytics import estimates, fleet, revenue, riders, snapshots, stations
-from spokehouse.learning.churn import predict_churn
-from spokehouse.learning.demand import forecast_demand
-from spokehouse.learning.repair_cost import predict_costs
-from spokehouse.learning.repair_risk import predict_repairs
-from spokehouse.learning.segments import segment_riders
+from spokehouse.analytics import fleet, revenue, riders, snapshots, stations
 from spokehouse.model.operational import (
     BIKE_CHANGES,
     BIKE_TYPES,
@@ -25,178 +20,197 @@ from spokehouse.model.operational import (
     USERS,
 )
 from spokehouse.model.warehouse import REPORT_YEAR
-from spokehouse.queries.common import REPORT_DATE, new_store, read
-
-# Each model learns from what happened before its cut and is judged on what follows.
-CHURN_CUT = date(2024, 10, 1)
-REPAIR_RISK_CUT = date(2024, 7, 1)
-REPAIR_COST_CUT = date(2024, 10, 1)
-DEMAND_CUT = date(2025, 1, 1)
+from spokehouse.queries.common import REPORT_DATE, read
 
 
 def revenue_by_station_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by station and quarter against the year before."""
+    """Revenue by station and quarter against the year before.
+
+    It shows which stations grow. The rental fact cannot, because it has no price per ride.
+    """
     return revenue.quarterly_station_revenue(*read(spark, data_dir, RENTALS, STATIONS))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rental's price against its payments."""
+    """Each rental's price against its payments.
+
+    It finds the money that is still owed, and the money that is owed back.
+    """
     return revenue.reconcile_payments(*read(spark, data_dir, RENTALS, PAYMENTS))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly takings and refunds by payment method."""
+    """Monthly takings and refunds by payment method.
+
+    It shows how riders' ways of paying shift.
+    """
     return revenue.monthly_payment_methods(*read(spark, data_dir, PAYMENTS))
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charges repeated within ten minutes."""
+    """Charges repeated within ten minutes.
+
+    These are the candidates for a refund.
+    """
     return revenue.repeated_charges(*read(spark, data_dir, PAYMENTS))
 
 
 def tariff_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices charged against list prices, by bike type and month."""
+    """Prices charged against list prices, by bike type and month.
+
+    It shows what discounts and pricing errors cost.
+    """
     return revenue.compare_with_tariff(*read(spark, data_dir, RENTALS, BIKES, BIKE_TYPES))
 
 
 def bike_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bike's margin, and its rank within its type."""
+    """Each bike's margin, and its rank within its type.
+
+    The bikes at the bottom are the ones to retire.
+    """
     return fleet.profitability(*read(spark, data_dir, BIKES, RENTALS, MAINTENANCE))
 
 
 def bike_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals that begin while their bike is still out."""
+    """Rentals that begin while their bike is still out.
+
+    One bike cannot be on two rides, so each is a resent ride or a missed return.
+    """
     return fleet.double_bookings(*read(spark, data_dir, RENTALS))
 
 
 def fact_rentals_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report year's rentals, judged by their bike's status when the ride began."""
+    """The report year's rentals, judged by their bike's status when the ride began.
+
+    It shows which rentals the fact wrongly keeps or drops by going by the status first stored.
+    """
     return fleet.status_at_ride_start(*read(spark, data_dir, RENTALS, BIKES, BIKE_CHANGES), REPORT_YEAR)
 
 
 def rentals_during_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals of bikes that were booked into the workshop that day."""
+    """Rentals of bikes that were booked into the workshop that day.
+
+    Either an unsafe bike went out, or a job was never closed.
+    """
     return fleet.rides_while_in_workshop(*read(spark, data_dir, RENTALS, MAINTENANCE))
 
 
 def bike_downtime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bike's repair jobs merged into spells out of service."""
+    """Each bike's repair jobs merged into spells out of service.
+
+    Adding up the days of overlapping jobs would overstate downtime.
+    """
     return fleet.downtime_spells(*read(spark, data_dir, MAINTENANCE), REPORT_DATE)
 
 
 def bike_usage_between_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides and minutes between each bike's workshop visits."""
+    """Rides and minutes between each bike's workshop visits.
+
+    It is the basis for choosing how often to service a bike.
+    """
     return fleet.usage_between_visits(*read(spark, data_dir, MAINTENANCE, RENTALS))
 
 
 def fleet_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day each bike type's fleet was ridden."""
+    """How much of each day each bike type's fleet was ridden.
+
+    It shows which types are scarce and which stand idle.
+    """
     return fleet.daily_utilisation(*read(spark, data_dir, RENTALS, BIKES))
 
 
 def fleet_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes per type and status at the end of each day of the report year."""
+    """Bikes per type and status at the end of each day of the report year.
+
+    It shows how much of the fleet could be hired on any day.
+    """
     year = date(REPORT_YEAR, 1, 1), date(REPORT_YEAR, 12, 31)
     return snapshots.daily_fleet_status(*read(spark, data_dir, BIKES, BIKE_CHANGES), *year)
 
 
 def rental_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each rental started, ended, was recorded and was paid for."""
+    """When each rental started, ended, was recorded and was paid for.
+
+    The gaps between these times show where money or data is slow to arrive.
+    """
     return snapshots.rental_milestones(*read(spark, data_dir, RENTALS, PAYMENTS, FEEDBACKS))
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rider satisfaction by bike type and model."""
+    """Rider satisfaction by bike type and model.
+
+    It shows which models to buy again.
+    """
     return fleet.ratings_by_model(*read(spark, data_dir, FEEDBACKS, RENTALS, BIKES))
 
 
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's rentals by weekday and hour."""
+    """Each station's rentals by weekday and hour.
+
+    It tells when a station needs bikes and staff.
+    """
     return stations.hourly_profile(*read(spark, data_dir, RENTALS, STATIONS))
 
 
 def station_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily series for the report year."""
+    """Each station's daily series for the report year.
+
+    Quiet days are included, so that the weekly mean and the running total can be charted as they are.
+    """
     return stations.daily_trend(*read(spark, data_dir, RENTALS, STATIONS), REPORT_YEAR)
 
 
 def station_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most bikes out at once from each station, against its capacity."""
+    """The most bikes out at once from each station, against its capacity.
+
+    It shows which stations need more docks.
+    """
     return stations.peak_load(*read(spark, data_dir, RENTALS, STATIONS))
 
 
 def station_bike_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often bikes move from each station to each other."""
+    """How often bikes move from each station to each other.
+
+    Rentals do not record where they end, so a bike's next start stands in for that.
+    """
     return stations.move_matrix(*read(spark, data_dir, RENTALS, STATIONS))
 
 
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations ranked by where bikes end up in the long run."""
+    """Stations ranked by where bikes end up in the long run.
+
+    Bikes pile up at the top stations, so that is where the vans should collect them.
+    """
     return stations.flow_rank(*read(spark, data_dir, RENTALS, STATIONS))
 
 
 def rider_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new users ride in each later month."""
+    """How many of each month's new users ride in each later month.
+
+    It shows whether newer sign-ups stay longer than older ones.
+    """
     return riders.cohort_retention(*read(spark, data_dir, USERS, RENTALS))
 
 
 def rider_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rider's recency, frequency and spend, graded from 1 to 5."""
+    """Each rider's recency, frequency and spend, graded from 1 to 5.
+
+    The grades pick out whom to reward and whom to win back.
+    """
     return riders.value_scores(*read(spark, data_dir, USERS, RENTALS))
 
 
 def top_riders_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent riders of each station and quarter of the report year."""
+    """The ten most frequent riders of each station and quarter of the report year.
+
+    These are each station's regulars.
+    """
     return riders.top_riders(*read(spark, data_dir, RENTALS, USERS, BIKES, STATIONS), REPORT_YEAR)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped by the emails that they share or once shared."""
-    return riders.account_groups(*read(spark, data_dir, USERS, USER_CHANGES))
-
-
-def approx_riders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct riders of the report year at every grain, estimated from stored sketches."""
-    store = new_store(spark)
-    estimates.store_rider_sketches(store, *read(spark, data_dir, RENTALS), REPORT_YEAR)
-    return estimates.rider_rollup(store, REPORT_YEAR)
-
-
-def approx_rolling_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active riders per day and over the last 7 and 30 days."""
-    return estimates.rolling_riders(*read(spark, data_dir, RENTALS))
-
-
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the long tail of ride lengths at each station."""
-    return estimates.duration_quantiles(*read(spark, data_dir, RENTALS))
-
-
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts, bikes and stations with at least 1% of all rentals."""
-    return estimates.heavy_rental_keys(*read(spark, data_dir, RENTALS))
+    """Accounts grouped by the emails that they share or once shared.
 
-
-def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's forecast daily rentals for the quarter after the cut."""
-    return forecast_demand(*read(spark, data_dir, RENTALS, STATIONS), DEMAND_CUT, REPORT_DATE)
-
-
-def rider_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recently active rider's probability of not riding in the 90 days after the cut."""
-    return predict_churn(*read(spark, data_dir, RENTALS, USERS), CHURN_CUT)
-
-
-def bike_repair_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bike's probability of needing the workshop in the 90 days after the cut."""
-    return predict_repairs(*read(spark, data_dir, BIKES, MAINTENANCE, RENTALS), REPAIR_RISK_CUT)
-
-
-def repair_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quote for each job after the cut, from its description."""
-    return predict_costs(*read(spark, data_dir, MAINTENANCE), REPAIR_COST_CUT)
-
-
-def rider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riders in three segments by when and how long they ride."""
-    return segment_riders(*read(spark, data_dir, RENTALS, USERS))
+    A group is probably one person, whom the rule of one account per exact email has missed.
+    """
+    return riders.account_groups(*read(spark, data_dir, USERS, USER_CHANGES))

@@ -8,11 +8,22 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.queries import analyses, deletions, dimensions, facts, ingest, quality, reports, stages, streams
+from spokehouse.queries import (
+    analyses,
+    deletions,
+    dimensions,
+    facts,
+    ingest,
+    predictions,
+    quality,
+    reports,
+    stages,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (ingest, stages, quality, dimensions, facts, deletions, reports, analyses, streams)
+MODULES = (ingest, stages, quality, dimensions, facts, deletions, reports, analyses, predictions, streams)
 
 
 def all_queries() -> dict[str, Query]:

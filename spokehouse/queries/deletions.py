@@ -37,7 +37,10 @@ KEEP_DATES_FROM = date(2024, 4, 1)
 
 
 def cascade_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the accounts whose latest change is a deletion, and list every row that went with them."""
+    """Erase the accounts whose latest change is a deletion, and list every row that went with them.
+
+    The list is the record that a closed account's rentals, payments and feedback are gone too.
+    """
     tables = (USERS, RENTALS, PAYMENTS, FEEDBACKS)
     closed = latest_changes(*read(spark, data_dir, USER_CHANGES), USERS.key).where("is_deleted")
     removed = cascade_delete(store_holding(spark, data_dir, *tables), tables, {USERS: closed})
@@ -48,14 +51,20 @@ def cascade_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_delete_bike_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retire a bike type with its bikes, their rentals and jobs, and those rentals' payments and feedback."""
+    """Retire a bike type with its bikes, their rentals and jobs, and those rentals' payments and feedback.
+
+    The result counts each table's rows before, removed and after.
+    """
     tables = (BIKE_TYPES, BIKES, RENTALS, MAINTENANCE, PAYMENTS, FEEDBACKS)
     roots = {BIKE_TYPES: F.col("bike_type") == RETIRED_TYPE}
     return _delete_and_count(store_holding(spark, data_dir, *tables), tables, roots)
 
 
 def cascade_delete_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse, then remove a bike type, a station and old dates with the facts that point to them."""
+    """Load the warehouse, then remove a bike type, a station and old dates with the facts that point to them.
+
+    The result counts each table's rows before, removed and after. Survivors keep their keys.
+    """
     store = store_holding(spark, data_dir, *SOURCE_TABLES)
     with suppress(LoadRefused):
         refresh_warehouse(store, store, LoadSettings(load_date=LOAD_DATE))

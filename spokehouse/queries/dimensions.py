@@ -30,7 +30,10 @@ LATER_LOAD_DATE = date(2025, 4, 15)
 
 
 def dim_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exported users, then offer each phone's latest change: only unseen phones get in."""
+    """Load the exported users, then offer each phone's latest change: only unseen phones get in.
+
+    Facts point to a user's surrogate key, so neither the key nor the row ever changes.
+    """
     users, changes = read(spark, data_dir, USERS, USER_CHANGES)
     warehouse = new_store(spark)
     for offered in (users, latest_changes(changes, USERS.key).where(~F.col("is_deleted"))):
@@ -39,7 +42,10 @@ def dim_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_bike_types_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the bike types twice; the second run adds nothing."""
+    """Load the bike types twice; the second run adds nothing.
+
+    Bikes reach their hourly rate through this dimension.
+    """
     warehouse = new_store(spark)
     for offered in read(spark, data_dir, BIKE_TYPES, BIKE_TYPES):
         warehouse.publish(dimensions.stage_bike_types(warehouse, offered))
@@ -47,7 +53,10 @@ def dim_bike_types_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stations twice; the second run adds nothing."""
+    """Load the stations twice; the second run adds nothing.
+
+    Both facts share this dimension, which is what lets reports set them side by side.
+    """
     warehouse = new_store(spark)
     for offered in read(spark, data_dir, STATIONS, STATIONS):
         warehouse.publish(dimensions.stage_stations(warehouse, offered))
@@ -55,7 +64,10 @@ def dim_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_bikes_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exported bikes, and two weeks later each serial's latest change. A refused run adds nothing."""
+    """Load the exported bikes, and two weeks later each serial's latest change. A refused run adds nothing.
+
+    The status stored here decides for good whether a bike's rentals become facts.
+    """
     bike_types, bikes, changes = read(spark, data_dir, BIKE_TYPES, BIKES, BIKE_CHANGES)
     warehouse = new_store(spark)
     warehouse.publish(dimensions.stage_bike_types(warehouse, bike_types))
@@ -67,7 +79,10 @@ def dim_bikes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the start dates that the earlier load saw, then all of them."""
+    """Load the start dates that the earlier load saw, then all of them.
+
+    Reports take their quarter, month and weekend from this calendar.
+    """
     events = read(spark, data_dir, RENTALS, MAINTENANCE)
     recorded_early = [rows.where(F.col("recorded_at") < F.lit(EARLIER_LOAD)) for rows in events]
     warehouse = new_store(spark)
@@ -77,14 +92,20 @@ def dim_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_time_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar without gaps, with a Saturday and Sunday weekend."""
+    """The calendar without gaps, with a Saturday and Sunday weekend.
+
+    Charts need it to show the days on which nothing happened.
+    """
     warehouse = new_store(spark)
     rebuild_dense_calendar(warehouse, *read(spark, data_dir, RENTALS, MAINTENANCE))
     return warehouse.read(DENSE_CALENDAR)
 
 
 def dim_bikes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exported bikes and overwrite them with their latest changes; every bike keeps its key."""
+    """Load the exported bikes and overwrite them with their latest changes; every bike keeps its key.
+
+    This is the dimension for reports that want the fleet as it is now.
+    """
     bikes, changes = read(spark, data_dir, BIKES, BIKE_CHANGES)
     warehouse = new_store(spark)
     for states in (dimension_changes.as_first_state(bikes), changes):
@@ -93,7 +114,10 @@ def dim_bikes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_bikes_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the exported bikes as first versions, then merge their changes in two batches in order of arrival."""
+    """Store the exported bikes as first versions, then merge their changes in two batches in order of arrival.
+
+    It answers what any bike's type and status were at any moment, even when changes arrive late.
+    """
     bikes, changes = read(spark, data_dir, BIKES, BIKE_CHANGES)
     warehouse = new_store(spark)
     for batch in (dimension_changes.as_first_state(bikes), *split_deliveries(changes, F.col("change_id"), 2)):
@@ -102,7 +126,10 @@ def dim_bikes_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every user, with the dates between which it held."""
+    """Every version of every user, with the dates between which it held.
+
+    It answers what an account looked like on any day.
+    """
     warehouse = new_store(spark)
     dimension_changes.rebuild_user_history(warehouse, *read(spark, data_dir, USERS, USER_CHANGES))
     return warehouse.read(dimension_changes.USER_HISTORY)

@@ -66,31 +66,46 @@ LOAD_BEFORE_BACKFILL = date(2024, 1, 15)
 
 
 def fact_rentals_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental fact after one load."""
+    """The rental fact after one load.
+
+    It holds the year's rides on available bikes, each with its minutes and its rider's lifetime totals.
+    """
     warehouse = loaded_star(spark, data_dir, *RENTAL_INPUTS)
     return read_with_natural_keys(warehouse, FACT_RENTALS).select("fact_id", *RENTAL_COLUMNS)
 
 
 def fact_maintenance_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The maintenance fact after one load."""
+    """The maintenance fact after one load.
+
+    It holds the year's repair jobs, each with its days and its bike's lifetime totals.
+    """
     warehouse = loaded_star(spark, data_dir, *MAINTENANCE_INPUTS)
     return read_with_natural_keys(warehouse, FACT_MAINTENANCE).select("fact_id", *MAINTENANCE_COLUMNS)
 
 
 def fact_rentals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental fact after the earlier load and a top-up, under the exact match rule."""
+    """The rental fact after the earlier load and a top-up, under the exact match rule.
+
+    That rule does not recognise open, orphaned or fractional rentals, so the top-up adds those again.
+    """
     warehouse = _after_runs(spark, data_dir, RENTAL_INPUTS, [EARLIER_LOAD, None], MatchRule.EXACT)
     return read_with_natural_keys(warehouse, FACT_RENTALS).select("fact_id", *RENTAL_COLUMNS, "load_run")
 
 
 def fact_maintenance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The maintenance fact after the earlier load and a top-up, under the exact match rule."""
+    """The maintenance fact after the earlier load and a top-up, under the exact match rule.
+
+    That rule adds open and orphaned jobs again, and loses a job that arrives after its look-alike.
+    """
     warehouse = _after_runs(spark, data_dir, MAINTENANCE_INPUTS, [EARLIER_LOAD, None], MatchRule.EXACT)
     return read_with_natural_keys(warehouse, FACT_MAINTENANCE).select("fact_id", *MAINTENANCE_COLUMNS, "load_run")
 
 
 def facts_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both facts after the earlier load and two top-ups under the stored match rule; the second adds nothing."""
+    """Both facts after the earlier load and two top-ups under the stored match rule; the second adds nothing.
+
+    This is what makes it harmless for a scheduler to start a load twice.
+    """
     days = [EARLIER_LOAD, None, None]
     warehouse = _after_runs(spark, data_dir, (*RENTAL_INPUTS, MAINTENANCE), days, MatchRule.STORED)
     durations = {FACT_RENTALS: "duration_minutes", FACT_MAINTENANCE: "duration_days"}
@@ -122,7 +137,10 @@ def fact_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_rentals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental fact, by source id, after the change log is applied to it."""
+    """The rental fact, by source id, after the change log is applied to it.
+
+    Closed, corrected and cancelled rentals reach the fact, and their riders' totals, without a full rebuild.
+    """
     store = store_holding(spark, data_dir, RENTALS)
     load_star(store, inputs(spark, data_dir, *RENTAL_INPUTS), ANY_BIKE_TYPE)
     fact_corrections.apply_rental_changes(store, *read(spark, data_dir, RENTAL_CHANGES), ANY_BIKE_TYPE)
@@ -130,7 +148,10 @@ def fact_rentals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_rentals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts and minutes per month, after an early load of every year and a rebuild from the report year on."""
+    """Facts and minutes per month, after an early load of every year and a rebuild from the report year on.
+
+    Recent years take in their late rentals, while years that are already closed keep their figures.
+    """
     warehouse = new_store(spark)
     early = replace(ANY_BIKE_TYPE, years=None, recorded_before=LOAD_BEFORE_BACKFILL)
     load_star(warehouse, inputs(spark, data_dir, RENTALS, BIKES), early)
@@ -152,7 +173,10 @@ def fact_rentals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_late_user_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that were loaded without a user, and whether the users from the change log have given them one."""
+    """The facts that were loaded without a user, and whether the users from the change log have given them one.
+
+    A ride can reach the warehouse before its rider does; until it is repaired, no rider count includes it.
+    """
     warehouse = loaded_star(spark, data_dir, RENTALS, USERS, BIKES)
     waiting = warehouse.read(FACT_RENTALS).where(F.col("user_id").isNull()).select("fact_id")
     fact_corrections.add_late_users(warehouse, *read(spark, data_dir, USER_CHANGES))
@@ -168,7 +192,10 @@ def fact_late_user_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of two full refreshes, on the day of the earlier load and now. A refused run logs zeros."""
+    """The log of two full refreshes, on the day of the earlier load and now. A refused run logs zeros.
+
+    This is the scheduled job that feeds every report.
+    """
     source, warehouse = store_holding(spark, data_dir, *SOURCE_TABLES), new_store(spark)
     for day in (EARLIER_LOAD, None):
         with suppress(LoadRefused):
@@ -192,7 +219,10 @@ def warehouse_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uploads_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental report after the uploads are ingested and the warehouse refreshed; empty if the refresh is refused."""
+    """The rental report after the uploads are ingested and the warehouse refreshed; empty if the refresh is refused.
+
+    It runs the whole chain, from CSV files to figures.
+    """
     tables = (*SOURCE_TABLES, PAYMENTS)
     location = store_holding(spark, data_dir, *tables).location
     try:

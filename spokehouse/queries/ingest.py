@@ -34,7 +34,10 @@ CHILDREN_FIRST = (BIKES, MAINTENANCE, PAYMENTS, RENTALS, BIKE_TYPES, STATIONS, U
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create all tables, fill the operational ones and create again: what each run made, and the rows after it."""
+    """Create all tables, fill the operational ones and create again: what each run made, and the rows after it.
+
+    Set-up is run at every deployment, so it has to leave existing tables and their rows alone.
+    """
     location = scratch_path(spark, "store")
 
     def create(run_no: int) -> DataFrame:
@@ -89,14 +92,20 @@ def ingest_feedbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every uploaded file in one pass over all folders, parents before children."""
+    """What became of every uploaded file in one pass over all folders, parents before children.
+
+    This is the log that tells a sender which files to correct and send again.
+    """
     store = store_holding(spark, data_dir, *OPERATIONAL_TABLES)
     log = ingest_uploads(store, upload_folder(spark, data_dir, *OPERATIONAL_TABLES))
     return log.select("file_name", "table_name", "records", "outcome", "rows_added")
 
 
 def upload_retry_passes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pass in which each file is accepted, if ever, when children are tried before parents again and again."""
+    """The pass in which each file is accepted, if ever, when children are tried before parents again and again.
+
+    It shows how many repeats an upload needs when its folders are not loaded in the order of their references.
+    """
     store = store_holding(spark, data_dir, *CHILDREN_FIRST)
     log = ingest_in_passes(store, upload_folder(spark, data_dir, *CHILDREN_FIRST), CHILDREN_FIRST)
     accepted_pass = F.min(F.when(F.col("outcome") == ACCEPTED, F.col("pass_no")))
@@ -104,21 +113,30 @@ def upload_retry_passes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and nulls of every column of the source snapshot, after a second import has replaced the first."""
+    """Rows and nulls of every column of the source snapshot, after a second import has replaced the first.
+
+    Set beside the same counts from the source, they show that nothing was lost or doubled on the way.
+    """
     source, staging = Exports(spark, data_dir), new_store(spark)
     import_source(source, staging)
     return control_totals(import_source(source, staging))
 
 
 def csv_multiline_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All feedback, written to CSV files and read back from them."""
+    """All feedback, written to CSV files and read back from them.
+
+    Comments hold line breaks and quotes, and may be null or empty; none of that may change in transit.
+    """
     folder = scratch_path(spark, "csv")
     write_csv(*read(spark, data_dir, FEEDBACKS), FEEDBACKS, folder)
     return read_csv(spark, FEEDBACKS, folder)
 
 
 def rentals_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals after their change log is merged in, each with the change that decided it."""
+    """The rentals after their change log is merged in, each with the change that decided it.
+
+    It brings an export up to date without taking a new one.
+    """
     store = store_holding(spark, data_dir, RENTALS)
     merge_rental_changes(store, *read(spark, data_dir, RENTAL_CHANGES))
     return rentals_with_last_change(store).drop("recorded_at")

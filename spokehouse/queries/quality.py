@@ -30,66 +30,102 @@ from spokehouse.sources.uploads import MALFORMED
 
 
 def check_csv_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded lines that are malformed, and fields that are not written as their type demands."""
+    """Uploaded lines that are malformed, and fields that are not written as their type demands.
+
+    Ingest only names a file's first fault; this lists them all, so that the sender can fix them in one go.
+    """
     faults = record_faults(*read(spark, data_dir, UPLOAD_LINES), [MALFORMED, UNREADABLE])
     return faults.select("file_name", "line_no", "field_no", "problem", "raw_value")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Required fields that uploaded records leave null."""
+    """Required fields that uploaded records leave null.
+
+    Any one of them would refuse its file.
+    """
     faults = record_faults(*read(spark, data_dir, UPLOAD_LINES), [MISSING])
     return faults.select("file_name", "line_no", "column_name", "table_name")
 
 
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded values that are too long or too large for their column."""
+    """Uploaded values that are too long or too large for their column.
+
+    They would be refused rather than cut short or wrapped round.
+    """
     faults = record_faults(*read(spark, data_dir, UPLOAD_LINES), [TOO_LONG, OUT_OF_RANGE])
     return faults.select("file_name", "line_no", "column_name", "problem", "raw_value")
 
 
 def check_rating_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded feedback whose rating is a readable integer outside 1 to 5."""
+    """Uploaded feedback whose rating is a readable integer outside 1 to 5.
+
+    Such ratings would distort every mean that they entered.
+    """
     faults = record_faults(*read(spark, data_dir, UPLOAD_LINES), [NOT_ALLOWED], [FEEDBACKS])
     return faults.select("file_name", "line_no", F.col("raw_value").cast("int").alias("rate"))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key and unique values that repeat across stored rows and pending uploads."""
+    """Key and unique values that repeat across stored rows and pending uploads.
+
+    It tells beforehand which records an ingest would skip or refuse.
+    """
     return repeated_keys(*read(spark, data_dir, UPLOAD_LINES), Exports(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operational rows that point to a missing parent."""
+    """Operational rows that point to a missing parent.
+
+    Tables exported at different moments do not quite fit together; these rows become null keys or lost facts.
+    """
     return missing_parents(Exports(spark, data_dir))
 
 
 def check_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored values of each column are missing, too long or outside their allowed range."""
+    """How many stored values of each column are missing, too long or outside their allowed range.
+
+    Exports are taken in unchecked, so this is their health report.
+    """
     return rule_scorecard(Exports(spark, data_dir))
 
 
 def audit_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late rentals and jobs are recorded, day by day."""
+    """How late rentals and jobs are recorded, day by day.
+
+    It tells how long to wait before treating a period as complete.
+    """
     return audits.arrival_delays(*read(spark, data_dir, RENTALS, MAINTENANCE))
 
 
 def audit_source_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rental and job, and its money, as loaded or as left out for a reason."""
+    """Every rental and job, and its money, as loaded or as left out for a reason.
+
+    It explains any gap between the source's figures and the warehouse's.
+    """
     return audits.load_reconciliation(*read(spark, data_dir, RENTALS, MAINTENANCE, USERS, BIKES, STATIONS), REPORT_YEAR)
 
 
 def audit_lookalike_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals that the fact load cannot tell apart."""
+    """Rentals that the fact load cannot tell apart.
+
+    Unless the load matches on source ids, each such group is a risk of a doubled or a lost fact.
+    """
     return audits.lookalike_rentals(*read(spark, data_dir, RENTALS))
 
 
 def audit_stale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riders whose lifetime totals have moved since the earlier load stored them."""
+    """Riders whose lifetime totals have moved since the earlier load stored them.
+
+    Stored facts are never updated, so this measures how badly a backfill is needed.
+    """
     return audits.stale_totals(*read(spark, data_dir, RENTALS, BIKES), EARLIER_LOAD, REPORT_YEAR)
 
 
 def audit_dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the insert-only user and bike dimensions, which hold the exports, differ from the latest changes."""
+    """Where the insert-only user and bike dimensions, which hold the exports, differ from the latest changes.
+
+    It shows what the reports get wrong because stored members never change.
+    """
     drifts = {
         DIM_USERS: audits.dimension_drift(*read(spark, data_dir, USERS, USER_CHANGES), USERS.key, USER_ATTRIBUTES),
         DIM_BIKES: audits.dimension_drift(*read(spark, data_dir, BIKES, BIKE_CHANGES), BIKES.key, BIKE_ATTRIBUTES),

@@ -11,17 +11,26 @@ from spokehouse.queries.common import loaded_payments, loaded_star
 
 
 def report_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals, riders and minutes by quarter and station."""
+    """Rentals, riders and minutes by quarter and station.
+
+    This is the main report: where and when the bikes are used.
+    """
     return reports.rental_report(loaded_star(spark, data_dir, RENTALS, USERS, BIKES, STATIONS), REPORT_YEAR)
 
 
 def report_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair jobs, bikes and days out of service by quarter and station."""
+    """Repair jobs, bikes and days out of service by quarter and station.
+
+    It shows which stations send the most bikes to the workshop.
+    """
     return reports.maintenance_report(loaded_star(spark, data_dir, MAINTENANCE, BIKES, STATIONS), REPORT_YEAR)
 
 
 def report_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental report with subtotals by quarter and by station, and the year's total."""
+    """The rental report with subtotals by quarter and by station, and the year's total.
+
+    Riders cannot be added up across rows, so a dashboard needs each level worked out for it.
+    """
     warehouse = loaded_star(spark, data_dir, RENTALS, USERS, BIKES, STATIONS)
     return reports.subtotals(warehouse, reports.RENTALS, REPORT_YEAR)
 
@@ -38,15 +47,24 @@ def report_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals beside repair jobs by station and month."""
+    """Rentals beside repair jobs by station and month.
+
+    It shows where repairs are out of proportion to use.
+    """
     return reports.drill_across(loaded_star(spark, data_dir, RENTALS, MAINTENANCE, BIKES, STATIONS), REPORT_YEAR)
 
 
 def report_bike_type_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekend and weekday use of each bike type by quarter."""
+    """Weekend and weekday use of each bike type by quarter.
+
+    It tells commuter bikes from leisure bikes.
+    """
     return reports.weekend_use_by_bike_type(loaded_star(spark, data_dir, RENTALS, BIKES, BIKE_TYPES), REPORT_YEAR)
 
 
 def report_rider_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riders, rentals and lifetime spend by age decade."""
+    """Riders, rentals and lifetime spend by age decade.
+
+    It shows which ages the business earns from.
+    """
     return reports.riders_by_age(loaded_star(spark, data_dir, RENTALS, USERS, BIKES), REPORT_YEAR)

@@ -3,7 +3,9 @@ WITH compared AS (
         unnest(['user_name', 'email', 'birth_date', 'registration_date']) AS column_name,
         unnest([u.user_name, u.email, u.birth_date::VARCHAR, u.registration_date::VARCHAR]) AS stored_value,
         unnest([c.user_name, c.email, c.birth_date::VARCHAR, c.registration_date::VARCHAR]) AS source_value
-    FROM users u JOIN ($latest_user_changes) c USING (user_phone) WHERE NOT is_deleted
+    FROM users u
+    JOIN ($latest_user_changes) c USING (user_phone)
+    WHERE NOT is_deleted
     UNION ALL
     SELECT 'dim_users', user_phone, 'is_deleted', 'false', 'true'
     FROM users JOIN ($latest_user_changes) USING (user_phone) WHERE is_deleted

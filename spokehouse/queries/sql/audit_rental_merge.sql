@@ -9,6 +9,7 @@ WITH compared AS (
             if(a.end_time IS DISTINCT FROM b.end_time, 'end_time', NULL),
             if(a.total_price IS DISTINCT FROM b.total_price, 'total_price', NULL)), '') AS changed_columns,
         (coalesce(b.total_price, 0) - coalesce(a.total_price, 0))::DECIMAL(20, 2) AS revenue_change
-    FROM rentals a FULL JOIN ($rentals_merge_changes) b ON a.rental_id = b.rental_id
+    FROM rentals a
+    FULL JOIN ($rentals_merge_changes) b ON a.rental_id = b.rental_id
 )
 FROM compared WHERE change <> 'update' OR changed_columns <> ''

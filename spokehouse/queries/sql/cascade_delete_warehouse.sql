@@ -1,8 +1,10 @@
 WITH retired AS (
     SELECT bike_serial_number FROM bikes WHERE bike_type = 'Trail Hardtail'
 ), facts AS (
-    SELECT 'fact_rentals' AS table_name, bike_serial_number, station_name, date FROM ($fact_rentals_load)
-    UNION ALL SELECT 'fact_maintenance', bike_serial_number, station_name, date FROM ($fact_maintenance_load)
+    SELECT 'fact_rentals' AS table_name, bike_serial_number, station_name, date
+    FROM ($fact_rentals_load)
+    UNION ALL SELECT 'fact_maintenance', bike_serial_number, station_name, date
+    FROM ($fact_maintenance_load)
 ), loaded(table_name, goes) AS (
     SELECT 'dim_users', false FROM users
     UNION ALL SELECT 'dim_bike_types', bike_type = 'Trail Hardtail' FROM bike_types
@@ -11,11 +13,10 @@ WITH retired AS (
     UNION ALL SELECT 'dim_time', date < '2024-04-01' FROM ($dim_time_load)
     UNION ALL
     SELECT table_name,
-        coalesce(date < '2024-04-01' OR station_name = 'Velmorra Central Quay' OR bike_serial_number IN (FROM retired), false)
+        (date < '2024-04-01' OR station_name = 'Velmorra Central Quay' OR bike_serial_number IN (FROM retired)) IS TRUE
     FROM facts
-), names AS (
-    SELECT unnest(['dim_users', 'dim_bike_types', 'dim_bikes', 'dim_stations', 'dim_time', 'fact_rentals', 'fact_maintenance']) AS table_name
 )
-SELECT table_name, count(goes) AS rows_before, count(*) FILTER (goes) AS rows_removed, count(*) FILTER (NOT goes) AS rows_after
-FROM names LEFT JOIN (FROM loaded WHERE ($all_types_known)) USING (table_name)
+SELECT table_name, count(goes) AS rows_before, count(*) FILTER (goes) AS rows_removed,
+    count(*) FILTER (NOT goes) AS rows_after
+FROM ($warehouse_tables) LEFT JOIN (FROM loaded WHERE ($all_types_known)) USING (table_name)
 GROUP BY 1

@@ -2,7 +2,8 @@ WITH fields AS MATERIALIZED ($upload_fields), occurrences AS (
     SELECT *, true AS is_stored FROM ($stored_values)
     UNION ALL
     SELECT table_name, column_name, value, false
-    FROM fields ANTI JOIN (FROM fields WHERE problem IS NOT NULL) USING (file_name, line_no)
+    FROM fields
+    ANTI JOIN (FROM fields WHERE problem IS NOT NULL) USING (file_name, line_no)
     WHERE field_no = 1 OR column_name IN ('email', 'station_location')
 )
 SELECT table_name, column_name, value AS key_value,

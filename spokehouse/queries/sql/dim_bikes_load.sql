@@ -1,6 +1,7 @@
 WITH offers AS (
     SELECT *, DATE '2025-04-01' AS start_date FROM bikes
-    UNION ALL BY NAME SELECT *, DATE '2025-04-15' AS start_date FROM ($latest_bike_changes)
+    UNION ALL BY NAME SELECT *, DATE '2025-04-15' AS start_date
+    FROM ($latest_bike_changes)
 )
 SELECT bike_serial_number, bike_type, bike_model, bike_status, true AS is_current, start_date, NULL::DATE AS end_date
 FROM offers

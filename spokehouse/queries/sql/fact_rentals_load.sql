@@ -1 +1,3 @@
-SELECT * EXCLUDE (rental_id, load_run, micros) FROM ($rental_offers) WHERE load_run = 2
+SELECT * EXCLUDE (rental_id, load_run, micros)
+FROM ($rental_offers)
+WHERE load_run = 2

@@ -1,5 +1,6 @@
 WITH merged AS (
-    SELECT *, epoch_us(end_time) - epoch_us(start_time) AS micros FROM ($rentals_merge_changes)
+    SELECT *, epoch_us(end_time) - epoch_us(start_time) AS micros
+    FROM ($rentals_merge_changes)
 ), totals AS (
     SELECT user_phone, count(*) AS total_rentals_count, round(sum(micros) / 60000000)::BIGINT AS total_rentals_duration,
         sum(total_price)::DECIMAL(20, 2) AS total_rentals_price

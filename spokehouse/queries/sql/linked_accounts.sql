@@ -5,6 +5,11 @@ WITH RECURSIVE held AS (
 ), reach(user_phone, other) AS (
     SELECT DISTINCT user_phone, user_phone FROM held
     UNION
-    SELECT reach.user_phone, b.user_phone FROM reach JOIN held a ON a.user_phone = reach.other JOIN held b ON b.email = a.email
+    SELECT reach.user_phone, b.user_phone
+    FROM reach
+    JOIN held a ON a.user_phone = reach.other
+    JOIN held b ON b.email = a.email
 )
-SELECT user_phone, min(other) AS group_phone, count(*) AS group_size FROM reach GROUP BY 1
+SELECT user_phone, min(other) AS group_phone, count(*) AS group_size
+FROM reach
+GROUP BY 1

@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT date_trunc('month', payment_time)::DATE AS month_start,
-        translate(trim(payment_method, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS payment_method,
+        translate(trim(payment_method, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS payment_method,
         count(*) AS payments, sum(greatest(amount, 0))::DECIMAL(20, 2) AS received,
         sum(greatest(-amount, 0))::DECIMAL(20, 2) AS refunded
     FROM payments GROUP BY 1, 2

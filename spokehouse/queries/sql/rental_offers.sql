@@ -3,7 +3,8 @@ WITH seen AS (
     SELECT *, 1 AS load_run FROM ($rides) WHERE recorded_at < '2024-07-01'
     UNION ALL SELECT *, 2 FROM ($rides)
 ), totalled AS (
-    SELECT *, count(*) OVER rider AS total_count, sum(micros) OVER rider AS total_micros, sum(total_price) OVER rider AS spend
+    SELECT *, count(*) OVER rider AS total_count, sum(micros) OVER rider AS total_micros,
+        sum(total_price) OVER rider AS spend
     FROM seen WINDOW rider AS (PARTITION BY load_run, user_phone)
 )
 SELECT rental_id, u.user_phone, r.bike_serial_number, s.station_name, r.date, r.minutes AS duration_minutes,

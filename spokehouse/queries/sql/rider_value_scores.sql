@@ -1,5 +1,6 @@
 WITH riders AS (
-    SELECT user_phone, max(start_time)::DATE AS last_ride, count(*) AS rentals, coalesce(sum(total_price), 0)::DECIMAL(20, 2) AS spend
+    SELECT user_phone, max(start_time)::DATE AS last_ride, count(*) AS rentals,
+        coalesce(sum(total_price), 0)::DECIMAL(20, 2) AS spend
     FROM rentals SEMI JOIN users USING (user_phone) GROUP BY 1
 )
 SELECT *,

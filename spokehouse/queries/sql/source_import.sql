@@ -1,11 +1,12 @@
-WITH filled AS (
-    UNPIVOT (SELECT 'users' AS t, count(*) AS n, count(COLUMNS(*)) FROM users) ON * EXCLUDE (t, n)
-    UNION ALL FROM (UNPIVOT (SELECT 'bike_types' AS t, count(*) AS n, count(COLUMNS(*)) FROM bike_types) ON * EXCLUDE (t, n))
-    UNION ALL FROM (UNPIVOT (SELECT 'bikes' AS t, count(*) AS n, count(COLUMNS(*)) FROM bikes) ON * EXCLUDE (t, n))
-    UNION ALL FROM (UNPIVOT (SELECT 'stations' AS t, count(*) AS n, count(COLUMNS(*)) FROM stations) ON * EXCLUDE (t, n))
-    UNION ALL FROM (UNPIVOT (SELECT 'rentals' AS t, count(*) AS n, count(COLUMNS(*)) FROM rentals) ON * EXCLUDE (t, n))
-    UNION ALL FROM (UNPIVOT (SELECT 'maintenance' AS t, count(*) AS n, count(COLUMNS(*)) FROM maintenance) ON * EXCLUDE (t, n))
-    UNION ALL FROM (UNPIVOT (SELECT 'payments' AS t, count(*) AS n, count(COLUMNS(*)) FROM payments) ON * EXCLUDE (t, n))
-    UNION ALL FROM (UNPIVOT (SELECT 'feedbacks' AS t, count(*) AS n, count(COLUMNS(*)) FROM feedbacks) ON * EXCLUDE (t, n))
+WITH counted AS (
+    SELECT 'users' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM users
+    UNION ALL BY NAME SELECT 'bike_types' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM bike_types
+    UNION ALL BY NAME SELECT 'bikes' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM bikes
+    UNION ALL BY NAME SELECT 'stations' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM stations
+    UNION ALL BY NAME SELECT 'rentals' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM rentals
+    UNION ALL BY NAME SELECT 'maintenance' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM maintenance
+    UNION ALL BY NAME SELECT 'payments' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM payments
+    UNION ALL BY NAME SELECT 'feedbacks' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM feedbacks
 )
-SELECT t AS table_name, name AS column_name, n AS row_count, n - value AS null_count FROM filled
+SELECT table_name, name AS column_name, row_count, row_count - value AS null_count
+FROM (UNPIVOT counted ON * EXCLUDE (table_name, row_count))

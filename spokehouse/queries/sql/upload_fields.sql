@@ -40,4 +40,6 @@ SELECT file_name, line_no, table_name, field_no, column_name, parent, raw_value,
         WHEN column_name = 'rate' AND try_cast(value AS INT) NOT BETWEEN 1 AND 5 THEN 'not_allowed' END AS problem
 FROM typed
 UNION ALL
-SELECT file_name, line_no, table_name, 0, NULL, NULL, line_text, NULL, 'malformed' FROM records WHERE NOT well_formed
+SELECT file_name, line_no, table_name, 0, NULL, NULL, line_text, NULL, 'malformed'
+FROM records
+WHERE NOT well_formed

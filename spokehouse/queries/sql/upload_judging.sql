@@ -4,7 +4,9 @@ fields AS MATERIALIZED ($upload_fields), stored AS MATERIALIZED ($stored_values)
 bad_files AS (SELECT DISTINCT file_name FROM fields WHERE problem IS NOT NULL),
 candidates AS MATERIALIZED (
     SELECT table_name, file_name, value AS key, min(line_no) AS line_no
-    FROM fields ANTI JOIN bad_files USING (file_name) ANTI JOIN stored USING (table_name, column_name, value)
+    FROM fields
+    ANTI JOIN bad_files USING (file_name)
+    ANTI JOIN stored USING (table_name, column_name, value)
     WHERE field_no = 1 GROUP BY ALL
 ), offered AS MATERIALIZED (
     SELECT * FROM candidates JOIN fields USING (table_name, file_name, line_no)
@@ -17,7 +19,8 @@ candidates AS MATERIALIZED (
 ), unstored_parents AS MATERIALIZED (
     SELECT file_name, parent, value FROM offered o
     WHERE parent IS NOT NULL
-        AND NOT EXISTS (FROM stored s WHERE s.table_name = o.parent AND s.column_name = o.column_name AND s.value = o.value)
+        AND NOT EXISTS (FROM stored s WHERE s.table_name = o.parent AND s.column_name = o.column_name
+            AND s.value = o.value)
 ), eligible AS MATERIALIZED (
     SELECT table_name, file_name, key, line_no, list(value ORDER BY field_no) AS v
     FROM offered ANTI JOIN clashing_files USING (file_name) GROUP BY ALL

@@ -1,12 +1,19 @@
 WITH $full_ingest_judging, all_keys AS (
     SELECT table_name, key FROM added
-    UNION ALL SELECT table_name, value FROM stored WHERE column_name NOT IN ('email', 'station_location')
+    UNION ALL SELECT table_name, value
+    FROM stored
+    WHERE column_name NOT IN ('email', 'station_location')
 ), all_bikes AS (
     SELECT bike_serial_number, bike_type, bike_status FROM bikes
-    UNION ALL SELECT v[1]::BIGINT, v[2], v[4] FROM added WHERE table_name = 'bikes'
+    UNION ALL SELECT v[1]::BIGINT, v[2], v[4]
+    FROM added
+    WHERE table_name = 'bikes'
 ), all_rentals AS (
-    SELECT user_phone, bike_serial_number, station_name, start_time, end_time FROM rentals
-    UNION ALL SELECT v[2], v[3]::BIGINT, v[4], try_cast(v[5] AS TIMESTAMP), v[6]::TIMESTAMP FROM added WHERE table_name = 'rentals'
+    SELECT user_phone, bike_serial_number, station_name, start_time, end_time
+    FROM rentals
+    UNION ALL SELECT v[2], v[3]::BIGINT, v[4], try_cast(v[5] AS TIMESTAMP), v[6]::TIMESTAMP
+    FROM added
+    WHERE table_name = 'rentals'
 )
 SELECT quarter(start_time)::INT AS quarter, s.key AS station_name, count(*) AS rentals, count(DISTINCT u.key) AS riders,
     sum(round((epoch_us(end_time) - epoch_us(start_time)) / 60000000))::BIGINT AS minutes

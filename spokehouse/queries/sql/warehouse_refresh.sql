@@ -3,15 +3,16 @@ WITH added(load_run, table_name) AS (
     UNION ALL SELECT 1, 'dim_bike_types' FROM bike_types
     UNION ALL SELECT 1, 'dim_bikes' FROM bikes
     UNION ALL SELECT 1, 'dim_stations' FROM stations
-    UNION ALL SELECT if(min(recorded_at) < '2024-07-01', 1, 2), 'dim_time' FROM ($event_starts) GROUP BY date
+    UNION ALL SELECT if(min(recorded_at) < '2024-07-01', 1, 2), 'dim_time'
+    FROM ($event_starts)
+    GROUP BY date
     UNION ALL SELECT load_run, 'fact_rentals' FROM ($fact_rentals_incremental)
-    UNION ALL SELECT load_run, 'fact_maintenance' FROM ($fact_maintenance_incremental)
+    UNION ALL SELECT load_run, 'fact_maintenance'
+    FROM ($fact_maintenance_incremental)
 ), counted AS (
     SELECT *, count(*) AS n FROM added WHERE ($all_types_known) GROUP BY ALL
 ), cells AS (
-    SELECT load_run,
-        unnest(['dim_users', 'dim_bike_types', 'dim_bikes', 'dim_stations', 'dim_time', 'fact_rentals', 'fact_maintenance']) AS table_name
-    FROM (VALUES (1), (2)) runs(load_run)
+    SELECT unnest([1, 2]) AS load_run, table_name FROM ($warehouse_tables)
 )
 SELECT load_run, table_name, coalesce(n, 0) AS rows_added,
     (sum(coalesce(n, 0)) OVER (PARTITION BY table_name ORDER BY load_run))::BIGINT AS rows_after

@@ -36,7 +36,10 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rental id with a generated key; the keys run from 1 without gaps."""
+    """Every rental id with a generated key; the keys run from 1 without gaps.
+
+    The same ids get the same keys on any cluster, and no single task numbers them all.
+    """
     [rentals] = read(spark, data_dir, RENTALS)
     return with_dense_keys(rentals.select("rental_id"), rentals.count(), "fact_id", ["rental_id"], after=0)
 

@@ -35,14 +35,20 @@ ARRIVAL_TIME = {RENTALS: "recorded_at", PAYMENTS: "payment_time"}
 
 
 def stream_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user dimension after the change stream has added the phones that the export lacks."""
+    """The user dimension after the change stream has added the phones that the export lacks.
+
+    New riders get their key as they sign up, rather than at the next refresh.
+    """
     warehouse = loaded_star(spark, data_dir, USERS)
     replay(_deliveries(spark, data_dir, USER_CHANGES), partial(feed_user_dimension, warehouse))
     return warehouse.read(DIM_USERS).drop("is_current", "start_date", "end_date")
 
 
 def stream_fact_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per qualifying rental, fed from the stream of rentals."""
+    """One fact per qualifying rental, fed from the stream of rentals.
+
+    Rides can be reported on within a batch of being recorded, however late that is.
+    """
     warehouse = loaded_star(spark, data_dir, USERS, BIKES, STATIONS)
     replay(_deliveries(spark, data_dir, RENTALS), partial(feed_ride_facts, warehouse))
     return read_with_natural_keys(warehouse, FACT_RIDES).select(
@@ -51,28 +57,40 @@ def stream_fact_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rider's lifetime totals, kept up from the stream of rentals."""
+    """Each rider's lifetime totals, kept up from the stream of rentals.
+
+    Unlike the totals on stored facts, these never go stale.
+    """
     store = new_store(spark)
     replay(_deliveries(spark, data_dir, RENTALS), partial(totals.track_rider_totals, store))
     return totals.current_rider_totals(store)
 
 
 def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals and takings per station and hour, kept up from the stream of rentals."""
+    """Rentals and takings per station and hour, kept up from the stream of rentals.
+
+    A late rental corrects the hour that it belongs to.
+    """
     store = new_store(spark)
     replay(_deliveries(spark, data_dir, RENTALS), partial(totals.track_station_hours, store))
     return store.read(totals.STATION_HOURS)
 
 
 def stream_rental_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finished rides that were not paid in full within a day, from the streams of rentals and payments."""
+    """Finished rides that were not paid in full within a day, from the streams of rentals and payments.
+
+    This is the list to chase; a payment that is reported late takes its ride off it.
+    """
     store = new_store(spark)
     replay(_deliveries(spark, data_dir, RENTALS, PAYMENTS), partial(track_underpaid_rides, store))
     return store.read(UNDERPAID_RIDES)
 
 
 def stream_open_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals that are still out after the stream of rental changes."""
+    """The rentals that are still out after the stream of rental changes.
+
+    This is the list from which overdue bikes are found.
+    """
     store = new_store(spark)
     job = partial(live_state.track_open_rentals, store, *read(spark, data_dir, RENTALS))
     replay(_deliveries(spark, data_dir, RENTAL_CHANGES), job)
@@ -80,7 +98,10 @@ def stream_open_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes per type and status after the stream of bike changes."""
+    """Bikes per type and status after the stream of bike changes.
+
+    It shows how much of the fleet can be hired right now.
+    """
     store = new_store(spark)
     job = partial(live_state.track_fleet_status, store, *read(spark, data_dir, BIKES))
     replay(_deliveries(spark, data_dir, BIKE_CHANGES), job)
@@ -88,7 +109,10 @@ def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals added from CSV files that land in name order, each with the file and line it came from."""
+    """The rentals added from CSV files that land in name order, each with the file and line it came from.
+
+    Files load as they land, under the same checks as in a batch.
+    """
     store, folder = store_holding(spark, data_dir, RENTALS, *RENTALS.parents), scratch_path(spark, "uploads")
     lines = lines_of(*read(spark, data_dir, UPLOAD_LINES), RENTALS)
     for delivery in split_deliveries(lines, F.col("file_name"), DELIVERIES):
@@ -101,6 +125,6 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliveries(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, list[DataFrame]]:
     def arrival(table: Table) -> Column:
-        return F.to_date(ARRIVAL_TIME[table]) if table in ARRIVAL_TIME else F.col("change_id")
+        return F.unix_date(F.to_date(ARRIVAL_TIME[table])) if table in ARRIVAL_TIME else F.col("change_id")
 
     return {table: split_deliveries(*read(spark, data_dir, table), arrival(table), DELIVERIES) for table in tables}

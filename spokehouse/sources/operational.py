@@ -1,4 +1,4 @@
-"""Readers of the operational system: a folder of Parquet exports, or its database."""
+"""Tables outside the store: a folder of Parquet exports, or a database."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.model.table import BIGINT, Table
 
+ROWS_PER_CALL = 10_000
+
 
 class Source(Protocol):
     """Anything that serves declared tables. A ``Store`` is one too."""
@@ -31,6 +33,10 @@ class Exports:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Add an export, which must not exist yet."""
+        rows.write.parquet(self.path(table))
+
 
 @dataclass(frozen=True)
 class Database:
@@ -53,6 +59,12 @@ class Database:
             rows = rows.withColumn("recorded_at", F.localtimestamp())
         return rows.select(*(F.col(self._name(each.name)).cast(each.type).alias(each.name) for each in table.fields))
 
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Create a table, which must not exist yet, and fill it over at most ``connections`` at a time."""
+        target = {"url": self.url, "dbtable": self._name(table.name), "numPartitions": self.connections}
+        named = rows.toDF(*map(self._name, rows.columns))
+        named.write.format("jdbc").options(**{"batchsize": ROWS_PER_CALL, **self.options, **target}).save()
+
     def _name(self, declared: str) -> str:
         return self.names.get(declared, declared)
 
@@ -66,5 +78,5 @@ class Database:
         return {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
 
     def _load(self, **what) -> DataFrame:
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options, "url": self.url, **what}
+        options = {"fetchsize": ROWS_PER_CALL, "preferTimestampNTZ": "true", **self.options, "url": self.url, **what}
         return self.spark.read.format("jdbc").options(**options).load()

@@ -131,9 +131,10 @@ class Store:
 
         Columns are matched by name. Unless ``checked`` is off, the same pass audits every value against its
         field and the load is refused if any is missing, too long, too large or outside its allowed range.
-        Naming the ``partitions`` that the rows fall into keeps a wide load from ending up in countless small files.
+        Where the caller knows the ``partitions`` that the rows fall into, naming them makes the write cheaper.
         """
-        if len(partitions or ()) > MAX_FILES_PER_TASK:
+        # Newly generated keys must not cross a shuffle, where a repeated task could hand them out differently.
+        if len(partitions or ()) > MAX_FILES_PER_TASK and not table.generated_key:
             rows = _rebalanced(rows, table)
         name, next_key = f"{table.name}/load-{uuid.uuid4().hex}", self.highest_key(table) + 1
         audit = Observation()
@@ -142,20 +143,15 @@ class Store:
             F.expr("count(*) AS rows"),
             F.expr("count(_broken) AS broken_rows"),
             F.expr("min(_broken) AS example"),
-            F.expr(f"max({table.key if table.generated_key else 0}) AS highest_key"),
+            F.expr(f"coalesce(max({table.key if table.generated_key else 0}), 0) AS highest_key"),
         )
-        output = audited.drop("_broken")
-        if table.partition_by:
-            writer = output.withColumn(PARTITION, F.expr(table.partition_by)).write.partitionBy(PARTITION)
-        else:
-            writer = output.write
-        writer.parquet(f"{self.location}/{name}")
+        _write(audited.drop("_broken"), table, f"{self.location}/{name}", partitions)
 
         found = audit.get
         if found["broken_rows"]:
             raise LoadRefused(f"{table.name}: {found['broken_rows']} rows break a rule, such as {found['example']}")
         added = self._written_folders(name) if found["rows"] else {}
-        return Load(table, added, frozenset(replacing), found["rows"], range(next_key, (found["highest_key"] or 0) + 1))
+        return Load(table, added, frozenset(replacing), found["rows"], range(next_key, found["highest_key"] + 1))
 
     def stage_rewrite(self, table: Table, rows: DataFrame, partitions: Collection[int] | None) -> Load:
         """Stage rows in place of all that ``read`` gives for the partitions. They are carried over unchecked."""
@@ -252,6 +248,16 @@ def _listing_name(version: int) -> str:
     return f"{LISTINGS}/{version:012d}.json"
 
 
+def _write(rows: DataFrame, table: Table, path: str, partitions: Collection[int] | None) -> None:
+    """Write one subfolder per partition. Rows of a single known partition are spared the sort that this takes."""
+    if not table.partition_by:
+        rows.write.parquet(path)
+    elif len(partitions or ()) == 1:
+        rows.write.parquet(f"{path}/{PARTITION}={min(partitions)}")
+    else:
+        rows.withColumn(PARTITION, F.expr(table.partition_by)).write.partitionBy(PARTITION).parquet(path)
+
+
 def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:
     """Shuffle rows into tasks of even size, keeping each of the table's partitions in as few as possible."""
     if not table.partition_by:

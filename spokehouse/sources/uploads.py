@@ -132,7 +132,7 @@ def _describe_splits(parsed: DataFrame, table: Table) -> DataFrame:
             F.min("_position").alias("_first"),
             F.expr("max(_position) FILTER (WHERE problem IS NOT NULL) AS _last_bad"),
         )
-        .withColumn("file_name", F.concat(F.lit(f"{table.name}/"), _upload_name(F.col("_path"))))
+        .withColumn("file_name", F.concat(F.lit(f"{table.name}/"), _upload_name(F.col("_path"), table)))
         .withColumn("_shift", lines_before + 1 - F.col("_first"))
         .withColumns(
             {
@@ -153,11 +153,11 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _upload_name(uri: Column) -> Column:
-    """The name of the upload that a file is, or is a part of."""
+def _upload_name(uri: Column, table: Table) -> Column:
+    """The name of the upload that a file is, or is a part of, below its table's folder."""
 
     def decode(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     folder = F.regexp_extract(uri, r"/upload=([^/]+)/[^/]+\z", 1)
-    return F.when(folder != "", decode(decode(folder))).otherwise(decode(F.substring_index(uri, "/", -1)))
+    return decode(F.when(folder != "", decode(folder)).otherwise(F.substring_index(uri, f"/{table.name}/", -1)))

@@ -46,20 +46,18 @@ UNDERPAID_RIDES = Table(
 )
 
 
-def underpaid_rides(rides: DataFrame, payments: DataFrame) -> DataFrame:
-    """The rides for which less than the price was paid between their start and the end of the grace period."""
+def underpaid_rides(rides: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The mentioned rides for which less than the price was paid between their start and the end of the grace period.
+
+    A mention is a payment, or a row without an amount that only asks for its ride to be judged.
+    """
     deadline = F.col("end_time") + F.make_dt_interval(hours=F.lit(GRACE_HOURS))
-    paid = (
-        lookup(payments, rides, ["rental_id"], "inner")
-        .where(F.col("payment_time").between(F.col("start_time"), deadline))
-        .groupBy("rental_id")
-        .agg(F.count("*").alias("payments_in_time"), money_sum("amount").alias("paid_in_time"))
-    )
+    in_time = F.when(F.col("payment_time").between(F.col("start_time"), deadline), F.col("amount"))
     return (
-        rides.join(paid, "rental_id", "left")
-        .withColumns({name: or_zero(name) for name in ("payments_in_time", "paid_in_time")})
+        lookup(mentions.select(*RECEIPTS.columns), rides, ["rental_id"], "inner")
+        .groupBy("rental_id", "user_phone", "total_price")
+        .agg(F.count(in_time).alias("payments_in_time"), or_zero(money_sum(in_time)).alias("paid_in_time"))
         .where(F.col("paid_in_time") < F.col("total_price"))
-        .select(*UNDERPAID_RIDES.columns)
     )
 
 
@@ -69,15 +67,18 @@ def track_underpaid_rides(
     """Keep ``UNDERPAID_RIDES`` current, withdrawing a flag when a late payment settles it."""
 
     def stage_batch(batch: Batch, _batch_no: int) -> list[Load]:
-        writes, known = [], []
-        for table in (CHARGED_RIDES, RECEIPTS):
-            arrived = batch.rows.where(F.col("_side") == table.name).select(*table.columns)
-            earlier = matching(store.read(table, batch.partitions), batch.rows, "rental_id")
-            writes.append(partial(store.stage, table, arrived, partitions=batch.partitions))
-            known.append(union_all([earlier, arrived]))
+        def arrived(side: Table) -> DataFrame:
+            return batch.rows.where(F.col("_side") == side.name).select(*side.columns)
+
+        def earlier(side: Table) -> DataFrame:
+            return matching(store.read(side, batch.partitions), batch.rows, "rental_id")
+
+        rides = union_all([earlier(CHARGED_RIDES), arrived(CHARGED_RIDES)])
+        flags = underpaid_rides(rides, union_all([earlier(RECEIPTS), batch.rows]))
         touched = replace(batch, rows=batch.rows.select("rental_id").distinct())
-        writes.append(partial(stage_upsert, store, UNDERPAID_RIDES, touched, underpaid_rides(*known), ["rental_id"]))
-        return concurrently(store.spark, writes)
+        upsert = partial(stage_upsert, store, UNDERPAID_RIDES, touched, flags, ["rental_id"])
+        appends = (partial(store.stage, side, arrived(side), partitions=batch.partitions) for side in sides)
+        return concurrently(store.spark, [upsert, *appends])
 
     store.create(CHARGED_RIDES, RECEIPTS, UNDERPAID_RIDES)
     sides = {CHARGED_RIDES: rentals.where("end_time IS NOT NULL AND total_price > 0"), RECEIPTS: payments}

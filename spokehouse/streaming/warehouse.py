@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.functions.dates import in_years
 from spokehouse.model.warehouse import DIM_USERS, DIMENSIONS, FACT_RIDES
 from spokehouse.operators.dedupe import first_per_key
 from spokehouse.operators.joins import absent_from
@@ -43,4 +44,4 @@ def feed_ride_facts(
         return [warehouse.stage(FACT_RIDES, facts, partitions=batch.partitions)]
 
     warehouse.create(*DIMENSIONS, FACT_RIDES)
-    return start_job(warehouse, FACT_RIDES, rentals, stage_batch, every)
+    return start_job(warehouse, FACT_RIDES, rentals.where(in_years("start_time", settings.years)), stage_batch, every)

@@ -15,11 +15,11 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session that retries a failed task, in a zone with daylight saving so that any dependence on it shows."""
     session = build_session(
         "spokehouse-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",

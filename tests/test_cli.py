@@ -1,4 +1,6 @@
+import re
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -7,8 +9,9 @@ from spokehouse.model.operational import BIKE_CHANGES, BIKES, PAYMENTS, RENTAL_C
 from spokehouse.plans.star import load_star
 from spokehouse.queries.catalog import all_queries
 from spokehouse.queries.common import ANY_BIKE_TYPE
+from spokehouse.sources.csv_files import read_csv
 from spokehouse.sources.operational import Exports
-from tests.building import NOON, bike, change, rental, rental_change, rows_of, user, write_tables, write_uploads
+from tests.building import NOON, bike, change, frame, rental, rental_change, rows_of, user, write_tables, write_uploads
 from tests.odd_tables import EXPORTED_TABLES
 
 UPLOADS = {
@@ -75,6 +78,16 @@ def test_change_logs_reach_everything_that_follows_them(run, spark, store, tmp_p
     assert run("sql", facts) == [("Late", 2)]
 
 
+def test_exports_hold_only_the_live_rows(run, spark, store, tmp_path):
+    store.create(USERS)
+    for phone in ("1", "2"):
+        store.replace(USERS, frame(spark, USERS, user(phone)))
+    for form in ("parquet", "csv"):
+        assert run("export", f"--{form}", str(tmp_path / form), "--tables", "users") == [("users", 1)]
+    copies = Exports(spark, str(tmp_path / "parquet")).read(USERS), read_csv(spark, USERS, str(tmp_path / "csv/users"))
+    assert [rows_of(copy) for copy in copies] == [[user("2")]] * 2
+
+
 def test_streams_catch_up_with_what_has_landed(run, tmp_path):
     write_tables(tmp_path / "feeds" / "rentals", {RENTALS: [rental(1), rental(2)]})
     assert run("stream", "rider-totals", "--feeds", str(tmp_path / "feeds")) == [("rider_totals", 1)]
@@ -82,7 +95,9 @@ def test_streams_catch_up_with_what_has_landed(run, tmp_path):
     assert logged[:4] == ("bike_types/a.csv", "bike_types", 1, "accepted")
 
 
-def test_the_help_describes_every_query(capsys):
+def test_the_help_and_the_documentation_describe_every_query(capsys):
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert documented == list(all_queries())
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert {line.split()[0] for line in capsys.readouterr().out.splitlines() if line} >= all_queries().keys()

@@ -8,7 +8,7 @@ import pytest
 
 from spokehouse.analytics.estimates import rider_rollup, store_rider_sketches
 from spokehouse.model.operational import RENTALS
-from spokehouse.queries import analyses
+from spokehouse.queries import predictions
 from spokehouse.queries.expected import expected_sql
 from tests.building import frame, rental, rows_of
 from tests.comparing import duckdb_over
@@ -36,7 +36,7 @@ def test_rollup(spark, folder, rides):
         levels = ("quarter_station", quarter, station), ("quarter", quarter, None), ("station", None, station)
         for level in (*levels, ("year", None, None)) if day.year == 2024 else ():
             phones[level].append(phone)
-    found = {row[:3]: row[3:] for row in rows_of(analyses.approx_riders_rollup(spark, folder))}
+    found = {row[:3]: row[3:] for row in rows_of(predictions.approx_riders_rollup(spark, folder))}
     assert found.keys() == phones.keys()
     assert all(rentals == len(phones[level]) for level, (rentals, _) in found.items())
     assert all(is_near(estimate, len(set(phones[level]))) for level, (_, estimate) in found.items())
@@ -54,7 +54,7 @@ def test_rolling_riders(spark, folder, rides):
     for day, _, phone, _ in rides:
         phones[day].append(phone)
     dates = [min(phones) + timedelta(days=n) for n in range((max(phones) - min(phones)).days + 1)]
-    found = rows_of(analyses.approx_rolling_riders(spark, folder))
+    found = rows_of(predictions.approx_rolling_riders(spark, folder))
     assert [row[:2] for row in found] == [(day, len(phones[day])) for day in dates]
     for day, _, *estimates in found:
         for days, estimate in zip((1, 7, 30), estimates, strict=True):
@@ -66,7 +66,7 @@ def test_quantiles_occur_near_their_rank(spark, folder, rides):
     for _, station, _, minutes in rides:
         if minutes is not None:
             lengths[station].append(minutes)
-    found = rows_of(analyses.approx_duration_quantiles(spark, folder))
+    found = rows_of(predictions.approx_duration_quantiles(spark, folder))
     assert [row[:2] for row in found] == sorted((station, len(values)) for station, values in lengths.items())
     for station, count, *quantiles in found:
         ordered = sorted(lengths[station])

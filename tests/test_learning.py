@@ -13,19 +13,19 @@ from spokehouse.learning.repair_cost import predict_costs
 from spokehouse.learning.repair_risk import predict_repairs
 from spokehouse.learning.segments import segment_riders
 from spokehouse.model.operational import BIKES, MAINTENANCE, RENTALS, STATIONS, USERS
-from spokehouse.queries import analyses
-from spokehouse.queries.analyses import CHURN_CUT, DEMAND_CUT, REPAIR_COST_CUT, REPAIR_RISK_CUT
+from spokehouse.queries import predictions
 from spokehouse.queries.common import REPORT_DATE, read
+from spokehouse.queries.predictions import CHURN_CUT, DEMAND_CUT, REPAIR_COST_CUT, REPAIR_RISK_CUT
 from tests.building import bike, frame, job, rental, rows_of, user
 from tests.comparing import assert_matches_sql
 
 HABITS = ["weekend_share", "night_share", "mean_log_minutes"]
 PREDICTIONS = {
-    analyses.rider_churn_model: ("churn_probability", "churn_outcomes", 1),
-    analyses.bike_repair_risk: ("repair_probability", "repair_outcomes", 1),
-    analyses.repair_cost_model: ("predicted_cost", "repair_cost_baseline", 1e8),
-    analyses.station_demand_forecast: ("forecast", "demand_baseline", 1e4),
-    analyses.rider_segments: ("segment", "rider_habits", 2),
+    predictions.rider_churn_model: ("churn_probability", "churn_outcomes", 1),
+    predictions.bike_repair_risk: ("repair_probability", "repair_outcomes", 1),
+    predictions.repair_cost_model: ("predicted_cost", "repair_cost_baseline", 1e8),
+    predictions.station_demand_forecast: ("forecast", "demand_baseline", 1e4),
+    predictions.rider_segments: ("segment", "rider_habits", 2),
 }
 
 
@@ -55,28 +55,28 @@ def test_predictions_are_in_range_and_the_other_columns_exact(request, spark, qu
 
 
 def test_churn_is_predicted_better_than_chance(spark, folder):
-    riders = analyses.rider_churn_model(spark, folder).toPandas()
+    riders = predictions.rider_churn_model(spark, folder).toPandas()
     assert area_under_roc(riders.churned, riders.churn_probability) >= 0.68
 
 
 def test_repairs_are_predicted_better_than_chance(spark, folder):
-    bikes = analyses.bike_repair_risk(spark, folder).toPandas()
+    bikes = predictions.bike_repair_risk(spark, folder).toPandas()
     assert area_under_roc(bikes.needed_repair, bikes.repair_probability) >= 0.65
 
 
 def test_quotes_beat_the_mean_cost(spark, folder):
-    jobs = analyses.repair_cost_model(spark, folder).toPandas().astype(float)
+    jobs = predictions.repair_cost_model(spark, folder).toPandas().astype(float)
     assert (jobs.predicted_cost - jobs.job_cost).abs().mean() <= 0.7 * (jobs.baseline_cost - jobs.job_cost).abs().mean()
 
 
 def test_the_forecast_beats_last_years_mean(spark, folder):
-    days = analyses.station_demand_forecast(spark, folder).toPandas()
+    days = predictions.station_demand_forecast(spark, folder).toPandas()
     error, baseline = (np.sqrt(((days[name] - days.actual_rentals) ** 2).mean()) for name in ("forecast", "baseline"))
     assert error < (0.85 if days.actual_rentals.sum() >= 10_000 else 1) * baseline
 
 
 def test_segments_are_tight(spark, folder):
-    riders = analyses.rider_segments(spark, folder).toPandas()
+    riders = predictions.rider_segments(spark, folder).toPandas()
     points = (riders[HABITS] - riders[HABITS].mean()) / riders[HABITS].std(ddof=0)
     means = points.groupby(riders.segment).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)

@@ -1,11 +1,13 @@
 import gzip
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from spokehouse.errors import LoadRefused
 from spokehouse.model.operational import BIKE_TYPES, FEEDBACKS, MAINTENANCE, RENTALS, UPLOAD_LINES, USER_CHANGES, USERS
@@ -17,6 +19,8 @@ from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.uploads import parse_lines, read_uploads
 from tests.building import frame, job, rental, rows_of, user, write_tables, write_uploads
 
+AWKWARD = '",\\\r\n \t#\x00\ufeffa🚲'
+
 # Deliberately corrupted lines, made up for the test, and the first fault of each.
 JOB_LINES = {
     '1,2,"Quay, north","said ""ok""",1/5/2024,,1.005': None,
@@ -70,8 +74,15 @@ def test_windows_line_ends_a_missing_last_one_and_compression(spark, tmp_path):
     assert records == [(1, "x\ry", None), (2, "z", None), (3, "w", None)]
 
 
+def test_files_in_subfolders_stay_apart_and_must_be_utf8(spark, tmp_path):
+    write_uploads(tmp_path, {"bike_types/may/a.csv": ["Vélo,1"], "bike_types/june/a.csv": []})
+    (tmp_path / "bike_types/june/a.csv").write_bytes("header\nVélo,1\n".encode("latin-1"))
+    records = rows_of(read_uploads(spark, str(tmp_path), BIKE_TYPES).records, "file_name", "problem")
+    assert records == [("bike_types/june/a.csv", "malformed"), ("bike_types/may/a.csv", None)]
+
+
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.none() | st.text('",\\\r\n \t#\x00\ufeffa🚲', max_size=6), min_size=40, max_size=60))
+@given(st.lists(st.none() | st.text(AWKWARD, max_size=6), min_size=40, max_size=60))
 def test_any_text_survives_a_csv_round_trip(spark, texts):
     rows = [(n, n, "007", None, text) for n, text in enumerate(texts)]
     folder = scratch_path(spark, "csv")
@@ -79,6 +90,13 @@ def test_any_text_survives_a_csv_round_trip(spark, texts):
     assert rows_of(read_csv(spark, FEEDBACKS, folder)) == rows
 
 
+def test_every_short_mix_of_awkward_characters_survives_a_csv_round_trip(spark, tmp_path):
+    texts = ("".join(letters) for length in range(4) for letters in product(AWKWARD, repeat=length))
+    rows = [(n, n, text, None, text) for n, text in enumerate(texts)]
+    write_csv(frame(spark, FEEDBACKS, *rows), FEEDBACKS, str(tmp_path / "out"))
+    assert rows_of(read_csv(spark, FEEDBACKS, str(tmp_path / "out"))) == rows
+
+
 def test_times_and_money_survive_a_csv_round_trip(spark, odd_exports, tmp_path):
     rentals = Exports(spark, odd_exports).read(RENTALS)
     write_csv(rentals, RENTALS, str(tmp_path / "out"))
@@ -116,12 +134,13 @@ def test_only_allowed_tables_are_imported(spark, store, odd_exports):
 
 
 @pytest.fixture
-def jdbc(spark, monkeypatch) -> SimpleNamespace:
-    """No database runs here: Spark's reader notes its ``requests`` and gives the prepared ``answers``."""
+def jdbc(monkeypatch) -> SimpleNamespace:
+    """No database runs here: Spark's reader and writer note their ``requests``, and reads get ``answers``."""
     stand_in = SimpleNamespace(requests=[], answers=[])
-    reader = type(spark.read)
-    monkeypatch.setattr(reader, "options", lambda self, **options: stand_in.requests.append(options) or self)
-    monkeypatch.setattr(reader, "load", lambda self: stand_in.answers.pop(0))
+    for side in (DataFrameReader, DataFrameWriter):
+        monkeypatch.setattr(side, "options", lambda self, **options: stand_in.requests.append(options) or self)
+    monkeypatch.setattr(DataFrameReader, "load", lambda self: stand_in.answers.pop(0))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: None)
     return stand_in
 
 
@@ -141,3 +160,9 @@ def test_a_database_may_have_its_own_column_names_and_no_time_of_recording(spark
     jdbc.answers += [small_frame(spark, [(1, 1)], "lo int, hi int"), jobs]
     [row] = rows_of(Database(spark, "jdbc:made-up://db.invalid", names=names).read(MAINTENANCE))
     assert row[:-1] == job(1)[:-1] and row[-1] is not None
+
+
+def test_a_table_is_written_to_a_database_over_a_limited_number_of_connections(spark, jdbc):
+    database = Database(spark, "jdbc:made-up://db.invalid", names={"users": "hire.riders"}, connections=4)
+    database.write(USERS, frame(spark, USERS, user("1")))
+    assert jdbc.requests[0].items() >= {"dbtable": "hire.riders", "numPartitions": 4}.items()

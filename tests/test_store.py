@@ -2,10 +2,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from spokehouse.errors import ConcurrentWrite, LoadRefused
 from spokehouse.model.operational import USERS
-from spokehouse.model.table import INT, MONEY, TEXT, Field, Table
+from spokehouse.model.table import BIGINT, INT, MONEY, TEXT, Field, Table
+from spokehouse.operators.keys import with_sparse_keys
 from spokehouse.plans.dimensions import stage_users
 from spokehouse.session import concurrently
 from spokehouse.sources.files import Folder
@@ -101,6 +104,21 @@ def test_two_loads_cannot_both_issue_the_same_keys(spark, store):
         store.publish(second)
 
 
+def test_tasks_that_die_midway_leave_no_row_or_key_twice(spark, store):
+    def dies_on_first_attempt(number):
+        if number % 5000 == 4999 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped by the test")
+        return number
+
+    table = Table("numbers", (Field("key", BIGINT), Field("number", BIGINT)), generated_key=True)
+    numbers = spark.range(0, 20_000, 1, 4).select(F.udf(dies_on_first_attempt, BIGINT)("id").alias("number"))
+    store.create(table)
+    assert store.append(table, with_sparse_keys(numbers, "key", after=0)) == 20_000
+    keys, stored = zip(*rows_of(store.read(table)), strict=True)
+    assert sorted(stored) == list(range(20_000))
+    assert len(set(keys)) == 20_000 and store.highest_key(table) == max(keys)
+
+
 def test_a_store_opens_at_its_latest_version(store):
     for step in range(18):
         store.publish(marks={"step": step})
