@@ -17,6 +17,10 @@ MONEY_TOTAL = T.DecimalType(20, 2)
 TEXT = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
 
+# A block of rentals is some 30 GB. Even a day of billions of new ids then falls into a handful of partitions.
+IDS_PER_BLOCK = 2**30
+ID_PARTITIONS = 256
+
 
 @dataclass(frozen=True)
 class Field:
@@ -76,6 +80,11 @@ class Table:
         """Columns, other than the key, in which no non-null value may repeat."""
         return [field.name for field in self.fields if field.unique]
 
+    @property
+    def is_partitioned_by_key(self) -> bool:
+        """Whether a key alone tells in which partition its row lies."""
+        return self.partition_by == id_blocks(self.key)
+
     @property
     def upload_fields(self) -> list[Field]:
         return [self[name] for name in self.upload_columns or self.columns]
@@ -92,11 +101,11 @@ class Table:
 
 
 def id_blocks(column: str) -> str:
-    """Partition by runs of consecutive ids, dealt over at most 256 partitions.
+    """Partition by blocks of consecutive ids, dealt in turn over a fixed number of partitions.
 
     Changes cluster on recent ids, so a merge rewrites a few partitions instead of the table.
     """
-    return f"pmod({column} div {1 << 24}, 256)"
+    return f"pmod({column} div {IDS_PER_BLOCK}, {ID_PARTITIONS})"
 
 
 def parents_first(tables: Iterable[Table]) -> list[Table]:

@@ -90,7 +90,7 @@ def remove_repeated_facts(warehouse: Store, fact: Table) -> int:
 
 def _stage_corrected_facts(store: Store, merge: StagedMerge, settings: LoadSettings) -> Load:
     changes = merge.changes.rows
-    before_and_after = matching(store.read(RENTALS), changes, "rental_id"), merge.surviving
+    before_and_after = matching(store.read(RENTALS, merge.changes.partitions), changes, "rental_id"), merge.surviving
     riders = snapshot(union_all(side.select("user_phone") for side in before_and_after).distinct())
     totals = rider_totals(matching(store.preview(merge.rentals), riders, "user_phone"))
     restated = totals.select(F.col("user_phone").alias("source_phone"), F.struct(*RIDER_TOTALS).alias("_new"))

@@ -29,7 +29,6 @@ from spokehouse.operators.joins import absent_from, lookup, matching
 from spokehouse.session import concurrently, for_each
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.operational import Source
 from spokehouse.sources.scratch import Batch, capture, measured_snapshot, scratch_scope
 from spokehouse.sources.store import Load, Store
 from spokehouse.sources.uploads import Uploads, read_uploads
@@ -156,22 +155,23 @@ def screen(uploads: Uploads, stored: DataFrame) -> Pending:
     return Pending(table, union_all([uploads.files, bad]), capture(candidates, table))
 
 
-def judge(pending: Pending, stored: Source) -> Judgement:
+def judge(pending: Pending, store: Store) -> Judgement:
     """Decide each file's outcome against the stored tables."""
-    table, candidates = pending.table, pending.candidates.rows
+    table, candidates, partitions = pending.table, pending.candidates.rows, pending.candidates.partitions
     findings = [pending.files]
     for column in table.unique_columns:
-        clashes = _clashes(candidates, stored.read(table), table.key, column)
+        clashes = _clashes(candidates, store.read(table), table.key, column)
         findings.append(_faults(clashes, NOT_UNIQUE, f"'{column} is taken'"))
     for parent in table.parents:
-        orphans = absent_from(candidates, stored.read(parent), parent.key)
+        parents = store.read(parent, partitions if parent.partition_by == table.partition_by else None)
+        orphans = absent_from(candidates, parents, parent.key)
         findings.append(_faults(orphans, ORPHAN, f"'{parent.key} is not in {parent.name}'"))
     files, (accepted_files, blocked_files) = measured_snapshot(
         union_all(findings).groupBy("file_name").agg(F.max("records").alias("records"), F.min("fault").alias("fault")),
         F.expr(f"struct(count_if(fault IS NULL), count_if({IS_BLOCKED}))"),
     )
     accepted = candidates.join(files.where("fault IS NOT NULL"), "file_name", "left_anti")
-    return Judgement(table, files, accepted, pending.candidates.partitions, accepted_files, blocked_files)
+    return Judgement(table, files, accepted, partitions, accepted_files, blocked_files)
 
 
 def stage_judgement(
@@ -207,7 +207,8 @@ def _prepare(store: Store, folder: str, tables: Iterable[Table]) -> list[Table]:
 
 
 def _read_pending(store: Store, folder: str, table: Table) -> Pending:
-    return screen(read_uploads(store.spark, folder, table), store.read(table))
+    uploads = read_uploads(store.spark, folder, table)
+    return screen(uploads, store.read(table, uploads.key_partitions))
 
 
 def _still_blocked(before: Pending, judgement: Judgement, added: DataFrame) -> Pending:

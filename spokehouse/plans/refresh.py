@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -80,6 +80,8 @@ def _load_remaining(warehouse: Store, run: dict, on_stored: Callable[[Table], No
     inputs = {table: SourceSnapshot(warehouse).read(table) for table in SOURCE_TABLES}
     if not run["added"]:
         _validate(inputs, warehouse, settings)
+    # Bike types have been checked before anything was written, so the bike load need not do it again.
+    settings = replace(settings, allow_unknown_types=True)
     remaining = [table for table in WAREHOUSE_TABLES if table.name not in run["added"]]
     for load in staged_loads(warehouse, inputs, settings, run["run_no"], remaining):
         run = run | {"added": run["added"] | {load.table.name: load.rows}}

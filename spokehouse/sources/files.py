@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._at("")).getLength()
+
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 

@@ -12,24 +12,22 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokehouse.errors import ConcurrentWrite, LoadRefused, MissingTable
-from spokehouse.functions.rules import assigned_sql, broken_rule_sql
+from spokehouse.errors import ConcurrentWrite, MissingTable
 from spokehouse.model.table import Field, Table
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import empty_frame
+from spokehouse.sources.writing import PARTITION, rebalanced, write_table
 
 LISTINGS = "_published"
-PARTITION = "part"
-# A task writes one file for each partition that it holds rows of. Beyond this many, rows are grouped first.
-MAX_FILES_PER_TASK = 8
+MAX_FOLDERS_PER_PARTITION = 30
 
 
 @dataclass(frozen=True)
@@ -133,25 +131,10 @@ class Store:
         field and the load is refused if any is missing, too long, too large or outside its allowed range.
         Where the caller knows the ``partitions`` that the rows fall into, naming them makes the write cheaper.
         """
-        # Newly generated keys must not cross a shuffle, where a repeated task could hand them out differently.
-        if len(partitions or ()) > MAX_FILES_PER_TASK and not table.generated_key:
-            rows = _rebalanced(rows, table)
         name, next_key = f"{table.name}/load-{uuid.uuid4().hex}", self.highest_key(table) + 1
-        audit = Observation()
-        audited = _conform(rows, table, checked).observe(
-            audit,
-            F.expr("count(*) AS rows"),
-            F.expr("count(_broken) AS broken_rows"),
-            F.expr("min(_broken) AS example"),
-            F.expr(f"coalesce(max({table.key if table.generated_key else 0}), 0) AS highest_key"),
-        )
-        _write(audited.drop("_broken"), table, f"{self.location}/{name}", partitions)
-
-        found = audit.get
-        if found["broken_rows"]:
-            raise LoadRefused(f"{table.name}: {found['broken_rows']} rows break a rule, such as {found['example']}")
-        added = self._written_folders(name) if found["rows"] else {}
-        return Load(table, added, frozenset(replacing), found["rows"], range(next_key, found["highest_key"] + 1))
+        written = write_table(rows, table, f"{self.location}/{name}", checked, partitions)
+        added = self._written_folders(name) if written.rows else {}
+        return Load(table, added, frozenset(replacing), written.rows, range(next_key, written.highest_key + 1))
 
     def stage_rewrite(self, table: Table, rows: DataFrame, partitions: Collection[int] | None) -> Load:
         """Stage rows in place of all that ``read`` gives for the partitions. They are carried over unchecked."""
@@ -187,7 +170,23 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have built into few, evenly sized files."""
-        self.replace(table, _rebalanced(self.read(table), table), checked=False)
+        self.replace(table, rebalanced(self.read(table), table), checked=False)
+
+    def merge_small_folders(self, table: Table) -> None:
+        """Keep frequent appends from spreading a partition over ever more folders.
+
+        A folder that is larger than all smaller ones together stays as it is, so a row is only rewritten when
+        its folder at least doubles.
+        """
+        by_partition = defaultdict(list)
+        for path, partition in self.folders(table).items():
+            by_partition[partition].append(path)
+        for paths in by_partition.values():
+            if len(paths) > MAX_FOLDERS_PER_PARTITION:
+                sizes = {path: Folder(self.spark, path).size() for path in paths}
+                while 2 * max(sizes.values(), default=0) > sum(sizes.values()):
+                    del sizes[max(sizes, key=sizes.get)]
+                self.publish(self.stage(table, rebalanced(self._scan(table, sizes), table), sizes, checked=False))
 
     def retired_folders(self, table: Table) -> list[str]:
         """The table's folders that were replaced, or were staged and never published."""
@@ -246,36 +245,3 @@ def _enter(load: Load, entry: dict) -> None:
 
 def _listing_name(version: int) -> str:
     return f"{LISTINGS}/{version:012d}.json"
-
-
-def _write(rows: DataFrame, table: Table, path: str, partitions: Collection[int] | None) -> None:
-    """Write one subfolder per partition. Rows of a single known partition are spared the sort that this takes."""
-    if not table.partition_by:
-        rows.write.parquet(path)
-    elif len(partitions or ()) == 1:
-        rows.write.parquet(f"{path}/{PARTITION}={min(partitions)}")
-    else:
-        rows.withColumn(PARTITION, F.expr(table.partition_by)).write.partitionBy(PARTITION).parquet(path)
-
-
-def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:
-    """Shuffle rows into tasks of even size, keeping each of the table's partitions in as few as possible."""
-    if not table.partition_by:
-        return rows.hint("rebalance")
-    return rows.withColumn(PARTITION, F.expr(table.partition_by)).hint("rebalance", PARTITION)
-
-
-def _conform(rows: DataFrame, table: Table, checked: bool) -> DataFrame:
-    """The table's columns in its types, and in ``_broken`` the first rule that each row breaks."""
-    offered_types = {column.name: column.dataType for column in rows.schema}
-    values, problems = [], ["CAST(NULL AS STRING)"]
-    for column in table.fields:
-        type_name = column.type.simpleString()
-        offered = f"`{column.name}`" if column.name in offered_types else f"CAST(NULL AS {type_name})"
-        if checked:
-            value = assigned_sql(offered, offered_types.get(column.name, column.type), column)
-            problems.append(f"'{column.name}: ' || {broken_rule_sql(offered, value, column)}")
-        else:
-            value = f"CAST({offered} AS {type_name})"
-        values.append(f"{value} AS `{column.name}`")
-    return rows.selectExpr(*values, f"coalesce({', '.join(problems)}) AS _broken")

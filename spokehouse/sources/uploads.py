@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.csv_text import problem_sql, split_fields_sql, unquoted_sql, value_sql, well_formed_sql
 from spokehouse.model.table import Table
 from spokehouse.session import for_each
-from spokehouse.sources.scratch import snapshot
+from spokehouse.sources.scratch import capture, snapshot
 
 MALFORMED = "malformed"
 HEADER_LINE = 1
@@ -29,13 +29,15 @@ class Uploads:
     ``files`` has each ``file_name`` and its number of ``records``, which may be 0. ``records`` has every line but
     the headers: ``file_name``, ``line_no``, the typed columns, ``problem``, which is the line's first fault or
     null, and ``file_is_sound``, which tells whether its whole file is free of such faults. ``keys`` has every
-    line's key without any join, so that Spark knows how large it is.
+    line's key without any join, so that Spark knows how large it is. Stored rows with those keys can only lie in
+    ``key_partitions``, where None stands for all.
     """
 
     table: Table
     files: DataFrame
     records: DataFrame
     keys: DataFrame
+    key_partitions: list[int] | None
 
 
 def lines_of(lines: DataFrame, table: Table) -> DataFrame:
@@ -87,17 +89,22 @@ def parse_uploads(text: DataFrame, table: Table, spark: SparkSession | None = No
     A large file is read in splits by many tasks. Each line gets its position within its split, and the line
     counts of the splits before it give the rest. The snapshot fixes the positions before anything uses them.
     """
-    parsed = snapshot(parse_lines(text.withColumn("_position", F.monotonically_increasing_id()), table), spark)
-    splits = snapshot(_describe_splits(parsed, table))
-    records = parsed.join(splits, ["_path", "_split"]).selectExpr(
+    parsed = capture(parse_lines(text.withColumn("_position", F.monotonically_increasing_id()), table), table, spark)
+    splits = snapshot(_describe_splits(parsed.rows, table))
+    records = parsed.rows.join(splits, ["_path", "_split"]).selectExpr(
         "file_name",
         "_position + _shift AS line_no",
         *(field.name for field in table.upload_fields),
         "problem",
         "file_is_sound",
     )
-    files = splits.where(f"_first + _shift = {HEADER_LINE}").select("file_name", "records")
-    return Uploads(table, files, records.where(f"line_no > {HEADER_LINE}"), parsed.select(table.key))
+    return Uploads(
+        table,
+        files=splits.where(f"_first + _shift = {HEADER_LINE}").select("file_name", "records"),
+        records=records.where(f"line_no > {HEADER_LINE}"),
+        keys=parsed.rows.select(table.key),
+        key_partitions=parsed.partitions if table.is_partitioned_by_key else None,
+    )
 
 
 def unpack_uploads(lines: DataFrame, folder: str, tables: Iterable[Table]) -> None:

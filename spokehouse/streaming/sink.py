@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def start_job(
     store: Store,
     output: Table,
     stream: DataFrame,
-    stage_batch: Callable[[T, int], Iterable[Load]],
+    stage_batch: Callable[[T, int], Sequence[Load]],
     every: str | None = None,
     take: Callable[[DataFrame, Table, SparkSession], T] = capture,
 ) -> StreamingQuery:
@@ -42,7 +42,10 @@ def start_job(
         with scratch_scope(store.spark):
             batch = take(rows, output, store.spark)
             if batch_no > store.mark(progress, -1):
-                store.publish(*stage_batch(batch, batch_no), marks={progress: batch_no})
+                loads = stage_batch(batch, batch_no)
+                store.publish(*loads, marks={progress: batch_no})
+                for load in loads:
+                    store.merge_small_folders(load.table)
 
     return (
         stream.writeStream.outputMode("update")

@@ -20,7 +20,11 @@ from spokehouse.streaming.sink import start_job
 @cache
 def origins_of(table: Table) -> Table:
     """The table that records the file and line from which the stream took each row of ``table``."""
-    return Table(f"{table.name}_origins", (table[table.key], Field("file_name", TEXT), Field("line_no", BIGINT)))
+    return Table(
+        f"{table.name}_origins",
+        (table[table.key], Field("file_name", TEXT), Field("line_no", BIGINT)),
+        partition_by=table.partition_by if table.is_partitioned_by_key else None,
+    )
 
 
 def ingest_continuously(store: Store, folder: str, table: Table, every: str | None = None) -> StreamingQuery:
@@ -36,12 +40,12 @@ def ingest_continuously(store: Store, folder: str, table: Table, every: str | No
 
     def stage_batch(uploads: Uploads, _batch_no: int) -> list[Load]:
         def not_streamed(rows: DataFrame) -> DataFrame:
-            return absent_from(rows, store.read(origins), key, within=uploads.keys)
+            return absent_from(rows, store.read(origins, uploads.key_partitions), key, within=uploads.keys)
 
-        stored_beforehand = not_streamed(matching(store.read(table), uploads.keys, key))
+        stored_beforehand = not_streamed(matching(store.read(table, uploads.key_partitions), uploads.keys, key))
         judgement = judge(screen(uploads, stored_beforehand), store)
         judgement = replace(judgement, accepted=not_streamed(judgement.accepted))
-        stage_origins = partial(store.stage, origins, judgement.winners("line_no"))
+        stage_origins = partial(store.stage, origins, judgement.winners("line_no"), partitions=uploads.key_partitions)
         loads, origin_load = concurrently(store.spark, [partial(stage_judgement, store, judgement), stage_origins])
         return [*loads, origin_load]
 

@@ -33,7 +33,7 @@ STORED_KEYS = {
     BIKE_TYPES: ["Trail Hardtail", "trail hardtail", 'Compact 20"', "Vélo, couché", ""],
     BIKES: [-1, 0, 2**63 - 1, *range(1, 9)],
     STATIONS: ["Velmorra Central Quay", "Gate", "gate", "Gate ", "", 'The "Old" Wharf', "Причал", "🚲", "￮"],
-    RENTALS: [-(2**63), 2**40, *range(400)],
+    RENTALS: [-(2**63), 2**33, *range(400)],
     MAINTENANCE: list(range(90)),
     PAYMENTS: list(range(500)),
     FEEDBACKS: list(range(150)),

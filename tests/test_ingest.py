@@ -3,14 +3,14 @@ from itertools import count
 
 import pytest
 
-from spokehouse.model.operational import BIKE_TYPES, BIKES, OPERATIONAL_TABLES, RENTALS, STATIONS, USERS
-from spokehouse.model.table import Table
+from spokehouse.model.operational import BIKE_TYPES, BIKES, OPERATIONAL_TABLES, PAYMENTS, RENTALS, STATIONS, USERS
+from spokehouse.model.table import IDS_PER_BLOCK, Table
 from spokehouse.plans.ingest import UPLOAD_LOG, ingest_uploads
 from spokehouse.queries.common import store_holding, upload_folder
 from spokehouse.queries.expected import expected_sql
 from spokehouse.queries.ingest import CHILDREN_FIRST, upload_retry_passes
 from spokehouse.sources.store import Store
-from tests.building import frame, rows_of, user, write_uploads
+from tests.building import NOON, frame, rental, rows_of, user, write_uploads
 from tests.comparing import assert_matches_sql, duckdb_over
 from tests.failing import stopping_at
 
@@ -70,6 +70,20 @@ def test_only_a_candidate_needs_its_parent(store, tmp_path):
     assert rows_of(store.read(BIKES)) == [(1, "City", "Mk1", "available")]
 
 
+def test_stored_keys_and_parents_are_found_in_whichever_partition_they_lie(spark, store, tmp_path):
+    far = IDS_PER_BLOCK
+    store.create(RENTALS, PAYMENTS)
+    store.append(RENTALS, frame(spark, RENTALS, rental(1), rental(far)))
+    store.append(PAYMENTS, frame(spark, PAYMENTS, (7, 1, 5, NOON, "card")))
+    files = {
+        "rentals/a.csv": [f"{far},1,1,Quay,2024-04-05 12:00:00,,"],
+        "payments/a.csv": [f"{payment_id},{far},5,2024-04-05 12:00:00,cash" for payment_id in (7, 8)],
+    }
+    log = ingest_uploads(store, write_uploads(tmp_path / "uploads", files))
+    assert rows_of(log, "outcome", "rows_added") == [("accepted", 0), ("accepted", 1)]
+    assert rows_of(store.read(PAYMENTS), "payment_id", "rental_id") == [(7, 1), (8, far)]
+
+
 def test_a_missing_upload_folder_is_an_error(store, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_uploads(store, str(tmp_path / "mistyped"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.model.operational import BIKE_TYPES, BIKES, FEEDBACKS, OPERATIONAL_TABLES, RENTALS, USERS
+from spokehouse.model.table import IDS_PER_BLOCK
 from spokehouse.operators.cascade import cascade_delete
 from spokehouse.operators.diff import diff_snapshots
 from spokehouse.operators.graph import connected_components, page_rank
@@ -112,8 +113,8 @@ def test_a_stopped_cascade_changes_nothing_and_a_rerun_finishes_it(spark, odd_ex
 
 def test_a_cascade_rewrites_only_the_partitions_that_lose_rows(spark, store):
     store.create(RENTALS)
-    store.append(RENTALS, frame(spark, RENTALS, rental(1), rental(2, price=None), rental(2**24, price="1.00")))
+    store.append(RENTALS, frame(spark, RENTALS, rental(1), rental(2, price=None), rental(IDS_PER_BLOCK, price="1.00")))
     untouched = store.folders(RENTALS, [1])
     cascade_delete(store, [RENTALS], {RENTALS: F.col("total_price") > 2})
-    assert rows_of(store.read(RENTALS), "rental_id") == [(2,), (2**24,)]
+    assert rows_of(store.read(RENTALS), "rental_id") == [(2,), (IDS_PER_BLOCK,)]
     assert store.folders(RENTALS, [1]) == untouched

@@ -131,6 +131,17 @@ def test_a_load_over_many_partitions_writes_one_file_for_each(spark, store):
     assert load.rows == 1000 and len(store.staged_rows(load).inputFiles()) == 20
 
 
+def test_small_folders_are_merged_and_a_large_one_is_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.store.MAX_FOLDERS_PER_PARTITION", 3)
+    store.append(SCORES, spark.range(20_000).selectExpr("1 AS score", "id AS prize"))
+    [large] = store.folders(SCORES)
+    for score, folders in ((2, 2), (3, 3), (4, 2)):
+        store.append(SCORES, frame(spark, SCORES, (score, None)))
+        store.merge_small_folders(SCORES)
+        assert len(store.folders(SCORES)) == folders and large in store.folders(SCORES)
+    assert rows_of(store.read(SCORES).groupBy("score").count()) == [(1, 20_000), (2, 1), (3, 1), (4, 1)]
+
+
 def test_adopted_files_are_read_in_place_and_survive_a_rewrite(spark, store, tmp_path):
     path = Path(write_tables(tmp_path / "given files", {NOTES: [(2023, "a"), (2024, "b")]}), "notes.parquet")
     content = path.read_bytes()
