@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import each_date, in_period
@@ -87,35 +87,30 @@ def peak_load(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def bike_moves(rentals: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per two consecutive rentals of a bike that both begin at known stations."""
+def bike_moves(rentals: DataFrame, stations: DataFrame, *figures: Column) -> DataFrame:
+    """Aggregate the moves between each two known stations. A move links two consecutive rentals of a bike."""
     starts = rentals.select("bike_serial_number", "start_time", "rental_id", F.col(STATION).alias("to_station"))
     moves = scan_ordered(
         starts, ["bike_serial_number"], ["start_time", "rental_id"], from_station=last_before(F.col("to_station"))
     )
-    for end in ("from_station", "to_station"):
-        moves = moves.join(stations.select(F.col(STATION).alias(end)), end, "left_semi")
-    return moves.select("from_station", "to_station", "bike_serial_number")
+    pairs = moves.groupBy("from_station", "to_station").agg(*figures)
+    # Inner joins stay after the aggregate, where they see few rows. Semi joins would be moved ahead of it.
+    for end in ("to_station", "from_station"):
+        pairs = pairs.join(stations.select(F.col(STATION).alias(end)), end)
+    return pairs
 
 
 def move_matrix(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     """Moves and distinct bikes between each two stations, and each pair's share of the moves from its origin."""
-    return (
-        bike_moves(rentals, stations)
-        .groupBy("from_station", "to_station")
-        .agg(F.count("*").alias("moves"), F.count_distinct("bike_serial_number").alias("bikes"))
-        .withColumn("share", ratio(F.col("moves"), F.sum("moves").over(Window.partitionBy("from_station"))))
-    )
+    figures = F.count("*").alias("moves"), F.count_distinct("bike_serial_number").alias("bikes")
+    share = ratio(F.col("moves"), F.sum("moves").over(Window.partitionBy("from_station")))
+    return bike_moves(rentals, stations, *figures).withColumn("share", share)
 
 
 def flow_rank(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     """Where bikes end up in the long run: each station's PageRank over the moves between different stations."""
-    edges = snapshot(
-        bike_moves(rentals, stations)
-        .where(F.col("from_station") != F.col("to_station"))
-        .groupBy(F.col("from_station").alias("source"), F.col("to_station").alias("node"))
-        .agg(F.count("*").alias("weight"))
-    )
+    moves = bike_moves(rentals, stations, F.count("*")).toDF("source", "node", "weight")
+    edges = snapshot(moves.where(F.col("source") != F.col("node")))
     ranked = page_rank(stations.select(F.col(STATION).alias("node")), edges)
     for end, name in (("node", "moves_in"), ("source", "moves_out")):
         ranked = ranked.join(edges.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(name)), "node", "left")

@@ -17,7 +17,7 @@ from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.warehouse import RENTABLE_STATUSES, REPORT_YEAR
 from spokehouse.plans.facts import MatchRule
 from spokehouse.queries.catalog import all_queries, describe_queries
-from spokehouse.session import build_session
+from spokehouse.session import build_session, sized_for_machine
 
 PREVIEW_ROWS = 50
 
@@ -25,15 +25,17 @@ PREVIEW_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and write or preview the table that it gives. Returns the exit code."""
     args = build_parser().parse_args(argv)
-    try:
-        result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (LoadRefused, ConcurrentWrite, MissingTable, FileNotFoundError) as problem:
-        print(f"spokehouse: {problem}", file=sys.stderr)
-        return 1
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(PREVIEW_ROWS, truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    with sized_for_machine(spark):
+        try:
+            result = args.action(spark, args)
+        except (LoadRefused, ConcurrentWrite, MissingTable, FileNotFoundError) as problem:
+            print(f"spokehouse: {problem}", file=sys.stderr)
+            return 1
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(PREVIEW_ROWS, truncate=False)
     return 0
 
 
@@ -56,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.snapshot, _store, _source)
     command(commands.refresh, _store, _source, _load)
     command(commands.run, _store, _uploads, _year)
-    command(commands.payments, _store, _source)
+    command(commands.payments, _store, _source, _weekend)
 
     command(commands.backfill, _store, _source, _load)
     command(commands.merge, _store, _exports, _load).add_argument("target", choices=commands.MERGES)
@@ -66,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     deleting.add_argument("--where", required=True, help="SQL condition on the table's rows")
     command(commands.compact, _store).add_argument("table", help="any table of the store")
 
-    streaming = command(commands.stream, _store, _interval)
+    streaming = command(commands.stream, _store, _interval, _load)
     streaming.add_argument("job", choices=commands.STREAMS)
     streaming.add_argument("--feeds", required=True, help="folder with one subfolder of Parquet files per table")
     command(commands.watch, _store, _uploads, _interval).add_argument("table", choices=commands.WATCHABLE)
@@ -118,12 +120,17 @@ def _target(parser: argparse.ArgumentParser) -> None:
     target.add_argument("--jdbc", type=Path, help="JSON file that describes the database which gets the tables")
 
 
+def _weekend(parser: argparse.ArgumentParser) -> None:
+    meaning = "the days that new calendar rows mark as the weekend (default: Friday Saturday)"
+    parser.add_argument("--weekend", nargs="+", choices=DAY_NAMES, default=FRIDAY_SATURDAY, metavar="DAY", help=meaning)
+
+
 def _load(parser: argparse.ArgumentParser) -> None:
+    _weekend(parser)
     load = parser.add_argument_group("what the facts take in")
     load.add_argument("--years", type=int, nargs="+", default=[REPORT_YEAR], help="default: %(default)s")
     load.add_argument("--statuses", nargs="+", default=RENTABLE_STATUSES, help="bike statuses whose rentals count")
     load.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    load.add_argument("--weekend", nargs="+", choices=DAY_NAMES, default=FRIDAY_SATURDAY, metavar="DAY")
     load.add_argument(
         "--match-rule",
         type=MatchRule,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from argparse import Namespace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,13 +88,13 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create, ingest, refresh and report in one go."""
-    return load_and_report(spark, args.uploads, args.store, args.year)
+    return load_and_report(spark, args.uploads, args.store, args.year).orderBy("quarter", "station_name")
 
 
 def payments(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new payments to the payment fact, from which takings are reported."""
     store = Store(spark, args.store)
-    load_payment_facts(store, *map(_source(args, store).read, (PAYMENTS, RENTALS)))
+    load_payment_facts(store, *map(_source(args, store).read, (PAYMENTS, RENTALS)), args.weekend)
     return _contents(store)
 
 
@@ -147,6 +148,8 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job over the Parquet files that land in its feeds, from where it last stopped."""
     store = Store(spark, args.store)
     start, seeds, followed = STREAMS[args.job]
+    if start is feed_ride_facts:
+        start = partial(start, settings=_settings(args))
     feeds = (read_feed(spark, f"{args.feeds}/{table.name}", table) for table in followed)
     start(store, *map(store.read, seeds), *feeds, every=args.every).awaitTermination()
     return _contents(store)

@@ -2,7 +2,7 @@
 
 
 class LoadRefused(Exception):
-    """The offered rows break a declared rule. No table was changed."""
+    """The offered rows break a declared rule. None of them was stored."""
 
 
 class ConcurrentWrite(Exception):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -14,10 +15,16 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from the skew handling.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # There is a sketch per station and quarter, or per day. Spark would sort its input beyond 128 of them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams keep one state row per rider, bike or rental, which must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +42,24 @@ def build_session(app_name: str = "spokehouse", settings: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a local session for which nobody has chosen otherwise shuffles into one partition per core."""
+    if not is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at the same time and return their results in order.
 

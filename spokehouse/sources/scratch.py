@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.model.table import Table
+from spokehouse.session import is_local
 from spokehouse.sources.files import TemporaryFolder
 
 _application_folders: dict[str, str] = {}
@@ -41,7 +42,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
     return context.getCheckpointDir()

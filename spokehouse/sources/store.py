@@ -7,14 +7,11 @@ the live folders of every table. A job that stops at any point leaves the previo
 
 from __future__ import annotations
 
-import copy
-import json
 import threading
 import uuid
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +21,9 @@ from spokehouse.errors import ConcurrentWrite, MissingTable
 from spokehouse.model.table import Field, Table
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import empty_frame
+from spokehouse.sources.listing import Entry, read_latest, write_next
 from spokehouse.sources.writing import PARTITION, rebalanced, write_table
 
-LISTINGS = "_published"
 MAX_FOLDERS_PER_PARTITION = 30
 
 
@@ -56,14 +53,14 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, location)
         self._lock = threading.Lock()
-        self._listing = self._read_latest_listing()
+        self._listing = read_latest(self._root)
 
     @property
     def location(self) -> str:
         return self._root.path
 
     def exists(self, table: Table) -> bool:
-        return table.name in self._listing["tables"]
+        return table.name in self._listing.tables
 
     def tables(self) -> list[Table]:
         """The columns and partitioning of every table as it was created, without its rules."""
@@ -71,20 +68,20 @@ class Store:
         def fields(schema: str) -> tuple[Field, ...]:
             return tuple(Field(each.name, each.dataType, required=False) for each in StructType.fromDDL(schema))
 
-        entries = self._listing["tables"].items()
-        return [Table(name, fields(entry["schema"]), partition_by=entry["partition_by"]) for name, entry in entries]
+        entries = self._listing.tables.items()
+        return [Table(name, fields(entry.schema), partition_by=entry.partition_by) for name, entry in entries]
 
     def highest_key(self, table: Table) -> int:
         """The highest key ever generated for the table, whether or not its row still exists."""
-        return self._entry(table)["highest_key"]
+        return self._entry(table).highest_key
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The progress note that a job published together with its rows."""
-        return self._listing["marks"].get(name, default)
+        return self._listing.marks.get(name, default)
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> dict[str, int | None]:
         """The live folders that may hold rows of the given partitions, by default all."""
-        live = self._entry(table)["folders"]
+        live = self._entry(table).folders
         return {path: part for path, part in live.items() if partitions is None or part is None or part in partitions}
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
@@ -110,11 +107,8 @@ class Store:
         with self._lock:
             absent = [table for table in tables if not self.exists(table)]
             if absent:
-                listing = copy.deepcopy(self._listing)
-                for table in absent:
-                    layout = {"schema": table.schema.simpleString(), "partition_by": table.partition_by}
-                    listing["tables"][table.name] = layout | {"folders": {}, "highest_key": 0}
-                self._write_listing(listing)
+                entries = {table.name: Entry(table.schema.simpleString(), table.partition_by) for table in absent}
+                self._listing = write_next(self._root, self._listing, entries, marks={})
         return absent
 
     def stage(
@@ -145,11 +139,10 @@ class Store:
         if not marks and not any(load.added or load.replaced for load in loads):
             return
         with self._lock:
-            listing = copy.deepcopy(self._listing)
+            entries = dict(self._listing.tables)
             for load in loads:
-                _enter(load, listing["tables"][load.table.name])
-            listing["marks"].update(marks or {})
-            self._write_listing(listing)
+                entries[load.table.name] = _with_load(entries[load.table.name], load)
+            self._listing = write_next(self._root, self._listing, entries, marks or {})
 
     def append(self, table: Table, rows: DataFrame, checked: bool = True) -> int:
         """Add rows to a table and return their number."""
@@ -190,14 +183,17 @@ class Store:
 
     def retired_folders(self, table: Table) -> list[str]:
         """The table's folders that were replaced, or were staged and never published."""
-        live = {path for entry in self._listing["tables"].values() for path in entry["folders"]}
+        live = {path for entry in self._listing.tables.values() for path in entry.folders}
         loads = [self._written_folders(f"{table.name}/{name}") for name in self._root.names(table.name)]
         return [path for folders in loads for path in folders if path not in live]
 
-    def _entry(self, table: Table) -> dict:
+    def _entry(self, table: Table) -> Entry:
         if not self.exists(table):
             raise MissingTable(table.name, self.location)
-        return self._listing["tables"][table.name]
+        entry = self._listing.tables[table.name]
+        if entry.partition_by != table.partition_by:
+            raise ValueError(f"{table.name} is stored in partitions of {entry.partition_by}, not {table.partition_by}")
+        return entry
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -210,38 +206,13 @@ class Store:
         parts = {f"{path}/{PARTITION}={value}": int(value) if value[-1].isdigit() else None for value in values}
         return parts or {path: None}
 
-    def _read_latest_listing(self) -> dict:
-        """Versions count up without gaps, so a binary search finds the latest without listing them all."""
 
-        def is_unused(version: int) -> bool:
-            return not self._root.exists(_listing_name(version))
-
-        bound = 1
-        while not is_unused(bound):
-            bound *= 2
-        if latest := bisect_left(range(1, bound), True, key=is_unused):
-            return json.loads(self._root.read_text(_listing_name(latest)))
-        return {"version": 0, "tables": {}, "marks": {}}
-
-    def _write_listing(self, listing: dict) -> None:
-        listing["version"] += 1
-        self._root.make(LISTINGS)
-        if not self._root.write_new(_listing_name(listing["version"]), json.dumps(listing, indent=1)):
-            raise ConcurrentWrite(f"another job has written to {self.location}; open it again and repeat the load")
-        self._listing = listing
-
-
-def _enter(load: Load, entry: dict) -> None:
-    """Record a load in its table's entry, unless another load has got in its way since it was staged."""
-    if not entry["folders"].keys() >= set(load.replaced):
+def _with_load(entry: Entry, load: Load) -> Entry:
+    """A table's entry after a load, unless another load has got in its way since it was staged."""
+    if not entry.folders.keys() >= set(load.replaced):
         raise ConcurrentWrite(f"{load.table.name} was rewritten after this load read it")
-    if load.new_keys:
-        if load.new_keys[0] <= entry["highest_key"]:
-            raise ConcurrentWrite(f"another load has issued the same keys of {load.table.name}")
-        entry["highest_key"] = load.new_keys[-1]
-    kept = {path: part for path, part in entry["folders"].items() if path not in load.replaced}
-    entry["folders"] = kept | dict(load.added)
-
-
-def _listing_name(version: int) -> str:
-    return f"{LISTINGS}/{version:012d}.json"
+    if load.new_keys and load.new_keys[0] <= entry.highest_key:
+        raise ConcurrentWrite(f"another load has issued the same keys of {load.table.name}")
+    kept = {path: part for path, part in entry.folders.items() if path not in load.replaced}
+    highest_key = load.new_keys[-1] if load.new_keys else entry.highest_key
+    return replace(entry, folders=kept | dict(load.added), highest_key=highest_key)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.model.table import BIGINT, Field, Table
 from spokehouse.operators.dedupe import last_per_key
+from spokehouse.session import sized_for_machine
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.scratch import capture, scratch_scope
 from spokehouse.sources.store import Load, Store
@@ -47,13 +48,15 @@ def start_job(
                 for load in loads:
                     store.merge_small_folders(load.table)
 
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.location}/_streams/{output.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write)
-        .start()
     )
+    # Every partition of a stream's state writes files in every batch, and adaptive execution never merges them.
+    with sized_for_machine(stream.sparkSession):
+        return writer.start()
 
 
 def stage_updates(store: Store, table: Table, updates: DataFrame, batch_no: int) -> Load:

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import count
 
 import pytest
@@ -74,7 +75,7 @@ def test_stored_keys_and_parents_are_found_in_whichever_partition_they_lie(spark
     far = IDS_PER_BLOCK
     store.create(RENTALS, PAYMENTS)
     store.append(RENTALS, frame(spark, RENTALS, rental(1), rental(far)))
-    store.append(PAYMENTS, frame(spark, PAYMENTS, (7, 1, 5, NOON, "card")))
+    store.append(PAYMENTS, frame(spark, PAYMENTS, (7, 1, Decimal(5), NOON, "card")))
     files = {
         "rentals/a.csv": [f"{far},1,1,Quay,2024-04-05 12:00:00,,"],
         "payments/a.csv": [f"{payment_id},{far},5,2024-04-05 12:00:00,cash" for payment_id in (7, 8)],

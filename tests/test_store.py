@@ -1,3 +1,5 @@
+import shutil
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -125,6 +127,18 @@ def test_a_store_opens_at_its_latest_version(store):
         assert reopened(store).mark("step") == step
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, store, tmp_path):
+    store.append(NOTES, frame(spark, NOTES, (2024, "a")))
+    copy = Store(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "restored")))
+    assert rows_of(copy.read(NOTES)) == [(2024, "a")]
+    assert all(path.startswith(copy.location) for path in copy.folders(NOTES))
+
+
+def test_a_table_cannot_be_read_under_another_partitioning(store):
+    with pytest.raises(ValueError, match="partitions of year"):
+        store.read(replace(NOTES, partition_by="year div 10"), [202])
+
+
 def test_a_load_over_many_partitions_writes_one_file_for_each(spark, store):
     scattered = spark.range(0, 1000, 1, 8).selectExpr("id % 20 AS year", "'a' AS note")
     load = store.stage(NOTES, scattered, partitions=range(20))
