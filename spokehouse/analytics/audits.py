@@ -16,7 +16,8 @@ from spokehouse.model.table import MONEY_TOTAL
 from spokehouse.model.warehouse import RENTABLE_STATUSES
 from spokehouse.operators.dedupe import latest_changes
 from spokehouse.operators.diff import diff_snapshots
-from spokehouse.operators.joins import with_membership
+from spokehouse.operators.hot_keys import HotKeys
+from spokehouse.operators.joins import known_in, lookup, with_membership
 from spokehouse.sources.frames import union_all
 
 
@@ -39,15 +40,18 @@ def load_reconciliation(
         return F.when(F.least(*known), "loaded").otherwise("loaded_null_key")
 
     ride_in_year, job_in_year = in_year("start_time", year), in_year("date_start", year)
-    rides = rentals.where(ride_in_year).join(bikes, "bike_serial_number", "left")
-    rides = with_membership(with_membership(rides, stations, "station_name", "_station"), users, "user_phone", "_user")
+    rides, hot = rentals.where(ride_in_year), HotKeys(rentals, "rental_id")
+    rides = with_membership(rides, stations, "station_name", "_station", hot)
+    rides = with_membership(rides, users, "user_phone", "_user", hot)
+    rides = lookup(rides, bikes.select("bike_serial_number", "bike_status"), ["bike_serial_number"], hot=hot)
     ride_outcome = (
         F.when(F.col("bike_status").isNull(), "unknown_bike")
         .when(~F.col("bike_status").isin(*statuses), "bike_not_available")
         .otherwise(loaded("_user", "_station"))
     )
-    jobs = with_membership(maintenance.where(job_in_year), stations, "station_name", "_station")
-    jobs = with_membership(jobs, bikes, "bike_serial_number", "_bike")
+    jobs, hot = maintenance.where(job_in_year), HotKeys(maintenance, "maintenance_id")
+    jobs = with_membership(jobs, stations, "station_name", "_station", hot)
+    jobs = with_membership(jobs, bikes, "bike_serial_number", "_bike", hot)
 
     # Events of other years need no parent, so they bypass the joins.
     outcomes = [
@@ -88,8 +92,8 @@ def stale_totals(
     seen = F.col("recorded_at") < F.lit(loaded_on)
     rentable = bikes.where(F.col("bike_status").isin(*statuses))
     facts = (
-        rentals.where(seen & in_year("start_time", year))
-        .join(rentable, "bike_serial_number", "left_semi")
+        known_in(rentals, rentable, "bike_serial_number", HotKeys(rentals, "rental_id"))
+        .where(seen & in_year("start_time", year))
         .groupBy("user_phone")
         .agg(F.count("*").alias("stale_facts"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.rules import MISSING, NOT_ALLOWED, TOO_LONG, broken_rule_sql
 from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.table import Field, Table
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.integrity import orphans
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.operational import Source
@@ -83,16 +84,17 @@ def rule_scorecard(source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES)
 
 def missing_parents(source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
     """One row for each row and declared foreign key whose value is not a key of the parent table."""
-    return union_all(
-        orphans(source.read(table), source.read(parent), parent.key).select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("row_key"),
-            F.lit(parent.key).alias("column_name"),
-            F.col(parent.key).cast("string").alias("missing_value"),
+
+    def listed(table: Table, parent: Table) -> DataFrame:
+        rows = source.read(table)
+        return orphans(rows, source.read(parent), parent.key, HotKeys(rows, table.key)).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{table.key} AS row_key",
+            f"'{parent.key}' AS column_name",
+            f"string({parent.key}) AS missing_value",
         )
-        for table in tables
-        for parent in table.parents
-    )
+
+    return union_all(listed(table, parent) for table in tables for parent in table.parents)
 
 
 def _records_of(lines: DataFrame, table: Table) -> DataFrame:

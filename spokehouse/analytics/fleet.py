@@ -18,6 +18,7 @@ from spokehouse.functions.totals import money_sum, or_zero, ratio
 from spokehouse.model.table import MONEY_TOTAL
 from spokehouse.model.warehouse import RENTABLE_STATUSES
 from spokehouse.operators.dedupe import last_per_key
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import as_of_join, count_smaller, max_before, scan_ordered
 from spokehouse.sources.frames import union_all
@@ -39,7 +40,7 @@ def profitability(bikes: DataFrame, rentals: DataFrame, maintenance: DataFrame)
         .withColumn("margin", (F.col("revenue") - F.col("repair_cost")).cast(MONEY_TOTAL))
     ).withColumn("_loss", -F.col("margin"))
     better = count_smaller(margins, ["bike_type"], "_loss", "_better")
-    ranked = lookup(margins, better, ["bike_type", "_loss"])
+    ranked = lookup(margins, better, ["bike_type", "_loss"], hot=HotKeys(margins, BIKE))
     return ranked.withColumn("rank_in_type", F.col("_better") + 1).drop("_loss", "_better")
 
 
@@ -206,10 +207,11 @@ def ratings_by_model(feedbacks: DataFrame, rentals: DataFrame, bikes: DataFrame)
         F.when(rate.between(1, 5), rate).alias("rate"),
         (F.col("comment_text") != "").alias("_has_comment"),
     )
+    kept = last_per_key(slim, ["rental_id", "_author"], ["feedback_id"])
+    rides, models = rentals.select("rental_id", "user_phone", BIKE), bikes.select(BIKE, "bike_type", "bike_model")
+    on_rides = lookup(kept, rides, ["rental_id"], "inner", HotKeys(feedbacks, "feedback_id"))
     return (
-        last_per_key(slim, ["rental_id", "_author"], ["feedback_id"])
-        .join(rentals, "rental_id")
-        .join(bikes, BIKE)
+        lookup(on_rides, models, [BIKE], "inner", HotKeys(rentals, "rental_id"))
         .groupBy("bike_type", "bike_model")
         .agg(
             F.count("*").alias("feedbacks"),

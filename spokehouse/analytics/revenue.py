@@ -10,7 +10,8 @@ from spokehouse.functions.durations import SECONDS_TOTAL, is_completed_ride, rid
 from spokehouse.functions.text import folded
 from spokehouse.functions.totals import money_sum, or_zero, ratio
 from spokehouse.model.table import MONEY_TOTAL
-from spokehouse.operators.joins import null_if_unknown
+from spokehouse.operators.hot_keys import HotKeys
+from spokehouse.operators.joins import lookup, null_if_unknown
 from spokehouse.operators.ordered import last_before, scan_ordered
 
 
@@ -100,11 +101,11 @@ def repeated_charges(payments: DataFrame, within_seconds: int = 600) -> DataFram
 
 def compare_with_tariff(rentals: DataFrame, bikes: DataFrame, bike_types: DataFrame) -> DataFrame:
     """Prices charged against hourly rate times exact ride time, by bike type and month."""
-    rates = bikes.join(bike_types, "bike_type").select("bike_serial_number", "bike_type", "hourly_rate")
+    priced = rentals.where(is_completed_ride() & F.col("total_price").isNotNull())
+    types, hot = bikes.select("bike_serial_number", "bike_type"), HotKeys(rentals, "rental_id")
     list_price = F.round(F.col("hourly_rate") * ride_seconds() / 3600, 2)
     return (
-        rentals.where(is_completed_ride() & F.col("total_price").isNotNull())
-        .join(rates, "bike_serial_number")
+        lookup(priced, types.join(bike_types, "bike_type"), ["bike_serial_number"], "inner", hot)
         .withColumn("_list", list_price)
         .groupBy("bike_type", month_start("start_time").alias("month_start"))
         .agg(

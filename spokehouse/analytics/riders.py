@@ -14,7 +14,8 @@ from spokehouse.functions.totals import money_sum, or_zero, ratio
 from spokehouse.model.table import MONEY_TOTAL
 from spokehouse.model.warehouse import RENTABLE_STATUSES
 from spokehouse.operators.graph import connected_components
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.hot_keys import HotKeys
+from spokehouse.operators.joins import known_in, lookup
 from spokehouse.operators.ordered import count_smaller
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.scratch import measured_snapshot, snapshot
@@ -64,10 +65,12 @@ def value_scores(users: DataFrame, rentals: DataFrame, grades: int = 5) -> DataF
     values = riders.withColumns(graded).unpivot([], list(graded), "_score", "_value")
     grade = F.call_function("div", F.col("_below") * grades, F.lit(max(rider_count, 1))) + 1
     scale = snapshot(count_smaller(values, ["_score"], "_value", "_below").withColumn("_grade", grade.cast("int")))
+    scored = riders
     for name, value in graded.items():
         grades_of = scale.where(F.col("_score") == name).select("_value", F.col("_grade").alias(name))
-        riders = lookup(riders.withColumn("_value", value), grades_of, ["_value"]).drop("_value")
-    return riders
+        hot = HotKeys(riders.withColumn("_value", value), PHONE)
+        scored = lookup(scored.withColumn("_value", value), grades_of, ["_value"], hot=hot).drop("_value")
+    return scored
 
 
 def top_riders(
@@ -84,10 +87,10 @@ def top_riders(
     Spark applies the rank limit in every task before the shuffle, so a busy station sends only ``top`` rows from each.
     """
     best_first = Window.partitionBy("station_name", "quarter").orderBy(F.desc("rentals"), F.desc("minutes"), PHONE)
+    rides, hot = rentals.where(in_year("start_time", year)), HotKeys(rentals, "rental_id")
+    rentable = bikes.where(F.col("bike_status").isin(*statuses))
     return (
-        rentals.where(in_year("start_time", year))
-        .join(stations, "station_name", "left_semi")
-        .join(bikes.where(F.col("bike_status").isin(*statuses)), "bike_serial_number", "left_semi")
+        known_in(known_in(rides, stations, "station_name", hot), rentable, "bike_serial_number", hot)
         .groupBy("station_name", F.quarter("start_time").alias("quarter"), PHONE)
         .agg(F.count("*").alias("rentals"), or_zero(F.sum(ride_minutes())).alias("minutes"))
         .join(users.select(PHONE), PHONE)
@@ -106,10 +109,12 @@ def account_groups(users: DataFrame, user_changes: DataFrame) -> DataFrame:
     held = union_all(rows.select(PHONE, folded("email").alias("email")) for rows in (users, user_changes))
     holders = held.where(F.col("email") != "")
     shared = holders.groupBy("email").agg(F.min(PHONE).alias("b"), F.max(PHONE).alias("_last")).where("b < _last")
-    members = connected_components(lookup(holders, shared, ["email"], "inner").select(F.col(PHONE).alias("a"), "b"))
+    links = lookup(holders, shared, ["email"], "inner", HotKeys(holders, PHONE))
+    members = connected_components(links.select(F.col(PHONE).alias("a"), "b"))
 
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    grouped = union_all([lookup(members, sizes, ["root"]), sizes.withColumn("node", F.col("root"))])
+    sized = lookup(members, sizes, ["root"], hot=HotKeys(members, "node"))
+    grouped = union_all([sized, sizes.withColumn("node", F.col("root"))])
     return (
         held.select(PHONE)
         .distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import each_date
 from spokehouse.functions.totals import or_zero
 from spokehouse.operators.dedupe import CHANGE_ORDER, last_per_key
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import scan_ordered, sum_before
 from spokehouse.sources.frames import union_all
@@ -48,9 +49,10 @@ def rental_milestones(rentals: DataFrame, payments: DataFrame, feedbacks: DataFr
     """
     order = ["payment_time", "payment_id"]
     running = scan_ordered(payments.drop("payment_method"), ["rental_id"], order, _before=sum_before(F.col("amount")))
+    prices = rentals.select("rental_id", "total_price")
     covers_price = F.col("_before") + F.col("amount") >= F.col("total_price")
     paid = (
-        lookup(running, rentals.select("rental_id", "total_price"), ["rental_id"], "inner")
+        lookup(running, prices, ["rental_id"], "inner", HotKeys(payments, "payment_id"))
         .groupBy("rental_id")
         .agg(
             F.min("payment_time").alias("first_payment_at"),

@@ -11,6 +11,7 @@ from spokehouse.functions.dates import each_date, in_period
 from spokehouse.functions.durations import SECONDS_TOTAL, is_completed_ride, seconds_between
 from spokehouse.functions.totals import or_zero, ratio
 from spokehouse.operators.graph import page_rank
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import last_before, scan_ordered, sum_before
 from spokehouse.sources.scratch import snapshot
@@ -71,7 +72,7 @@ def peak_load(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     )
     out, known = F.col("out"), stations.select(STATION, "capacity")
     loads = (
-        lookup(swept.where(out > 0), known, [STATION], "inner")
+        lookup(swept.where(out > 0), known, [STATION], "inner", HotKeys(rentals, "rental_id"))
         .groupBy(STATION)
         .agg(
             F.max(out).alias("peak_out"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.model.table import Table, parents_first, waves
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import with_membership
 from spokehouse.session import for_each
 from spokehouse.sources.scratch import Batch, capture
@@ -32,8 +33,9 @@ def cascade_delete(
         if isinstance(root, DataFrame):
             doomed[table.key], root = root.select(table.key).distinct(), F.lit(False)
         rows, goes = store.read(table, partitions), root.eqNullSafe(True)
+        hot = HotKeys(rows, table.key)
         for column, keys in doomed.items():
-            rows = with_membership(rows, keys, column, f"_by_{column}")
+            rows = with_membership(rows, keys, column, f"_by_{column}", hot)
             goes |= F.col(f"_by_{column}")
         return rows.withColumn("_goes", goes)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.totals import or_zero
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup, with_totals
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.scratch import measured_snapshot, snapshot
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links, moved = measured_snapshot(ordered.where(node != root).distinct())
     while moved:
-        large_star = lookup(links, smallest_neighbours(links, "root"), ["root"]).select(
+        large_star = lookup(links, smallest_neighbours(links, "root"), ["root"], hot=HotKeys(links, "node")).select(
             node, F.coalesce(smallest, root).alias("root"), smallest.isNotNull().alias("_moved")
         )
         small_star = lookup(large_star, smallest_neighbours(large_star, "node"), ["node"]).select(

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.errors import LoadRefused
 from spokehouse.model.table import Table
+from spokehouse.operators.hot_keys import HotKeys
+from spokehouse.operators.joins import lookup
 from spokehouse.sources.frames import union_all
 
 
@@ -22,9 +24,9 @@ def unique_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(columns)).groupBy(*columns).count().where(F.col("count") > 1)
 
 
-def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+def orphans(child: DataFrame, parent: DataFrame, column: str, hot: HotKeys | None = None) -> DataFrame:
     """The child rows that point to no parent row. A null points to nothing and passes."""
-    return child.where(F.col(column).isNotNull()).join(parent.select(column), column, "left_anti")
+    return lookup(child.where(F.col(column).isNotNull()), parent.select(column), [column], "left_anti", hot)
 
 
 def refuse_violations(checks: dict[str, DataFrame]) -> None:

@@ -1,9 +1,11 @@
 """Joins of a large, possibly skewed side against a side with one row per key.
 
-Adaptive execution splits a hot partition only when both inputs of a join come straight from a shuffle and
-nothing later relies on the join's partitioning. The usual ``groupBy`` and join back defeats that, because
-the aggregate's shuffle is reused. Null-safe keys hash differently from plain ones, so a ``lookup`` always gets
-shuffles of its own, and a hot key is split whenever the other side is too large to broadcast.
+Given the large side's ``HotKeys``, a join that has to shuffle is salted, which spreads each of the hottest keys
+over all tasks. Whatever skew remains is left to adaptive execution.
+
+That splits a partition only when both inputs of a join come straight from a shuffle and nothing later relies on
+the join's partitioning. The usual ``groupBy`` and join back defeats it, because the aggregate's shuffle is reused.
+Null-safe keys hash differently from plain ones, so a ``lookup`` always gets shuffles of its own.
 """
 
 from __future__ import annotations
@@ -13,44 +15,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.hot_keys import HotKeys, fits_broadcast
+
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join rows to a table with at most one row per value of ``on``. Null matches null."""
+    if hot and hot.could_skew(table):
+        return lookup(*hot.salted(rows, table, on), [*on, "_salt"], how).drop("_salt")
     renamed = {column: f"_match_{column}" for column in on}
     condition = F.expr(" AND ".join(f"`{column}` <=> `{match}`" for column, match in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFrame:
+def with_totals(rows: DataFrame, key: str, /, hot: HotKeys | None = None, **totals: Column) -> DataFrame:
     """Repeat each key's aggregates on all of its rows, like a window over the whole key but safe for a hot one."""
     per_key = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-    return lookup(rows, per_key, [key])
+    return lookup(rows, per_key, [key], hot=hot)
 
 
-def with_membership(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+def with_membership(rows: DataFrame, table: DataFrame, key: str, flag: str, hot: HotKeys | None = None) -> DataFrame:
     """Add a boolean that tells whether each row's ``key`` is among the table's, which are unique."""
     members = table.selectExpr(key, f"true AS {flag}")
-    return lookup(rows, members, [key]).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+    return lookup(rows, members, [key], hot=hot).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+
 
+def known_in(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
+    """The rows whose ``key`` is among the table's, which are unique."""
+    return lookup(rows, table.select(key), [key], "left_semi", hot)
 
-def null_if_unknown(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+
+def null_if_unknown(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Blank each row's ``key`` where it is not among the table's."""
-    flagged = with_membership(rows, table, key, "_known")
+    flagged = with_membership(rows, table, key, "_known", hot)
     return flagged.withColumn(key, F.when(F.col("_known"), F.col(key))).drop("_known")
 
 
-def unseen(batch: DataFrame, stored: DataFrame, on: Sequence[str], nulls_match: bool) -> DataFrame:
+def unseen(
+    batch: DataFrame, stored: DataFrame, on: Sequence[str], nulls_match: bool, hot: HotKeys | None = None
+) -> DataFrame:
     """The batch rows that equal no stored row in the ``on`` columns. Batch rows never suppress each other."""
     seen = stored.select(*on)
-    return lookup(batch, (seen if nulls_match else seen.dropna()).distinct(), on, "left_anti")
+    return lookup(batch, (seen if nulls_match else seen.dropna()).distinct(), on, "left_anti", hot)
 
 
-def matching(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+def matching(table: DataFrame, batch: DataFrame, *key: str, hot: HotKeys | None = None) -> DataFrame:
     """The table's rows whose ``key`` occurs in the batch. A small batch is broadcast, so the table is only scanned."""
-    return lookup(table, batch.select(*key).distinct(), key, "left_semi")
+    return lookup(table, batch.select(*key).distinct(), key, "left_semi", hot)
 
 
-def absent_from(batch: DataFrame, table: DataFrame, *key: str, within: DataFrame | None = None) -> DataFrame:
+def absent_from(
+    batch: DataFrame, table: DataFrame, *key: str, within: DataFrame | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """The batch rows whose ``key`` is not among the table's, which are unique and may be far more numerous.
 
     An anti join cannot broadcast its left side, so on its own it would shuffle a large table for any batch.
@@ -59,12 +76,8 @@ def absent_from(batch: DataFrame, table: DataFrame, *key: str, within: DataFrame
     pass a scan that holds all its keys as ``within``.
     """
     keys, wanted = table.select(*key), (batch if within is None else within).select(*key)
-    if not _is_small(keys) and _is_small(wanted):
+    if not fits_broadcast(keys) and fits_broadcast(wanted):
         keys = F.broadcast(matching(keys, wanted, *key))
+    elif hot:
+        return lookup(batch, keys, key, "left_anti", hot)
     return batch.join(keys, list(key), "left_anti")
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is under its threshold for broadcasting."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

@@ -12,6 +12,7 @@ from spokehouse.model.table import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, Field,
 from spokehouse.model.warehouse import DIM_USERS, VALIDITY
 from spokehouse.operators.dedupe import CHANGE_ORDER, last_per_key, latest_changes
 from spokehouse.operators.history import build_versions
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.integrity import refuse_violations, unique_violations
 from spokehouse.operators.joins import matching, unseen
 from spokehouse.operators.keys import with_dense_keys, with_sparse_keys
@@ -100,16 +101,18 @@ def merge_bike_history(warehouse: Store, changes: DataFrame) -> None:
     """
 
     def stage_versions(new: Batch) -> Load:
-        log = union_all([matching(warehouse.read(BIKE_STATES), new.rows, SERIAL), new.rows])
+        log = union_all([matching(logged, new.rows, SERIAL, hot=hot), new.rows])
         states = last_per_key(log, [SERIAL, "changed_at"], ["change_id"])
         versions = build_versions(states, SERIAL, ["changed_at"], BIKE_ATTRIBUTES, at="changed_at")
         touched = replace(new, rows=new.rows.select(SERIAL).distinct())
         return stage_upsert(warehouse, BIKE_HISTORY, touched, versions, [SERIAL])
 
     warehouse.create(BIKE_STATES, BIKE_HISTORY)
+    logged = warehouse.read(BIKE_STATES)
+    hot = HotKeys(logged, "change_id")
     with scratch_scope(warehouse.spark):
         offered = changes.select(*BIKE_STATES.columns).distinct()
-        known = matching(warehouse.read(BIKE_STATES), changes, SERIAL)
+        known = matching(logged, changes, SERIAL, hot=hot)
         new = capture(unseen(offered, known, [SERIAL, "change_id"], nulls_match=True), BIKE_STATES)
         if new.count:
             writes = partial(stage_versions, new), partial(warehouse.stage, BIKE_STATES, new.rows)

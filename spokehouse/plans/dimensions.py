@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import FRIDAY_SATURDAY, date_parts, day_name, is_weekend
 from spokehouse.model.table import Table
 from spokehouse.model.warehouse import DIM_BIKE_TYPES, DIM_BIKES, DIM_STATIONS, DIM_TIME, DIM_USERS
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.integrity import orphans, refuse_violations
+from spokehouse.operators.joins import lookup
 from spokehouse.operators.merge import stage_insert_if_absent
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.store import Load, Store
@@ -77,24 +79,27 @@ def load_day(load_date: date | None = None) -> Column:
     return F.lit(load_date) if load_date else F.current_date()
 
 
-def with_surrogate_keys(rows: DataFrame, warehouse: Store, *dimensions: Table) -> DataFrame:
+def with_surrogate_keys(rows: DataFrame, warehouse: Store, *dimensions: Table, hot: HotKeys | None = None) -> DataFrame:
     """Add each dimension's key, found through its natural key; null where there is no such member."""
     for dimension in dimensions:
-        natural_key = list(dimension.natural_key)
-        rows = rows.join(warehouse.read(dimension).select(dimension.key, *natural_key), natural_key, "left")
+        members = warehouse.read(dimension).select(dimension.key, *dimension.natural_key)
+        rows = lookup(rows, members, dimension.natural_key, hot=hot)
     return rows
 
 
-def with_attributes(facts: DataFrame, warehouse: Store, dimension: Table, *attributes: str) -> DataFrame:
+def with_attributes(
+    facts: DataFrame, warehouse: Store, dimension: Table, *attributes: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add attributes of the dimension member that each fact points to; null where its key is."""
-    return facts.join(warehouse.read(dimension).select(dimension.key, *attributes), dimension.key, "left")
+    return lookup(facts, warehouse.read(dimension).select(dimension.key, *attributes), [dimension.key], hot=hot)
 
 
 def read_with_natural_keys(warehouse: Store, table: Table) -> DataFrame:
     """A stored table with the natural key of every dimension that it points to."""
     rows = warehouse.read(table)
+    hot = HotKeys(rows, table.key)
     for dimension in table.parents:
-        rows = with_attributes(rows, warehouse, dimension, *dimension.natural_key)
+        rows = with_attributes(rows, warehouse, dimension, *dimension.natural_key, hot=hot)
     return rows
 
 

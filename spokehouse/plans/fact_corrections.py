@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from spokehouse.model.table import Table
 from spokehouse.model.warehouse import DIM_USERS, FACT_RENTALS, SOURCE_IDS, WAREHOUSE_TABLES
 from spokehouse.operators.cascade import cascade_delete
 from spokehouse.operators.dedupe import CHANGE_ORDER, first_per_key
-from spokehouse.operators.joins import lookup, matching
+from spokehouse.operators.hot_keys import HotKeys
+from spokehouse.operators.joins import known_in, lookup, matching
 from spokehouse.plans.dimensions import stage_calendar, stage_users, start_dates, with_surrogate_keys
-from spokehouse.plans.facts import RIDER_TOTALS, keyed_rides, rental_facts, rider_totals, stage_facts
+from spokehouse.plans.facts import RIDER_TOTALS, keyed_rides, rental_facts, rider_totals, rides_of, stage_facts
 from spokehouse.plans.rental_changes import StagedMerge, stage_merge
 from spokehouse.plans.star import LoadSettings, start_run
 from spokehouse.sources.frames import union_all
@@ -71,7 +74,7 @@ def repair_user_keys(warehouse: Store) -> None:
         if found.count:
             stored = warehouse.read(FACT_RENTALS, found.partitions)
             unkeyed = stored.where(F.col("user_id").isNull()).drop("user_id")
-            repaired = lookup(unkeyed, found.rows, ["source_phone", "start_year"])
+            repaired = lookup(unkeyed, found.rows, ["source_phone", "start_year"], hot=HotKeys(unkeyed, "fact_id"))
             facts = union_all([stored.where(F.col("user_id").isNotNull()), repaired])
             warehouse.publish(warehouse.stage_rewrite(FACT_RENTALS, facts, found.partitions))
 
@@ -89,28 +92,33 @@ def remove_repeated_facts(warehouse: Store, fact: Table) -> int:
 
 
 def _stage_corrected_facts(store: Store, merge: StagedMerge, settings: LoadSettings) -> Load:
+    """Rewrite the years that hold a fact of any rider whom the changes concern."""
     changes = merge.changes.rows
     before_and_after = matching(store.read(RENTALS, merge.changes.partitions), changes, "rental_id"), merge.surviving
-    riders = snapshot(union_all(side.select("user_phone") for side in before_and_after).distinct())
-    totals = rider_totals(matching(store.preview(merge.rentals), riders, "user_phone"))
-    restated = totals.select(F.col("user_phone").alias("source_phone"), F.struct(*RIDER_TOTALS).alias("_new"))
-
-    their_facts = matching(store.read(FACT_RENTALS), riders.toDF("source_phone"), "source_phone")
-    years = [year for (year,) in their_facts.select("start_year").distinct().collect()]
+    riders = snapshot(union_all(side.selectExpr("user_phone AS source_phone") for side in before_and_after).distinct())
+    years = _years_with_facts_of(store, riders)
     stored = store.read(FACT_RENTALS, years)
 
     held_years = None if settings.years is None else {*settings.years, *store.folders(FACT_RENTALS).values()}
-    rebuilt = (
-        with_surrogate_keys(keyed_rides(store, merge.surviving, held_years, settings.statuses), store, DIM_USERS)
-        .withColumnRenamed("user_phone", "source_phone")
-        .join(_latest_fact_ids(matching(stored, changes, "rental_id")), "rental_id", "left")
-    )
+    rebuilt = _rebuilt_facts(store, rides_of(merge.surviving, held_years), stored, settings.statuses)
     facts = union_all([stored.join(changes, "rental_id", "left_anti"), rebuilt])
+
+    totals = rider_totals(store.preview(merge.rentals)).withColumnRenamed("user_phone", "source_phone")
+    restated = totals.join(riders, "source_phone").select("source_phone", F.struct(*RIDER_TOTALS).alias("_new"))
     current = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in RIDER_TOTALS}
-    facts = lookup(facts, restated, ["source_phone"]).withColumns(current)
+    facts = lookup(facts, restated, ["source_phone"], hot=HotKeys(stored, "rental_id")).withColumns(current)
     return stage_facts(store, FACT_RENTALS, facts, start_run(store), held_years, store.folders(FACT_RENTALS, years))
 
 
-def _latest_fact_ids(facts: DataFrame) -> DataFrame:
-    """One id per rental, even where earlier loads have stored the rental more than once."""
-    return facts.groupBy("rental_id").agg(F.max("fact_id").alias("fact_id"))
+def _years_with_facts_of(store: Store, riders: DataFrame) -> list[int]:
+    facts = store.read(FACT_RENTALS)
+    theirs = known_in(facts, riders, "source_phone", HotKeys(facts, "fact_id"))
+    return [year for (year,) in theirs.select("start_year").distinct().collect()]
+
+
+def _rebuilt_facts(store: Store, rides: DataFrame, stored: DataFrame, statuses: Collection[str]) -> DataFrame:
+    """The changed rides' facts, without totals. Each keeps the id of its latest stored fact, if it has one."""
+    hot = HotKeys(rides, "rental_id")
+    facts = with_surrogate_keys(keyed_rides(store, rides, statuses, hot), store, DIM_USERS, hot=hot)
+    old_ids = matching(stored, rides, "rental_id").groupBy("rental_id").agg(F.max("fact_id").alias("fact_id"))
+    return facts.withColumnRenamed("user_phone", "source_phone").join(old_ids, "rental_id", "left")

@@ -26,11 +26,13 @@ from spokehouse.model.warehouse import (
     FACT_RENTALS,
     SOURCE_IDS,
 )
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup, unseen
 from spokehouse.operators.keys import with_sparse_keys
 from spokehouse.plans.dimensions import with_surrogate_keys
 from spokehouse.sources.store import Load, Store
 
+SERIAL = "bike_serial_number"
 RIDER_TOTALS = ("total_rentals_count", "total_rentals_duration", "total_rentals_price")
 BIKE_TOTALS = ("total_bikes_in_maintenance", "total_maintenance_cost", "total_maintenance_duration")
 
@@ -67,44 +69,49 @@ def rider_totals(rentals: DataFrame, **more: Column) -> DataFrame:
     return rentals.groupBy("user_phone").agg(*(total.alias(name) for name, total in totals.items()))
 
 
-def keyed_rides(
-    warehouse: Store, rentals: DataFrame, years: Collection[int] | None, statuses: Collection[str]
-) -> DataFrame:
-    """The years' rentals on bikes whose *stored* status is listed, with minutes and bike, station and date keys."""
-    rides = rentals.where(in_years("start_time", years)).withColumns(
-        {
-            "date": F.to_date("start_time"),
-            "start_year": F.year("start_time"),
-            "duration_minutes": ride_minutes(),
-        }
+def rides_of(rentals: DataFrame, years: Collection[int] | None) -> DataFrame:
+    """The rentals that start in the years, with their ``date``, ``start_year`` and ``duration_minutes``."""
+    return rentals.where(in_years("start_time", years)).withColumns(
+        {"date": F.to_date("start_time"), "start_year": F.year("start_time"), "duration_minutes": ride_minutes()}
     )
-    bikes = warehouse.read(DIM_BIKES).where(F.col("bike_status").isin(*statuses))
-    rides = rides.join(bikes.select("bike_serial_number", "bike_id"), "bike_serial_number")
-    return with_surrogate_keys(rides, warehouse, DIM_STATIONS, DIM_TIME)
+
+
+def keyed_rides(warehouse: Store, rides: DataFrame, statuses: Collection[str], hot: HotKeys) -> DataFrame:
+    """The rides on bikes whose *stored* status is listed, with their bike, station and date keys."""
+    bikes = warehouse.read(DIM_BIKES).where(F.col("bike_status").isin(*statuses)).select(SERIAL, "bike_id")
+    return with_surrogate_keys(lookup(rides, bikes, [SERIAL], "inner", hot), warehouse, DIM_STATIONS, DIM_TIME, hot=hot)
 
 
 def rental_facts(
     warehouse: Store, rentals: DataFrame, years: Collection[int] | None, statuses: Collection[str]
 ) -> DataFrame:
-    """The facts that the rentals give. An unknown user or station leaves a null key; an unknown bike, no fact."""
-    riders = with_surrogate_keys(rider_totals(rentals), warehouse, DIM_USERS)
-    rides = keyed_rides(warehouse, rentals, years, statuses)
-    return lookup(rides, riders, ["user_phone"]).withColumnRenamed("user_phone", "source_phone")
+    """The facts that the rentals give. An unknown user or station leaves a null key; an unknown bike, no fact.
+
+    User keys are joined to the totals, where each phone is one row, so the rides meet both in one join.
+    """
+    users = warehouse.read(DIM_USERS).select("user_phone", "user_id")
+    riders = rider_totals(rentals).join(users, "user_phone", "left")
+    rides = rides_of(rentals, years)
+    hot = HotKeys(rides, "rental_id")
+    facts = lookup(keyed_rides(warehouse, rides, statuses, hot), riders, ["user_phone"], hot=hot)
+    return facts.withColumnRenamed("user_phone", "source_phone")
 
 
 def maintenance_facts(warehouse: Store, maintenance: DataFrame, years: Collection[int] | None) -> DataFrame:
     """The facts that the jobs give, on bikes of any status. All unknown bikes share a null key and one total."""
-    totals = bike_total_columns()
-    per_serial = maintenance.groupBy("bike_serial_number").agg(*(total.alias(name) for name, total in totals.items()))
+    totals, known_serial = bike_total_columns(), F.when(F.col("bike_id").isNotNull(), F.col(SERIAL))
+    per_serial = maintenance.groupBy(SERIAL).agg(*(total.alias(name) for name, total in totals.items()))
     per_bike = (
         with_surrogate_keys(per_serial, warehouse, DIM_BIKES)
-        .groupBy("bike_id")
+        .groupBy(known_serial.alias(SERIAL))
         .agg(*(F.sum(name).alias(name) for name in totals))
     )
     jobs = maintenance.where(in_years("date_start", years)).withColumns(
         {"date": F.col("date_start"), "start_year": F.year("date_start"), "duration_days": job_days()}
     )
-    return lookup(with_surrogate_keys(jobs, warehouse, DIM_BIKES, DIM_STATIONS, DIM_TIME), per_bike, ["bike_id"])
+    hot = HotKeys(jobs, "maintenance_id")
+    keyed = with_surrogate_keys(jobs, warehouse, DIM_BIKES, DIM_STATIONS, DIM_TIME, hot=hot)
+    return lookup(keyed.withColumn(SERIAL, known_serial), per_bike, [SERIAL], hot=hot)
 
 
 def new_rental_facts(offers: DataFrame, stored: DataFrame, rule: MatchRule) -> DataFrame:
@@ -136,7 +143,8 @@ def stage_facts(
 
 
 def _unmatched(offers: DataFrame, stored: DataFrame, fact: Table, rule: MatchRule) -> DataFrame:
+    source_id = SOURCE_IDS[fact]
     if rule is MatchRule.SOURCE_ID:
-        return offers.join(stored.select(SOURCE_IDS[fact]), SOURCE_IDS[fact], "left_anti").drop("_duration")
-    compared = [*(dimension.key for dimension in fact.parents), "_duration"]
-    return unseen(offers, stored, compared, nulls_match=rule is MatchRule.STORED).drop("_duration")
+        return offers.join(stored.select(source_id), source_id, "left_anti").drop("_duration")
+    compared, nulls_match = [*(dimension.key for dimension in fact.parents), "_duration"], rule is MatchRule.STORED
+    return unseen(offers, stored, compared, nulls_match, HotKeys(stored, source_id)).drop("_duration")

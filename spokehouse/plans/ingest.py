@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.table import BIGINT, INT, TEXT, Field, Table, parents_first, waves
 from spokehouse.operators.dedupe import first_per_key
-from spokehouse.operators.joins import absent_from, lookup, matching
+from spokehouse.operators.hot_keys import HotKeys
+from spokehouse.operators.joins import absent_from, known_in, lookup, matching
 from spokehouse.session import concurrently, for_each
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import union_all
@@ -158,19 +159,19 @@ def screen(uploads: Uploads, stored: DataFrame) -> Pending:
 def judge(pending: Pending, store: Store) -> Judgement:
     """Decide each file's outcome against the stored tables."""
     table, candidates, partitions = pending.table, pending.candidates.rows, pending.candidates.partitions
-    findings = [pending.files]
+    findings, hot = [pending.files], HotKeys(candidates, table.key)
     for column in table.unique_columns:
         clashes = _clashes(candidates, store.read(table), table.key, column)
         findings.append(_faults(clashes, NOT_UNIQUE, f"'{column} is taken'"))
     for parent in table.parents:
         parents = store.read(parent, partitions if parent.partition_by == table.partition_by else None)
-        orphans = absent_from(candidates, parents, parent.key)
+        orphans = absent_from(candidates, parents, parent.key, hot=hot)
         findings.append(_faults(orphans, ORPHAN, f"'{parent.key} is not in {parent.name}'"))
     files, (accepted_files, blocked_files) = measured_snapshot(
         union_all(findings).groupBy("file_name").agg(F.max("records").alias("records"), F.min("fault").alias("fault")),
         F.expr(f"struct(count_if(fault IS NULL), count_if({IS_BLOCKED}))"),
     )
-    accepted = candidates.join(files.where("fault IS NOT NULL"), "file_name", "left_anti")
+    accepted = known_in(candidates, files.where("fault IS NULL"), "file_name", hot)
     return Judgement(table, files, accepted, partitions, accepted_files, blocked_files)
 
 
@@ -235,7 +236,7 @@ def _clashes(candidates: DataFrame, stored: DataFrame, key: str, column: str) ->
         .where("_claim = 2")
         .select(column, "_since")
     )
-    return lookup(holders, second_claims, [column], "inner").where("file_name >= _since")
+    return lookup(holders, second_claims, [column], "inner", HotKeys(holders, key)).where("file_name >= _since")
 
 
 def _faults(records: DataFrame, outcome: str, reason_sql: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.table import Table
 from spokehouse.model.warehouse import WAREHOUSE_TABLES
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import with_membership
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.operational import Source
@@ -38,8 +39,9 @@ def key_health(source: Source, tables: Iterable[Table]) -> DataFrame:
 
     def health(table: Table) -> DataFrame:
         rows, dangling = source.read(table), F.lit(False)
+        hot = HotKeys(rows, table.key)
         for parent in table.parents:
-            rows = with_membership(rows, source.read(parent), parent.key, f"_in_{parent.name}")
+            rows = with_membership(rows, source.read(parent), parent.key, f"_in_{parent.name}", hot)
             dangling |= F.col(parent.key).isNotNull() & ~F.col(f"_in_{parent.name}")
         return rows.agg(
             F.lit(table.name).alias("table_name"),

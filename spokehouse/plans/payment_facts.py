@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import FRIDAY_SATURDAY
 from spokehouse.functions.text import folded
 from spokehouse.model.warehouse import DIM_BIKES, DIM_STATIONS, DIM_TIME, DIM_USERS, DIMENSIONS, FACT_PAYMENTS
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import absent_from, lookup
 from spokehouse.plans.dimensions import stage_calendar, with_surrogate_keys
 from spokehouse.sources.store import Store
 
+OF_THE_RIDE = (DIM_STATIONS, DIM_BIKES, DIM_USERS)
+
 
 def load_payment_facts(
     warehouse: Store, payments: DataFrame, rentals: DataFrame, weekend: Collection[str] = FRIDAY_SATURDAY
@@ -33,7 +36,8 @@ def load_payment_facts(
     new = absent_from(dated, warehouse.read(FACT_PAYMENTS), "payment_id").withColumns(
         {"payment_method": folded("payment_method"), "payment_year": F.year("date")}
     )
-    paid_for = rentals.select("rental_id", "user_phone", "bike_serial_number", "station_name")
-    facts = lookup(new, paid_for, ["rental_id"])
-    keyed = with_surrogate_keys(facts, warehouse, DIM_TIME, DIM_STATIONS, DIM_BIKES, DIM_USERS)
-    return warehouse.append(FACT_PAYMENTS, keyed)
+    rides = with_surrogate_keys(rentals, warehouse, *OF_THE_RIDE, hot=HotKeys(rentals, "rental_id"))
+    ride_keys = rides.select("rental_id", *(dimension.key for dimension in OF_THE_RIDE))
+    hot = HotKeys(dated, "payment_id")
+    facts = lookup(with_surrogate_keys(new, warehouse, DIM_TIME, hot=hot), ride_keys, ["rental_id"], hot=hot)
+    return warehouse.append(FACT_PAYMENTS, facts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.durations import job_days, ride_minutes, ride_seconds
 from spokehouse.model.operational import BIKES, MAINTENANCE, RENTAL_CHANGES, RENTALS, STATIONS, USERS
 from spokehouse.model.table import Table
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import null_if_unknown, with_totals
 from spokehouse.operators.keys import with_dense_keys
 from spokehouse.operators.merge import stage_insert_if_absent
@@ -47,8 +48,9 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rentals before the year and status filters, with their length and their phone's lifetime totals."""
     rentals, bikes, stations = read(spark, data_dir, RENTALS, BIKES, STATIONS)
-    totalled = with_totals(rentals, "user_phone", **rider_total_columns())
-    return _with_known_parents(totalled, bikes, stations).select(
+    hot = HotKeys(rentals, RENTALS.key)
+    totalled = with_totals(rentals, "user_phone", hot, **rider_total_columns())
+    return _with_known_parents(totalled, bikes, stations, hot).select(
         "rental_id",
         "user_phone",
         "bike_serial_number",
@@ -62,8 +64,10 @@ def staged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repair jobs before the year filter, with their length and their bike's lifetime totals."""
-    jobs = _with_known_parents(*read(spark, data_dir, MAINTENANCE, BIKES, STATIONS))
-    return with_totals(jobs, "bike_serial_number", **bike_total_columns()).select(
+    maintenance, bikes, stations = read(spark, data_dir, MAINTENANCE, BIKES, STATIONS)
+    hot = HotKeys(maintenance, MAINTENANCE.key)
+    jobs = _with_known_parents(maintenance, bikes, stations, hot)
+    return with_totals(jobs, "bike_serial_number", hot, **bike_total_columns()).select(
         "maintenance_id",
         "bike_serial_number",
         "station_name",
@@ -78,5 +82,5 @@ def _sound_records(spark: SparkSession, data_dir: str, table: Table) -> DataFram
     return uploads.records.where(F.col("problem").isNull()).drop("problem", "file_is_sound")
 
 
-def _with_known_parents(events: DataFrame, bikes: DataFrame, stations: DataFrame) -> DataFrame:
-    return null_if_unknown(null_if_unknown(events, stations, "station_name"), bikes, "bike_serial_number")
+def _with_known_parents(events: DataFrame, bikes: DataFrame, stations: DataFrame, hot: HotKeys) -> DataFrame:
+    return null_if_unknown(null_if_unknown(events, stations, "station_name", hot), bikes, "bike_serial_number", hot)

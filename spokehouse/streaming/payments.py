@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.totals import money_sum, or_zero
 from spokehouse.model.table import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, Field, Table, id_blocks
-from spokehouse.operators.joins import lookup, matching
+from spokehouse.operators.hot_keys import HotKeys
+from spokehouse.operators.joins import known_in, lookup
 from spokehouse.operators.merge import stage_upsert
 from spokehouse.session import concurrently
 from spokehouse.sources.frames import union_all
@@ -46,7 +47,7 @@ UNDERPAID_RIDES = Table(
 )
 
 
-def underpaid_rides(rides: DataFrame, mentions: DataFrame) -> DataFrame:
+def underpaid_rides(rides: DataFrame, mentions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The mentioned rides for which less than the price was paid between their start and the end of the grace period.
 
     A mention is a payment, or a row without an amount that only asks for its ride to be judged.
@@ -54,7 +55,7 @@ def underpaid_rides(rides: DataFrame, mentions: DataFrame) -> DataFrame:
     deadline = F.col("end_time") + F.make_dt_interval(hours=F.lit(GRACE_HOURS))
     in_time = F.when(F.col("payment_time").between(F.col("start_time"), deadline), F.col("amount"))
     return (
-        lookup(mentions.select(*RECEIPTS.columns), rides, ["rental_id"], "inner")
+        lookup(mentions.select(*RECEIPTS.columns), rides, ["rental_id"], "inner", hot)
         .groupBy("rental_id", "user_phone", "total_price")
         .agg(F.count(in_time).alias("payments_in_time"), or_zero(money_sum(in_time)).alias("paid_in_time"))
         .where(F.col("paid_in_time") < F.col("total_price"))
@@ -70,12 +71,11 @@ def track_underpaid_rides(
         def arrived(side: Table) -> DataFrame:
             return batch.rows.where(F.col("_side") == side.name).select(*side.columns)
 
-        def earlier(side: Table) -> DataFrame:
-            return matching(store.read(side, batch.partitions), batch.rows, "rental_id")
-
-        rides = union_all([earlier(CHARGED_RIDES), arrived(CHARGED_RIDES)])
-        flags = underpaid_rides(rides, union_all([earlier(RECEIPTS), batch.rows]))
+        stored_rides, receipts = (store.read(side, batch.partitions) for side in sides)
         touched = replace(batch, rows=batch.rows.select("rental_id").distinct())
+        rides = union_all([known_in(stored_rides, touched.rows, "rental_id"), arrived(CHARGED_RIDES)])
+        paid_earlier = known_in(receipts, touched.rows, "rental_id", HotKeys(receipts, "payment_time"))
+        flags = underpaid_rides(rides, union_all([paid_earlier, batch.rows]), HotKeys(batch.rows, "payment_time"))
         upsert = partial(stage_upsert, store, UNDERPAID_RIDES, touched, flags, ["rental_id"])
         appends = (partial(store.stage, side, arrived(side), partitions=batch.partitions) for side in sides)
         return concurrently(store.spark, [upsert, *appends])

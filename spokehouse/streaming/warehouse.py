@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.functions.dates import in_years
 from spokehouse.model.warehouse import DIM_USERS, DIMENSIONS, FACT_RIDES
 from spokehouse.operators.dedupe import first_per_key
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import absent_from
-from spokehouse.plans.dimensions import stage_calendar, stage_users, start_dates, with_surrogate_keys
-from spokehouse.plans.facts import keyed_rides
+from spokehouse.plans.dimensions import stage_calendar, stage_users, with_surrogate_keys
+from spokehouse.plans.facts import keyed_rides, rides_of
 from spokehouse.plans.star import LoadSettings
 from spokehouse.sources.scratch import Batch
 from spokehouse.sources.store import Load, Store
@@ -36,12 +36,12 @@ def feed_ride_facts(
     settings = settings or LoadSettings()
 
     def stage_batch(batch: Batch, _batch_no: int) -> list[Load]:
-        warehouse.publish(stage_calendar(warehouse, start_dates(batch.rows), settings.weekend))
-        stored = warehouse.read(FACT_RIDES, batch.partitions)
+        warehouse.publish(stage_calendar(warehouse, batch.rows, settings.weekend))
+        stored, hot = warehouse.read(FACT_RIDES, batch.partitions), HotKeys(batch.rows, "rental_id")
         new = absent_from(first_per_key(batch.rows, ["rental_id"], ["recorded_at"]), stored, "rental_id")
-        rides = keyed_rides(warehouse, new, settings.years, settings.statuses)
-        facts = with_surrogate_keys(rides, warehouse, DIM_USERS)
+        facts = with_surrogate_keys(keyed_rides(warehouse, new, settings.statuses, hot), warehouse, DIM_USERS, hot=hot)
         return [warehouse.stage(FACT_RIDES, facts, partitions=batch.partitions)]
 
     warehouse.create(*DIMENSIONS, FACT_RIDES)
-    return start_job(warehouse, FACT_RIDES, rentals.where(in_years("start_time", settings.years)), stage_batch, every)
+    rides = rides_of(rentals, settings.years).drop("start_time", "end_time", "start_year")
+    return start_job(warehouse, FACT_RIDES, rides, stage_batch, every)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.fleet import daily_utilisation
 from spokehouse.model.operational import BIKES, RENTALS, STATIONS, USERS
-from spokehouse.operators.joins import absent_from, unseen, with_totals
+from spokehouse.operators.hot_keys import HotKeys
+from spokehouse.operators.joins import absent_from, known_in, lookup, unseen, with_totals
 from spokehouse.plans.facts import rental_facts
 from spokehouse.queries.analyses import top_riders_by_station
 from spokehouse.queries.common import loaded_star, read
 from spokehouse.sources.scratch import snapshot
+from tests.building import rows_of
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,6 +38,30 @@ def test_totals_of_a_hot_key_are_joined_back_by_several_tasks(configure, skewed)
     assert "skew=true" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_spreads_a_hot_key_without_help_from_adaptive_execution(spark, configure, hot_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": False})
+    events = spark.range(0, 90_000, 1, 8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    totalled = with_totals(events, "key", HotKeys(events, "id"), rows=F.count("*"))
+    assert rows_of(totalled.groupBy("rows").count()) == [(1, 60_000), (30_000, 30_000)]
+    assert max(count for _, count in rows_of(totalled.groupBy(F.spark_partition_id()).count())) < 90_000 / 5
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_join_even_on_several_columns_of_different_types(spark, configure, how):
+    configure(NOTHING_IS_SMALL)
+    events = spark.range(3000).selectExpr("id", "nullif(id % 7, 0) AS a", "nullif(string(id % 3), '0') AS b")
+    table = events.where("id < 12").selectExpr("int(a) AS a", "b", "id AS found")
+    salted = lookup(events, table, ["a", "b"], how, HotKeys(events, "id"))
+    assert "_salt" in final_plan(salted)
+    assert rows_of(salted) == rows_of(lookup(events, table, ["a", "b"], how))
+
+
+def test_a_join_that_can_be_broadcast_is_not_salted(spark, configure, skewed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    assert "_salt" not in final_plan(known_in(skewed, spark.range(5).toDF("key"), "key", HotKeys(skewed, "id")))
+
+
 def test_a_hot_group_of_copies_is_matched_by_several_tasks(configure, skewed):
     configure(NOTHING_IS_SMALL)
     assert "skew=true" in final_plan(unseen(skewed, skewed.where("id < 50000"), ["key"], nulls_match=True))
