@@ -13,6 +13,7 @@ from spokehouse.model.table import MONEY_TOTAL
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup, null_if_unknown
 from spokehouse.operators.ordered import last_before, scan_ordered
+from spokehouse.sources.scratch import snapshot
 
 
 def quarterly_station_revenue(rentals: DataFrame, stations: DataFrame) -> DataFrame:
@@ -102,10 +103,10 @@ def repeated_charges(payments: DataFrame, within_seconds: int = 600) -> DataFram
 def compare_with_tariff(rentals: DataFrame, bikes: DataFrame, bike_types: DataFrame) -> DataFrame:
     """Prices charged against hourly rate times exact ride time, by bike type and month."""
     priced = rentals.where(is_completed_ride() & F.col("total_price").isNotNull())
-    types, hot = bikes.select("bike_serial_number", "bike_type"), HotKeys(rentals, "rental_id")
+    rates = bikes.join(bike_types, "bike_type").select("bike_serial_number", "bike_type", "hourly_rate")
     list_price = F.round(F.col("hourly_rate") * ride_seconds() / 3600, 2)
     return (
-        lookup(priced, types.join(bike_types, "bike_type"), ["bike_serial_number"], "inner", hot)
+        lookup(priced, snapshot(rates), ["bike_serial_number"], "inner", HotKeys(rentals, "rental_id"))
         .withColumn("_list", list_price)
         .groupBy("bike_type", month_start("start_time").alias("month_start"))
         .agg(

@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links, moved = measured_snapshot(ordered.where(node != root).distinct())
     while moved:
-        large_star = lookup(links, smallest_neighbours(links, "root"), ["root"], hot=HotKeys(links, "node")).select(
+        hubs = HotKeys(links, "node")
+        large_star = lookup(links, smallest_neighbours(links, "root"), ["root"], hot=hubs).select(
             node, F.coalesce(smallest, root).alias("root"), smallest.isNotNull().alias("_moved")
         )
         small_star = lookup(large_star, smallest_neighbours(large_star, "node"), ["node"]).select(

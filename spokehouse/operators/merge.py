@@ -28,12 +28,16 @@ def stage_insert_if_absent(store: Store, table: Table, offered: DataFrame, order
     return store.stage(table, new)
 
 
-def stage_upsert(store: Store, table: Table, touched: Batch, rows: DataFrame, on: Sequence[str]) -> Load:
+def stage_upsert(
+    store: Store, table: Table, touched: Batch, rows: DataFrame, on: Sequence[str], row_id: str | None = None
+) -> Load:
     """Remove the stored rows that match a ``touched`` row in the ``on`` columns, and add ``rows``.
 
-    ``touched`` has one row per value of ``on``. Only the partitions that it falls into are read and rewritten.
+    ``touched`` has one row per value of ``on``. Where the table can have many, ``row_id`` tells them apart.
+    Only the partitions that ``touched`` falls into are read and rewritten.
     """
     if not touched.count:
         return Load(table)
-    kept = lookup(store.read(table, touched.partitions), touched.rows.select(*on), on, "left_anti")
+    stored = store.read(table, touched.partitions)
+    kept = lookup(stored, touched.rows.select(*on), on, "left_anti", HotKeys(stored, row_id) if row_id else None)
     return store.stage_rewrite(table, union_all([kept, rows]), touched.partitions)

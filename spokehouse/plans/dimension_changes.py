@@ -99,23 +99,13 @@ def merge_bike_history(warehouse: Store, changes: DataFrame) -> None:
     Every change is kept in ``BIKE_STATES``, even one that alters nothing, because a late change before it can
     turn it into the start of a version. Of the changes at one instant only the last counts.
     """
-
-    def stage_versions(new: Batch) -> Load:
-        log = union_all([matching(logged, new.rows, SERIAL, hot=hot), new.rows])
-        states = last_per_key(log, [SERIAL, "changed_at"], ["change_id"])
-        versions = build_versions(states, SERIAL, ["changed_at"], BIKE_ATTRIBUTES, at="changed_at")
-        touched = replace(new, rows=new.rows.select(SERIAL).distinct())
-        return stage_upsert(warehouse, BIKE_HISTORY, touched, versions, [SERIAL])
-
     warehouse.create(BIKE_STATES, BIKE_HISTORY)
-    logged = warehouse.read(BIKE_STATES)
-    hot = HotKeys(logged, "change_id")
     with scratch_scope(warehouse.spark):
         offered = changes.select(*BIKE_STATES.columns).distinct()
-        known = matching(logged, changes, SERIAL, hot=hot)
+        known = _logged_states(warehouse, changes)
         new = capture(unseen(offered, known, [SERIAL, "change_id"], nulls_match=True), BIKE_STATES)
         if new.count:
-            writes = partial(stage_versions, new), partial(warehouse.stage, BIKE_STATES, new.rows)
+            writes = partial(_stage_bike_versions, warehouse, new), partial(warehouse.stage, BIKE_STATES, new.rows)
             warehouse.publish(*concurrently(warehouse.spark, writes))
 
 
@@ -143,3 +133,18 @@ def rebuild_user_history(warehouse: Store, users: DataFrame, user_changes: DataF
         highest_key = warehouse.highest_key(USER_HISTORY)
         new = with_dense_keys(versions.where(is_new), new_count, "user_id", identity, highest_key)
         warehouse.replace(USER_HISTORY, union_all([versions.where(~is_new), new]))
+
+
+def _logged_states(warehouse: Store, bikes: DataFrame) -> DataFrame:
+    """Every state that earlier batches have brought of these bikes."""
+    logged = warehouse.read(BIKE_STATES)
+    return matching(logged, bikes, SERIAL, hot=HotKeys(logged, "change_id"))
+
+
+def _stage_bike_versions(warehouse: Store, new: Batch) -> Load:
+    """Replace the versions of the bikes that have new states."""
+    log = union_all([_logged_states(warehouse, new.rows), new.rows])
+    states = last_per_key(log, [SERIAL, "changed_at"], ["change_id"])
+    versions = build_versions(states, SERIAL, ["changed_at"], BIKE_ATTRIBUTES, at="changed_at")
+    touched = replace(new, rows=new.rows.select(SERIAL).distinct())
+    return stage_upsert(warehouse, BIKE_HISTORY, touched, versions, [SERIAL], row_id="version_no")

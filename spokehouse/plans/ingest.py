@@ -99,15 +99,15 @@ def ingest_uploads(store: Store, folder: str, tables: Iterable[Table] = OPERATIO
         run = {"run_no": run["run_no"] + 1, "finished": False, "folder": folder, "loaded": []}
     remaining = [table for table in _prepare(store, folder, tables) if table.name not in run["loaded"]]
 
-    def stage(table: Table) -> list[Load]:
-        return stage_judgement(store, judge(pending[table], store), run["run_no"], pass_no=1)
+    def stage(files: Pending) -> list[Load]:
+        return stage_judgement(store, judge(files, store), run["run_no"], pass_no=1)
 
     with scratch_scope(store.spark):
         pending = for_each(store.spark, remaining, partial(_read_pending, store, folder))
         for wave in waves(parents_first(remaining)):
-            staged = for_each(store.spark, wave, stage)
+            staged = concurrently(store.spark, (partial(stage, pending[table]) for table in wave))
             run = run | {"loaded": run["loaded"] + [table.name for table in wave]}
-            store.publish(*chain(*staged.values()), marks={PROGRESS: run})
+            store.publish(*chain(*staged), marks={PROGRESS: run})
     store.publish(marks={PROGRESS: run | {"finished": True}})
     return store.read(UPLOAD_LOG).where(F.col("run_no") == run["run_no"])
 
@@ -214,9 +214,9 @@ def _read_pending(store: Store, folder: str, table: Table) -> Pending:
 
 def _still_blocked(before: Pending, judgement: Judgement, added: DataFrame) -> Pending:
     """The files that are worth another try. A record whose key has just been added is no longer a candidate."""
-    table = before.table
+    table, offered = before.table, before.candidates.rows
     files = judgement.files.where(IS_BLOCKED).drop("fault")
-    candidates = before.candidates.rows.join(files, "file_name", "left_semi")
+    candidates = known_in(offered, files, "file_name", HotKeys(offered, table.key))
     return Pending(table, files, capture(absent_from(candidates, added, table.key), table))
 
 

@@ -14,7 +14,7 @@ from spokehouse.functions.dates import FRIDAY_SATURDAY
 from spokehouse.functions.text import folded
 from spokehouse.model.warehouse import DIM_BIKES, DIM_STATIONS, DIM_TIME, DIM_USERS, DIMENSIONS, FACT_PAYMENTS
 from spokehouse.operators.hot_keys import HotKeys
-from spokehouse.operators.joins import absent_from, lookup
+from spokehouse.operators.joins import absent_from, lookup, matching
 from spokehouse.plans.dimensions import stage_calendar, with_surrogate_keys
 from spokehouse.sources.store import Store
 
@@ -36,7 +36,8 @@ def load_payment_facts(
     new = absent_from(dated, warehouse.read(FACT_PAYMENTS), "payment_id").withColumns(
         {"payment_method": folded("payment_method"), "payment_year": F.year("date")}
     )
-    rides = with_surrogate_keys(rentals, warehouse, *OF_THE_RIDE, hot=HotKeys(rentals, "rental_id"))
+    paid_for = matching(rentals, new, "rental_id")
+    rides = with_surrogate_keys(paid_for, warehouse, *OF_THE_RIDE, hot=HotKeys(rentals, "rental_id"))
     ride_keys = rides.select("rental_id", *(dimension.key for dimension in OF_THE_RIDE))
     hot = HotKeys(dated, "payment_id")
     facts = lookup(with_surrogate_keys(new, warehouse, DIM_TIME, hot=hot), ride_keys, ["rental_id"], hot=hot)
