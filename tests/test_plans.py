@@ -11,9 +11,11 @@ from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import absent_from, known_in, lookup, unseen, with_totals
 from spokehouse.plans.facts import rental_facts
 from spokehouse.queries.analyses import top_riders_by_station
+from spokehouse.queries.catalog import all_queries
 from spokehouse.queries.common import loaded_star, read
 from spokehouse.sources.scratch import snapshot
 from tests.building import rows_of
+from tests.comparing import assert_matches_sql
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -92,3 +94,10 @@ def test_rides_are_reduced_per_bike_and_day_before_they_are_shuffled(spark, conf
 
 def test_the_top_list_is_cut_before_its_shuffle(spark, small_exports):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(top_riders_by_station(spark, small_exports)))
+
+
+@pytest.mark.parametrize("name", ["fact_rentals_incremental", "fact_maintenance_load", "cascade_delete_users"])
+def test_salting_changes_no_query(spark, configure, monkeypatch, odd_exports, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("spokehouse.operators.hot_keys.SAMPLED_SHARE", 1.0)
+    assert_matches_sql(all_queries()[name](spark, odd_exports).toArrow(), name, odd_exports)
