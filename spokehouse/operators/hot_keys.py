@@ -2,44 +2,55 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.session import SHUFFLE_PARTITIONS
+from spokehouse.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.01
-SALTED_KEYS = 32
 SALTS_PER_PARTITION = 4
+# A key that a sample holds less often than this may well be rare.
+MIN_SIGHTINGS = 3
+
+Key = tuple[str, ...]
 
 
 class HotKeys:
-    """The most frequent join keys of a table of events.
+    """The join keys of a table of events that would each fill over half of a shuffle partition.
 
     ``scan`` must be cheap to read again. ``row_id`` is the column by which the rows of one key are dealt out.
+    Naming the columns that will be ``joined_on`` lets one pass sample them all.
     The keys come from a sample, but they only balance the work: a join gives the same rows whichever are chosen.
     """
 
-    def __init__(self, scan: DataFrame, row_id: str):
+    def __init__(self, scan: DataFrame, row_id: str, joined_on: Sequence[str] = ()):
         self._scan, self._row_id = scan, row_id
-        self._hottest: dict[tuple[str, ...], list[int]] = {}
+        self._expected = [(column,) for column in joined_on]
+        self._hashes_by_salts: dict[Key, dict[int, list[int]]] = {}
+        self._most_salts = SALTS_PER_PARTITION * shuffle_partitions(scan.sparkSession)
 
     def could_skew(self, table: DataFrame) -> bool:
         """Whether joining the events to the table takes a shuffle that is large enough to matter."""
         return self._is_large and not fits_broadcast(table)
 
     def salted(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Add ``_salt`` to both sides: a hot key's rows are dealt over all salts, and its match is copied to each.
+        """Add ``_salt`` to both sides: a hot key's rows are dealt over its salts, and its match is copied to each.
 
-        The null key always counts as hot, because it stands for all unknown members at once.
+        A key gets salts in proportion to its share of the rows, so the copies number a few per partition in all.
+        The null key always gets the most, because it stands for all unknown members at once.
         """
+        if tuple(on) not in self._hashes_by_salts:
+            self._sample([key for key in {tuple(on), *self._expected} if key not in self._hashes_by_salts])
         # Both sides must hash a key alike, whatever types they hold it in.
         key = ", ".join(f"try_cast(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in on)
-        hot = ", ".join(["xxhash64(NULL)", *map(str, self._hashes_of_hottest(*on))])
-        many = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        salts = F.expr(f"if(xxhash64({key}) IN ({hot}), {many}, 1)")
+        tiers = [(self._most_salts, ["xxhash64(NULL)"]), *self._hashes_by_salts[tuple(on)].items()]
+        cases = (f"WHEN xxhash64({key}) IN ({', '.join(map(str, hashes))}) THEN {salts}" for salts, hashes in tiers)
+        salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
         return (
             rows.withColumn("_salt", F.pmod(F.hash(self._row_id), salts)),
             table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
@@ -49,11 +60,19 @@ class HotKeys:
     def _is_large(self) -> bool:
         return not fits_broadcast(self._scan.select(self._row_id))
 
-    def _hashes_of_hottest(self, *key: str) -> list[int]:
-        if key not in self._hottest:
-            tallies = self._scan.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
-            self._hottest[key] = [value for value, _ in tallies.orderBy(F.desc("count")).take(SALTED_KEYS)]
-        return self._hottest[key]
+    def _sample(self, keys: Sequence[Key]) -> None:
+        """Find the keys' hot values. Their shares add up to 1 at most, which bounds how many there can be."""
+        hashes = F.array(*(F.xxhash64(*key) for key in keys))
+        sample = self._scan.sample(SAMPLED_SHARE, seed=0).select(F.posexplode(hashes))
+        tallies = sample.select(F.struct("*").alias("value")).rollup("value").count()
+        counts = dict(tallies.orderBy(F.desc("count"), "value").take(len(keys) * self._most_salts // 2 + 1))
+        sampled_rows = counts.pop(None, 0) / len(keys)
+        found = {key: defaultdict(list) for key in keys}
+        for (position, value), count in counts.items():
+            needed = self._most_salts * count / sampled_rows
+            if needed > 2 and count >= MIN_SIGHTINGS:
+                found[keys[position]][2 ** math.ceil(math.log2(needed))].append(value)
+        self._hashes_by_salts |= found
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
-from spokehouse.session import SHUFFLE_PARTITIONS
+from spokehouse.session import shuffle_partitions
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.scratch import measured_snapshot, snapshot
 
@@ -153,7 +153,7 @@ def _find_cuts(
 ) -> tuple[DataFrame | None, int | None]:
     """For each key larger than a slice, the sorted positions at which to cut it; and the most cuts of any key."""
     conf = rows.sparkSession.conf
-    slices = min(SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS)), MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), row_count // slices)
     if row_count <= slice_rows:
         return None, None

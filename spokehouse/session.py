@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -47,17 +47,27 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
-def sized_for_machine(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a local session for which nobody has chosen otherwise shuffles into one partition per core."""
-    if not is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, these settings hold wherever nobody has chosen otherwise."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def sized_for_machine(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a local session for which nobody has chosen otherwise shuffles into one partition per core."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {SHUFFLE_PARTITIONS: cores} if is_local(spark) else {})
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -42,12 +42,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> bool:
+    def write_new(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Returns false, and replaces nothing, if the name is taken."""
         draft = self._at(f"_drafts/{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         return not self.exists(name) and self._fs.rename(draft, self._at(name))

@@ -59,7 +59,7 @@ def write_next(root: Folder, current: Listing, tables: Mapping[str, Entry], mark
     text = json.dumps({"tables": entries, "marks": listing.marks}, indent=1)
     if not current.version:
         root.make(LISTINGS)
-    if not root.write_new(_file_name(listing.version), text):
+    if not root.write_new(_file_name(listing.version), text.encode()):
         raise ConcurrentWrite(f"another job has written to {root.path}; open it again and repeat the load")
     return listing
 

@@ -49,6 +49,18 @@ def test_salting_spreads_a_hot_key_without_help_from_adaptive_execution(spark, c
     assert max(count for _, count in rows_of(totalled.groupBy(F.spark_partition_id()).count())) < 90_000 / 5
 
 
+def test_every_key_with_a_large_share_is_salted_in_proportion(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    events = spark.range(0, 2_000_000, 1, 8).selectExpr(
+        "id", "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN id ELSE -2 - id div 4 % 100 END AS key"
+    )
+    _, copies = HotKeys(events, "id").salted(events, spark.range(-101, 100).toDF("key"), ["key"])
+    salts = dict(rows_of(copies.groupBy("key").count()))
+    assert salts[-1] >= 1000
+    assert all(8 <= salts[key] <= 64 for key in range(-101, -1))
+    assert all(salts[key] == 1 for key in range(100))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_join_even_on_several_columns_of_different_types(spark, configure, how):
     configure(NOTHING_IS_SMALL)
