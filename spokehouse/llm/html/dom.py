@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import lru_cache
 from typing import NamedTuple
 
+from spokehouse.llm.html import markup
 from spokehouse.llm.html.marks import BIT, BLOCK_TAGS, attribute_marks
 
 NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
@@ -60,26 +61,30 @@ class Open(NamedTuple):
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page, however broken. References are decoded, and white space inside a text is one space."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
+    for kind, content, attributes in markup.tokens(html.removeprefix("\N{BYTE ORDER MARK}")):
+        if kind == markup.TEXT:
+            builder.add_text(content)
+        elif kind == markup.START:
+            builder.start(content, attributes)
+        else:
+            builder.end(content)
     return builder.finish()
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self._nodes = [Node(parent=0, end=1)]
         self._open = [Open("", 0, "", False, False, 0)]
         self._open_tags: Counter[str] = Counter()
         self._run: list[tuple[str, Open]] = []
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         is_block = tag in BLOCK_TAGS or "-" in tag
         if is_block:
             while self._open[-1].block_tag in CLOSED_BY.get(tag, ("p",)):
-                self.handle_endtag(self._open[-1].block_tag)
+                self.end(self._open[-1].block_tag)
         elif tag == "a" and self._open[-1].tag == "a":
-            self.handle_endtag(tag)
+            self.end(tag)
         outer = self._open[-1]
         self._nodes[outer.block].controls += tag in CONTROLS
         if tag in IGNORED or (tag in VOID and tag not in ("br", "hr")):
@@ -101,12 +106,12 @@ class _TreeBuilder(HTMLParser):
         else:
             self._open.append(Open(tag, outer.block, outer.block_tag, False, is_link, marks | outer.inline_marks))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._open_tags.get(tag):
             while self._close().tag != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._open[-1].is_unread:
             self._run.append((data, self._open[-1]))
 
@@ -136,18 +141,19 @@ class _TreeBuilder(HTMLParser):
             return
         leaf, shared_marks = self._nodes[block] if is_whole_block else self._add(block, 0), -1
         for data, element in run:
-            if not data.isspace():
+            if data.strip():
                 shared_marks &= element.inline_marks
                 leaf.link_chars += len(data.strip()) if element.is_link else 0
         leaf.text, leaf.marks = text, leaf.marks | shared_marks
 
 
-def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
+@lru_cache(maxsize=256)
+def _read_attributes(attributes: str) -> tuple[int, bool]:
     """The marks that an element's attributes give it, and whether they hide it."""
     marks, is_hidden = 0, False
-    for name, value in attributes:
-        if name in NAMING_ATTRIBUTES and value:
+    for name, value in markup.attributes(attributes):
+        if name in NAMING_ATTRIBUTES:
             marks |= attribute_marks(value)
-        elif name == "hidden" or (name == "style" and HIDING_STYLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and HIDING_STYLE.search(value)):
             is_hidden = True
     return marks, is_hidden

@@ -67,9 +67,10 @@ def fit_extractor(
     pages = labelled.select(named(html_column).alias("html"), named(text_column).alias("text")).dropna()
     if not (page_count := pages.count()):
         raise ValueError("there is no labelled page to learn from")
-    sample = bounded_sample(pages, page_count, sample_pages, F.struct("*")) if page_count > sample_pages else pages
+    if page_count > sample_pages:
+        pages = bounded_sample(pages, page_count, sample_pages, F.struct("html", "text"))
     examples = batch_function(partial(_examples, sample_nodes), "array<binary>", F.col("html"), F.col("text"))
-    rows = sorted(sample.select(F.explode(examples)).toArrow()[0].to_pylist())
+    rows = sorted(pages.select(F.explode(examples)).toArrow()[0].to_pylist())
     table = np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).T
     return Extractor(BoostedTrees.fit(np.ascontiguousarray(table[1:]), table[0], rounds, depth))
 
