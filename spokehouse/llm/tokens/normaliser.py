@@ -13,6 +13,9 @@ SPACE = ord(" ")
 # How pieces spell a space. A text's own such characters cannot be told from spaces, and so become spaces here.
 SPACE_SYMBOL = "▁".encode()
 
+# Where a stretch of the source ends, and what replaces it.
+Rule = tuple[int, bytes]
+
 
 class Aligned(NamedTuple):
     """A text and, for each of its bytes and for its end, an offset into the source."""
@@ -39,8 +42,8 @@ class CharacterMap:
         self._children = np.arange(len(units)) ^ (units >> 10 << 8 * (units >> 9 & 1))
         self._replacements = compiled[trie_end:]
 
-    def longest_rules(self, source: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """For each offset at which rules apply, the end and replacement of the longest. All are walked at once."""
+    def longest_rules(self, source: np.ndarray) -> dict[int, Rule]:
+        """The longest rule at each offset at which any applies. The trie is walked from all offsets at once."""
         if not len(self._labels):
             return {}
         starts, found, depth = np.flatnonzero(_starts_character(source)), {}, 0
@@ -69,35 +72,26 @@ class Normaliser:
 
     def normalise(self, source: bytes) -> Aligned:
         """Normalise valid UTF-8. All bytes that come from one character, or one rule, point to where it starts."""
-        aligned = self._rewritten(source)
+        rewrites, content_start = dict(self._rewrites(source)), 0
+        aligned = _rewritten(source, rewrites)
         if self.removes_extra_spaces:
+            content_start = _after_leading_spaces(source, rewrites)
             is_space = _array(aligned.text) == SPACE
             aligned = aligned.without(is_space & np.append(True, is_space)[:-1])
         if SPACE_SYMBOL in aligned.text:
             marked = aligned.text.replace(SPACE_SYMBOL, b" \xff\xff")
             aligned = Aligned(marked, aligned.origins).without(_array(marked) == 0xFF)
-        text, origins = aligned
-        has_content = bool(text if self.removes_extra_spaces else source)
-        if self.adds_space and has_content and not self.space_is_suffix:
-            text, origins = b" " + text, np.append(origins[0], origins)
+        (text, origins), adds_space = aligned, self.adds_space and content_start < len(source)
+        if adds_space and not self.space_is_suffix:
+            text, origins = b" " + text, np.insert(origins, 0, content_start)
         if self.removes_extra_spaces:
             text = text.rstrip(b" ")
             origins = origins[: len(text) + 1]
-        if self.adds_space and has_content and self.space_is_suffix:
+        if adds_space and self.space_is_suffix:
             text, origins = text + b" ", np.append(origins, origins[-1])
         return Aligned(text, origins)
 
-    def _rewritten(self, source: bytes) -> Aligned:
-        offsets = np.arange(len(source) + 1, dtype=np.int32)
-        unchanged = np.maximum.accumulate(offsets * np.append(_starts_character(_array(source)), True))
-        texts, origins, done = [], [], 0
-        for start, end, replacement in self._rewrites(source):
-            texts += [source[done:start], replacement]
-            origins += [unchanged[done:start], np.full(len(replacement), start, np.int32)]
-            done = end
-        return Aligned(b"".join([*texts, source[done:]]), np.concatenate([*origins, unchanged[done:]]))
-
-    def _rewrites(self, source: bytes) -> Iterator[tuple[int, int, bytes]]:
+    def _rewrites(self, source: bytes) -> Iterator[tuple[int, Rule]]:
         """From left to right, the longest rule at each offset that no earlier rule has consumed."""
         rules, consumed = self.character_map.longest_rules(_array(source)), 0
         for symbol in sorted(self.user_symbols, key=len):
@@ -106,10 +100,28 @@ class Normaliser:
                 rules |= {start: (start + len(symbol), symbol) for start in starts}
         for start, (end, replacement) in sorted(rules.items()):
             if start >= consumed:
-                yield start, end, replacement
+                yield start, (end, replacement)
                 consumed = end
 
 
+def _rewritten(source: bytes, rewrites: dict[int, Rule]) -> Aligned:
+    offsets = np.arange(len(source) + 1, dtype=np.int32)
+    unchanged = np.maximum.accumulate(offsets * np.append(_starts_character(_array(source)), True))
+    texts, origins, done = [], [], 0
+    for start, (end, replacement) in rewrites.items():
+        texts += [source[done:start], replacement]
+        origins += [unchanged[done:start], np.full(len(replacement), start, np.int32)]
+        done = end
+    return Aligned(b"".join([*texts, source[done:]]), np.concatenate([*origins, unchanged[done:]]))
+
+
+def _after_leading_spaces(source: bytes, rewrites: dict[int, Rule]) -> int:
+    offset = 0
+    while (rule := rewrites.get(offset, (offset + 1, source[offset : offset + 1])))[1] == b" ":
+        offset = rule[0]
+    return offset
+
+
 def _array(text: bytes) -> np.ndarray:
     return np.frombuffer(text, np.uint8)
 
