@@ -81,7 +81,7 @@ FACT_RENTALS = Table(
         DIM_USERS.pointer(required=False),
         DIM_BIKES.pointer(),
         DIM_STATIONS.pointer(required=False),
-        DIM_TIME.pointer(),
+        DIM_TIME.pointer(required=False),
         Field("duration_minutes", BIGINT, required=False),
         Field("total_rentals_count", BIGINT),
         Field("total_rentals_duration", BIGINT, required=False),

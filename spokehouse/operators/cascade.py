@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,40 +12,49 @@ from spokehouse.model.table import Table, parents_first, waves
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import with_membership
 from spokehouse.session import for_each
-from spokehouse.sources.scratch import Batch, capture
-from spokehouse.sources.store import Load, Store
+from spokehouse.sources.scratch import measured_snapshot
+from spokehouse.sources.store import FILE, Load, Store, plain_paths
+
+
+class Removed(NamedTuple):
+    """The keys of the ``rows`` that a table loses, their number, and the files that held them."""
+
+    rows: DataFrame
+    count: int
+    files: list[str]
 
 
 def cascade_delete(
     store: Store, tables: Iterable[Table], roots: Mapping[Table, Column | DataFrame]
-) -> dict[Table, Batch]:
+) -> dict[Table, Removed]:
     """Delete the ``roots``, each a condition or a frame of keys, and their descendants among ``tables``.
 
     Returns the keys removed from each table. Only rows that really go take their children along, so a row that
-    was already an orphan stays. All tables change in one step, and only in the partitions that lose rows: a job
+    was already an orphan stays. All tables change in one step, and only in the files that lose rows: a job
     that stops midway has changed nothing and can simply be run again.
     """
-    removed: dict[Table, Batch] = {}
+    removed: dict[Table, Removed] = {}
 
-    def judged(table: Table, partitions: list[int] | None = None) -> DataFrame:
-        """The table's rows, with ``_goes`` true on those to delete."""
+    def judged(table: Table, rows: DataFrame) -> DataFrame:
+        """The rows, with ``_goes`` true on those to delete."""
         root = roots.get(table, F.lit(False))
         doomed = {parent.key: keys.rows for parent, keys in removed.items() if keys.count and parent in table.parents}
         if isinstance(root, DataFrame):
             doomed[table.key], root = root.select(table.key).distinct(), F.lit(False)
-        rows, goes = store.read(table, partitions), root.eqNullSafe(True)
-        hot = HotKeys(rows, table.key)
+        goes, hot = root.eqNullSafe(True), HotKeys(rows, table.key, list(doomed))
         for column, keys in doomed.items():
             rows = with_membership(rows, keys, column, f"_by_{column}", hot)
             goes |= F.col(f"_by_{column}")
         return rows.withColumn("_goes", goes)
 
-    def find(table: Table) -> Batch:
-        return capture(judged(table).where("_goes"), table, columns=[table.key])
+    def find(table: Table) -> Removed:
+        going = judged(table, store.read_with_files(table)).where("_goes").select(table.key, FILE)
+        keys, (count, files) = measured_snapshot(going, F.struct(F.count("*"), F.collect_set(FILE)))
+        return Removed(keys.drop(FILE), count, plain_paths(files))
 
     def stage_survivors(table: Table) -> Load:
-        partitions = removed[table].partitions
-        return store.stage_rewrite(table, judged(table, partitions).where("NOT _goes"), partitions)
+        files = removed[table].files
+        return store.stage_rewrite(table, judged(table, store.read_files(table, files)).where("NOT _goes"), files)
 
     for wave in waves(parents_first(tables)):
         removed.update(for_each(store.spark, wave, find))

@@ -70,14 +70,19 @@ def absent_from(
 ) -> DataFrame:
     """The batch rows whose ``key`` is not among the table's, which are unique and may be far more numerous.
 
-    An anti join cannot broadcast its left side, so on its own it would shuffle a large table for any batch.
+    Spark cannot size a batch that comes out of a join: for such a one, pass a scan that holds all its keys as
+    ``within``.
+    """
+    keys = relevant_keys(table, batch if within is None else within, *key)
+    return lookup(batch, keys, key, "left_anti", hot) if hot else batch.join(keys, list(key), "left_anti")
+
+
+def relevant_keys(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The table's unique keys, or at least those of them that the batch holds, for looking up the batch's rows.
+
+    An anti or outer join cannot broadcast its left side, so on its own it would shuffle a large table for any batch.
     Where the batch's keys are small enough to broadcast, the table is only scanned for them, and those found,
-    which cannot be more, are broadcast back. Spark cannot size a batch that comes out of a join: for such a one,
-    pass a scan that holds all its keys as ``within``.
+    which cannot be more, are broadcast back.
     """
-    keys, wanted = table.select(*key), (batch if within is None else within).select(*key)
-    if not fits_broadcast(keys) and fits_broadcast(wanted):
-        keys = F.broadcast(matching(keys, wanted, *key))
-    elif hot:
-        return lookup(batch, keys, key, "left_anti", hot)
-    return batch.join(keys, list(key), "left_anti")
+    keys, wanted = table.select(*key), batch.select(*key)
+    return F.broadcast(matching(keys, wanted, *key)) if not fits_broadcast(keys) and fits_broadcast(wanted) else keys

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.sources.scratch import measured_snapshot
+
 ROWS_PER_BUCKET = 20_000
 MAX_BUCKETS = 16_384
+# Spark's increasing ids hold the row's place in its task in this many bits, and the task's number above them.
+PLACE_BITS = 33
 
 
 def with_dense_keys(rows: DataFrame, row_count: int, column: str, identity: Sequence[str], after: int) -> DataFrame:
@@ -23,17 +27,30 @@ def with_dense_keys(rows: DataFrame, row_count: int, column: str, identity: Sequ
     buckets = min(max(math.ceil(row_count / ROWS_PER_BUCKET), 1), MAX_BUCKETS)
     rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)).cast("int"))
     sizes = dict(rows.groupBy("_bucket").count().collect()) if buckets > 1 else {}
-    starts = list(accumulate((sizes.get(bucket, 0) for bucket in range(buckets - 1)), initial=after))
-    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("_bucket")]
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*identity))
-    return rows.withColumn(column, start + place).drop("_bucket")
+    return rows.withColumn(column, _rows_before(F.col("_bucket"), sizes) + place + after).drop("_bucket")
 
 
-def with_sparse_keys(rows: DataFrame, column: str, after: int) -> DataFrame:
-    """Give a unique key above ``after`` to every row that has none, with no shuffle and no second pass.
+def with_new_keys(rows: DataFrame, column: str, after: int) -> DataFrame:
+    """Number the rows that have no key consecutively from ``after + 1``, without a shuffle.
 
-    Each task numbers its rows inside its own block of 2**33 keys. Which row gets which key is only settled
-    when a task's output is committed, so write the result directly and use nothing but the stored keys.
+    Each task numbers its own rows into a snapshot, and is then shifted by the sizes of the tasks before it. So a task
+    that is repeated later gives the same keys again. Rows that have the key column are read twice: pass a snapshot.
     """
-    fresh = F.monotonically_increasing_id() + (after + 1)
-    return rows.withColumn(column, F.coalesce(column, fresh) if column in rows.columns else fresh)
+    if column in rows.columns:
+        has_key = F.col(column).isNotNull()
+        return rows.where(has_key).unionByName(with_new_keys(rows.where(~has_key).drop(column), column, after))
+    task, place = F.shiftright(column, PLACE_BITS).cast("int"), F.col(column) % 2**PLACE_BITS + 1
+    numbered, is_spread = measured_snapshot(
+        rows.withColumn(column, F.monotonically_increasing_id()), F.min(task) < F.max(task)
+    )
+    sizes = dict(numbered.groupBy(task).count().collect()) if is_spread else {}
+    return numbered.withColumn(column, _rows_before(task, sizes) + place + after)
+
+
+def _rows_before(group: Column, sizes: Mapping[int, int]) -> Column:
+    """The rows in all groups with a lower number."""
+    if not sizes:
+        return F.lit(0).cast("bigint")
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0))
+    return F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[group]

@@ -1,44 +1,77 @@
-"""Insert-if-absent and upsert on stored tables. Both stage a load and leave publishing it to the caller."""
+"""Inserts and upserts on stored tables. Each stages a load and leaves publishing it to the caller."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.model.table import Table
 from spokehouse.operators.dedupe import first_per_key
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import absent_from, lookup
-from spokehouse.operators.keys import with_sparse_keys
+from spokehouse.operators.keys import with_new_keys
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.scratch import Batch
-from spokehouse.sources.store import Load, Store
+from spokehouse.sources.scratch import Batch, scratch_scope, snapshot
+from spokehouse.sources.store import Load, Store, files_of
+
+
+def stage_insert(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    replacing: Collection[str] = (),
+    partitions: Collection[int] | None = None,
+) -> Load:
+    """Add rows, under the next surrogate keys if the table has such."""
+    if not table.generated_key:
+        return store.stage(table, rows, replacing, partitions=partitions)
+    with scratch_scope(store.spark):
+        keyed = with_new_keys(rows, table.key, store.highest_key(table))
+        return store.stage(table, keyed, replacing, partitions=partitions)
 
 
 def stage_insert_if_absent(store: Store, table: Table, offered: DataFrame, order: Sequence[str] = ()) -> Load:
     """Add one row for each key that the table lacks, with a surrogate key if the table has one.
 
     Stored rows always win. Among offers of one key the first in ``order`` wins, by default the smallest row.
-    One shuffle serves to drop repeats, to find the stored keys and to number the rest.
+    One shuffle serves both to drop repeats and to find the stored keys.
     """
     identity = table.natural_key or (table.key,)
     new = absent_from(first_per_key(offered, identity, order or offered.columns), store.read(table), *identity)
-    if table.generated_key:
-        new = with_sparse_keys(new.sortWithinPartitions(*identity), table.key, store.highest_key(table))
-    return store.stage(table, new)
+    return stage_insert(store, table, new.sortWithinPartitions(*identity))
 
 
 def stage_upsert(
-    store: Store, table: Table, touched: Batch, rows: DataFrame, on: Sequence[str], row_id: str | None = None
+    store: Store,
+    table: Table,
+    touched: Batch,
+    rows: DataFrame,
+    on: Sequence[str],
+    row_id: str | None = None,
+    keeping: Sequence[str] = (),
 ) -> Load:
     """Remove the stored rows that match a ``touched`` row in the ``on`` columns, and add ``rows``.
 
     ``touched`` has one row per value of ``on``. Where the table can have many, ``row_id`` tells them apart.
-    Only the partitions that ``touched`` falls into are read and rewritten.
+    A row that replaces a stored one takes over its surrogate key and its values in the columns named in ``keeping``.
+    The ``on`` columns of the partitions that ``touched`` falls into are scanned, and only the files that hold a match
+    are rewritten.
     """
     if not touched.count:
         return Load(table)
-    stored = store.read(table, touched.partitions)
-    kept = lookup(stored, touched.rows.select(*on), on, "left_anti", HotKeys(stored, row_id) if row_id else None)
-    return store.stage_rewrite(table, union_all([kept, rows]), touched.partitions)
+
+    def joined(stored: DataFrame, how: str) -> DataFrame:
+        return lookup(stored, touched.rows.select(*on), on, how, HotKeys(stored, row_id) if row_id else None)
+
+    files = files_of(joined(store.read_with_files(table, touched.partitions), "left_semi"))
+    stored = store.read_files(table, files)
+    if lasting := [*keeping, *[table.key] * table.generated_key]:
+        earlier = joined(stored, "left_semi").groupBy(*on).agg(F.max(F.struct(*lasting)).alias("_earlier"))
+        offered = {name: F.col(name) if name in rows.columns else F.lit(None) for name in lasting}
+        values = {name: F.coalesce(f"_earlier.{name}", value) for name, value in offered.items()}
+        rows = rows.join(earlier, list(on), "left").withColumns(values).drop("_earlier")
+    if table.generated_key:
+        rows = with_new_keys(snapshot(rows.sortWithinPartitions(*on)), table.key, store.highest_key(table))
+    return store.stage_rewrite(table, union_all([joined(stored, "left_anti"), rows]), files, touched.partitions)

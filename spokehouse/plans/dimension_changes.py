@@ -15,7 +15,7 @@ from spokehouse.operators.history import build_versions
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.integrity import refuse_violations, unique_violations
 from spokehouse.operators.joins import matching, unseen
-from spokehouse.operators.keys import with_dense_keys, with_sparse_keys
+from spokehouse.operators.keys import with_dense_keys
 from spokehouse.operators.merge import stage_upsert
 from spokehouse.session import concurrently
 from spokehouse.sources.frames import union_all
@@ -78,9 +78,9 @@ def merge_current_bikes(warehouse: Store, changes: DataFrame) -> None:
     that reached a bike did to it; a first load through ``as_first_state`` counts as ``unchanged``.
     """
     warehouse.create(CURRENT_BIKES)
-    position, attributes, is_new = F.struct(*CHANGE_ORDER), F.struct(*BIKE_ATTRIBUTES), F.col("bike_id").isNull()
-    stored = warehouse.read(CURRENT_BIKES).select(SERIAL, "bike_id", position.alias("_at"), attributes.alias("_was"))
-    compared = latest_changes(changes, SERIAL).join(stored, SERIAL, "left")
+    position, attributes, is_new = F.struct(*CHANGE_ORDER), F.struct(*BIKE_ATTRIBUTES), F.col("_was").isNull()
+    stored = warehouse.read(CURRENT_BIKES).select(SERIAL, position.alias("_at"), attributes.alias("_was"))
+    compared = latest_changes(changes, SERIAL).join(matching(stored, changes, SERIAL), SERIAL, "left")
     action = (
         F.when(F.col("change_id").isNull() | (attributes == F.col("_was")), "unchanged")
         .when(is_new, "inserted")
@@ -88,9 +88,8 @@ def merge_current_bikes(warehouse: Store, changes: DataFrame) -> None:
     )
     with scratch_scope(warehouse.spark):
         newer = capture(compared.where(is_new | (position > F.col("_at"))), CURRENT_BIKES)
-        rows = newer.rows.withColumn("merge_action", action).sortWithinPartitions("bike_id", SERIAL)
-        keyed = with_sparse_keys(rows, "bike_id", warehouse.highest_key(CURRENT_BIKES))
-        warehouse.publish(stage_upsert(warehouse, CURRENT_BIKES, newer, keyed, [SERIAL]))
+        rows = newer.rows.withColumn("merge_action", action)
+        warehouse.publish(stage_upsert(warehouse, CURRENT_BIKES, newer, rows, [SERIAL]))
 
 
 def merge_bike_history(warehouse: Store, changes: DataFrame) -> None:

@@ -1,9 +1,7 @@
-"""Correcting stored facts, which the scheduled refresh never does. Each job rewrites only the years it affects."""
+"""Correcting stored facts, which the scheduled refresh never does. Each job rewrites only the files it affects."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +13,15 @@ from spokehouse.model.warehouse import DIM_USERS, FACT_RENTALS, SOURCE_IDS, WARE
 from spokehouse.operators.cascade import cascade_delete
 from spokehouse.operators.dedupe import CHANGE_ORDER, first_per_key
 from spokehouse.operators.hot_keys import HotKeys
-from spokehouse.operators.joins import known_in, lookup, matching
-from spokehouse.plans.dimensions import stage_calendar, stage_users, start_dates, with_surrogate_keys
-from spokehouse.plans.facts import RIDER_TOTALS, keyed_rides, rental_facts, rider_totals, rides_of, stage_facts
-from spokehouse.plans.rental_changes import StagedMerge, stage_merge
+from spokehouse.operators.joins import lookup, matching
+from spokehouse.operators.keys import with_new_keys
+from spokehouse.plans import facts
+from spokehouse.plans.change_logs import stage_merge
+from spokehouse.plans.dimensions import stage_calendar, stage_users, start_dates
 from spokehouse.plans.star import LoadSettings, start_run
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.scratch import capture, scratch_scope, snapshot
-from spokehouse.sources.store import Load, Store
+from spokehouse.sources.scratch import measured_snapshot, scratch_scope, snapshot
+from spokehouse.sources.store import FILE, Load, Store, files_of, plain_paths
 
 
 def rebuild_years(warehouse: Store, rentals: DataFrame, settings: LoadSettings) -> int:
@@ -32,9 +31,9 @@ def rebuild_years(warehouse: Store, rentals: DataFrame, settings: LoadSettings)
     """
     dates = start_dates(rentals.where(in_years("start_time", settings.years)))
     warehouse.publish(stage_calendar(warehouse, dates, settings.weekend))
-    facts = rental_facts(warehouse, rentals, settings.years, settings.statuses)
+    rebuilt = facts.rental_facts(warehouse, rentals, settings.years, settings.statuses)
     old_folders = warehouse.folders(FACT_RENTALS, settings.years)
-    load = stage_facts(warehouse, FACT_RENTALS, facts, start_run(warehouse), settings.years, old_folders)
+    load = facts.stage_facts(warehouse, FACT_RENTALS, rebuilt, start_run(warehouse), settings.years, old_folders)
     warehouse.publish(load)
     return load.rows
 
@@ -47,16 +46,48 @@ def apply_rental_changes(store: Store, changes: DataFrame, settings: LoadSetting
     a full rebuild. Returns the number of rentals affected.
     """
     store.create(RENTALS, *WAREHOUSE_TABLES)
-    if store.folders(FACT_RENTALS) and not store.folders(RENTALS):
-        raise LoadRefused("totals cannot be restated, because the store lacks the rentals that its facts came from")
     with scratch_scope(store.spark):
-        merge = stage_merge(store, changes)
+        merge = stage_merge(store, RENTALS, changes)
         if merge.changes.count:
-            store.publish(stage_calendar(store, start_dates(merge.surviving), settings.weekend))
-            store.publish(merge.rentals, merge.applied, _stage_corrected_facts(store, merge, settings))
+            loads = merge.merged, merge.applied, stage_calendar(store, start_dates(merge.surviving), settings.weekend)
+            before = matching(store.read(RENTALS, merge.changes.partitions), merge.changes.rows, "rental_id")
+            corrected = stage_corrected_facts(store, store.preview(*loads), before, merge.surviving, settings)
+            store.publish(*loads, corrected)
     return merge.changes.count
 
 
+def stage_corrected_facts(
+    store: Store, future: Store, before: DataFrame, after: DataFrame, settings: LoadSettings
+) -> Load:
+    """Bring the rental fact in line with the ``future`` store, given the rentals concerned as they were and will be.
+
+    Their facts are built anew. Only their riders are totalled, and only files with those riders' facts are rewritten.
+    """
+    if store.folders(FACT_RENTALS) and not store.folders(RENTALS):
+        raise LoadRefused("totals cannot be restated, because the store lacks the rentals that its facts came from")
+    concerned = snapshot(union_all(side.select("rental_id", "user_phone") for side in (before, after)).distinct())
+    rentals, located = future.read(RENTALS), store.read_with_files(FACT_RENTALS)
+    riders = concerned.withColumnRenamed("user_phone", "source_phone")
+    their_rentals = matching(rentals, concerned, "user_phone", hot=HotKeys(rentals, "rental_id"))
+    their_facts = matching(located, riders, "source_phone", hot=HotKeys(located, "fact_id"))
+    totals, files = snapshot(facts.rider_totals(their_rentals)), files_of(their_facts)
+    stored = store.read_files(FACT_RENTALS, files)
+
+    held_years = None if settings.years is None else {*settings.years, *store.folders(FACT_RENTALS).values()}
+    rides = facts.rides_of(after, held_years)
+    hot = facts.hot_parents(rides)
+    built = facts.with_riders(future, facts.keyed_rides(future, rides, settings.statuses, hot), totals, hot)
+    old_ids = matching(stored, concerned, "rental_id").groupBy("rental_id").agg(F.max("fact_id").alias("fact_id"))
+    built = snapshot(facts.as_facts(built, FACT_RENTALS, start_run(store)).join(old_ids, "rental_id", "left"))
+
+    restated = totals.select(F.col("user_phone").alias("source_phone"), F.struct(*facts.RIDER_TOTALS).alias("_new"))
+    current = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in facts.RIDER_TOTALS}
+    others = stored.join(concerned, "rental_id", "left_anti")
+    others = lookup(others, restated, ["source_phone"], hot=HotKeys(stored, "rental_id")).withColumns(current)
+    rows = union_all([others, with_new_keys(built, "fact_id", store.highest_key(FACT_RENTALS))])
+    return store.stage(FACT_RENTALS, rows, files, partitions=held_years)
+
+
 def add_late_users(warehouse: Store, user_changes: DataFrame) -> int:
     """Add each phone that the dimension lacks from its earliest change that is no deletion; returns their number."""
     arrivals = first_per_key(user_changes.where(~F.col("is_deleted")), ["user_phone"], CHANGE_ORDER)
@@ -67,16 +98,16 @@ def add_late_users(warehouse: Store, user_changes: DataFrame) -> int:
 
 def repair_user_keys(warehouse: Store) -> None:
     """Fill in the user key of the facts that were loaded before their user was in the dimension."""
-    waiting = warehouse.read(FACT_RENTALS).where(F.col("user_id").isNull()).select("source_phone", "start_year")
+    waiting = warehouse.read_with_files(FACT_RENTALS).where(F.col("user_id").isNull()).select("source_phone", FILE)
     users = warehouse.read(DIM_USERS).select(F.col("user_phone").alias("source_phone"), "user_id")
     with scratch_scope(warehouse.spark):
-        found = capture(waiting.distinct().join(users, "source_phone"), FACT_RENTALS)
-        if found.count:
-            stored = warehouse.read(FACT_RENTALS, found.partitions)
+        found, addresses = measured_snapshot(waiting.distinct().join(users, "source_phone"), F.collect_set(FILE))
+        if files := plain_paths(addresses):
+            stored = warehouse.read_files(FACT_RENTALS, files)
             unkeyed = stored.where(F.col("user_id").isNull()).drop("user_id")
-            repaired = lookup(unkeyed, found.rows, ["source_phone", "start_year"], hot=HotKeys(unkeyed, "fact_id"))
-            facts = union_all([stored.where(F.col("user_id").isNotNull()), repaired])
-            warehouse.publish(warehouse.stage_rewrite(FACT_RENTALS, facts, found.partitions))
+            repaired = lookup(unkeyed, found.drop(FILE).distinct(), ["source_phone"], hot=HotKeys(unkeyed, "fact_id"))
+            rows = union_all([stored.where(F.col("user_id").isNotNull()), repaired])
+            warehouse.publish(warehouse.stage_rewrite(FACT_RENTALS, rows, files))
 
 
 def remove_repeated_facts(warehouse: Store, fact: Table) -> int:
@@ -89,36 +120,3 @@ def remove_repeated_facts(warehouse: Store, fact: Table) -> int:
     superseded = stored.join(repeated.where("_facts > 1"), source_id).where(F.col(fact.key) < F.col("_latest"))
     with scratch_scope(warehouse.spark):
         return cascade_delete(warehouse, [fact], {fact: snapshot(superseded.select(fact.key))})[fact].count
-
-
-def _stage_corrected_facts(store: Store, merge: StagedMerge, settings: LoadSettings) -> Load:
-    """Rewrite the years that hold a fact of any rider whom the changes concern."""
-    changes = merge.changes.rows
-    before_and_after = matching(store.read(RENTALS, merge.changes.partitions), changes, "rental_id"), merge.surviving
-    riders = snapshot(union_all(side.selectExpr("user_phone AS source_phone") for side in before_and_after).distinct())
-    years = _years_with_facts_of(store, riders)
-    stored = store.read(FACT_RENTALS, years)
-
-    held_years = None if settings.years is None else {*settings.years, *store.folders(FACT_RENTALS).values()}
-    rebuilt = _rebuilt_facts(store, rides_of(merge.surviving, held_years), stored, settings.statuses)
-    facts = union_all([stored.join(changes, "rental_id", "left_anti"), rebuilt])
-
-    totals = rider_totals(store.preview(merge.rentals)).withColumnRenamed("user_phone", "source_phone")
-    restated = totals.join(riders, "source_phone").select("source_phone", F.struct(*RIDER_TOTALS).alias("_new"))
-    current = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in RIDER_TOTALS}
-    facts = lookup(facts, restated, ["source_phone"], hot=HotKeys(stored, "rental_id")).withColumns(current)
-    return stage_facts(store, FACT_RENTALS, facts, start_run(store), held_years, store.folders(FACT_RENTALS, years))
-
-
-def _years_with_facts_of(store: Store, riders: DataFrame) -> list[int]:
-    facts = store.read(FACT_RENTALS)
-    theirs = known_in(facts, riders, "source_phone", HotKeys(facts, "fact_id"))
-    return [year for (year,) in theirs.select("start_year").distinct().collect()]
-
-
-def _rebuilt_facts(store: Store, rides: DataFrame, stored: DataFrame, statuses: Collection[str]) -> DataFrame:
-    """The changed rides' facts, without totals. Each keeps the id of its latest stored fact, if it has one."""
-    hot = HotKeys(rides, "rental_id")
-    facts = with_surrogate_keys(keyed_rides(store, rides, statuses, hot), store, DIM_USERS, hot=hot)
-    old_ids = matching(stored, rides, "rental_id").groupBy("rental_id").agg(F.max("fact_id").alias("fact_id"))
-    return facts.withColumnRenamed("user_phone", "source_phone").join(old_ids, "rental_id", "left")

@@ -27,9 +27,10 @@ from spokehouse.model.warehouse import (
     SOURCE_IDS,
 )
 from spokehouse.operators.hot_keys import HotKeys
-from spokehouse.operators.joins import lookup, unseen
-from spokehouse.operators.keys import with_sparse_keys
+from spokehouse.operators.joins import lookup, matching, unseen
+from spokehouse.operators.merge import stage_insert
 from spokehouse.plans.dimensions import with_surrogate_keys
+from spokehouse.sources.scratch import snapshot
 from spokehouse.sources.store import Load, Store
 
 SERIAL = "bike_serial_number"
@@ -76,29 +77,44 @@ def rides_of(rentals: DataFrame, years: Collection[int] | None) -> DataFrame:
     )
 
 
-def keyed_rides(warehouse: Store, rides: DataFrame, statuses: Collection[str], hot: HotKeys) -> DataFrame:
-    """The rides on bikes whose *stored* status is listed, with their bike, station and date keys."""
+def hot_parents(rides: DataFrame) -> HotKeys:
+    """The riders, bikes, stations and dates that hold a large share of the rides."""
+    return HotKeys(rides, "rental_id", ["user_phone", SERIAL, "station_name", "date"])
+
+
+def keyed_rides(warehouse: Store, rides: DataFrame, statuses: Collection[str] | None, hot: HotKeys) -> DataFrame:
+    """The rides on bikes whose *stored* status is listed, or all rides, with their bike, station and date keys."""
+    if statuses is None:
+        return with_surrogate_keys(rides, warehouse, DIM_BIKES, DIM_STATIONS, DIM_TIME, hot=hot)
     bikes = warehouse.read(DIM_BIKES).where(F.col("bike_status").isin(*statuses)).select(SERIAL, "bike_id")
     return with_surrogate_keys(lookup(rides, bikes, [SERIAL], "inner", hot), warehouse, DIM_STATIONS, DIM_TIME, hot=hot)
 
 
+def with_riders(warehouse: Store, rides: DataFrame, totals: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add each ride's user key and totals. These two are joined first, where each phone is one row."""
+    riders = totals.join(warehouse.read(DIM_USERS).select("user_phone", "user_id"), "user_phone", "left")
+    return lookup(rides, riders, ["user_phone"], hot=hot).withColumnRenamed("user_phone", "source_phone")
+
+
 def rental_facts(
-    warehouse: Store, rentals: DataFrame, years: Collection[int] | None, statuses: Collection[str]
+    warehouse: Store, rentals: DataFrame, years: Collection[int] | None, statuses: Collection[str] | None
 ) -> DataFrame:
-    """The facts that the rentals give. An unknown user or station leaves a null key; an unknown bike, no fact.
+    """The facts that the rentals give. An unknown user, station or date leaves a null key.
 
-    User keys are joined to the totals, where each phone is one row, so the rides meet both in one join.
+    A ride on an unknown bike has none of the ``statuses``, and so only gives a fact if they are None.
     """
-    users = warehouse.read(DIM_USERS).select("user_phone", "user_id")
-    riders = rider_totals(rentals).join(users, "user_phone", "left")
     rides = rides_of(rentals, years)
-    hot = HotKeys(rides, "rental_id")
-    facts = lookup(keyed_rides(warehouse, rides, statuses, hot), riders, ["user_phone"], hot=hot)
-    return facts.withColumnRenamed("user_phone", "source_phone")
+    hot = hot_parents(rides)
+    return with_riders(warehouse, keyed_rides(warehouse, rides, statuses, hot), rider_totals(rentals), hot)
+
 
+def keyed_jobs(
+    warehouse: Store, maintenance: DataFrame, years: Collection[int] | None, skipping: DataFrame | None = None
+) -> DataFrame:
+    """The years' jobs, but for the ids in ``skipping``, with their keys and their bike's lifetime totals.
 
-def maintenance_facts(warehouse: Store, maintenance: DataFrame, years: Collection[int] | None) -> DataFrame:
-    """The facts that the jobs give, on bikes of any status. All unknown bikes share a null key and one total."""
+    Bikes of any status count. All unknown bikes share a null key and one total.
+    """
     totals, known_serial = bike_total_columns(), F.when(F.col("bike_id").isNotNull(), F.col(SERIAL))
     per_serial = maintenance.groupBy(SERIAL).agg(*(total.alias(name) for name, total in totals.items()))
     per_bike = (
@@ -109,23 +125,50 @@ def maintenance_facts(warehouse: Store, maintenance: DataFrame, years: Collectio
     jobs = maintenance.where(in_years("date_start", years)).withColumns(
         {"date": F.col("date_start"), "start_year": F.year("date_start"), "duration_days": job_days()}
     )
-    hot = HotKeys(jobs, "maintenance_id")
+    hot = HotKeys(jobs, "maintenance_id", [SERIAL, "station_name", "date"])
+    if skipping is not None:
+        jobs = jobs.join(skipping.select("maintenance_id"), "maintenance_id", "left_anti")
     keyed = with_surrogate_keys(jobs, warehouse, DIM_BIKES, DIM_STATIONS, DIM_TIME, hot=hot)
     return lookup(keyed.withColumn(SERIAL, known_serial), per_bike, [SERIAL], hot=hot)
 
 
-def new_rental_facts(offers: DataFrame, stored: DataFrame, rule: MatchRule) -> DataFrame:
-    """The offered facts that the rule does not find among the stored ones."""
+def maintenance_facts(
+    warehouse: Store, maintenance: DataFrame, years: Collection[int] | None, skipping: DataFrame | None = None
+) -> DataFrame:
+    """The facts that the ``keyed_jobs`` give. A job whose date is not in the calendar gives none."""
+    return keyed_jobs(warehouse, maintenance, years, skipping).where(F.col("time_id").isNotNull())
+
+
+def new_rental_facts(
+    warehouse: Store, rentals: DataFrame, years: Collection[int] | None, statuses: Collection[str], rule: MatchRule
+) -> DataFrame:
+    """The facts that the rule does not find among the stored ones.
+
+    Source ids tell this before any dimension is joined, and then only the riders with new facts are totalled.
+    """
+    if not warehouse.folders(FACT_RENTALS, years):
+        return rental_facts(warehouse, rentals, years, statuses)
+    stored = warehouse.read(FACT_RENTALS, years)
+    if rule is MatchRule.SOURCE_ID:
+        rides = rides_of(rentals, years)
+        hot, unloaded = hot_parents(rides), rides.join(stored.select("rental_id"), "rental_id", "left_anti")
+        new = snapshot(keyed_rides(warehouse, unloaded, statuses, hot))
+        return with_riders(warehouse, new, rider_totals(matching(rentals, new, "user_phone", hot=hot)), hot)
     minutes = F.col("duration_minutes")
     compared = F.when(ride_seconds() == minutes * 60, minutes) if rule is MatchRule.EXACT else minutes
-    offers, stored = offers.withColumn("_duration", compared), stored.withColumn("_duration", minutes)
-    return _unmatched(offers, stored, FACT_RENTALS, rule)
+    offers = rental_facts(warehouse, rentals, years, statuses).withColumn("_duration", compared)
+    return _unmatched(offers, stored.withColumn("_duration", minutes), FACT_RENTALS, rule)
 
 
-def new_maintenance_facts(offers: DataFrame, stored: DataFrame, rule: MatchRule) -> DataFrame:
-    """The offered facts that the rule does not find among the stored ones."""
-    offers, stored = (side.withColumn("_duration", F.col("duration_days")) for side in (offers, stored))
-    return _unmatched(offers, stored, FACT_MAINTENANCE, rule)
+def new_maintenance_facts(
+    warehouse: Store, maintenance: DataFrame, years: Collection[int] | None, rule: MatchRule
+) -> DataFrame:
+    """The facts that the rule does not find among the stored ones."""
+    stored = warehouse.read(FACT_MAINTENANCE, years)
+    if rule is MatchRule.SOURCE_ID:
+        return maintenance_facts(warehouse, maintenance, years, skipping=stored)
+    sides = maintenance_facts(warehouse, maintenance, years), stored
+    return _unmatched(*(side.withColumn("_duration", F.col("duration_days")) for side in sides), FACT_MAINTENANCE, rule)
 
 
 def stage_facts(
@@ -136,15 +179,15 @@ def stage_facts(
     years: Collection[int] | None,
     replacing: Collection[str] = (),
 ) -> Load:
-    """Stage facts of the given years. Those without an id get a new one, and those without a run get this one."""
-    run = F.coalesce("load_run", F.lit(run_no)) if "load_run" in rows.columns else F.lit(run_no)
-    keyed = with_sparse_keys(rows.withColumn("load_run", run), fact.key, warehouse.highest_key(fact))
-    return warehouse.stage(fact, keyed, replacing, partitions=years)
+    """Stage new facts of the given years, stamped with their run."""
+    return stage_insert(warehouse, fact, as_facts(rows, fact, run_no), replacing, years)
+
+
+def as_facts(rows: DataFrame, fact: Table, run_no: int) -> DataFrame:
+    """The columns of the fact but for its key."""
+    return rows.withColumn("load_run", F.lit(run_no)).select(*fact.columns[1:])
 
 
 def _unmatched(offers: DataFrame, stored: DataFrame, fact: Table, rule: MatchRule) -> DataFrame:
-    source_id = SOURCE_IDS[fact]
-    if rule is MatchRule.SOURCE_ID:
-        return offers.join(stored.select(source_id), source_id, "left_anti").drop("_duration")
     compared, nulls_match = [*(dimension.key for dimension in fact.parents), "_duration"], rule is MatchRule.STORED
-    return unseen(offers, stored, compared, nulls_match, HotKeys(stored, source_id)).drop("_duration")
+    return unseen(offers, stored, compared, nulls_match, HotKeys(stored, SOURCE_IDS[fact])).drop("_duration")

@@ -27,6 +27,7 @@ from spokehouse.model.warehouse import (
 from spokehouse.plans import dimensions, facts
 from spokehouse.plans.facts import MatchRule
 from spokehouse.session import concurrently
+from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.store import Load, Store
 
 LAST_RUN = "last run"
@@ -48,6 +49,7 @@ class LoadSettings:
 
     ``years=None`` loads the events of every year. With ``recorded_before``, the events that reached the database
     on or after that day are left out, which reproduces what a load on that day would have seen.
+    A ``strict`` refresh also refuses a source with a text over its limit, or with a repeated email or location.
     """
 
     years: Collection[int] | None = (REPORT_YEAR,)
@@ -57,6 +59,7 @@ class LoadSettings:
     match_rule: MatchRule = MatchRule.EXACT
     allow_unknown_types: bool = False
     recorded_before: date | None = None
+    strict: bool = False
 
 
 def start_run(warehouse: Store) -> int:
@@ -66,9 +69,14 @@ def start_run(warehouse: Store) -> int:
     return run_no
 
 
-def load_star(warehouse: Store, inputs: Mapping[Table, DataFrame], settings: LoadSettings) -> None:
-    """Load the dimensions and facts that the given operational tables feed. The others stay as they are."""
-    for load in staged_loads(warehouse, inputs, settings, start_run(warehouse)):
+def load_star(
+    warehouse: Store,
+    inputs: Mapping[Table, DataFrame],
+    settings: LoadSettings,
+    targets: Collection[Table] = WAREHOUSE_TABLES,
+) -> None:
+    """Load those of the targets that the given operational tables feed. The other tables stay as they are."""
+    for load in staged_loads(warehouse, inputs, settings, start_run(warehouse), targets):
         warehouse.publish(load)
 
 
@@ -81,16 +89,16 @@ def staged_loads(
 ) -> Iterator[Load]:
     """Stage one load per target that the inputs feed. Later loads read earlier ones: publish each as it comes."""
     inputs = {table: _as_recorded(rows, settings.recorded_before) for table, rows in inputs.items()}
+    years = settings.years
 
     def stage_rentals() -> Load:
-        offers = facts.rental_facts(warehouse, inputs[RENTALS], settings.years, settings.statuses)
-        new = facts.new_rental_facts(offers, warehouse.read(FACT_RENTALS, settings.years), settings.match_rule)
-        return facts.stage_facts(warehouse, FACT_RENTALS, new, run_no, settings.years)
+        with scratch_scope(warehouse.spark):
+            new = facts.new_rental_facts(warehouse, inputs[RENTALS], years, settings.statuses, settings.match_rule)
+            return facts.stage_facts(warehouse, FACT_RENTALS, new, run_no, years)
 
     def stage_maintenance() -> Load:
-        offers = facts.maintenance_facts(warehouse, inputs[MAINTENANCE], settings.years)
-        new = facts.new_maintenance_facts(offers, warehouse.read(FACT_MAINTENANCE, settings.years), settings.match_rule)
-        return facts.stage_facts(warehouse, FACT_MAINTENANCE, new, run_no, settings.years)
+        new = facts.new_maintenance_facts(warehouse, inputs[MAINTENANCE], years, settings.match_rule)
+        return facts.stage_facts(warehouse, FACT_MAINTENANCE, new, run_no, years)
 
     def stage_bikes() -> Load:
         return dimensions.stage_bikes(warehouse, inputs[BIKES], settings.load_date, settings.allow_unknown_types)

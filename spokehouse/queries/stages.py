@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.durations import job_days, ride_minutes, ride_seconds
+from spokehouse.functions.durations import ride_seconds
 from spokehouse.model.operational import BIKES, MAINTENANCE, RENTAL_CHANGES, RENTALS, STATIONS, USERS
 from spokehouse.model.table import Table
-from spokehouse.operators.hot_keys import HotKeys
-from spokehouse.operators.joins import null_if_unknown, with_totals
 from spokehouse.operators.keys import with_dense_keys
 from spokehouse.operators.merge import stage_insert_if_absent
-from spokehouse.plans.facts import BIKE_TOTALS, RIDER_TOTALS, bike_total_columns, rider_total_columns
-from spokehouse.queries.common import read, store_holding, upload_folder
+from spokehouse.plans.facts import BIKE_TOTALS, RIDER_TOTALS, keyed_jobs, rental_facts
+from spokehouse.queries.common import loaded_star, read, store_holding, upload_folder
 from spokehouse.sources.uploads import read_uploads
 
 
@@ -47,34 +45,22 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rentals before the year and status filters, with their length and their phone's lifetime totals."""
-    rentals, bikes, stations = read(spark, data_dir, RENTALS, BIKES, STATIONS)
-    hot = HotKeys(rentals, RENTALS.key)
-    totalled = with_totals(rentals, "user_phone", hot, **rider_total_columns())
-    return _with_known_parents(totalled, bikes, stations, hot).select(
+    warehouse = loaded_star(spark, data_dir, BIKES, STATIONS)
+    return rental_facts(warehouse, *read(spark, data_dir, RENTALS), years=None, statuses=None).select(
         "rental_id",
-        "user_phone",
-        "bike_serial_number",
-        "station_name",
-        F.to_date("start_time").alias("date"),
+        F.col("source_phone").alias("user_phone"),
+        *_known_parents(),
+        "date",
         ride_seconds().alias("duration_seconds"),
-        ride_minutes().alias("duration_minutes"),
+        "duration_minutes",
         *RIDER_TOTALS,
     )
 
 
 def staged_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repair jobs before the year filter, with their length and their bike's lifetime totals."""
-    maintenance, bikes, stations = read(spark, data_dir, MAINTENANCE, BIKES, STATIONS)
-    hot = HotKeys(maintenance, MAINTENANCE.key)
-    jobs = _with_known_parents(maintenance, bikes, stations, hot)
-    return with_totals(jobs, "bike_serial_number", hot, **bike_total_columns()).select(
-        "maintenance_id",
-        "bike_serial_number",
-        "station_name",
-        F.col("date_start").alias("date"),
-        job_days().alias("duration_days"),
-        *BIKE_TOTALS,
-    )
+    jobs = keyed_jobs(loaded_star(spark, data_dir, BIKES, STATIONS), *read(spark, data_dir, MAINTENANCE), years=None)
+    return jobs.select("maintenance_id", *_known_parents(), "date", "duration_days", *BIKE_TOTALS)
 
 
 def _sound_records(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -82,5 +68,7 @@ def _sound_records(spark: SparkSession, data_dir: str, table: Table) -> DataFram
     return uploads.records.where(F.col("problem").isNull()).drop("problem", "file_is_sound")
 
 
-def _with_known_parents(events: DataFrame, bikes: DataFrame, stations: DataFrame, hot: HotKeys) -> DataFrame:
-    return null_if_unknown(null_if_unknown(events, stations, "station_name", hot), bikes, "bike_serial_number", hot)
+def _known_parents() -> list[Column]:
+    """An event's bike and station, each null if the load found no key for it."""
+    keys = {"bike_serial_number": "bike_id", "station_name": "station_id"}
+    return [F.when(F.col(key).isNotNull(), F.col(name)).alias(name) for name, key in keys.items()]

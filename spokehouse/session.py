@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # There is a sketch per station and quarter, or per day. Spark would sort its input beyond 128 of them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task that writes a few partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams keep one state row per rider, bike or rental, which must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

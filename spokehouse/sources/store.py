@@ -7,14 +7,18 @@ the live folders of every table. A job that stops at any point leaves the previo
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.errors import ConcurrentWrite, MissingTable
@@ -25,6 +29,7 @@ from spokehouse.sources.listing import Entry, read_latest, write_next
 from spokehouse.sources.writing import PARTITION, rebalanced, write_table
 
 MAX_FOLDERS_PER_PARTITION = 30
+FILE = "_file"
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,7 @@ class Load:
     """Rows that are written but not yet published.
 
     ``added`` maps each new folder to its partition, or to None if it may hold rows of any partition.
+    ``spared`` does the same for the files that stay although their folder is ``replaced``.
     ``new_keys`` spans the keys that the load has generated.
     """
 
@@ -40,6 +46,7 @@ class Load:
     replaced: Collection[str] = ()
     rows: int = 0
     new_keys: range = range(0)
+    spared: Mapping[str, int | None] = field(default_factory=dict)
 
 
 class Store:
@@ -80,22 +87,34 @@ class Store:
         return self._listing.marks.get(name, default)
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> dict[str, int | None]:
-        """The live folders that may hold rows of the given partitions, by default all."""
+        """The live folders and single files that may hold rows of the given partitions, by default all."""
         live = self._entry(table).folders
         return {path: part for path, part in live.items() if partitions is None or part is None or part in partitions}
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows. ``partitions`` only skips folders, so other rows may come along."""
-        return self._scan(table, self.folders(table, partitions))
+        return self.read_files(table, self.folders(table, partitions))
+
+    def read_with_files(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """``read``, with the address of each row's file in ``FILE``."""
+        address = F.col("_metadata.file_path") if self.folders(table, partitions) else F.lit("")
+        return self.read(table, partitions).withColumn(FILE, address)
+
+    def read_files(self, table: Table, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        if not paths:
+            return empty_frame(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def staged_rows(self, load: Load) -> DataFrame:
         """The rows that a load wrote."""
-        return self._scan(load.table, load.added)
+        return self.read_files(load.table, load.added)
 
-    def preview(self, load: Load) -> DataFrame:
-        """The table's rows as they will be once the load is published."""
-        kept = [path for path in self.folders(load.table) if path not in load.replaced]
-        return self._scan(load.table, [*kept, *load.added])
+    def preview(self, *loads: Load) -> Store:
+        """The store as it will be once the loads are published, to be read from only."""
+        future, entries = copy(self), {load.table.name: _with_load(self._entry(load.table), load) for load in loads}
+        future._listing = replace(self._listing, tables={**self._listing.tables, **entries})
+        return future
 
     def create_views(self) -> None:
         """Offer every table, as it stands now, to Spark SQL under its own name."""
@@ -119,20 +138,25 @@ class Store:
         checked: bool = True,
         partitions: Collection[int] | None = None,
     ) -> Load:
-        """Write rows for a later ``publish``, which will also retire the folders that they are ``replacing``.
+        """Write rows for a later ``publish``, which also retires the folders or files that they are ``replacing``.
 
         Columns are matched by name. Unless ``checked`` is off, the same pass audits every value against its
         field and the load is refused if any is missing, too long, too large or outside its allowed range.
-        Where the caller knows the ``partitions`` that the rows fall into, naming them makes the write cheaper.
+        Naming the ``partitions`` that the rows are expected in keeps a load over many of them from writing tiny files.
         """
         name, next_key = f"{table.name}/load-{uuid.uuid4().hex}", self.highest_key(table) + 1
         written = write_table(rows, table, f"{self.location}/{name}", checked, partitions)
         added = self._written_folders(name) if written.rows else {}
-        return Load(table, added, frozenset(replacing), written.rows, range(next_key, written.highest_key + 1))
+        replaced, spared = self._split_folders(table, set(replacing))
+        return Load(table, added, replaced, written.rows, range(next_key, written.highest_key + 1), spared)
 
-    def stage_rewrite(self, table: Table, rows: DataFrame, partitions: Collection[int] | None) -> Load:
-        """Stage rows in place of all that ``read`` gives for the partitions. They are carried over unchecked."""
-        return self.stage(table, rows, self.folders(table, partitions), checked=False, partitions=partitions)
+    def stage_rewrite(
+        self, table: Table, rows: DataFrame, files: Collection[str], partitions: Collection[int] | None = None
+    ) -> Load:
+        """Stage rows in place of all that the files hold. They are carried over unchecked."""
+        live = self.folders(table)
+        expected = {live.get(_holder(file, live)) for file in files}.union(partitions or ())
+        return self.stage(table, rows, files, checked=False, partitions=expected)
 
     def publish(self, *loads: Load, marks: Mapping[str, Any] | None = None) -> None:
         """Make staged loads and progress marks visible, all in one step."""
@@ -171,21 +195,24 @@ class Store:
         A folder that is larger than all smaller ones together stays as it is, so a row is only rewritten when
         its folder at least doubles.
         """
-        by_partition = defaultdict(list)
+        by_partition = defaultdict(lambda: defaultdict(list))
         for path, partition in self.folders(table).items():
-            by_partition[partition].append(path)
-        for paths in by_partition.values():
-            if len(paths) > MAX_FOLDERS_PER_PARTITION:
-                sizes = {path: Folder(self.spark, path).size() for path in paths}
+            by_partition[partition][re.sub("/part-[^/]*$", "", path)].append(path)
+        for folders in by_partition.values():
+            if len(folders) > MAX_FOLDERS_PER_PARTITION:
+                sizes = {folder: Folder(self.spark, folder).size() for folder in folders}
                 while 2 * max(sizes.values(), default=0) > sum(sizes.values()):
                     del sizes[max(sizes, key=sizes.get)]
-                self.publish(self.stage(table, rebalanced(self._scan(table, sizes), table), sizes, checked=False))
+                small = [path for folder in sizes for path in folders[folder]]
+                self.publish(self.stage(table, rebalanced(self.read_files(table, small), table), small, checked=False))
 
     def retired_folders(self, table: Table) -> list[str]:
-        """The table's folders that were replaced, or were staged and never published."""
+        """The table's folders and single files that were replaced, or were staged and never published."""
         live = {path for entry in self._listing.tables.values() for path in entry.folders}
         loads = [self._written_folders(f"{table.name}/{name}") for name in self._root.names(table.name)]
-        return [path for folders in loads for path in folders if path not in live]
+        unlisted = {path for folders in loads for path in folders} - live
+        partly_live = unlisted & {path.rpartition("/")[0] for path in live}
+        return sorted((unlisted - partly_live).union(self._files_in(table, partly_live)) - live)
 
     def _entry(self, table: Table) -> Entry:
         if not self.exists(table):
@@ -195,10 +222,15 @@ class Store:
             raise ValueError(f"{table.name} is stored in partitions of {entry.partition_by}, not {table.partition_by}")
         return entry
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*folders)
+    def _files_in(self, table: Table, folders: Collection[str]) -> list[str]:
+        return plain_paths(self.read_files(table, folders).inputFiles()) if folders else []
+
+    def _split_folders(self, table: Table, going: set[str]) -> tuple[set[str], dict[str, int | None]]:
+        """The live folders that are or hold one of the paths, and their other files."""
+        live = self.folders(table)
+        holders = {_holder(path, live) for path in going}
+        others = (file for file in self._files_in(table, holders - going) if file not in going)
+        return holders, {file: live[_holder(file, live)] for file in others}
 
     def _written_folders(self, name: str) -> dict[str, int | None]:
         path = f"{self.location}/{name}"
@@ -207,6 +239,24 @@ class Store:
         return parts or {path: None}
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that rows from ``read_with_files`` lie in. They are no more than Spark has listed for the scan."""
+    return plain_paths(address for (address,) in rows.select(FILE).distinct().collect())
+
+
+def plain_paths(addresses: Iterable[str]) -> list[str]:
+    """The URIs by which Spark names files, spelled as the store spells paths."""
+    return sorted(unquote(address).replace(":///", ":/", 1) for address in addresses)
+
+
+def _holder(path: str, live: Collection[str]) -> str:
+    """The live folder that a path lies in, or else the path itself."""
+    folder = path
+    while folder and folder not in live:
+        folder = folder.rpartition("/")[0]
+    return folder or path
+
+
 def _with_load(entry: Entry, load: Load) -> Entry:
     """A table's entry after a load, unless another load has got in its way since it was staged."""
     if not entry.folders.keys() >= set(load.replaced):
@@ -215,4 +265,4 @@ def _with_load(entry: Entry, load: Load) -> Entry:
         raise ConcurrentWrite(f"another load has issued the same keys of {load.table.name}")
     kept = {path: part for path, part in entry.folders.items() if path not in load.replaced}
     highest_key = load.new_keys[-1] if load.new_keys else entry.highest_key
-    return replace(entry, folders=kept | dict(load.added), highest_key=highest_key)
+    return replace(entry, folders={**kept, **load.spared, **load.added}, highest_key=highest_key)

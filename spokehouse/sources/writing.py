@@ -28,10 +28,9 @@ def write_table(rows: DataFrame, table: Table, path: str, checked: bool, partiti
     """Write the table's columns, matched by name, to a new folder with one subfolder per partition.
 
     If ``checked``, a value that is missing, too long, too large or not allowed raises ``LoadRefused``.
-    ``partitions`` are those that the rows can fall into, or None if the caller does not know.
+    ``partitions`` are those that the caller expects. They only shape the files: each row is placed by its own values.
     """
-    # Newly generated keys must not cross a shuffle, where a repeated task could hand them out differently.
-    if len(partitions or ()) > MAX_FILES_PER_TASK and not table.generated_key:
+    if len(partitions or ()) > MAX_FILES_PER_TASK:
         rows = rebalanced(rows, table)
     audit = Observation()
     output = (
@@ -47,9 +46,6 @@ def write_table(rows: DataFrame, table: Table, path: str, checked: bool, partiti
     )
     if not table.partition_by:
         output.write.parquet(path)
-    elif len(partitions or ()) == 1:
-        # This spares the sort with which Spark prepares a partitioned write.
-        output.write.parquet(f"{path}/{PARTITION}={min(partitions)}")
     else:
         output.withColumn(PARTITION, F.expr(table.partition_by)).write.partitionBy(PARTITION).parquet(path)
 

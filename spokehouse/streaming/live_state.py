@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.model.table import BIGINT, TEXT, TIMESTAMP, Field, Table, id_blocks
 from spokehouse.operators.dedupe import latest_changes
+from spokehouse.operators.joins import known_in
 from spokehouse.operators.merge import stage_upsert
-from spokehouse.sources.scratch import Batch
+from spokehouse.sources.scratch import Batch, capture
 from spokehouse.sources.store import Load, Store
 from spokehouse.streaming.sink import BATCH_NO, current_rows, stage_updates, start_job
 
@@ -51,6 +52,10 @@ FLEET_STATUS = Table(
     ),
 )
 
+# The same counts for each block of consecutive serials.
+SERIALS_PER_BLOCK = 1024
+FLEET_BLOCKS = Table("fleet_status_blocks", (Field("block", BIGINT), *FLEET_STATUS.fields))
+
 
 def track_open_rentals(
     store: Store, rentals: DataFrame, changes: DataFrame, every: str | None = None
@@ -71,20 +76,28 @@ def track_open_rentals(
 def track_fleet_status(store: Store, bikes: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the number of bikes per type and status. The exported ``bikes`` are only read at the first start.
 
-    The counts are taken afresh from the stored statuses, because a latest time cannot be subtracted from.
+    A latest time cannot be subtracted from, so counts must be taken afresh. They are kept per block of serials, and a
+    batch counts again only the blocks that it touches.
     """
     serial, seeded = "bike_serial_number", f"seeded {FLEET_STATUS.name}"
+    block, kind = F.expr(f"{serial} div {SERIALS_PER_BLOCK} AS block"), ("bike_type", "bike_status")
 
     def stage_statuses(changed: DataFrame, batch_no: int) -> list[Load]:
         statuses = stage_updates(store, BIKE_STATUS, changed, batch_no)
-        counts = (
-            current_rows(store.preview(statuses), [serial])
-            .groupBy("bike_type", "bike_status")
+        everything = store.preview(statuses).read(BIKE_STATUS)
+        uncounted = changed if store.folders(FLEET_BLOCKS) else everything
+        touched = capture(uncounted.select(block).distinct(), FLEET_BLOCKS)
+        recounted = (
+            current_rows(known_in(everything.select("*", block), touched.rows, "block"), [serial])
+            .groupBy("block", *kind)
             .agg(F.count("*").alias("bikes"), F.max("changed_at").alias("last_changed_at"))
         )
-        return [statuses, store.stage(FLEET_STATUS, counts, store.folders(FLEET_STATUS))]
+        blocks = stage_upsert(store, FLEET_BLOCKS, touched, recounted, ["block"])
+        per_kind = store.preview(blocks).read(FLEET_BLOCKS).groupBy(*kind)
+        counts = per_kind.agg(F.sum("bikes").alias("bikes"), F.max("last_changed_at").alias("last_changed_at"))
+        return [statuses, blocks, store.stage(FLEET_STATUS, counts, store.folders(FLEET_STATUS))]
 
-    store.create(BIKE_STATUS, FLEET_STATUS)
+    store.create(BIKE_STATUS, FLEET_BLOCKS, FLEET_STATUS)
     if not store.mark(seeded):
         store.publish(*stage_statuses(bikes, -1), marks={seeded: True})
     latest = latest_changes(changes.drop("bike_model"), serial)

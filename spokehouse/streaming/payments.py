@@ -2,6 +2,7 @@
 
 Either side may be any amount late, so a stream-to-stream join could never drop its state. Both sides are kept
 in stored tables instead, partitioned by rental id, and each batch judges again only the rentals that it names.
+Parquet's statistics let it skip the stored rows outside their range of ids.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from spokehouse.operators.joins import known_in, lookup
 from spokehouse.operators.merge import stage_upsert
 from spokehouse.session import concurrently
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.scratch import Batch
+from spokehouse.sources.scratch import Batch, measured_snapshot
 from spokehouse.sources.store import Load, Store
 from spokehouse.streaming.sink import start_job
 
@@ -71,8 +72,11 @@ def track_underpaid_rides(
         def arrived(side: Table) -> DataFrame:
             return batch.rows.where(F.col("_side") == side.name).select(*side.columns)
 
-        stored_rides, receipts = (store.read(side, batch.partitions) for side in sides)
-        touched = replace(batch, rows=batch.rows.select("rental_id").distinct())
+        ids, (lowest, highest) = measured_snapshot(
+            batch.rows.select("rental_id").distinct(), F.struct(F.min("rental_id"), F.max("rental_id"))
+        )
+        touched, in_range = replace(batch, rows=ids), F.col("rental_id").between(lowest, highest)
+        stored_rides, receipts = (store.read(side, batch.partitions).where(in_range) for side in sides)
         rides = union_all([known_in(stored_rides, touched.rows, "rental_id"), arrived(CHARGED_RIDES)])
         paid_earlier = known_in(receipts, touched.rows, "rental_id", HotKeys(receipts, "payment_time"))
         flags = underpaid_rides(rides, union_all([paid_earlier, batch.rows]), HotKeys(batch.rows, "payment_time"))

@@ -12,7 +12,7 @@ from spokehouse.operators.diff import diff_snapshots
 from spokehouse.operators.graph import connected_components, page_rank
 from spokehouse.operators.heavy_values import heavy_values
 from spokehouse.operators.joins import unseen
-from spokehouse.operators.keys import with_dense_keys, with_sparse_keys
+from spokehouse.operators.keys import with_dense_keys, with_new_keys
 from spokehouse.plans.inventory import key_health, row_counts
 from spokehouse.queries.analyses import station_bike_moves, station_flow_rank
 from spokehouse.queries.common import store_holding
@@ -31,10 +31,10 @@ def test_dense_keys_have_no_gaps_and_ignore_partitioning(spark):
     assert sorted(key for _, key in keyed) == list(range(11, 70_011))
 
 
-def test_sparse_keys_fill_only_the_gaps(spark):
+def test_new_keys_go_only_to_rows_without_one(spark):
     rows = spark.range(0, 100, 1, 4).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
-    keys = [key for _, key in rows_of(with_sparse_keys(rows, "key", after=9))]
-    assert keys[:10] == list(range(10)) and len(set(keys)) == 100
+    keys = [key for _, key in rows_of(with_new_keys(rows, "key", after=9))]
+    assert keys == list(range(100))
 
 
 @pytest.mark.parametrize(("nulls_match", "expected"), [(False, [(None,), (2,), (2,)]), (True, [(2,), (2,)])])

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from spokehouse.errors import ConcurrentWrite, LoadRefused
 from spokehouse.model.operational import USERS
 from spokehouse.model.table import BIGINT, INT, MONEY, TEXT, Field, Table
-from spokehouse.operators.keys import with_sparse_keys
+from spokehouse.operators.keys import with_new_keys
+from spokehouse.operators.merge import stage_insert, stage_upsert
 from spokehouse.plans.dimensions import stage_users
 from spokehouse.session import concurrently
 from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import small_frame
-from spokehouse.sources.scratch import checkpoint_folder, scratch_scope, snapshot
+from spokehouse.sources.scratch import capture, checkpoint_folder, scratch_scope, snapshot
 from spokehouse.sources.store import Store
 from tests.building import frame, rows_of, user, write_tables
+from tests.watching import watched
 
 NOTES = Table("notes", (Field("year", INT), Field("note", TEXT, max_length=3)), partition_by="year")
 SCORES = Table("scores", (Field("score", INT, between=(1, 5)), Field("prize", MONEY, required=False)))
@@ -115,10 +117,20 @@ def test_tasks_that_die_midway_leave_no_row_or_key_twice(spark, store):
     table = Table("numbers", (Field("key", BIGINT), Field("number", BIGINT)), generated_key=True)
     numbers = spark.range(0, 20_000, 1, 4).select(F.udf(dies_on_first_attempt, BIGINT)("id").alias("number"))
     store.create(table)
-    assert store.append(table, with_sparse_keys(numbers, "key", after=0)) == 20_000
+    assert store.append(table, with_new_keys(numbers, "key", after=0)) == 20_000
     keys, stored = zip(*rows_of(store.read(table)), strict=True)
     assert sorted(stored) == list(range(20_000))
-    assert len(set(keys)) == 20_000 and store.highest_key(table) == max(keys)
+    assert len(set(keys)) == store.highest_key(table) == max(keys) == 20_000
+
+
+def test_a_load_over_many_tasks_raises_the_highest_key_by_its_rows(spark, store):
+    table = Table("numbers", (Field("key", BIGINT), Field("id", BIGINT)), generated_key=True)
+    store.create(table)
+    with watched(spark) as work:
+        for _ in range(2):
+            store.publish(stage_insert(store, table, spark.range(0, 1000, 1, 200).where("id % 100 >= 13")))
+    assert rows_of(store.read(table), "key") == list(zip(range(1, 1741))) and store.highest_key(table) == 1740
+    assert not work.operators("Window") and work.shuffled_rows <= 2 * 200
 
 
 def test_a_store_opens_at_its_latest_version(store):
@@ -160,13 +172,26 @@ def test_adopted_files_are_read_in_place_and_survive_a_rewrite(spark, store, tmp
     path = Path(write_tables(tmp_path / "given files", {NOTES: [(2023, "a"), (2024, "b")]}), "notes.parquet")
     content = path.read_bytes()
     store.adopt({NOTES: str(path)})
-    store.append(NOTES, frame(spark, NOTES, (2024, "c")))
+    changed = frame(spark, NOTES, (2024, "b"), (2024, "c"))
+    store.publish(stage_upsert(store, NOTES, capture(changed, NOTES), changed, ["note"]))
+    assert rows_of(store.read(NOTES, [2023])) == [(2023, "a")]
     store.compact(NOTES)
     assert rows_of(store.read(NOTES, [2024])) == [(2024, "b"), (2024, "c")]
     assert len(store.read(NOTES).inputFiles()) == 2
     assert path.read_bytes() == content
 
 
+def test_a_rewrite_of_one_file_retires_only_that_file(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a b%20é"))
+    store.create(NOTES)
+    store.append(NOTES, spark.range(0, 40, 1, 40).selectExpr("2024 AS year", "string(id) AS note"))
+    files, changed = set(store.read(NOTES).inputFiles()), frame(spark, NOTES, (2024, "7"))
+    store.publish(stage_upsert(store, NOTES, capture(changed, NOTES), changed, ["note"]))
+    store.merge_small_folders(NOTES)
+    assert len(files - set(reopened(store).read(NOTES).inputFiles())) == 1 and store.read(NOTES, [2024]).count() == 40
+    assert rows_of(store.read_files(NOTES, store.retired_folders(NOTES))) == [(2024, "7")]
+
+
 def test_a_scratch_scope_frees_only_its_own_snapshots(spark):
     lasting = snapshot(spark.range(3))
     with scratch_scope(spark):
