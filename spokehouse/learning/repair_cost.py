@@ -2,54 +2,57 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import ascii_lower
-from spokehouse.learning.linear_models import DIGITS, fit
 from spokehouse.sources.scratch import measured_snapshot
 
-VOCABULARY_SIZE = 1024
-MIN_JOBS_PER_WORD = 2
+# Words are hashed, so none is ever left out. Each takes two slots, and two words that share one are still told apart.
+SLOTS_PER_WORD = 16
+# Bounds the weights that the solver holds. A vocabulary too large for this only shares more slots.
+MAX_SLOTS = 2**22
+# Over the square root of the number of jobs, this is the pull on a word's weight that chance alone should not beat.
+SHRINKAGE = 0.3
+LASSO_SHARE = 0.9
+ROUNDS = 60
 
 
 def predict_costs(maintenance: DataFrame, cut: date) -> DataFrame:
     """Quote each job from the cut on, beside the mean cost of the earlier jobs from which the model learns.
 
-    A log link makes each word scale the cost, as a part and the work done on it do. Jobs with the same words are
-    fitted as one weighted example. A quote never exceeds the dearest wording seen in training.
+    Every word and number of a description counts, however rare. The model fits the logarithm of the cost, so each
+    scales the quote, as a part and the work done on it do. Jobs with the same words are one weighted example.
     """
-    words = F.array_sort(F.array_distinct(F.regexp_extract_all(ascii_lower("job_description"), F.lit(r"\p{L}+"), 0)))
-    jobs = maintenance.withColumn("words", words)
-    wordings, (baseline, dearest) = measured_snapshot(
+    words = F.regexp_extract_all(ascii_lower("job_description"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    jobs = maintenance.withColumn("words", F.array_sort(F.array_distinct(words)))
+    log_cost = F.avg(F.log1p(F.greatest("job_cost", F.lit(0))).cast("decimal(12,9)")).cast("double")
+    wordings, (job_count, baseline, dearest) = measured_snapshot(
         jobs.where(F.col("date_start") < F.lit(cut))
         .groupBy("words")
-        .agg(F.count("*").alias("weight"), F.sum("job_cost").alias("_cost"))
-        .withColumn("label", F.greatest(F.col("_cost").cast("double") / F.col("weight"), F.lit(0.0))),
-        F.struct(F.sum("_cost").cast("double") / F.sum("weight"), F.max("label")),
+        .agg(F.count("*").alias("weight"), F.sum("job_cost").alias("_cost"), log_cost.alias("label")),
+        F.struct(F.sum("weight"), F.sum("_cost").cast("double") / F.sum("weight"), F.max("label")),
     )
-    baseline = baseline or 0.0
-
-    quoted, quote = jobs.where(F.col("date_start") >= F.lit(cut)), F.lit(max(baseline, 0.0))
-    if dearest and (vocabulary := _vocabulary(wordings)):
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
-        quoted = fit(encoder.transform(wordings), "poisson").transform(encoder.transform(quoted))
-        quote = F.round(F.least("prediction", F.lit(dearest)), DIGITS)
-    return quoted.select(
-        "maintenance_id", "job_cost", F.lit(baseline).alias("baseline_cost"), quote.alias("predicted_cost")
-    )
-
 
-def _vocabulary(wordings: DataFrame) -> list[str]:
-    """The most frequent words, with ties broken by spelling so that the model is repeatable."""
-    frequent = (
-        wordings.select(F.explode("words").alias("word"), "weight")
-        .groupBy("word")
-        .agg(F.sum("weight").alias("jobs"))
-        .where(F.col("jobs") >= MIN_JOBS_PER_WORD)
-        .orderBy(F.desc("jobs"), "word")
-    )
-    return [row.word for row in frequent.take(VOCABULARY_SIZE)]
+    quoted, quote = jobs.where(F.col("date_start") >= F.lit(cut)), F.lit(0.0)
+    if dearest:
+        [vocabulary] = wordings.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()
+        slots = min(SLOTS_PER_WORD * (vocabulary + 1), MAX_SLOTS)
+        penalty = {"regParam": SHRINKAGE / math.sqrt(job_count), "elasticNetParam": LASSO_SHARE}
+        model = LinearRegression(weightCol="weight", maxIter=ROUNDS, **penalty).fit(_with_features(wordings, slots))
+        quoted, excess = model.transform(_with_features(quoted, slots)), F.col("prediction") - dearest
+        # Beyond all that it has seen, the quote follows the tangent, so that a very long description stays finite.
+        quote = math.exp(dearest) * F.when(excess > 0, 1 + excess).otherwise(F.exp(excess)) - 1
+    predicted = F.round(F.greatest(quote, F.lit(0.0)), 2).alias("predicted_cost")
+    return quoted.select("maintenance_id", "job_cost", F.lit(baseline or 0.0).alias("baseline_cost"), predicted)
+
+
+def _with_features(rows: DataFrame, slots: int) -> DataFrame:
+    twice = F.concat("words", F.transform("words", lambda word: F.concat(F.lit("+"), word)))
+    hashing = HashingTF(numFeatures=slots, binary=True, inputCol="_terms", outputCol="features")
+    return hashing.transform(rows.withColumn("_terms", twice))
