@@ -9,16 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.stations import daily_rentals
-from spokehouse.functions.dates import each_date
 from spokehouse.functions.totals import or_zero
 from spokehouse.learning.linear_models import DIGITS, learn_rate
 from spokehouse.sources.scratch import measured_snapshot
 
 DAYS_PER_YEAR = 365.25
 HARMONICS = (1, 2)
-# The days of history that it takes to tell weekdays apart, and to tell growth from season.
-MIN_DAYS_FOR_WEEKDAYS = 28
-MIN_DAYS_FOR_SEASONS = 450
+# A day without rentals shows low demand only if there were some within this many days before it and after it.
+QUIET_DAYS = 7
 
 
 def forecast_demand(rentals: DataFrame, stations: DataFrame, first: date, last: date) -> DataFrame:
@@ -27,19 +25,16 @@ def forecast_demand(rentals: DataFrame, stations: DataFrame, first: date, last:
     A single station's days are too sparse to show a pattern. So growth, season and weekday are fitted on the whole
     network and shared out by each station's part of all history. ``baseline`` is the station's daily mean in the
     calendar year before; ``actual_rentals`` is what really happened, for evaluation only.
+
+    One model serves any length of history: what a short one cannot show is shrunk towards no effect.
     """
-    history, (total, history_days) = measured_snapshot(
+    history, total = measured_snapshot(
         rentals.where(F.col("start_time") < F.lit(first))
         .groupBy("station_name", F.to_date("start_time").alias("date"))
         .count(),
-        F.struct(F.sum("count"), F.datediff(F.lit(first), F.min("date"))),
+        F.sum("count"),
     )
-    network_rate = F.lit(0.0)
-    if total:
-        span = history.agg(F.min("date").alias("since"), F.date_sub(F.lit(first), 1).alias("until"))
-        days = span.select(each_date("since", "until").alias("date"))
-        network = days.join(history.groupBy("date").agg(F.sum("count").alias("count")), "date", "left")
-        network_rate = learn_rate(network, _calendar_features(first, history_days), or_zero("count"))
+    network_rate = learn_rate(_trading_days(history), _calendar_features(first), F.col("count"))
 
     base_year = first.year - 1
     base_days = (date(base_year + 1, 1, 1) - date(base_year, 1, 1)).days
@@ -60,12 +55,20 @@ def forecast_demand(rentals: DataFrame, stations: DataFrame, first: date, last:
     )
 
 
-def _calendar_features(origin: date, history_days: int) -> list[Column]:
+def _trading_days(history: DataFrame) -> DataFrame:
+    """The network's ``count`` on each day on which it was running. The years around a mistyped date are none such."""
+    offset = F.col("_offset")
+    own_count, has_both_sides = F.sum(F.when(offset == 0, F.col("count"))), F.min(offset) * F.max(offset) <= 0
+    daily = history.groupBy("date").agg(F.sum("count").alias("count"))
+    return (
+        daily.withColumn("_offset", F.explode(F.sequence(F.lit(-QUIET_DAYS), F.lit(QUIET_DAYS))))
+        .groupBy(F.date_add("date", offset).alias("date"))
+        .agg(or_zero(own_count).alias("count"), has_both_sides.alias("_inside"))
+        .where("_inside")
+    )
+
+
+def _calendar_features(origin: date) -> list[Column]:
     years = F.datediff("date", F.lit(origin)) / DAYS_PER_YEAR
-    features = [F.lit(0.0)]
-    if history_days >= MIN_DAYS_FOR_WEEKDAYS:
-        features = [F.weekday("date") == weekday for weekday in range(1, 7)]
-    if history_days >= MIN_DAYS_FOR_SEASONS:
-        seasons = (wave(math.tau * harmonic * years) for harmonic in HARMONICS for wave in (F.sin, F.cos))
-        features += [years, *seasons]
-    return features
+    seasons = (wave(math.tau * harmonic * years) for harmonic in HARMONICS for wave in (F.sin, F.cos))
+    return [*(F.weekday("date") == weekday for weekday in range(7)), years, *seasons]

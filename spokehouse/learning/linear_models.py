@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +17,6 @@ TOLERANCE = 1e-4
 DIGITS = 6
 
 
-def fit(examples: DataFrame, family: str) -> GeneralizedLinearRegressionModel:
-    """Fit ``label`` on the ``features`` vector, with the family's usual link and a ``weight`` if there is one."""
-    estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=TOLERANCE)
-    return (estimator.setWeightCol("weight") if "weight" in examples.columns else estimator).fit(examples)
-
-
 def learn_probability(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """An expression for the probability of a boolean outcome, by logistic regression.
 
@@ -35,9 +29,12 @@ def learn_probability(training: DataFrame, features: Sequence[Column], outcome:
 
 
 def learn_rate(training: DataFrame, features: Sequence[Column], events: Column) -> Column:
-    """An expression for the expected number of events, by Poisson regression; 0 if none was ever seen."""
-    examples, (_, total) = _examples(training, features, events)
-    return F.exp(_linear_term(examples, features, "poisson")) if total else F.lit(0.0)
+    """An expression for the expected number of events, by Poisson regression; 0 if none was ever seen.
+
+    The belief that no feature matters weighs as much as one example, so a few examples give nearly their mean.
+    """
+    examples, (count, total) = _examples(training, features, events)
+    return F.exp(_linear_term(examples, features, "poisson", 1 / count)) if total else F.lit(0.0)
 
 
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> tuple[DataFrame, tuple[int, float]]:
@@ -46,7 +43,8 @@ def _examples(training: DataFrame, features: Sequence[Column], label: Column) ->
     return measured_snapshot(examples, F.struct(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))))
 
 
-def _linear_term(examples: DataFrame, features: Sequence[Column], family: str) -> Column:
-    model = fit(examples.withColumn("features", array_to_vector("features")), family)
+def _linear_term(examples: DataFrame, features: Sequence[Column], family: str, ridge: float = RIDGE) -> Column:
+    estimator = GeneralizedLinearRegression(family=family, regParam=ridge, tol=TOLERANCE)
+    model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
     weighted = zip(features, model.coefficients.tolist(), strict=True)
     return sum((feature.cast("double") * weight for feature, weight in weighted), F.lit(model.intercept))

@@ -1,6 +1,8 @@
 """The models on held-out periods, and that nothing from those periods leaks into them."""
 
-from datetime import datetime
+import random
+from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,17 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (len(outcomes) - hits))
 
 
+def assert_beats_the_mean_cost(quotes):
+    jobs = quotes.toPandas().astype(float)
+    assert (jobs.predicted_cost - jobs.job_cost).abs().mean() <= 0.7 * (jobs.baseline_cost - jobs.job_cost).abs().mean()
+
+
+def assert_beats_last_years_mean(forecast):
+    days = forecast.toPandas()
+    error, baseline = (np.sqrt(((days[name] - days.actual_rentals) ** 2).mean()) for name in ("forecast", "baseline"))
+    assert error < (0.85 if days.actual_rentals.sum() >= 10_000 else 1) * baseline
+
+
 def assert_same_predictions(first, second, *columns):
     first, second = rows_of(first, *columns), rows_of(second, *columns)
     assert [row[:-1] for row in first] == [row[:-1] for row in second]
@@ -65,14 +78,38 @@ def test_repairs_are_predicted_better_than_chance(spark, folder):
 
 
 def test_quotes_beat_the_mean_cost(spark, folder):
-    jobs = predictions.repair_cost_model(spark, folder).toPandas().astype(float)
-    assert (jobs.predicted_cost - jobs.job_cost).abs().mean() <= 0.7 * (jobs.baseline_cost - jobs.job_cost).abs().mean()
+    assert_beats_the_mean_cost(predictions.repair_cost_model(spark, folder))
+
+
+def test_rare_part_numbers_set_the_quote_among_thousands_of_commoner_words(spark):
+    dice = random.Random(0)
+    filler = ["".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)]
+    prices = {str(part): dice.uniform(10, 500) for part in range(200)}
+    jobs = []
+    for number, part in enumerate(dice.choices(list(prices), k=4000)):
+        start = REPAIR_COST_CUT if number % 10 == 0 else date(2024, 1, 1)
+        cost, words = f"{prices[part] * dice.uniform(0.9, 1.1):.2f}", [*dice.sample(filler, 40), part]
+        jobs.append(job(number, start=start, cost=cost, description=" ".join(words)))
+    assert_beats_the_mean_cost(predict_costs(frame(spark, MAINTENANCE, *jobs), REPAIR_COST_CUT))
+
+
+def test_a_new_combination_can_cost_more_than_any_seen(spark):
+    costs = {"bell": "10", "bell motor": "100", "bell urgent": "50"}
+    jobs = [job(n, cost=cost, description=text) for n, (text, cost) in enumerate([*costs.items()] * 100)]
+    jobs.append(job(999, start=REPAIR_COST_CUT, description="bell motor urgent"))
+    assert predict_costs(frame(spark, MAINTENANCE, *jobs), REPAIR_COST_CUT).first().predicted_cost > 200
 
 
 def test_the_forecast_beats_last_years_mean(spark, folder):
-    days = predictions.station_demand_forecast(spark, folder).toPandas()
-    error, baseline = (np.sqrt(((days[name] - days.actual_rentals) ** 2).mean()) for name in ("forecast", "baseline"))
-    assert error < (0.85 if days.actual_rentals.sum() >= 10_000 else 1) * baseline
+    assert_beats_last_years_mean(predictions.station_demand_forecast(spark, folder))
+
+
+@pytest.mark.parametrize(("history_days", "stray_years"), [(449, []), (370, []), (999, [2021]), (999, [1970, 1900])])
+def test_no_shorter_history_or_stray_date_upsets_the_forecast(spark, large_exports, history_days, stray_years):
+    rentals, stations = read(spark, large_exports, RENTALS, STATIONS)
+    strays = frame(spark, RENTALS, *(rental(-year, start=datetime(year, 1, 1)) for year in stray_years))
+    history = rentals.where(F.col("start_time") >= DEMAND_CUT - timedelta(history_days)).union(strays)
+    assert_beats_last_years_mean(forecast_demand(history, stations, DEMAND_CUT, REPORT_DATE))
 
 
 def test_segments_are_tight(spark, folder):
