@@ -8,15 +8,18 @@ of each key that is not stored yet. It is refused for the first of these that ap
   in this file or in an earlier-named file without bad records;
 - ``orphan``: a candidate points to a parent that is not stored.
 
+A file that belongs to no table is logged as ``unassigned``, and one that was named but is not there as ``missing``.
+
 Stored rows never change. Where accepted files offer the same new key, the earliest-named file wins.
 All files of a table are judged together by joins and aggregates, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from fnmatch import fnmatchcase
+from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, Window
@@ -26,18 +29,21 @@ from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.table import BIGINT, INT, TEXT, Field, Table, parents_first, waves
 from spokehouse.operators.dedupe import first_per_key
 from spokehouse.operators.hot_keys import HotKeys
-from spokehouse.operators.joins import absent_from, known_in, lookup, matching
+from spokehouse.operators.joins import absent_from, known_in, lookup, matching, relevant_keys, with_membership
 from spokehouse.session import concurrently, for_each
 from spokehouse.sources.files import Folder
-from spokehouse.sources.frames import union_all
-from spokehouse.sources.scratch import Batch, capture, measured_snapshot, scratch_scope
+from spokehouse.sources.frames import small_frame, union_all
+from spokehouse.sources.scratch import Batch, capture, measured_snapshot, scratch_scope, snapshot
 from spokehouse.sources.store import Load, Store
-from spokehouse.sources.uploads import Uploads, read_uploads
+from spokehouse.sources.upload_files import list_uploads, scan_uploads
+from spokehouse.sources.uploads import Uploads, parse_uploads, read_uploads
 
 ACCEPTED = "accepted"
 BAD_RECORD = "bad_record"
 NOT_UNIQUE = "not_unique"
 ORPHAN = "orphan"
+UNASSIGNED = "unassigned"
+MISSING_FILE = "missing"
 REFUSALS = (BAD_RECORD, NOT_UNIQUE, ORPHAN)
 # A file that is refused for what other rows hold may pass later; one with a bad record never will.
 IS_BLOCKED = f"fault.outcome != '{BAD_RECORD}'"
@@ -48,7 +54,7 @@ UPLOAD_LOG = Table(
     "upload_log",
     (
         Field("file_name", TEXT),
-        Field("table_name", TEXT),
+        Field("table_name", TEXT, required=False),
         Field("records", BIGINT),
         Field("outcome", TEXT),
         Field("reason", TEXT, required=False),
@@ -82,34 +88,57 @@ class Judgement:
     accepted_files: int
     blocked_files: int
 
-    def winners(self, *columns: str) -> DataFrame:
-        """The accepted candidate that supplies each new key: the key, its ``file_name`` and the given columns."""
+    @cached_property
+    def winners(self) -> DataFrame:
+        """The accepted candidate that supplies each new key. Only keys and file names are shuffled to find it."""
         key = self.table.key
-        return first_per_key(self.accepted.select(key, "file_name", *columns), [key], ["file_name"])
+        offers = self.accepted.groupBy(key).agg(F.count("*").alias("_offers"), F.min("file_name").alias("_winner"))
+        contested = snapshot(offers.where("_offers > 1").drop("_offers"))
+        return lookup(self.accepted, contested, [key]).where("_winner IS NULL OR _winner = file_name").drop("_winner")
 
 
 def ingest_uploads(store: Store, folder: str, tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
     """Load the files under ``folder/<table>/``, parents before children, and return this run's ``UPLOAD_LOG`` rows.
 
-    Rows are published together with their log and a note of progress. A run that stopped is continued where
-    it left off, because judging a table's files a second time, against its new rows, could end differently.
+    It is an error if the folder has no subfolder for any of the tables.
     """
-    run = store.mark(PROGRESS, {"run_no": 0, "finished": True})
-    if run["finished"] or run["folder"] != folder:
-        run = {"run_no": run["run_no"] + 1, "finished": False, "folder": folder, "loaded": []}
-    remaining = [table for table in _prepare(store, folder, tables) if table.name not in run["loaded"]]
+    tables = _prepare(store, folder, tables)
+    strays = set(Folder(store.spark, folder).names()) - {table.name for table in (*tables, *OPERATIONAL_TABLES)}
+    found = (file.name for file in list_uploads(store.spark, folder)) if strays else ()
+    unread = {name: (None, UNASSIGNED) for name in found if name.partition("/")[0] in strays}
+    return _ingest(store, folder, tables, partial(read_uploads, store.spark, folder), unread)
 
-    def stage(files: Pending) -> list[Load]:
-        return stage_judgement(store, judge(files, store), run["run_no"], pass_no=1)
 
-    with scratch_scope(store.spark):
-        pending = for_each(store.spark, remaining, partial(_read_pending, store, folder))
-        for wave in waves(parents_first(remaining)):
-            staged = concurrently(store.spark, (partial(stage, pending[table]) for table in wave))
-            run = run | {"loaded": run["loaded"] + [table.name for table in wave]}
-            store.publish(*chain(*staged), marks={PROGRESS: run})
-    store.publish(marks={PROGRESS: run | {"finished": True}})
-    return store.read(UPLOAD_LOG).where(F.col("run_no") == run["run_no"])
+def ingest_files(store: Store, tables_by_name: Mapping[str, Table], folder: str | None = None) -> DataFrame:
+    """Load files into the tables named for them, parents first, and return this run's ``UPLOAD_LOG`` rows.
+
+    With a ``folder``, the names are those of files in it, or patterns such as ``rentals-*.csv``, and the log accounts
+    for every file there. Without one, they are the files' paths. It is an error if no file is found for any table.
+    """
+    spark = store.spark
+    if folder:
+        files = list_uploads(spark, folder)
+    else:
+        files = [file._replace(name=path) for path in tables_by_name for file in list_uploads(spark, path)]
+    patterns = {name: table for name, table in tables_by_name.items() if "*" in name}
+
+    def table_for(name: str) -> Table | None:
+        fitting = (table for pattern, table in patterns.items() if fnmatchcase(name, pattern))
+        return tables_by_name.get(name) or next(fitting, None)
+
+    def read(table: Table) -> Uploads:
+        text, names = scan_uploads(spark, [file for file in files if assigned[file.name] is table])
+        return parse_uploads(text, table, names=names)
+
+    assigned = {file.name: table_for(file.name) for file in files}
+    if not (tables := set(filter(None, assigned.values()))):
+        raise FileNotFoundError(f"no file belongs to any table: looked for {', '.join(tables_by_name)} in {folder}")
+    _create_tables(store, tables)
+    absent = tables_by_name.keys() - assigned.keys() - patterns.keys()
+    unread = {name: (None, UNASSIGNED) for name, table in assigned.items() if not table}
+    unread |= {name: (tables_by_name[name].name, MISSING_FILE) for name in absent}
+    request = " ".join([folder or "", *(f"{table.name}={name}" for name, table in tables_by_name.items())])
+    return _ingest(store, request, tables, read, unread)
 
 
 def ingest_in_passes(store: Store, folder: str, order: Sequence[Table]) -> DataFrame:
@@ -133,7 +162,7 @@ def ingest_in_passes(store: Store, folder: str, order: Sequence[Table]) -> DataF
         return loads
 
     with scratch_scope(store.spark):
-        pending = for_each(store.spark, order, partial(_read_pending, store, folder))
+        pending = for_each(store.spark, order, lambda table: _pending(store, read_uploads(store.spark, folder, table)))
         due, pass_no = set(order), 0
         while due:
             pass_no += 1
@@ -159,14 +188,17 @@ def screen(uploads: Uploads, stored: DataFrame) -> Pending:
 def judge(pending: Pending, store: Store) -> Judgement:
     """Decide each file's outcome against the stored tables."""
     table, candidates, partitions = pending.table, pending.candidates.rows, pending.candidates.partitions
-    findings, hot = [pending.files], HotKeys(candidates, table.key)
+    findings, hot = [pending.files], HotKeys(candidates, table.key, [field.name for field in table.foreign_keys])
     for column in table.unique_columns:
         clashes = _clashes(candidates, store.read(table), table.key, column)
         findings.append(_faults(clashes, NOT_UNIQUE, f"'{column} is taken'"))
+    flagged = candidates.withColumn("_lacking", F.lit(None).cast("string"))
     for parent in table.parents:
         parents = store.read(parent, partitions if parent.partition_by == table.partition_by else None)
-        orphans = absent_from(candidates, parents, parent.key, hot=hot)
-        findings.append(_faults(orphans, ORPHAN, f"'{parent.key} is not in {parent.name}'"))
+        flagged = with_membership(flagged, relevant_keys(parents, candidates, parent.key), parent.key, "_known", hot)
+        lacking = F.expr(f"least(_lacking, if(_known, NULL, '{parent.key} is not in {parent.name}'))")
+        flagged = flagged.withColumn("_lacking", lacking).drop("_known")
+    findings.append(_faults(flagged.where("_lacking IS NOT NULL"), ORPHAN, "_lacking"))
     files, (accepted_files, blocked_files) = measured_snapshot(
         union_all(findings).groupBy("file_name").agg(F.max("records").alias("records"), F.min("fault").alias("fault")),
         F.expr(f"struct(count_if(fault IS NULL), count_if({IS_BLOCKED}))"),
@@ -180,10 +212,9 @@ def stage_judgement(
 ) -> list[Load]:
     """Stage the added rows, stamped with the time of loading, and then one log row per file."""
     table = judgement.table
-    values = (field.name for field in table.upload_fields if field.name != table.key)
-    rows = judgement.winners(*values).withColumn("recorded_at", F.localtimestamp())
+    rows = judgement.winners.withColumn("recorded_at", F.localtimestamp())
     log = (
-        judgement.files.join(judgement.winners().groupBy("file_name").count(), "file_name", "left")
+        judgement.files.join(judgement.winners.groupBy("file_name").count(), "file_name", "left")
         .selectExpr(
             "file_name",
             "records",
@@ -197,19 +228,59 @@ def stage_judgement(
     return concurrently(store.spark, writes)
 
 
+def stage_unread(store: Store, files: Mapping[str, tuple[str | None, str]], run_no: int | None = None) -> Load:
+    """Stage log rows for files from which no record was read, given the table name and the outcome of each."""
+    if not files:
+        return Load(UPLOAD_LOG)
+    rows = ((name, table_name, 0, outcome, None, 0, run_no, None) for name, (table_name, outcome) in files.items())
+    return store.stage(UPLOAD_LOG, small_frame(store.spark, rows, UPLOAD_LOG.schema).coalesce(1))
+
+
+def _ingest(
+    store: Store,
+    request: str,
+    tables: Iterable[Table],
+    read: Callable[[Table], Uploads],
+    unread: Mapping[str, tuple[str | None, str]],
+) -> DataFrame:
+    """Load the tables, and log the ``unread`` files under their table names and outcomes.
+
+    Rows are published together with their log and a note of progress. A run of the same ``request`` that stopped is
+    continued where it left off, because judging a table's files again, against its new rows, could end differently.
+    """
+    run = store.mark(PROGRESS, {"run_no": 0, "finished": True})
+    if run["finished"] or run["folder"] != request:
+        run = {"run_no": run["run_no"] + 1, "finished": False, "folder": request, "loaded": []}
+    remaining = [table for table in tables if table.name not in run["loaded"]]
+
+    def stage(files: Pending) -> list[Load]:
+        return stage_judgement(store, judge(files, store), run["run_no"], pass_no=1)
+
+    with scratch_scope(store.spark):
+        pending = for_each(store.spark, remaining, lambda table: _pending(store, read(table)))
+        for wave in waves(parents_first(remaining)):
+            staged = concurrently(store.spark, (partial(stage, pending[table]) for table in wave))
+            run = run | {"loaded": run["loaded"] + [table.name for table in wave]}
+            store.publish(*chain(*staged), marks={PROGRESS: run})
+    store.publish(stage_unread(store, unread, run["run_no"]), marks={PROGRESS: run | {"finished": True}})
+    return store.read(UPLOAD_LOG).where(F.col("run_no") == run["run_no"])
+
+
 def _prepare(store: Store, folder: str, tables: Iterable[Table]) -> list[Table]:
     """Create whatever the load needs, and return the tables that have an upload folder."""
-    tables = list(tables)
-    present = Folder(store.spark, folder)
-    if not present.exists():
-        raise FileNotFoundError(f"there is no upload folder {folder}")
+    tables, root = list(tables), Folder(store.spark, folder)
+    if not (present := [table for table in tables if root.exists(table.name)]):
+        raise FileNotFoundError(f"{folder} has no subfolder that is named for a table")
+    _create_tables(store, tables)
+    return present
+
+
+def _create_tables(store: Store, tables: Collection[Table]) -> None:
     store.create(UPLOAD_LOG, *tables, *(parent for table in tables for parent in table.parents))
-    return [table for table in tables if present.exists(table.name)]
 
 
-def _read_pending(store: Store, folder: str, table: Table) -> Pending:
-    uploads = read_uploads(store.spark, folder, table)
-    return screen(uploads, store.read(table, uploads.key_partitions))
+def _pending(store: Store, uploads: Uploads) -> Pending:
+    return screen(uploads, store.read(uploads.table, uploads.key_partitions))
 
 
 def _still_blocked(before: Pending, judgement: Judgement, added: DataFrame) -> Pending:

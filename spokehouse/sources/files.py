@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's path, its bytes, and when it was last changed, in milliseconds."""
+
+    path: str
+    size: int
+    changed: int
+
+
+def is_hidden(relative_path: str) -> bool:
+    """Whether Spark's scans pass over a file, because its name or that of a folder on the way says so."""
+    return bool(re.search(r"(^|/)[_.]|\._COPYING_$", relative_path))
+
+
 class Folder:
     """A folder that every executor can reach, addressed by path or URI."""
 
@@ -28,6 +43,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def files(self) -> list[File]:
+        """Every file below the folder in path order, or the file at its own path, or none if nothing is there."""
+        found, unvisited = [], [self._at("")] if self.exists() else []
+        while unvisited:
+            for status in self._fs.listStatus(unvisited.pop()):
+                if status.isDirectory():
+                    unvisited.append(status.getPath())
+                else:
+                    found.append(File(status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._fs.getContentSummary(self._at("")).getLength()

@@ -1,8 +1,4 @@
-"""Uploaded CSV files, read as numbered records that carry their own faults.
-
-Uploads lie in one subfolder per table. An upload is either a plain file, or a folder ``upload=<name>``
-of parts that continue one another in name order, which is how a Spark job writes a large one.
-"""
+"""Uploaded CSV files, read as numbered records that carry their own faults."""
 
 from __future__ import annotations
 
@@ -16,10 +12,10 @@ from spokehouse.functions.csv_text import problem_sql, split_fields_sql, unquote
 from spokehouse.model.table import Table
 from spokehouse.session import for_each
 from spokehouse.sources.scratch import capture, snapshot
+from spokehouse.sources.upload_files import TEXT_OPTIONS, list_uploads, scan_uploads, with_origin
 
 MALFORMED = "malformed"
 HEADER_LINE = 1
-TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 @dataclass(frozen=True)
@@ -75,22 +71,27 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 def read_uploads(spark: SparkSession, folder: str, table: Table) -> Uploads:
     """Read the files under ``folder/<table>/`` by position into the table's declared types."""
-    return parse_uploads(_with_origin(spark.read.options(**TEXT_OPTIONS).text(f"{folder}/{table.name}")), table)
+    own = f"{folder}/{table.name}"
+    text, names = scan_uploads(spark, list_uploads(spark, own, f"{table.name}/"), own)
+    return parse_uploads(text, table, names=names)
 
 
 def stream_text(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The lines of the table's uploads as they land. ``parse_uploads`` turns each micro-batch into records."""
-    return _with_origin(spark.readStream.options(**TEXT_OPTIONS).text(f"{folder}/{table.name}"))
+    return with_origin(spark.readStream.options(**TEXT_OPTIONS).text(f"{folder}/{table.name}"))
 
 
-def parse_uploads(text: DataFrame, table: Table, spark: SparkSession | None = None) -> Uploads:
+def parse_uploads(
+    text: DataFrame, table: Table, spark: SparkSession | None = None, names: DataFrame | None = None
+) -> Uploads:
     """Parse and number lines that come straight from a text scan, without shuffling them.
 
     A large file is read in splits by many tasks. Each line gets its position within its split, and the line
     counts of the splits before it give the rest. The snapshot fixes the positions before anything uses them.
+    Without the ``names`` from ``scan_uploads``, files are named by their path from the table's folder on.
     """
     parsed = capture(parse_lines(text.withColumn("_position", F.monotonically_increasing_id()), table), table, spark)
-    splits = snapshot(_describe_splits(parsed.rows, table))
+    splits = snapshot(_describe_splits(parsed.rows, table, names))
     records = parsed.rows.join(splits, ["_path", "_split"]).selectExpr(
         "file_name",
         "_position + _shift AS line_no",
@@ -100,7 +101,7 @@ def parse_uploads(text: DataFrame, table: Table, spark: SparkSession | None = No
     )
     return Uploads(
         table,
-        files=splits.where(f"_first + _shift = {HEADER_LINE}").select("file_name", "records"),
+        files=splits.where(f"_first IS NULL OR _first + _shift = {HEADER_LINE}").select("file_name", "records"),
         records=records.where(f"line_no > {HEADER_LINE}"),
         keys=parsed.rows.select(table.key),
         key_partitions=parsed.partitions if table.is_partitioned_by_key else None,
@@ -127,44 +128,36 @@ def unpack_uploads(lines: DataFrame, folder: str, tables: Iterable[Table]) -> No
     for_each(spark, tables, unpack)
 
 
-def _describe_splits(parsed: DataFrame, table: Table) -> DataFrame:
-    """Per split, the ``_shift`` from positions to line numbers, and what is known of the file that it is part of."""
+def _describe_splits(parsed: DataFrame, table: Table, names: DataFrame | None) -> DataFrame:
+    """Per split, the ``_shift`` from positions to line numbers, and what is known of the file that it is part of.
+
+    A named file without lines gets a row without a split.
+    """
+    splits = parsed.groupBy("_path", "_split").agg(
+        F.count("*").alias("_lines"),
+        F.min("_position").alias("_first"),
+        F.expr("max(_position) FILTER (WHERE problem IS NOT NULL) AS _last_bad"),
+    )
+    if names is None:
+        splits = splits.withColumn("file_name", F.concat(F.lit(f"{table.name}/"), _upload_name(F.col("_path"), table)))
+    else:
+        splits = names.join(splits, _decoded(F.col("_path")) == F.col("_plain_path"), "left")
     whole_file = Window.partitionBy("file_name")
     lines_before = F.sum("_lines").over(whole_file.orderBy(F.length("_path"), "_path", "_split")) - F.col("_lines")
     has_bad_record = F.expr(f"coalesce(_last_bad + _shift > {HEADER_LINE}, false)")
-    return (
-        parsed.groupBy("_path", "_split")
-        .agg(
-            F.count("*").alias("_lines"),
-            F.min("_position").alias("_first"),
-            F.expr("max(_position) FILTER (WHERE problem IS NOT NULL) AS _last_bad"),
-        )
-        .withColumn("file_name", F.concat(F.lit(f"{table.name}/"), _upload_name(F.col("_path"), table)))
-        .withColumn("_shift", lines_before + 1 - F.col("_first"))
-        .withColumns(
-            {
-                "records": F.sum("_lines").over(whole_file) - 1,
-                "file_is_sound": ~F.bool_or(has_bad_record).over(whole_file),
-            }
-        )
-    )
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    """Lines without their LF or CRLF ending, with the file and split that they came from."""
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+    return splits.withColumn("_shift", lines_before + 1 - F.col("_first")).withColumns(
+        {
+            "records": F.coalesce(F.sum("_lines").over(whole_file) - 1, F.lit(0)),
+            "file_is_sound": ~F.bool_or(has_bad_record).over(whole_file),
+        }
     )
 
 
 def _upload_name(uri: Column, table: Table) -> Column:
     """The name of the upload that a file is, or is a part of, below its table's folder."""
+    folder = F.regexp_extract(uri, r"/upload=([^/]+)/[^/]+\z", 1)
+    return _decoded(F.when(folder != "", _decoded(folder)).otherwise(F.substring_index(uri, f"/{table.name}/", -1)))
 
-    def decode(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    folder = F.regexp_extract(uri, r"/upload=([^/]+)/[^/]+\z", 1)
-    return decode(F.when(folder != "", decode(folder)).otherwise(F.substring_index(uri, f"/{table.name}/", -1)))
+def _decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

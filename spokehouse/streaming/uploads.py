@@ -10,12 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.model.table import BIGINT, TEXT, Field, Table
 from spokehouse.operators.joins import absent_from, matching
-from spokehouse.plans.ingest import UPLOAD_LOG, judge, screen, stage_judgement
+from spokehouse.plans.ingest import ACCEPTED, UPLOAD_LOG, judge, screen, stage_judgement, stage_unread
 from spokehouse.session import concurrently
+from spokehouse.sources.frames import small_frame
 from spokehouse.sources.store import Load, Store
+from spokehouse.sources.upload_files import list_uploads
 from spokehouse.sources.uploads import Uploads, parse_uploads, stream_text
 from spokehouse.streaming.sink import start_job
 
+HIDDEN = "hidden"
+
 
 @cache
 def origins_of(table: Table) -> Table:
@@ -33,6 +37,9 @@ def ingest_continuously(store: Store, folder: str, table: Table, every: str | No
     The rules are those of the batch ingest, and every file's outcome goes to the upload log. A record counts as
     a candidate even if the stream has already added its key, so that a file's outcome does not depend on which
     files happen to share its batch.
+
+    Senders hide a file that they are still writing behind a leading underscore or dot. Such a file is logged as
+    ``hidden`` and loads once it is renamed. It is noticed, as an empty file is, at the start and with every batch.
     """
     if table.unique_columns:
         raise ValueError(f"{table.name} has unique columns, which compare files with one another: ingest it in batch")
@@ -45,9 +52,20 @@ def ingest_continuously(store: Store, folder: str, table: Table, every: str | No
         stored_beforehand = not_streamed(matching(store.read(table, uploads.key_partitions), uploads.keys, key))
         judgement = judge(screen(uploads, stored_beforehand), store)
         judgement = replace(judgement, accepted=not_streamed(judgement.accepted))
-        stage_origins = partial(store.stage, origins, judgement.winners("line_no"), partitions=uploads.key_partitions)
+        stage_origins = partial(store.stage, origins, judgement.winners, partitions=uploads.key_partitions)
         loads, origin_load = concurrently(store.spark, [partial(stage_judgement, store, judgement), stage_origins])
-        return [*loads, origin_load]
+        return [*loads, origin_load, _stage_passed_over(store, folder, table)]
 
     store.create(table, origins, UPLOAD_LOG, *table.parents)
+    store.publish(_stage_passed_over(store, folder, table))
     return start_job(store, table, stream_text(store.spark, folder, table), stage_batch, every, take=parse_uploads)
+
+
+def _stage_passed_over(store: Store, folder: str, table: Table) -> Load:
+    """Log the files that a stream yields no line of, unless they are logged already."""
+    files = list_uploads(store.spark, f"{folder}/{table.name}", f"{table.name}/")
+    streamed = {file.name for file in files if file.size and not file.is_hidden}
+    outcomes = {file.name: HIDDEN if file.is_hidden else ACCEPTED for file in files if file.name not in streamed}
+    names = small_frame(store.spark, zip(outcomes), "file_name string")
+    unlogged = absent_from(names, store.read(UPLOAD_LOG), "file_name").collect() if outcomes else []
+    return stage_unread(store, {name: (table.name, outcomes[name]) for (name,) in unlogged})

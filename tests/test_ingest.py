@@ -1,12 +1,27 @@
+import gzip
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pytest
 
-from spokehouse.model.operational import BIKE_TYPES, BIKES, OPERATIONAL_TABLES, PAYMENTS, RENTALS, STATIONS, USERS
+from spokehouse.analytics.reports import maintenance_report, rental_report
+from spokehouse.model.operational import (
+    BIKE_TYPES,
+    BIKES,
+    MAINTENANCE,
+    OPERATIONAL_TABLES,
+    PAYMENTS,
+    RENTALS,
+    STATIONS,
+    USERS,
+)
 from spokehouse.model.table import IDS_PER_BLOCK, Table
-from spokehouse.plans.ingest import UPLOAD_LOG, ingest_uploads
+from spokehouse.model.warehouse import FACT_MAINTENANCE, FACT_RENTALS
+from spokehouse.plans.facts import BIKE_TOTALS, RIDER_TOTALS
+from spokehouse.plans.ingest import UPLOAD_LOG, ingest_files, ingest_uploads
+from spokehouse.plans.refresh import refresh_warehouse
 from spokehouse.queries.common import store_holding, upload_folder
 from spokehouse.queries.expected import expected_sql
 from spokehouse.queries.ingest import CHILDREN_FIRST, upload_retry_passes
@@ -85,9 +100,73 @@ def test_stored_keys_and_parents_are_found_in_whichever_partition_they_lie(spark
     assert rows_of(store.read(PAYMENTS), "payment_id", "rental_id") == [(7, 1), (8, far)]
 
 
-def test_a_missing_upload_folder_is_an_error(store, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        ingest_uploads(store, str(tmp_path / "mistyped"))
+def test_a_folder_without_a_file_for_any_table_is_an_error(store, tmp_path):
+    for folder in (str(tmp_path / "mistyped"), write_uploads(tmp_path / "flat", {"bike_types.csv": ["City,6"]})):
+        with pytest.raises(FileNotFoundError):
+            ingest_uploads(store, folder)
+        with pytest.raises(FileNotFoundError):
+            ingest_files(store, {"types.csv": BIKE_TYPES}, folder)
+
+
+def test_hidden_empty_and_stray_files_are_accounted_for(store, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    files = {
+        "bike_types/.c [1]%.csv": ["Cargo,free"],
+        "bike_types/_b.csv": [f"{n},1" for n in range(500)],
+        "bike_types/_old/a.csv": ["Tandem,9"],
+        "bike_types/a.csv": ["City,6"],
+        "biketypes/a.csv": ["Folding,7"],
+    }
+    folder = write_uploads(tmp_path / "up [loads]", files)
+    Path(folder, "bike_types/empty.csv").touch()
+    Path(folder, "bike_types/_d.csv.gz").write_bytes(gzip.compress(b"header\nTrike,3\n"))
+    assert rows_of(ingest_uploads(store, folder), "file_name", "records", "outcome", "rows_added") == [
+        ("bike_types/.c [1]%.csv", 1, "bad_record", 0),
+        ("bike_types/_b.csv", 500, "accepted", 500),
+        ("bike_types/_d.csv.gz", 1, "accepted", 1),
+        ("bike_types/_old/a.csv", 1, "accepted", 1),
+        ("bike_types/a.csv", 1, "accepted", 1),
+        ("bike_types/empty.csv", 0, "accepted", 0),
+        ("biketypes/a.csv", 0, "unassigned", 0),
+    ]
+
+
+def test_single_files_can_be_named_by_their_paths(store, tmp_path):
+    write_uploads(tmp_path, {"may/_rates.csv": ["City,6"], "june/_rates.csv": ["Cargo,9"]})
+    paths = [f"{tmp_path}/{month}/_rates.csv" for month in ("july", "june", "may")]
+    log = ingest_files(store, dict.fromkeys(paths, BIKE_TYPES))
+    assert rows_of(log, "file_name", "outcome") == list(zip(paths, ["missing", "accepted", "accepted"], strict=True))
+
+
+def test_seven_flat_files_give_the_hand_worked_reports(store, tmp_path):
+    files = {
+        "people.csv": [user_line("01"), user_line("02", "Bo", "bo@x.example")],
+        "rates.csv": ["City,6.00", "Cargo,9.50"],
+        "fleet.csv": ["1,City,Mk1,available", "2,Cargo,Mk2,in_workshop"],
+        "docks.csv": ['"Quay, north",1 Row,5', "Gate,2 Row,8"],
+        "rides.csv": [
+            '1,01,1,"Quay, north",2023-12-31 10:00:00,2023-12-31 11:00:00,6.00',
+            '2,01,1,"Quay, north",2024-02-01 10:00:00,2024-02-01 10:02:30,0.25',
+            '3,02,1,"Quay, north",2024-03-31 23:50:00,2024-04-01 00:20:00,3.00',
+            "4,02,2,Gate,2024-05-05 09:00:00,2024-05-05 09:45:00,7.00",
+            "5,01,1,Gate,2024-07-07 09:00:00,,",
+        ],
+        "repairs.csv": ["1,2,Gate,brakes,11/30/2023,12/2/2023,20", "2,2,Gate,chain,5/6/2024,2024-05-09,15.5"],
+        "paid.csv": ["1,2,0.25,2024-02-01 10:03:00,card"],
+    }
+    names = dict(zip(files, [USERS, BIKE_TYPES, BIKES, STATIONS, RENTALS, MAINTENANCE, PAYMENTS], strict=True))
+    folder = write_uploads(tmp_path / "flat", files | {"notes.txt": []})
+    for is_first in (True, False):
+        loaded = [(name, "accepted", len(lines) * is_first) for name, lines in files.items()]
+        log = rows_of(ingest_files(store, names, folder), "file_name", "outcome", "rows_added")
+        assert log == sorted([*loaded, ("notes.txt", "unassigned", 0)])
+
+    refresh_warehouse(store, store)
+    assert rows_of(rental_report(store, 2024)) == [(1, "Quay, north", 2, 2, 33), (3, "Gate", 1, 1, None)]
+    assert rows_of(maintenance_report(store, 2024)) == [(2, "Gate", 1, 1, 3)]
+    totals = [(2, 3, 63, Decimal("6.25")), (3, 2, 75, Decimal("10.00")), (5, 3, 63, Decimal("6.25"))]
+    assert rows_of(store.read(FACT_RENTALS), "rental_id", *RIDER_TOTALS) == totals
+    assert rows_of(store.read(FACT_MAINTENANCE), *BIKE_TOTALS) == [(2, Decimal("35.50"), 5)]
 
 
 def test_a_stopped_run_does_not_hide_the_tables_of_another_folder(store, tmp_path):

@@ -118,7 +118,8 @@ def test_uploads_are_loaded_and_logged_once(spark, store, tmp_path):
         return reopened
 
     land = partial(write_uploads, tmp_path / "uploads")
-    land({"bike_types/a.csv": ["City,1"], "bike_types/b.csv": ["Cargo,free"]})
+    land({"bike_types/a.csv": ["City,1"], "bike_types/b.csv": ["Cargo,free"], "bike_types/_d.csv": ["Trike,4"]})
+    (tmp_path / "uploads/bike_types/empty.csv").touch()
     with stopping_at("publish", BIKE_TYPES, after=True):
         run()
     land({"bike_types/c.csv": ["City,2", "Cargo,3"]})
@@ -129,10 +130,13 @@ def test_uploads_are_loaded_and_logged_once(spark, store, tmp_path):
         ("City", "bike_types/a.csv", 2),
     ]
     assert rows_of(store.read(UPLOAD_LOG), "file_name", "reason", "rows_added") == [
+        ("bike_types/_d.csv", None, 0),
         ("bike_types/a.csv", None, 1),
         ("bike_types/b.csv", "line 2: hourly_rate: unreadable", 0),
         ("bike_types/c.csv", None, 1),
+        ("bike_types/empty.csv", None, 0),
     ]
+    assert rows_of(store.read(UPLOAD_LOG).where("outcome = 'hidden'"), "file_name") == [("bike_types/_d.csv",)]
 
 
 def test_a_job_with_an_interval_keeps_running(spark, store, tmp_path):
