@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Collection
 from dataclasses import asdict, replace
 from datetime import date
@@ -12,17 +13,18 @@ from pyspark.sql import functions as F
 from spokehouse.errors import LoadRefused
 from spokehouse.model.operational import BIKE_TYPES, BIKES, MAINTENANCE, RENTALS, STATIONS, USERS
 from spokehouse.model.table import BIGINT, INT, TEXT, Field, Table
-from spokehouse.model.warehouse import DIM_BIKE_TYPES, WAREHOUSE_TABLES
-from spokehouse.operators.integrity import null_violations, orphans, refuse_violations, unique_violations
+from spokehouse.model.warehouse import DIM_BIKE_TYPES, DIM_BIKES, DIM_STATIONS, DIM_USERS, WAREHOUSE_TABLES
 from spokehouse.plans.facts import MatchRule
 from spokehouse.plans.inventory import row_counts
-from spokehouse.plans.source_snapshot import SourceSnapshot, import_source
-from spokehouse.plans.star import LoadSettings, staged_loads, start_run
-from spokehouse.sources.frames import union_all
+from spokehouse.plans.source_checks import VIOLATIONS, check_source, without_padding
+from spokehouse.plans.source_snapshot import STAGED, SourceSnapshot, import_source
+from spokehouse.plans.star import FED_BY, LoadSettings, staged_loads, start_run
 from spokehouse.sources.operational import Source
 from spokehouse.sources.store import Store
 
 SOURCE_TABLES = (USERS, BIKE_TYPES, BIKES, STATIONS, RENTALS, MAINTENANCE)
+# Which members these gain depends on their source table alone, and on no setting.
+COPIED_DIMENSIONS = (DIM_USERS, DIM_BIKE_TYPES, DIM_BIKES, DIM_STATIONS)
 PROGRESS = "refresh"
 
 REFRESH_LOG = Table(
@@ -48,8 +50,11 @@ def refresh_warehouse(
     Stored rows and keys never change. A source that fails validation is logged and raises ``LoadRefused``
     before any warehouse table is touched. If the previous run stopped midway, this call finishes that run
     instead of starting another. ``on_stored`` is told of each table as soon as readers can see its new rows.
+
+    Source files that an earlier run has seen are not copied or checked again, and a dimension whose source has not
+    changed is not loaded again.
     """
-    warehouse.create(*WAREHOUSE_TABLES, REFRESH_LOG)
+    warehouse.create(*WAREHOUSE_TABLES, REFRESH_LOG, VIOLATIONS)
     if warehouse.mark(PROGRESS, {"finished": True})["finished"]:
         import_source(source, warehouse, SOURCE_TABLES)
         run = {"run_no": start_run(warehouse), "settings": _save(settings or LoadSettings()), "added": {}}
@@ -77,29 +82,31 @@ def resume_refresh(warehouse: Store, on_stored: Callable[[Table], None] | None =
 
 def _load_remaining(warehouse: Store, run: dict, on_stored: Callable[[Table], None] | None) -> None:
     settings = _restore(run["settings"])
-    inputs = {table: SourceSnapshot(warehouse).read(table) for table in SOURCE_TABLES}
     if not run["added"]:
-        _validate(inputs, warehouse, settings)
+        check_source(warehouse, SOURCE_TABLES, run["run_no"], settings.strict, not settings.allow_unknown_types)
+    inputs = {table: SourceSnapshot(warehouse).read(table) for table in SOURCE_TABLES}
+    if settings.strict:
+        inputs = {table: without_padding(rows, table) for table, rows in inputs.items()}
     # Bike types have been checked before anything was written, so the bike load need not do it again.
     settings = replace(settings, allow_unknown_types=True)
-    remaining = [table for table in WAREHOUSE_TABLES if table.name not in run["added"]]
+    settled = [table for table in COPIED_DIMENSIONS if warehouse.mark(_settled(table)) == _state_of(warehouse, table)]
+    remaining = [table for table in WAREHOUSE_TABLES if table.name not in run["added"] and table not in settled]
     for load in staged_loads(warehouse, inputs, settings, run["run_no"], remaining):
         run = run | {"added": run["added"] | {load.table.name: load.rows}}
-        warehouse.publish(load, marks={PROGRESS: run})
+        state = {_settled(load.table): _state_of(warehouse.preview(load), load.table)}
+        warehouse.publish(load, marks={PROGRESS: run} | (state if load.table in COPIED_DIMENSIONS else {}))
         if on_stored:
             on_stored(load.table)
 
 
-def _validate(inputs: dict[Table, DataFrame], warehouse: Store, settings: LoadSettings) -> None:
-    """Check required columns, keys and bike types. Events may have unknown parents: their facts get null keys."""
-    checks = {}
-    for table, rows in inputs.items():
-        checks[f"{table.name} without a required value"] = null_violations(rows, table)
-        checks[f"repeated keys in {table.name}"] = unique_violations(rows, [table.key])
-    if not settings.allow_unknown_types:
-        known_types = union_all([inputs[BIKE_TYPES], warehouse.read(DIM_BIKE_TYPES)])
-        checks["bikes of an unknown type"] = orphans(inputs[BIKES], known_types, "bike_type")
-    refuse_violations(checks)
+def _settled(dimension: Table) -> str:
+    return f"settled {dimension.name}"
+
+
+def _state_of(warehouse: Store, dimension: Table) -> str:
+    """A digest of the files of a dimension and of its source. While it stays the same, a load would add nothing."""
+    tables = dimension, *(STAGED[source] for source in FED_BY[dimension])
+    return hashlib.sha256(repr([sorted(warehouse.folders(table)) for table in tables]).encode()).hexdigest()
 
 
 def _close_run(warehouse: Store, refusal: str | None = None) -> None:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.table import Table
-from spokehouse.session import concurrently
+from spokehouse.session import for_each
+from spokehouse.sources.files import File
 from spokehouse.sources.frames import union_all
-from spokehouse.sources.operational import Source
+from spokehouse.sources.operational import Exports, Source
 from spokehouse.sources.store import Load, Store
 
 # The allow-list: the tables that may be imported, and the tables that hold their snapshots.
@@ -33,18 +34,26 @@ class SourceSnapshot:
 def import_source(source: Source, staging: Store, tables: Iterable[Table] = OPERATIONAL_TABLES) -> SourceSnapshot:
     """Import tables unchanged, replacing their earlier snapshots all in one step.
 
-    A source that is itself a store is not copied. Its folders never change, so listing them is a snapshot.
+    A store and immutable exports are not copied: their files never change, so listing them is a snapshot. Of other
+    exports, only the files added since the last import are copied, unless an earlier one has changed or gone.
     """
     targets = {table: _staged(table) for table in tables}
     staging.create(*targets.values())
+    exported = {table: source.files(table) for table in targets} if isinstance(source, Exports) else {}
 
     def stage(table: Table) -> Load:
-        target = targets[table]
+        target, earlier = targets[table], staging.folders(targets[table])
         if isinstance(source, Store):
-            return Load(target, dict.fromkeys(source.folders(table)), staging.folders(target))
-        return staging.stage(target, source.read(table), staging.folders(target), checked=False)
-
-    staging.publish(*concurrently(staging.spark, (partial(stage, table) for table in targets)))
+            return Load(target, dict.fromkeys(source.folders(table)), earlier)
+        if not isinstance(source, Exports):
+            return staging.stage(target, source.read(table), earlier, checked=False)
+        if source.immutable:
+            return Load(target, dict.fromkeys(file.path for file in exported[table]), earlier)
+        return _stage_new_files(staging, target, exported[table])
+
+    copied = {table: _state_of(files) for table, files in exported.items() if not source.immutable}
+    marks = {target.name: copied.get(table) for table, target in targets.items()}
+    staging.publish(*for_each(staging.spark, targets, stage).values(), marks=marks)
     return SourceSnapshot(staging)
 
 
@@ -59,6 +68,21 @@ def control_totals(source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES)
     return union_all(map(totals, tables)).select("table_name", "column_name", "row_count", "null_count")
 
 
+def _stage_new_files(staging: Store, target: Table, files: Sequence[File]) -> Load:
+    copied, replaced = staging.mark(target.name), staging.folders(target)
+    if copied and copied == _state_of([file for file in files if file.changed <= copied["until"]]):
+        files, replaced = [file for file in files if file.changed > copied["until"]], ()
+    if not files:
+        return Load(target, replaced=replaced)
+    return staging.stage(target, staging.read_files(target, [file.path for file in files]), replaced, checked=False)
+
+
+def _state_of(files: Sequence[File]) -> dict:
+    """Enough to recognise a set of files by, however many they are."""
+    until = max((file.changed for file in files), default=0)
+    return {"until": until, "digest": hashlib.sha256(repr(files).encode()).hexdigest()}
+
+
 def _staged(table: Table) -> Table:
     if table not in STAGED:
         raise PermissionError(f"{table.name} is not among the tables that may be imported")

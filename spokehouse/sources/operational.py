@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.model.table import BIGINT, Table
+from spokehouse.sources.files import File, Folder, is_hidden
 
 ROWS_PER_CALL = 10_000
 
@@ -22,10 +24,14 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class Exports:
-    """A folder with one ``<table>.parquet`` per table."""
+    """A folder with one ``<table>.parquet`` per table.
+
+    It is ``immutable`` if files are only ever added to it, never changed or removed. Then a snapshot need not copy it.
+    """
 
     spark: SparkSession
     folder: str
+    immutable: bool = False
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
@@ -33,6 +39,13 @@ class Exports:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
+    def files(self, table: Table) -> list[File]:
+        """The files that ``read`` scans."""
+        export = Folder(self.spark, self.path(table))
+        if not export.exists():
+            raise FileNotFoundError(f"there is no export {export.path}")
+        return [file for file in export.files() if not is_hidden(file.path.removeprefix(export.path))]
+
     def write(self, table: Table, rows: DataFrame) -> None:
         """Add an export, which must not exist yet."""
         rows.write.parquet(self.path(table))
@@ -42,9 +55,9 @@ class Exports:
 class Database:
     """A database reached over JDBC. ``options`` carries the caller's credentials and any other JDBC option.
 
-    ``names`` gives the database's name for each declared table or column that it calls otherwise. A table with a
-    numeric key is read over ``connections`` ranges of that key in parallel. Where the database does not note
-    when a row was recorded, the time of reading stands in.
+    ``names`` gives the database's name for each declared table or column that it calls otherwise. A table is read
+    over ``connections`` ranges of its key in parallel. Where the database does not note when a row was recorded,
+    the time of reading stands in.
     """
 
     spark: SparkSession
@@ -54,7 +67,8 @@ class Database:
     connections: int = 32
 
     def read(self, table: Table) -> DataFrame:
-        rows = self._load(dbtable=self._name(table.name), **self._key_ranges(table))
+        read_in_ranges = self._read_by_number if table[table.key].type == BIGINT else self._read_by_text
+        rows = read_in_ranges(self._name(table.name), self._name(table.key))
         if self._name("recorded_at").lower() not in map(str.lower, rows.columns):
             rows = rows.withColumn("recorded_at", F.localtimestamp())
         return rows.select(*(F.col(self._name(each.name)).cast(each.type).alias(each.name) for each in table.fields))
@@ -68,15 +82,25 @@ class Database:
     def _name(self, declared: str) -> str:
         return self.names.get(declared, declared)
 
-    def _key_ranges(self, table: Table) -> dict:
-        if table[table.key].type != BIGINT:
-            return {}
-        key, relation = self._name(table.key), self._name(table.name)
+    def _read_by_number(self, relation: str, key: str) -> DataFrame:
         low, high = self._load(query=f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {relation}").first()
-        if low is None:
-            return {}
-        return {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._load(dbtable=relation, **({} if low is None else ranges))
+
+    def _read_by_text(self, relation: str, key: str) -> DataFrame:
+        """Only the database knows how it orders text, so it says where the ranges are cut."""
+        numbered = f"SELECT {key}, NTILE({self.connections}) OVER (ORDER BY {key}) AS part FROM {relation}"
+        starts = self._load(query=f"SELECT part, MIN({key}) AS cut FROM ({numbered}) parts GROUP BY part").collect()
+        # Dialects differ on backslashes in literals. Leaving out such a cut only makes one range of two.
+        cuts = ["'" + cut.replace("'", "''") + "'" for _, cut in sorted(starts)[1:] if cut and "\\" not in cut]
+        if not cuts:
+            return self._load(dbtable=relation)
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        ranges = [f"{key} IS NULL OR {key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self.url, relation, predicates=ranges, properties=self._read_options())
 
     def _load(self, **what) -> DataFrame:
-        options = {"fetchsize": ROWS_PER_CALL, "preferTimestampNTZ": "true", **self.options, "url": self.url, **what}
-        return self.spark.read.format("jdbc").options(**options).load()
+        return self.spark.read.format("jdbc").options(**self._read_options() | {"url": self.url} | what).load()
+
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": str(ROWS_PER_CALL), "preferTimestampNTZ": "true", **self.options}

@@ -4,6 +4,8 @@ from decimal import Decimal
 from itertools import product
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -154,6 +156,24 @@ def test_a_database_table_is_read_over_ranges_of_its_key(spark, jdbc):
     assert "made-up" not in repr(database)
 
 
+def test_the_ranges_of_a_text_key_are_even_and_hold_every_row_once(spark, monkeypatch):
+    """DuckDB answers the SQL, in this process, in place of a database."""
+    users = pa.table({"user_phone": [None, *(f"{n:03d}'" for n in range(299)), *(f"\\{n}" for n in range(100))]})
+    connection, sizes = duckdb.connect().register("users", users), []
+
+    def read_ranges(self, url, table, predicates, properties):
+        sizes.extend(len(connection.sql(f"FROM {table} WHERE {predicate}")) for predicate in predicates)
+        return frame(spark, USERS)
+
+    def answer(self, query):
+        return spark.createDataFrame(connection.sql(query).to_arrow_table())
+
+    monkeypatch.setattr(Database, "_load", answer)
+    monkeypatch.setattr(DataFrameReader, "jdbc", read_ranges)
+    Database(spark, "jdbc:made-up://db.invalid", connections=4).read(USERS)
+    assert sizes == [101, 100, 199]
+
+
 def test_a_database_may_have_its_own_column_names_and_no_time_of_recording(spark, jdbc):
     names = {"job_description": "description", "job_cost": "cost"}
     jobs = frame(spark, MAINTENANCE, job(1)).withColumnsRenamed(names).drop("recorded_at")

@@ -10,10 +10,12 @@ from spokehouse.errors import LoadRefused
 from spokehouse.model.operational import BIKE_TYPES, BIKES, MAINTENANCE, PAYMENTS, RENTALS, STATIONS, USERS
 from spokehouse.model.warehouse import DIM_BIKES, DIM_TIME, DIM_USERS, FACT_MAINTENANCE, FACT_RENTALS, WAREHOUSE_TABLES
 from spokehouse.operators.cascade import cascade_delete
+from spokehouse.plans.dimensions import stage_bikes
 from spokehouse.plans.facts import BIKE_TOTALS, RIDER_TOTALS, MatchRule
 from spokehouse.plans.inventory import key_health
 from spokehouse.plans.payment_facts import load_payment_facts
 from spokehouse.plans.refresh import REFRESH_LOG, refresh_warehouse
+from spokehouse.plans.source_checks import VIOLATIONS
 from spokehouse.plans.star import LoadSettings, load_star
 from spokehouse.queries.catalog import all_queries
 from spokehouse.queries.common import loaded_star
@@ -23,6 +25,7 @@ from tests.building import NOON, bike, frame, job, rental, rows_of, user, write_
 from tests.comparing import assert_matches_sql
 from tests.failing import stopping_at
 from tests.odd_tables import odd_tables
+from tests.watching import watched
 
 SETTINGS = LoadSettings(load_date=date(2025, 1, 1))
 MASTERS = {
@@ -51,6 +54,13 @@ def test_a_deleted_key_is_never_issued_again(store):
     assert rows_of(store.read(DIM_USERS), "user_id", "user_phone") == [(1, "1"), (3, "3")]
 
 
+def test_bikes_are_valid_from_today_unless_a_load_date_is_given(spark, store):
+    store.publish(stage_bikes(store, frame(spark, BIKES, bike(1)), allow_unknown_types=True))
+    load(store, MASTERS, LoadSettings())
+    today_in_session = spark.sql("SELECT current_date()").first()[0]
+    assert rows_of(store.read(DIM_BIKES), "bike_id", "start_date") == [(1, today_in_session), (2, date.today())]
+
+
 def test_the_status_first_loaded_decides_for_good(store):
     load(store, MASTERS)
     load(store, {BIKES: [bike(1, "withdrawn"), bike(2)], RENTALS: [rental(1, serial=1), rental(2, serial=2)]})
@@ -115,6 +125,49 @@ def test_a_faulty_source_is_refused_logged_and_does_not_block_the_next_run(spark
     assert (2, "fact_rentals", 2, 2, None) in rows_of(log)
 
 
+def test_only_a_strict_refresh_refuses_long_texts_and_shared_values(spark, store, tmp_path):
+    users = [user("1", "x" * 41, "a@x.example"), user("2", "Padded".ljust(50), "a@x.example"), user("3"), user("4")]
+    source = Exports(spark, write_tables(tmp_path / "source", SOURCE | {USERS: users}))
+    refresh_warehouse(source, store)
+    stored = [store.folders(table) for table in WAREHOUSE_TABLES]
+    with pytest.raises(LoadRefused, match=r"share a unique value \(2 found\)"):
+        refresh_warehouse(source, store, LoadSettings(strict=True))
+    assert [store.folders(table) for table in WAREHOUSE_TABLES] == stored
+    assert rows_of(store.read(VIOLATIONS)) == [
+        (2, "users", "1", "email", "not_unique"),
+        (2, "users", "1", "user_name", "too_long"),
+        (2, "users", "2", "email", "not_unique"),
+    ]
+
+
+@pytest.mark.parametrize("immutable", [False, True])
+def test_a_refresh_copies_and_checks_only_files_that_it_has_not_seen(spark, store, tmp_path, immutable):
+    source, settings = Exports(spark, str(tmp_path / "source"), immutable), LoadSettings(match_rule=MatchRule.SOURCE_ID)
+
+    def refresh_after(delivery):
+        for table, rows in delivery.items():
+            frame(spark, table, *rows).coalesce(1).write.mode("append").parquet(source.path(table))
+        with watched(spark) as work:
+            refresh_warehouse(source, store, settings)
+        return work
+
+    first = refresh_after(SOURCE | {RENTALS: [rental(n, phone=str(n)) for n in range(5000)]})
+    assert (first.written_rows < 15_000) == immutable
+    for delivery in ({}, {RENTALS: [rental(5000)], USERS: [user("2")]}):
+        work = refresh_after(delivery)
+        assert work.written_rows < 50 and work.shuffled_rows < 50
+    assert (store.read(FACT_RENTALS).count(), store.read(DIM_USERS).count()) == (5001, 2)
+    with pytest.raises(LoadRefused, match="repeated keys in rentals"):
+        refresh_after({RENTALS: [rental(17)]})
+
+
+def test_a_refresh_restores_a_deleted_member_of_an_unchanged_source(spark, store, tmp_path):
+    source = Exports(spark, write_tables(tmp_path / "source", SOURCE))
+    refresh_warehouse(source, store)
+    cascade_delete(store, [DIM_USERS], {DIM_USERS: F.lit(True)})
+    assert (2, "dim_users", 1, 1, None) in rows_of(refresh_warehouse(source, store))
+
+
 @pytest.mark.parametrize(("table", "after"), [(DIM_TIME, False), (FACT_RENTALS, True), (REFRESH_LOG, False)])
 def test_a_stopped_refresh_is_finished_with_its_own_snapshot_and_settings(spark, store, tmp_path, table, after):
     with stopping_at("publish", table, after):
@@ -145,6 +198,7 @@ def exports_with_unknown_type(tmp_path_factory):
         "warehouse_refresh_resume",
         "cascade_delete_warehouse",
         "uploads_to_report",
+        "changes_to_report",
     ],
 )
 def test_queries_over_a_bike_of_unknown_type(spark, exports_with_unknown_type, name):
