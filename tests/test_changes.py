@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.errors import LoadRefused
 from spokehouse.model.operational import BIKE_CHANGES, BIKES, RENTAL_CHANGES, RENTALS, USER_CHANGES, USERS
-from spokehouse.model.warehouse import FACT_RENTALS
+from spokehouse.model.warehouse import DIM_BIKES, DIM_USERS, DIMENSIONS, FACT_RENTALS, FACTS, WAREHOUSE_TABLES
+from spokehouse.plans.change_logs import merge_rental_changes, rentals_with_last_change
 from spokehouse.plans.dimension_changes import (
     BIKE_HISTORY,
     CURRENT_BIKES,
@@ -20,8 +21,10 @@ from spokehouse.plans.dimension_changes import (
 )
 from spokehouse.plans.dimensions import read_with_natural_keys
 from spokehouse.plans.fact_corrections import add_late_users, apply_rental_changes, rebuild_years, repair_user_keys
-from spokehouse.plans.rental_changes import merge_rental_changes, rentals_with_last_change
+from spokehouse.plans.inventory import key_health
+from spokehouse.plans.refresh import SOURCE_TABLES, refresh_warehouse
 from spokehouse.plans.star import load_star
+from spokehouse.plans.warehouse_changes import apply_change_logs
 from spokehouse.queries.common import ANY_BIKE_TYPE, inputs, loaded_star, read, store_holding
 from spokehouse.queries.facts import RENTAL_COLUMNS, RENTAL_INPUTS
 from spokehouse.sources.store import Store
@@ -70,6 +73,32 @@ def test_the_fact_follows_changes_in_any_batches_and_keeps_its_ids(spark, odd_ex
     assert_matches_sql(facts.toArrow(), "fact_rentals_upsert", odd_exports)
 
 
+def test_all_three_logs_leave_the_warehouse_as_a_rebuild_would(spark, store, small_exports):
+    def contents(warehouse):
+        generated = ["fact_id", "load_run", *(dimension.key for dimension in DIMENSIONS)]
+        tables = (DIM_USERS, DIM_BIKES, *FACTS)
+        return [rows_of(read_with_natural_keys(warehouse, table).drop(*generated)) for table in tables]
+
+    changed = store_holding(spark, small_exports, *SOURCE_TABLES)
+    logs = read(spark, small_exports, USER_CHANGES, BIKE_CHANGES, RENTAL_CHANGES)
+    refresh_warehouse(changed, changed, ANY_BIKE_TYPE)
+    old_keys = dict(rows_of(changed.read(DIM_USERS), "user_phone", "user_id"))
+    with stopping_at("publish", FACT_RENTALS):
+        apply_change_logs(changed, *logs, ANY_BIKE_TYPE)
+    changed = Store(spark, changed.location)
+    apply_change_logs(changed, logs[0], logs[1].limit(0), logs[2].limit(0), ANY_BIKE_TYPE)
+    apply_change_logs(changed, *logs, ANY_BIKE_TYPE)
+
+    refresh_warehouse(changed, store, ANY_BIKE_TYPE)
+    assert contents(changed) == contents(store)
+    new_keys = rows_of(changed.read(DIM_USERS), "user_phone", "user_id")
+    assert all(old_keys.get(phone, key) == key for phone, key in new_keys)
+    assert all(row[1] == row[2] and not row[3] for row in rows_of(key_health(changed, WAREHOUSE_TABLES)))
+    files = [changed.folders(table) for table in changed.tables()]
+    apply_change_logs(changed, *logs, ANY_BIKE_TYPE)
+    assert [changed.folders(table) for table in changed.tables()] == files
+
+
 def test_closing_a_rental_that_was_loaded_twice_leaves_one_fact(spark, store):
     tables = {RENTALS: frame(spark, RENTALS, rental(1, None)), BIKES: frame(spark, BIKES, bike(1))}
     for _ in range(2):
