@@ -11,7 +11,7 @@ from spokehouse.functions.rules import MISSING, NOT_ALLOWED, TOO_LONG, broken_ru
 from spokehouse.model.operational import OPERATIONAL_TABLES
 from spokehouse.model.table import Field, Table
 from spokehouse.operators.hot_keys import HotKeys
-from spokehouse.operators.integrity import orphans
+from spokehouse.operators.joins import with_membership
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.operational import Source
 from spokehouse.sources.uploads import HEADER_LINE, MALFORMED, lines_of, parse_lines, with_fields
@@ -83,18 +83,18 @@ def rule_scorecard(source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES)
 
 
 def missing_parents(source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
-    """One row for each row and declared foreign key whose value is not a key of the parent table."""
-
-    def listed(table: Table, parent: Table) -> DataFrame:
-        rows = source.read(table)
-        return orphans(rows, source.read(parent), parent.key, HotKeys(rows, table.key)).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.key} AS row_key",
-            f"'{parent.key}' AS column_name",
-            f"string({parent.key}) AS missing_value",
-        )
-
-    return union_all(listed(table, parent) for table in tables for parent in table.parents)
+    """One row for each row and declared foreign key whose value is not a key of the parent. A table is read once."""
+
+    def listed(table: Table) -> DataFrame:
+        rows, keys = source.read(table), [parent.key for parent in table.parents]
+        hot = HotKeys(rows, table.key, keys)
+        for parent in table.parents:
+            rows = with_membership(rows, source.read(parent), parent.key, f"_has_{parent.key}", hot)
+        values = ", ".join(f"'{key}', if(_has_{key}, NULL, string({key}))" for key in keys)
+        missing = f"stack({len(keys)}, {values}) AS (column_name, missing_value)"
+        return rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_key", missing)
+
+    return union_all(listed(table) for table in tables if table.parents).where("missing_value IS NOT NULL")
 
 
 def _records_of(lines: DataFrame, table: Table) -> DataFrame:

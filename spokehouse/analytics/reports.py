@@ -73,6 +73,17 @@ def takings_report(
     return _by_quarter_and_station(warehouse, TAKINGS, payments)
 
 
+def restated_report(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """The current ``rental_report`` beside the rentals that an earlier one showed, for the rows of either."""
+    both = union_all([earlier.selectExpr("quarter", "station_name", "rentals AS rentals_before"), current])
+    return both.groupBy("quarter", "station_name").agg(
+        or_zero(F.sum("rentals_before")).alias("rentals_before"),
+        or_zero(F.sum("rentals")).alias("rentals_after"),
+        or_zero(F.sum("riders")).alias("riders"),
+        F.sum("minutes").alias("minutes"),
+    )
+
+
 def subtotals(warehouse: Store, subject: Subject, year: int) -> DataFrame:
     """A report's figures at every ``grain`` that its filters can show, with members counted afresh at each.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,39 @@ def reconcile_payments(rentals: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def age_receivables(rentals: DataFrame, payments: DataFrame, year: int) -> DataFrame:
+    """What was owed by riders, and to them, at the end of each month of the year, by the age of the charge in months.
+
+    A rental is charged its price on the day on which it ends. Its payments are first reduced to one row, with what
+    had been paid by each month's end, so a rental with very many payments is no larger than any other.
+    """
+    month_ends = [F.last_day(F.lit(date(year, month, 1))) for month in range(1, 13)]
+    paid_by = (F.sum(F.when(F.to_date("payment_time") <= month_end, F.col("amount"))) for month_end in month_ends)
+    in_time = payments.where(F.to_date("payment_time") <= month_ends[-1])
+    paid = in_time.groupBy("rental_id").agg(F.array(*paid_by).alias("_paid"))
+    closings = (
+        F.struct(month_end.alias("month_end"), (F.col("total_price") - or_zero(F.col("_paid")[n])).alias("balance"))
+        for n, month_end in enumerate(month_ends)
+    )
+    balance, charged_on = F.col("balance"), F.to_date("end_time")
+    owing, credit = F.when(balance > 0, balance), F.when(balance < 0, -balance)
+    age = (year - F.year(charged_on)) * 12 + F.month("month_end") - F.month(charged_on)
+    return (
+        rentals.where(charged_on <= month_ends[-1])
+        .join(paid, "rental_id", "left")
+        .select("user_phone", "end_time", F.inline(F.array(*closings)))
+        .where((charged_on <= F.col("month_end")) & (balance != 0))
+        .groupBy("month_end", age.alias("age_months"))
+        .agg(
+            F.count(owing).alias("owing_rentals"),
+            or_zero(money_sum(owing)).alias("owed"),
+            F.count_distinct(F.when(balance > 0, F.col("user_phone"))).alias("debtors"),
+            F.count(credit).alias("credit_rentals"),
+            or_zero(money_sum(credit)).alias("credit"),
+        )
+    )
+
+
 def monthly_payment_methods(payments: DataFrame) -> DataFrame:
     """Takings and refunds by month and method. Spellings that differ in case or outer spaces are one method."""
     amount, received, refunded = F.col("amount"), F.col("received"), F.col("refunded")

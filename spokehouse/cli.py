@@ -14,6 +14,7 @@ from spokehouse import commands
 from spokehouse.errors import ConcurrentWrite, LoadRefused, MissingTable
 from spokehouse.functions.dates import DAY_NAMES, FRIDAY_SATURDAY
 from spokehouse.model.operational import OPERATIONAL_TABLES
+from spokehouse.model.table import Table
 from spokehouse.model.warehouse import RENTABLE_STATUSES, REPORT_YEAR
 from spokehouse.plans.facts import MatchRule
 from spokehouse.queries.catalog import all_queries, describe_queries
@@ -54,7 +55,12 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(commands.create, _store)
-    command(commands.ingest, _store, _uploads).add_argument("--tables", nargs="+", choices=operational_tables)
+    choice_of_files = command(commands.ingest, _store, _uploads).add_mutually_exclusive_group()
+    choice_of_files.add_argument("--tables", nargs="+", choices=operational_tables, help="load only these subfolders")
+    choice_of_files.add_argument(
+        "--files", nargs="+", type=_named_file, metavar="TABLE=NAME", help="load a flat folder; NAME may hold a *"
+    )
+    command(commands.quarantine, _store).add_argument("--exports", help="load these first; otherwise only release")
     command(commands.snapshot, _store, _source)
     command(commands.refresh, _store, _source, _load)
     command(commands.run, _store, _uploads, _year)
@@ -87,6 +93,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _named_file(text: str) -> tuple[str, Table]:
+    table_name, _, file_name = text.partition("=")
+    for table in OPERATIONAL_TABLES:
+        if table.name == table_name and file_name:
+            return file_name, table
+    raise argparse.ArgumentTypeError(f"{text} is not an operational table, an equals sign and a file name")
+
+
 def _store(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="folder or URI of the stored tables")
 
@@ -131,6 +145,7 @@ def _load(parser: argparse.ArgumentParser) -> None:
     load.add_argument("--years", type=int, nargs="+", default=[REPORT_YEAR], help="default: %(default)s")
     load.add_argument("--statuses", nargs="+", default=RENTABLE_STATUSES, help="bike statuses whose rentals count")
     load.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    load.add_argument("--strict", action="store_true", help="refuse over-long texts and repeated emails or locations")
     load.add_argument(
         "--match-rule",
         type=MatchRule,

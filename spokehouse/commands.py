@@ -27,12 +27,14 @@ from spokehouse.model.warehouse import FACT_RENTALS, FACTS, OPTIONAL_FACTS, WARE
 from spokehouse.operators.cascade import cascade_delete
 from spokehouse.plans import dimension_changes, fact_corrections
 from spokehouse.plans.end_to_end import load_and_report
-from spokehouse.plans.ingest import UPLOAD_LOG, ingest_uploads
+from spokehouse.plans.ingest import UPLOAD_LOG, ingest_files, ingest_uploads
 from spokehouse.plans.inventory import ALL_TABLES, create_schemas, row_counts
 from spokehouse.plans.payment_facts import load_payment_facts
+from spokehouse.plans.quarantine import held_rows, load_or_hold, release
 from spokehouse.plans.refresh import refresh_warehouse
 from spokehouse.plans.source_snapshot import control_totals, import_source
 from spokehouse.plans.star import LoadSettings
+from spokehouse.plans.warehouse_changes import apply_change_logs
 from spokehouse.queries.catalog import all_queries
 from spokehouse.sources.csv_files import write_csv
 from spokehouse.sources.frames import small_frame
@@ -48,7 +50,7 @@ from spokehouse.streaming.warehouse import feed_ride_facts, feed_user_dimension
 TABLES = {table.name: table for table in (*ALL_TABLES, *OPTIONAL_FACTS)}
 WATCHABLE = [table.name for table in OPERATIONAL_TABLES if not table.unique_columns]
 REPORTS = {"rentals": rental_report, "maintenance": maintenance_report, "takings": takings_report}
-MERGES = ("rentals", "bikes", "users")
+MERGES = ("rentals", "bikes", "users", "all")
 
 # Per streaming job: the function that starts it, the stored tables that seed it, and the feeds that it follows.
 STREAMS = {
@@ -70,10 +72,21 @@ def create(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load uploaded CSV files into the operational tables and tell what became of each."""
+    if args.files:
+        return ingest_files(Store(spark, args.store), dict(args.files), args.uploads)
     tables = [TABLES[name] for name in args.tables] if args.tables else OPERATIONAL_TABLES
     return ingest_uploads(Store(spark, args.store), args.uploads, tables)
 
 
+def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load exports without storing an orphan, release the held rows whose parents have come, and count the rest."""
+    store = Store(spark, args.store)
+    if args.exports:
+        load_or_hold(store, {table: Exports(spark, args.exports).read(table) for table in OPERATIONAL_TABLES})
+    release(store)
+    return held_rows(store).groupBy("table_name", "reason").count()
+
+
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import the operational tables into the store's source snapshot and give its control totals."""
     store = Store(spark, args.store)
@@ -106,9 +119,11 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Apply an exported change log to everything in the store that follows it."""
+    """Apply an exported change log to the tables that follow it, or all three logs to the whole warehouse."""
     store, logs = Store(spark, args.store), Exports(spark, args.exports)
-    if args.target == "rentals":
+    if args.target == "all":
+        apply_change_logs(store, *map(logs.read, (USER_CHANGES, BIKE_CHANGES, RENTAL_CHANGES)), _settings(args))
+    elif args.target == "rentals":
         fact_corrections.apply_rental_changes(store, logs.read(RENTAL_CHANGES), _settings(args))
     elif args.target == "bikes":
         for states in (dimension_changes.as_first_state(store.read(BIKES)), logs.read(BIKE_CHANGES)):
@@ -210,7 +225,7 @@ def _stored_table(store: Store, name: str) -> Table:
 
 
 def _settings(args: Namespace) -> LoadSettings:
-    return LoadSettings(args.years, args.statuses, args.load_date, args.weekend, args.match_rule)
+    return LoadSettings(args.years, args.statuses, args.load_date, args.weekend, args.match_rule, strict=args.strict)
 
 
 def _contents(store: Store) -> DataFrame:

@@ -39,6 +39,14 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.reconcile_payments(*read(spark, data_dir, RENTALS, PAYMENTS))
 
 
+def receivables_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What riders owed, or were owed, at the end of each month of the report year, by the age of the charge.
+
+    This closes the books: a later payment never alters an earlier month, and old debts are the ones to write off.
+    """
+    return revenue.age_receivables(*read(spark, data_dir, RENTALS, PAYMENTS), REPORT_YEAR)
+
+
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly takings and refunds by payment method.
 

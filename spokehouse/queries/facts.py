@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.analytics.reports import rental_report
+from spokehouse.analytics.reports import rental_report, restated_report
 from spokehouse.errors import LoadRefused
 from spokehouse.model.operational import (
+    BIKE_CHANGES,
     BIKES,
     MAINTENANCE,
     PAYMENTS,
@@ -26,12 +27,15 @@ from spokehouse.model.table import Table
 from spokehouse.model.warehouse import (
     DIM_TIME,
     DIM_USERS,
+    DIMENSIONS,
     FACT_MAINTENANCE,
     FACT_PAYMENTS,
     FACT_RENTALS,
+    FACTS,
     REPORT_YEAR,
     WAREHOUSE_TABLES,
 )
+from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.plans import fact_corrections
 from spokehouse.plans.dimensions import read_with_natural_keys, with_attributes
 from spokehouse.plans.end_to_end import load_and_report
@@ -39,6 +43,7 @@ from spokehouse.plans.facts import BIKE_TOTALS, RIDER_TOTALS, MatchRule
 from spokehouse.plans.inventory import key_health
 from spokehouse.plans.refresh import REFRESH_LOG, SOURCE_TABLES, refresh_warehouse, resume_refresh
 from spokehouse.plans.star import LoadSettings, load_star
+from spokehouse.plans.warehouse_changes import apply_change_logs
 from spokehouse.queries.common import (
     ANY_BIKE_TYPE,
     EARLIER_LOAD,
@@ -108,12 +113,18 @@ def facts_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     days = [EARLIER_LOAD, None, None]
     warehouse = _after_runs(spark, data_dir, (*RENTAL_INPUTS, MAINTENANCE), days, MatchRule.STORED)
-    durations = {FACT_RENTALS: "duration_minutes", FACT_MAINTENANCE: "duration_days"}
-    both = union_all(
-        read_with_natural_keys(warehouse, fact).withColumns({"fact_table": F.lit(fact.name), "duration": F.col(column)})
-        for fact, column in durations.items()
-    )
-    return both.select("fact_table", *NATURAL_KEYS, "duration", "load_run")
+    return _both_facts(warehouse).select("fact_table", *NATURAL_KEYS, "duration", "load_run")
+
+
+def facts_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both facts after a load against a calendar that has not been extended since the earlier load.
+
+    A missing date refuses nothing: a repair job on it is left out, and a rental on it gets a null date key.
+    """
+    warehouse, exported = new_store(spark), inputs(spark, data_dir, *RENTAL_INPUTS, MAINTENANCE)
+    load_star(warehouse, exported, replace(ANY_BIKE_TYPE, recorded_before=EARLIER_LOAD), DIMENSIONS)
+    load_star(warehouse, exported, ANY_BIKE_TYPE, FACTS)
+    return _both_facts(warehouse).select("fact_table", *NATURAL_KEYS, "duration", "lifetime_count")
 
 
 def fact_rentals_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +193,11 @@ def fact_late_user_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     fact_corrections.add_late_users(warehouse, *read(spark, data_dir, USER_CHANGES))
     fact_corrections.repair_user_keys(warehouse)
 
-    facts = warehouse.read(FACT_RENTALS).join(waiting, "fact_id", "left_semi")
-    return with_attributes(facts, warehouse, DIM_USERS, "user_name").select(
+    stored = warehouse.read(FACT_RENTALS)
+    facts = stored.join(waiting, "fact_id", "left_semi")
+    keyed, unkeyed = facts.where("user_id IS NOT NULL"), facts.where("user_id IS NULL")
+    named = with_attributes(keyed, warehouse, DIM_USERS, "user_name", hot=HotKeys(stored, "fact_id"))
+    return union_all([named, unkeyed]).select(
         "rental_id",
         F.col("source_phone").alias("user_phone"),
         F.col("user_id").isNotNull().alias("repaired"),
@@ -196,7 +210,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the scheduled job that feeds every report.
     """
-    source, warehouse = store_holding(spark, data_dir, *SOURCE_TABLES), new_store(spark)
+    source, warehouse = Exports(spark, data_dir, immutable=True), new_store(spark)
     for day in (EARLIER_LOAD, None):
         with suppress(LoadRefused):
             refresh_warehouse(source, warehouse, LoadSettings(load_date=day or LOAD_DATE, recorded_before=day))
@@ -231,6 +245,32 @@ def uploads_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return rental_report(Store(spark, location), REPORT_YEAR)
 
 
+def changes_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rental report restated by all three change logs, beside its earlier counts; empty if either is refused.
+
+    It shows what corrections, closed accounts and changes of bike status do to figures that were already reported.
+    """
+    store, settings = store_holding(spark, data_dir, *SOURCE_TABLES), LoadSettings(load_date=LOAD_DATE)
+    try:
+        refresh_warehouse(store, store, settings)
+        earlier = rental_report(store, REPORT_YEAR)
+        apply_change_logs(store, *read(spark, data_dir, USER_CHANGES, BIKE_CHANGES, RENTAL_CHANGES), settings)
+    except LoadRefused:
+        return restated_report(*[rental_report(store, REPORT_YEAR).limit(0)] * 2)
+    return restated_report(earlier, rental_report(store, REPORT_YEAR))
+
+
+def _both_facts(warehouse: Store) -> DataFrame:
+    """The two facts stacked, with their lengths as ``duration`` and their event counts as ``lifetime_count``."""
+    both = (read_with_natural_keys(warehouse, fact).withColumn("fact_table", F.lit(fact.name)) for fact in FACTS)
+    return union_all(both).withColumns(
+        {
+            "duration": F.coalesce("duration_minutes", "duration_days"),
+            "lifetime_count": F.coalesce(RIDER_TOTALS[0], BIKE_TOTALS[0]),
+        }
+    )
+
+
 def _after_runs(
     spark: SparkSession, data_dir: str, tables: Sequence[Table], days: Sequence[date | None], rule: MatchRule
 ) -> Store:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.model.operational import (
+    BIKE_CHANGES,
     BIKE_TYPES,
     BIKES,
     FEEDBACKS,
@@ -15,14 +16,16 @@ from spokehouse.model.operational import (
     RENTAL_CHANGES,
     RENTALS,
     STATIONS,
+    USER_CHANGES,
     USERS,
 )
 from spokehouse.model.table import Table
+from spokehouse.plans import quarantine
+from spokehouse.plans.change_logs import merge_rental_changes, rentals_with_last_change
 from spokehouse.plans.ingest import ACCEPTED, ingest_in_passes, ingest_uploads
 from spokehouse.plans.inventory import ALL_TABLES, create_schemas, row_counts
-from spokehouse.plans.rental_changes import merge_rental_changes, rentals_with_last_change
 from spokehouse.plans.source_snapshot import control_totals, import_source
-from spokehouse.queries.common import new_store, read, store_holding, upload_folder
+from spokehouse.queries.common import inputs, new_store, read, store_holding, upload_folder
 from spokehouse.session import for_each
 from spokehouse.sources.csv_files import read_csv, write_csv
 from spokehouse.sources.operational import Exports
@@ -142,6 +145,21 @@ def rentals_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rentals_with_last_change(store).drop("recorded_at")
 
 
+def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load without orphans holds back at first, why, and whether late users and bikes release them.
+
+    Exports are taken at different moments, so a row can arrive before its parent. It should wait and not be lost.
+    """
+    store, row = new_store(spark), ["table_name", "row_key"]
+    quarantine.load_or_hold(store, inputs(spark, data_dir, *OPERATIONAL_TABLES))
+    held_at_first = quarantine.held_rows(store)
+    for table, log in ((USERS, USER_CHANGES), (BIKES, BIKE_CHANGES)):
+        quarantine.add_late_parents(store, table, *read(spark, data_dir, log))
+    quarantine.release(store)
+    still_held = quarantine.held_rows(store).select(*row, F.lit(False).alias("released"))
+    return held_at_first.join(still_held, row, "left").fillna({"released": True})
+
+
 def _after_ingest(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     store = store_holding(spark, data_dir, table, *table.parents)
     ingest_uploads(store, upload_folder(spark, data_dir, table), [table])

@@ -3,40 +3,51 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
 from spokehouse.queries.catalog import all_queries
 from spokehouse.queries.expected import has_expected_sql
+from spokehouse.sources.scratch import snapshot
 from tests.comparing import assert_matches_sql
+from tests.watching import watched
 
 DATASETS = ("small_exports", "odd_exports", "empty_exports")
-UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNWANTED_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The selected cases' rows and plans. On tables this small queries mostly wait, so several run at once."""
+    """The selected cases' rows and all their work. On tables this small queries mostly wait, so several run at once."""
 
     def run(name: str, folder: str):
-        result = all_queries()[name](spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return all_queries()[name](spark, folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_query]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["dataset"]): pool.submit(run, case["name"], request.getfixturevalue(case["dataset"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with watched(spark) as work, ThreadPoolExecutor(6) as pool:
+        rows = {
+            (case["name"], case["dataset"]): pool.submit(run, case["name"], request.getfixturevalue(case["dataset"]))
+            for case in cases
+        }
+    return SimpleNamespace(rows=rows, work=work)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", all_queries())
 def test_query(request, outcomes, name, dataset):
-    rows, plan = outcomes[name, dataset].result()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    rows = outcomes.rows[name, dataset].result()
     if dataset == "odd_exports":
         assert rows.num_rows
     if has_expected_sql(name):
         assert_matches_sql(rows, name, request.getfixturevalue(dataset))
+
+
+def test_no_result_or_write_needs_a_cross_join_or_python(outcomes):
+    assert outcomes.work.operators(UNWANTED_OPERATORS) == []
+
+
+def test_a_cross_join_in_a_write_is_noticed(spark):
+    with watched(spark) as work:
+        snapshot(spark.range(3).crossJoin(spark.range(3).toDF("other"))).collect()
+    assert work.operators(UNWANTED_OPERATORS) and work.written_rows == 9
