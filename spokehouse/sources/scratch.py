@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.model.table import Table
-from spokehouse.session import is_local
+from spokehouse.session import is_local, shuffle_partitions
 from spokehouse.sources.files import TemporaryFolder
 
+# As many as Spark allows by default.
+MAX_BUCKETS = 100_000
+
 _application_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -82,6 +85,19 @@ def snapshot(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed_snapshot(rows: DataFrame, column: str) -> DataFrame:
+    """A ``snapshot`` that joins on the column without being shuffled. Each task should hold few of its values.
+
+    Only the catalog can tell Spark that files are bucketed. The entry is needed no longer than it takes to read it.
+    """
+    spark, name = rows.sparkSession, f"spokehouse_{uuid.uuid4().hex}"
+    buckets = rows.write.bucketBy(min(shuffle_partitions(spark), MAX_BUCKETS), column)
+    buckets.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def measured_snapshot(
     rows: DataFrame, measure: Column | None = None, spark: SparkSession | None = None
 ) -> tuple[DataFrame, Any]:
