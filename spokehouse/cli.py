@@ -125,6 +125,7 @@ def _source(parser: argparse.ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group()
     origin.add_argument("--exports", help="read a folder of Parquet exports instead of the store's operational tables")
     origin.add_argument("--jdbc", type=Path, help="read a database, given a JSON file with its url, options and names")
+    parser.add_argument("--immutable", action="store_true", help="exports only ever gain files, so read them in place")
 
 
 def _target(parser: argparse.ArgumentParser) -> None:

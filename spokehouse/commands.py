@@ -210,7 +210,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _source(args: Namespace, store: Store) -> Source:
     if args.jdbc:
         return _database(store.spark, args.jdbc)
-    return Exports(store.spark, args.exports) if args.exports else store
+    return Exports(store.spark, args.exports, args.immutable) if args.exports else store
 
 
 def _database(spark: SparkSession, description: Path) -> Database:

@@ -5,7 +5,17 @@ from pathlib import Path
 import pytest
 
 from spokehouse.cli import main
-from spokehouse.model.operational import BIKE_CHANGES, BIKES, PAYMENTS, RENTAL_CHANGES, RENTALS, USER_CHANGES, USERS
+from spokehouse.model.operational import (
+    BIKE_CHANGES,
+    BIKE_TYPES,
+    BIKES,
+    PAYMENTS,
+    RENTAL_CHANGES,
+    RENTALS,
+    STATIONS,
+    USER_CHANGES,
+    USERS,
+)
 from spokehouse.plans.star import load_star
 from spokehouse.queries.catalog import all_queries
 from spokehouse.queries.common import ANY_BIKE_TYPE
@@ -78,6 +88,19 @@ def test_change_logs_reach_everything_that_follows_them(run, spark, store, tmp_p
     assert run("sql", facts) == [("Late", 2)]
 
 
+def test_a_named_file_releases_held_rows_and_all_logs_reach_the_report(run, tmp_path):
+    given = {BIKE_TYPES: [("City", 6)], BIKES: [bike(1)], STATIONS: [("Quay", "1 Row", 5)], RENTALS: [rental(1, None)]}
+    logs = {RENTAL_CHANGES: [rental_change(1, 1, rental(1, 120))]}
+    exports = write_tables(tmp_path / "exports", dict.fromkeys(EXPORTED_TABLES, []) | given | logs)
+    assert run("quarantine", "--exports", exports) == [("rentals", "missing_parent", 1)]
+    inbox = write_uploads(tmp_path / "inbox", {"late.csv": ["1,Ann,,01/10/2023,05/01/1990"]})
+    run("ingest", "--uploads", inbox, "--files", "users=*.csv")
+    assert run("quarantine") == []
+    run("refresh", "--strict")
+    run("merge", "all", "--exports", exports)
+    assert run("report", "rentals") == [(2, "Quay", 1, 1, 2)]
+
+
 def test_exports_hold_only_the_live_rows(run, spark, store, tmp_path):
     store.create(USERS)
     for phone in ("1", "2"):
