@@ -46,6 +46,12 @@ class Node:
     link_chars: int = 0
     controls: int = 0
 
+    def absorb(self, only_child: Node) -> None:
+        """Become one leaf with a child that is a leaf, so that a paragraph looks the same however it is wrapped."""
+        self.text, self.link_chars = only_child.text, only_child.link_chars
+        self.marks |= only_child.marks
+        self.controls += only_child.controls
+
 
 class Open(NamedTuple):
     """An element that is not closed yet, the block that its text belongs to, and what it passes on to that text."""
@@ -130,6 +136,8 @@ class _TreeBuilder:
         element = self._open[-1]
         if element.block != self._open[-2].block:
             self._end_run(is_whole_block=element.block == len(self._nodes) - 1)
+            if element.block == len(self._nodes) - 2:
+                self._nodes[-2].absorb(self._nodes.pop())
             self._nodes[element.block].end = len(self._nodes)
         self._open_tags[element.tag] -= 1
         return self._open.pop()

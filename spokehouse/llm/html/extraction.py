@@ -26,7 +26,7 @@ from spokehouse.llm.sampling import bounded_sample
 from spokehouse.llm.workers import batch_function, row_function
 from spokehouse.sources.scratch import snapshot
 
-EXAMPLE_PAGES = 1500
+EXAMPLE_PAGES = 3000
 # The features of this much html fit a processor's cache.
 SLICE_BYTES = 2**19
 
@@ -55,8 +55,8 @@ def fit_extractor(
     html_column: str = "html",
     text_column: str = "text",
     sample_pages: int = EXAMPLE_PAGES,
-    sample_nodes: int = 50,
-    rounds: int = 120,
+    sample_nodes: int = 40,
+    rounds: int = 160,
     depth: int = 5,
 ) -> Extractor:
     """Learn from pages and their main texts. A block counts as main text if it is one of the text's lines.

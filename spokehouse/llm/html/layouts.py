@@ -13,6 +13,13 @@ from collections.abc import Callable
 from spokehouse.llm.html.marks import ATTRIBUTE_WORDS
 
 SYLLABLES = "a an ble da en er gu in ko la mi nt o pre qui ro st th tion ve".split()
+PARAGRAPH_STYLES = [
+    *["<p>{}</p>"] * 8,
+    *["{}<br>"] * 2,
+    "<div>{}</div>",
+    "<div><p>{}</p></div>",
+    '<div class="text"><p>{}</p></div>',
+]
 # The tags that sites use for each kind of region.
 REGION_TAGS = {
     "content": ["article", "article", "main"],
@@ -50,30 +57,34 @@ class _Site(random.Random):
         is_after_inside = self._maybe(0.2)
         middle = self._article(after * is_after_inside) + after * (not is_after_inside)
         columns = [self._some((0.2, self._sidebar)), self._wrapped(middle), self._some((0.45, self._sidebar))]
-        if self._maybe(0.25 * (1 - self._tagging)):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         bottom = self._some((0.2, self._advert), (0.9, self._footer), (0.15, self._notice))
-        body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+        if self._maybe(0.25 * (1 - self._tagging)):
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        else:
+            body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
         return f"<html><body>{middle if self._maybe(0.05) else body}</body></html>"
 
     def _article(self, appendix: str) -> str:
         """The article. A few pages have none."""
-        if self._maybe(0.03):
+        if self._maybe(0.02):
             return appendix
         title_tag = "h1" if self._maybe(0.85) else "h2"
-        title = self._some((0.85, lambda: self._element(title_tag, self._main(self._words(2, 12)))))
+        title = self._some((0.75, lambda: self._element(title_tag, self._main(self._words(2, 12)))))
         head = title + self._some((0.2 * self._naming, self._byline))
         if title and self._maybe(0.2):
             head = self._region("header", head)
-        paragraph, blocks = self.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"]), []
+        paragraph, blocks = self.choice(PARAGRAPH_STYLES), []
         for _ in range(self.choice([1, 1, 2, 3, 4, 6, 9, 14, 24])):
             intruder = self.choice([self._advert, self._extras, self._teasers, self._form])
             blocks.append(("<p>{}<br></p>" if self._maybe(0.1) else paragraph).format(self._main_paragraph()))
             blocks.append(self._some((0.15, self._insert)))
             blocks.append(self._some((0.08 * max(self._naming, 0.3), intruder)))
-        if len(blocks) > 12 and self._maybe(0.2):
-            blocks = [self._element("section", "".join(blocks[at : at + 9])) for at in range(0, len(blocks), 9)]
+        if self._maybe(0.2):
+            step = 3 * self.randint(1, 6)
+            blocks = [self._element("section", "".join(blocks[at : at + step])) for at in range(0, len(blocks), step)]
         body = self._element("div", "".join(blocks), self._name("content")) if self._maybe(0.35) else "".join(blocks)
+        if self._maybe(0.08):
+            return head + body + appendix
         if self._maybe(0.08):
             return head + self._region("content", body + appendix)
         return self._region("content", self._some((0.1, self._menu)) + head + body + appendix)
@@ -186,12 +197,17 @@ class _Site(random.Random):
         """The html in the blocks that only serve the layout. Now and then one has a misleading tag or name."""
         while self._maybe(0.35):
             tag = "form" if self._maybe(0.02) else "main" if self._maybe(0.2 * self._tagging) else "div"
-            html = self._element(tag, html, self._name(self.choice(["content"] * 4 + ["sidebar"]), -0.6))
+            html = self._element(tag, html, self._name("content", -0.6) + self._misleading_name())
         return html
 
     def _region(self, kind: str, html: str, naming: float = 0) -> str:
         tag = self.choice(REGION_TAGS[kind]) if self._maybe(self._tagging) else "div"
-        return self._element(tag, html, self._name(kind, naming * self._tagging))
+        name = self._name(kind, naming * self._tagging)
+        return self._element(tag, html, name + self._misleading_name() if kind == "content" else name)
+
+    def _misleading_name(self) -> str:
+        """Now and then, a name that tells what stands beside a block and not what is in it."""
+        return f" has-{self._name(self.choice(['sidebar', 'advert', 'comments', 'extras']))}" * self._maybe(0.1)
 
     def _name(self, kind: str, more_likely: float = 0) -> str:
         return self.choice(ATTRIBUTE_WORDS[f"named {kind}"].split()) if self._maybe(self._naming + more_likely) else ""
