@@ -64,13 +64,16 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    earlier = {}
 
     def change(settings: dict) -> None:
         for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
-            changed.append(key)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
