@@ -19,8 +19,9 @@ from spokehouse.llm.dedup.edit_distance import bounded_edit_distance, character_
 from spokehouse.llm.tiles import tiled
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
+from spokehouse.operators.keys import PLACE_BITS
 from spokehouse.session import default_settings
-from spokehouse.sources.scratch import snapshot
+from spokehouse.sources.scratch import bucketed_snapshot, snapshot
 
 # A step's shuffle files are useless once its result is stored, and stored text is worth packing tightly.
 SPARING_DISK = {
@@ -71,7 +72,7 @@ def dedup_lines(
     rows = wrapped(documents, id=named(id_column), text_hash=F.xxhash64(text))
     lines = F.split(F.col("row")[text_column], "\n")
     with default_settings(documents.sparkSession, SPARING_DISK):
-        distinct = snapshot(_distinct_lines(rows, lines))
+        distinct = bucketed_snapshot(_with_writer(_distinct_lines(rows, lines)), "writer")
         if tolerance.max_edits:
             distinct = distinct.join(snapshot(_near_repeats(distinct, tolerance, tile_rows)), "line_id", "left_anti")
     kept = distinct.groupBy("first.id", "first.text_hash").agg(F.collect_list("first.line_no").alias("kept"))
@@ -114,6 +115,11 @@ def _distinct_lines(rows: DataFrame, lines: Column) -> DataFrame:
     return grouped.selectExpr("monotonically_increasing_id() AS line_id", "first", "line", "length(line) AS length")
 
 
+def _with_writer(rows: DataFrame) -> DataFrame:
+    """Add the task that gave each ``line_id``. Lines are stored by it, so a request for a text travels to the text."""
+    return rows.withColumn("writer", F.shiftright("line_id", PLACE_BITS))
+
+
 def _segment_keys(lines: DataFrame, probes: list[Probe], tolerance: Tolerance) -> DataFrame:
     """A ``key`` for each probe that applies to a line. It ``is_own`` if it stands for one of that line's segments."""
     every_probe = F.inline(F.array(*(F.struct(*map(F.lit, probe)) for probe in probes))).alias(*Probe._fields)
@@ -142,8 +148,10 @@ def _shared_segments(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, tolerance: Tolerance, tile_rows: int) -> DataFrame:
     """The ``line_id`` of each line that matches an earlier one. A semi join stops at the first and lists no pairs."""
-    suspects = snapshot(_shared_segments(lines, tolerance)).join(lines, "line_id")
-    suspects = snapshot(suspects.withColumn("parities", character_parities(F.col("line"))))
+    wanted = _with_writer(snapshot(_shared_segments(lines, tolerance))).hint("shuffle_hash")
+    with default_settings(lines.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        fetched = lines.join(wanted, ["writer", "line_id"])
+        suspects = snapshot(fetched.withColumn("parities", character_parities(F.col("line"))))
     left, right = tiled(suspects, suspects, ["key"], "line_id", tile_rows)
 
     def both(column: str) -> tuple[Column, Column]:
