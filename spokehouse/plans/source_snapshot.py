@@ -39,7 +39,7 @@ def import_source(source: Source, staging: Store, tables: Iterable[Table] = OPER
     """
     targets = {table: _staged(table) for table in tables}
     staging.create(*targets.values())
-    exported = {table: source.files(table) for table in targets} if isinstance(source, Exports) else {}
+    marks = {target.name: None for target in targets.values()}
 
     def stage(table: Table) -> Load:
         target, earlier = targets[table], staging.folders(targets[table])
@@ -47,13 +47,18 @@ def import_source(source: Source, staging: Store, tables: Iterable[Table] = OPER
             return Load(target, dict.fromkeys(source.folders(table)), earlier)
         if not isinstance(source, Exports):
             return staging.stage(target, source.read(table), earlier, checked=False)
-        if source.immutable:
-            return Load(target, dict.fromkeys(file.path for file in exported[table]), earlier)
-        return _stage_new_files(staging, target, exported[table])
-
-    copied = {table: _state_of(files) for table, files in exported.items() if not source.immutable}
-    marks = {target.name: copied.get(table) for table, target in targets.items()}
-    staging.publish(*for_each(staging.spark, targets, stage).values(), marks=marks)
+        files, copied = source.files(table), staging.mark(target.name)
+        # The files of a partitioned export lack the columns that their folders stand for.
+        if source.immutable and not any("=" in file.path.split("/")[-2] for file in files):
+            return Load(target, dict.fromkeys(file.path for file in files), earlier)
+        marks[target.name] = _state_of(files)
+        if not copied or copied != _state_of([file for file in files if file.changed <= copied["until"]]):
+            return staging.stage(target, source.read(table, files), earlier, checked=False)
+        added = [file for file in files if file.changed > copied["until"]]
+        return staging.stage(target, source.read(table, added), checked=False) if added else Load(target)
+
+    loads = for_each(staging.spark, targets, stage)
+    staging.publish(*loads.values(), marks=marks)
     return SourceSnapshot(staging)
 
 
@@ -68,15 +73,6 @@ def control_totals(source: Source, tables: Iterable[Table] = OPERATIONAL_TABLES)
     return union_all(map(totals, tables)).select("table_name", "column_name", "row_count", "null_count")
 
 
-def _stage_new_files(staging: Store, target: Table, files: Sequence[File]) -> Load:
-    copied, replaced = staging.mark(target.name), staging.folders(target)
-    if copied and copied == _state_of([file for file in files if file.changed <= copied["until"]]):
-        files, replaced = [file for file in files if file.changed > copied["until"]], ()
-    if not files:
-        return Load(target, replaced=replaced)
-    return staging.stage(target, staging.read_files(target, [file.path for file in files]), replaced, checked=False)
-
-
 def _state_of(files: Sequence[File]) -> dict:
     """Enough to recognise a set of files by, however many they are."""
     until = max((file.changed for file in files), default=0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Protocol
@@ -36,8 +36,12 @@ class Exports:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+    def read(self, table: Table, only: Sequence[File] = ()) -> DataFrame:
+        """The table's rows, or ``only`` those in some of its files."""
+        reader, path = self.spark.read.schema(table.schema), self.path(table)
+        if not only or only[0].path == Folder(self.spark, path).path:
+            return reader.parquet(path)
+        return reader.option("basePath", path).parquet(*(file.path for file in only))
 
     def files(self, table: Table) -> list[File]:
         """The files that ``read`` scans."""

@@ -120,6 +120,15 @@ def test_a_snapshot_is_replaced_whole_and_outlives_changes_to_its_source(spark,
     assert rows_of(imported.read(USERS)) == [user("2")]
 
 
+@pytest.mark.parametrize("immutable", [False, True])
+def test_a_snapshot_follows_an_export_that_gains_partitions(spark, store, tmp_path, immutable):
+    exports = Exports(spark, str(tmp_path / "exports"), immutable)
+    for row in (user("1", "Ann"), user("2", "Bo")):
+        frame(spark, USERS, row).write.mode("append").partitionBy("user_name").parquet(exports.path(USERS))
+        imported = import_source(exports, store, [USERS])
+    assert rows_of(imported.read(USERS)) == [user("1", "Ann"), user("2", "Bo")]
+
+
 def test_a_snapshot_of_a_store_copies_nothing_and_stays_fixed(spark, store):
     store.create(USERS)
     store.append(USERS, frame(spark, USERS, user("1")))
