@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.durations import ride_seconds
 from spokehouse.model.operational import BIKES, MAINTENANCE, RENTAL_CHANGES, RENTALS, STATIONS, USERS
 from spokehouse.model.table import Table
+from spokehouse.model.warehouse import FACT_MAINTENANCE
 from spokehouse.operators.keys import with_dense_keys
 from spokehouse.operators.merge import stage_insert_if_absent
 from spokehouse.plans.facts import BIKE_TOTALS, RIDER_TOTALS, keyed_jobs, rental_facts
@@ -60,7 +61,8 @@ def staged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repair jobs before the year filter, with their length and their bike's lifetime totals."""
     jobs = keyed_jobs(loaded_star(spark, data_dir, BIKES, STATIONS), *read(spark, data_dir, MAINTENANCE), years=None)
-    return jobs.select("maintenance_id", *_known_parents(), "date", "duration_days", *BIKE_TOTALS)
+    totals = (F.col(name).cast(FACT_MAINTENANCE[name].type) for name in BIKE_TOTALS)
+    return jobs.select("maintenance_id", *_known_parents(), "date", "duration_days", *totals)
 
 
 def _sound_records(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
