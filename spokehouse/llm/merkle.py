@@ -1,8 +1,9 @@
 """Document fingerprints as Merkle trees: equal roots mean equal texts, and differing branches lead to the edits.
 
-The leaves are a text's paragraphs, which end at line feeds. Paragraphs form sections, and sections larger ones, up to
-one root. A section ends at a blank line, or where a digest happens to say so. Its ends therefore depend on content and
-not on position, and a paragraph that is added or removed changes only the branches above it.
+A text's paragraphs end at line feeds. They form sections, and sections larger ones, up to one root. A section ends at a
+blank line, or where a digest happens to say so. Its ends therefore depend on content and not on position, and a
+paragraph that is added or removed changes only the branches above it. Below a paragraph hang its sentences, so that
+an edit can be located even in a text that is one long paragraph.
 
 A stored tree is enough for a comparison; the text is not needed again.
 """
@@ -10,9 +11,11 @@ A stored tree is enough for a comparison; the text is not needed again.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -24,12 +27,13 @@ USUAL_CHILDREN = 8
 MAX_CHILDREN = 64
 # A tree is stored in preorder. A node is its digest, its height, its code points and the bytes of its subtree.
 NODE = struct.Struct("<16sBII")
-LEAF_TAG, SECTION_TAG = b"\0", b"\1"
+LEAF_TAG, BRANCH_TAG = b"\0", b"\1"
+SENTENCE_END = re.compile("[.!?] |。".encode())
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 class Subtree(NamedTuple):
-    """A part of a tree that is being built. Each paragraph counts one code point more, for its line feed."""
+    """A part of a tree that is being built. The last paragraph is given a line feed like the others."""
 
     digest: bytes
     chars: int
@@ -48,26 +52,30 @@ class Branch(NamedTuple):
 
 
 def merkle_tree(text: Column) -> Column:
-    """The ``root`` of a whole text, as 32 hexadecimal digits, and the ``nodes`` of its tree. Null counts as empty."""
+    """The ``root`` of a whole text, however long, as 32 hexadecimal digits, and the ``nodes`` of its tree.
+
+    Null counts as the empty text, which is one empty paragraph. Equal texts give equal trees.
+    """
     return row_function(_tree, "struct<root: string, nodes: binary>", utf8_bytes(text))
 
 
 def compare_trees(before: Column, after: Column) -> Column:
     """The ``likeness`` of two trees, and the spans ``removed`` from the one text and ``added`` to the other.
 
-    The likeness, from 0 to 1, is the share of both texts that lies in paragraphs which they have in common. A span is
-    a run of whole paragraphs, in code points from 0, without its end. A paragraph that only moved changes the root
-    but is no edit. One that repeats is matched as often as both texts hold it. A null tree gives null.
+    The likeness, from 0 to 1, is the share of both texts that lies in branches which they have in common. A span is a
+    run of whole sentences with the space or line feed after them, in code points from 0, without its end. Text that
+    only moved changes the root but is no edit. Text that repeats is matched as often as both sides hold it, first
+    occurrences first. A null tree gives null.
     """
     returns = f"struct<likeness: double, removed: {SPANS}, added: {SPANS}>"
     return row_function(_comparison, returns, before["nodes"], after["nodes"])
 
 
 def _tree(text: bytes) -> tuple[str, bytes]:
-    level, height = [_leaf(paragraph) for paragraph in text.split(b"\n")], 0
+    level, height = [_paragraph(line + b"\n") for line in text.split(b"\n")], 1
     while len(level) > 1:
         height += 1
-        level = [_section(children, height) for children in _sections(level)]
+        level = [_parent(children, height) for children in _sections(level)]
     return level[0].digest.hex(), level[0].stored
 
 
@@ -75,14 +83,20 @@ def _digest(content: bytes) -> bytes:
     return hashlib.sha256(content).digest()[:16]
 
 
-def _leaf(paragraph: bytes) -> Subtree:
-    digest, chars = _digest(LEAF_TAG + paragraph), len(paragraph.decode(errors="replace")) + 1
+def _paragraph(text: bytes) -> Subtree:
+    cuts = [0, *(match.end() for match in SENTENCE_END.finditer(text, 0, len(text) - 2)), len(text)]
+    sentences = [_leaf(text[start:end]) for start, end in pairwise(cuts)]
+    return _parent(sentences, 1) if len(sentences) > 1 else sentences[0]
+
+
+def _leaf(sentence: bytes) -> Subtree:
+    digest, chars = _digest(LEAF_TAG + sentence), len(sentence.decode(errors="replace"))
     return Subtree(digest, chars, NODE.pack(digest, 0, chars, NODE.size))
 
 
-def _section(children: Sequence[Subtree], height: int) -> Subtree:
+def _parent(children: Sequence[Subtree], height: int) -> Subtree:
     digests, sizes, parts = zip(*children, strict=True)
-    digest, chars, below = _digest(SECTION_TAG + b"".join(digests)), sum(sizes), b"".join(parts)
+    digest, chars, below = _digest(BRANCH_TAG + b"".join(digests)), sum(sizes), b"".join(parts)
     return Subtree(digest, chars, NODE.pack(digest, height, chars, NODE.size + len(below)) + below)
 
 
@@ -101,11 +115,12 @@ def _comparison(before: bytes | None, after: bytes | None) -> tuple[float, list,
     if before is None or after is None:
         return None
     removed, added = [_branch(before, 0, 0)], [_branch(after, 0, 0)]
-    total = removed[0].chars + added[0].chars
+    old_chars, new_chars = removed[0].chars, added[0].chars
     for height in range(max(removed[0].height, added[0].height), -1, -1):
         removed, added = list(_down_to(height, removed, before)), list(_down_to(height, added, after))
         removed, added = _unmatched(removed, added), _unmatched(added, removed)
-    return 1 - sum(leaf.chars for leaf in removed + added) / total, _spans(removed), _spans(added)
+    likeness = 1 - sum(leaf.chars for leaf in removed + added) / (old_chars + new_chars)
+    return likeness, _spans(removed, old_chars - 1), _spans(added, new_chars - 1)
 
 
 def _branch(tree: bytes, start: int, offset: int) -> Branch:
@@ -134,9 +149,9 @@ def _unmatched(branches: Sequence[Branch], others: Sequence[Branch]) -> list[Bra
     return unmatched
 
 
-def _spans(leaves: Sequence[Branch]) -> list[tuple[int, int]]:
+def _spans(leaves: Sequence[Branch], text_chars: int) -> list[tuple[int, int]]:
     spans: list[tuple[int, int]] = []
     for leaf in leaves:
-        start = spans.pop()[0] if spans and spans[-1][1] + 1 == leaf.start else leaf.start
-        spans.append((start, leaf.start + leaf.chars - 1))
+        start = spans.pop()[0] if spans and spans[-1][1] == leaf.start else leaf.start
+        spans.append((start, min(leaf.start + leaf.chars, text_chars)))
     return spans

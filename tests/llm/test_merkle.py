@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -18,7 +19,7 @@ def compared(spark, pairs: list[tuple]) -> list:
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
-    texts = [*ODD_TEXTS, "a\nb", "b\na", "a\nb\n", "ab", "a\n\nb"]
+    texts = [*ODD_TEXTS, "a\nb", "b\na", "a\nb\n", "ab", "a\n\nb", "a. bc", "a. \nbc"]
     pairs = [(old, new) for old in texts for new in texts]
     for (old, new), row in zip(pairs, compared(spark, pairs), strict=True):
         is_same = (old or "") == (new or "")
@@ -30,8 +31,16 @@ def test_spans_locate_the_edited_paragraphs(spark):
     old = "\n".join(PARAGRAPHS)
     new = "\n".join(["A new start.", *PARAGRAPHS[:1000], "Rewritten.", *PARAGRAPHS[1002:-1]])
     [row] = compared(spark, [(old, new)])
-    assert [old[start:end] for start, end in row.removed] == ["\n".join(PARAGRAPHS[1000:1002]), PARAGRAPHS[-1]]
-    assert [new[start:end] for start, end in row.added] == ["A new start.", "Rewritten."]
+    assert [old[start:end] for start, end in row.removed] == ["\n".join([*PARAGRAPHS[1000:1002], ""]), PARAGRAPHS[-1]]
+    assert [new[start:end] for start, end in row.added] == ["A new start.\n", "Rewritten.\n"]
+
+
+def test_an_edit_inside_one_long_paragraph_is_narrowed_to_its_sentence(spark):
+    sentences = [prose(seed, 12) for seed in range(1000)]
+    old, new = " ".join(sentences), " ".join([*sentences[:400], "Is it? 是。", *sentences[401:]]).replace("。 ", "。")
+    [row] = compared(spark, [(old, new)])
+    assert [old[start:end] for start, end in row.removed] == [f"{sentences[400]} "] and row.likeness > 0.99
+    assert [new[start:end] for start, end in row.added] == ["Is it? 是。"]
 
 
 def test_an_inserted_paragraph_changes_few_nodes(spark):
@@ -40,14 +49,15 @@ def test_an_inserted_paragraph_changes_few_nodes(spark):
     assert len(old) > 3300 and len(new - old) < 15
 
 
-def test_the_likeness_equals_that_of_the_paragraphs_compared_directly(spark):
+def test_the_likeness_equals_that_of_the_sentences_compared_directly(spark):
     dice = random.Random(0)
     stock = [dice.choices(["", *PARAGRAPHS[:20]], k=dice.randint(1, 200)) for _ in range(100)]
     pairs = [(lines, lines[: dice.randint(0, 200)] + dice.choice(stock)[: dice.randint(1, 50)]) for lines in stock]
     rows = compared(spark, [("\n".join(old), "\n".join(new)) for old, new in pairs])
-    for (old, new), row in zip(pairs, rows, strict=True):
-        shared = sum(len(line) + 1 for line in (Counter(old) & Counter(new)).elements())
-        assert row.likeness == pytest.approx(2 * shared / sum(len(line) + 1 for line in old + new))
+    for pair, row in zip(pairs, rows, strict=True):
+        old, new = ([part for line in lines for part in re.split(r"(?<=\. )", f"{line}\n")] for lines in pair)
+        shared = "".join((Counter(old) & Counter(new)).elements())
+        assert row.likeness == pytest.approx(2 * len(shared) / len("".join(old + new)))
 
 
 def test_a_null_tree_compares_as_null(spark):
