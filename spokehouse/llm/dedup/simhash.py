@@ -51,8 +51,9 @@ def simhash_groups(
 ) -> DataFrame:
     """Each document's id, ``fingerprint`` and ``component_id``: the smallest id that it reaches, its own included.
 
-    Documents link if their fingerprints differ in at most ``max_distance`` bits, so all those without words do.
-    Every row gets a row of the result, even if it repeats. A null id is never the smallest while there is another.
+    Documents link if their fingerprints differ in at most ``max_distance`` bits, so all null and empty ones do.
+    Every row gets a row of the result, even if it repeats, and no rows give none. A null id is never the smallest
+    while there is another. Texts count whole, however long, and other columns are ignored.
     """
     fingerprint = simhash(named(text_column), shingle_words)
     members = snapshot(documents.select(named(id_column).alias("id"), fingerprint.alias("node")))
@@ -71,18 +72,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each of the ``simhash_groups``, with all its columns.
 
-    Documents go by their id, so those with a null id stay. Of rows equal in id and text, one stays.
+    Exactly one row of each group stays: null ids come last, and where ids tie, a hash of the text decides.
     """
-    groups = simhash_groups(documents, id_column, text_column, shingle_words, max_distance).toDF("id", "_", "smallest")
-    copies = snapshot(groups.where(F.col("id") != F.col("smallest")).select("id"))
-    rows = wrapped(documents, id=named(id_column), text_hash=F.xxhash64(named(text_column)))
-    return unwrapped(rows.join(copies, "id", "left_anti").dropDuplicates(["id", "text_hash"]), {})
+    doc_id, text = named(id_column), named(text_column)
+    identity = F.struct(doc_id.isNull().alias("is_null"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
+    rows = wrapped(documents, identity=identity, text=text)
+    groups = simhash_groups(rows, "identity", "text", shingle_words, max_distance)
+    copies = snapshot(groups.where("identity != component_id").select("identity"))
+    return unwrapped(rows.drop("text").join(copies, "identity", "left_anti").dropDuplicates(["identity"]), {})
 
 
 def fingerprint_links(fingerprints: DataFrame, column: str, max_distance: int, tile_rows: int = 1000) -> DataFrame:
     """The pairs ``a`` < ``b`` of distinct fingerprints within ``max_distance`` bits, once for each key that they share.
 
-    A distance of up to 5 is supported. The fingerprints are read several times: pass a snapshot.
+    A distance of up to 5 is supported. It bounds a fingerprint's pairs, at 2,080 for two bits, whatever the corpus.
+    The fingerprints are read several times: pass a snapshot.
     """
     tolerances = _tolerances(max_distance)
     value = F.col("value")

@@ -82,11 +82,12 @@ def test_groups_equal_brute_force(spark, configure):
 
 
 def test_null_and_repeated_ids(spark):
-    rows = with_clashing_columns(documents(spark, [(None, "a"), (None, "b"), (5, "a"), (5, "a"), (7, "A"), (8, None)]))
+    given = [(None, "a"), (None, "b"), (5, "a"), (5, "a"), (7, "A"), (7, "other"), (8, None)]
+    rows = with_clashing_columns(documents(spark, given))
     groups = rows_of(simhash_groups(rows), "doc_id", "component_id")
-    assert groups == [(None, None), (None, 5), (5, 5), (5, 5), (7, 5), (8, 8)]
+    assert groups == [(None, None), (None, 5), (5, 5), (5, 5), (7, 5), (7, 7), (8, 8)]
     kept = drop_near_duplicates(rows)
-    assert rows_of(kept, "doc_id", "text") == [(None, "a"), (None, "b"), (5, "a"), (8, None)]
+    assert rows_of(kept, "doc_id", "text") == [(None, "b"), (5, "a"), (7, "other"), (8, None)]
     assert_clashing_columns_survive(kept)
 
 
