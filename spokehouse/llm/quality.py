@@ -22,6 +22,7 @@ from spokehouse.llm.columns import named, utf8_bytes
 from spokehouse.llm.sampling import bounded_sample
 from spokehouse.llm.workers import batch_function
 from spokehouse.sources.frames import union_all
+from spokehouse.sources.scratch import measured_snapshot
 
 # A long text would soon serve as its own dictionary. Short blocks keep the margin independent of the length.
 BLOCK_BYTES = 512
@@ -76,7 +77,10 @@ class QualityModel:
     intercept: float
 
     def score(self, text: Column) -> Column:
-        """The probability that the whole text is good. Null and empty texts score what a margin of 0 does."""
+        """The probability that a text is good, from all of it, however long.
+
+        Null and empty texts score what a margin of 0 does. Equal texts get equal scores.
+        """
         return batch_function(partial(_scores, self), "double", utf8_bytes(text))
 
 
@@ -93,20 +97,21 @@ def fit_quality_model(
 
     The fit takes a bounded sample: ``sample_documents`` of each label and, of each, ``sample_blocks`` blocks spread
     evenly over the text. The labels' true shares are restored by weights. Other or null labels, labels without a
-    document and null ids are ignored, and a repeated id counts once per label. Where no document is labelled bad,
-    every text scores 1; where only bad ones are, 0.
+    document and null ids are ignored, and a repeated id counts once per label. Where no document is labelled bad, as
+    with empty tables, every text scores 1; where only bad ones are, 0.
     """
     label = named(label_column).cast("int")
     marked = labels.where(label.isin(0, 1)).select(named(id_column).alias("id"), (label == 1).alias("is_good"))
     texts = documents.select(named(id_column).alias("id"), utf8_bytes(named(text_column)).alias("text"))
-    marked = marked.join(texts.select("id"), "id", "left_semi").distinct()
-    totals = dict(marked.groupBy("is_good").count().collect())
-    if len(totals) < 2:
-        return QualityModel(Dictionaries(b"", b""), 0.0, -np.inf if False in totals else np.inf)
+    marked, (good_count, bad_count) = measured_snapshot(
+        marked.join(texts, "id", "left_semi").distinct(), F.expr("struct(count_if(is_good), count_if(NOT is_good))")
+    )
+    if not good_count or not bad_count:
+        return QualityModel(Dictionaries(b"", b""), 0.0, -np.inf if bad_count else np.inf)
 
     chosen = union_all(
         bounded_sample(marked.where(F.col("is_good") == is_good), total, sample_documents, F.col("id"))
-        for is_good, total in totals.items()
+        for is_good, total in ((True, good_count), (False, bad_count))
     )
     sample = texts.join(F.broadcast(chosen), "id").withColumn("blocks", _spread_blocks(F.col("text"), sample_blocks))
     sample = sample.groupBy("id", "is_good").agg(F.min("blocks").alias("blocks"))
@@ -116,7 +121,7 @@ def fit_quality_model(
     margins = _held_out_margins(examples, np.array([text_hash % FOLDS for text_hash, _, _ in rows]))
 
     is_good = np.array([example.is_good for example in examples])
-    weights = np.where(is_good, totals[True] / is_good.sum(), totals[False] / (~is_good).sum())
+    weights = np.where(is_good, good_count / is_good.sum(), bad_count / (~is_good).sum())
     slope, intercept = _fit_curve(_evidence(margins), is_good, weights / weights.mean())
     return QualityModel(Dictionaries.train(examples), slope, intercept)
 
