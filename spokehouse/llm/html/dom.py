@@ -116,6 +116,8 @@ class _TreeBuilder:
         if self._open_tags.get(tag):
             while self._close().tag != tag:
                 pass
+        elif tag in ("p", "br") and not self._open[-1].is_unread:
+            self._end_run()
 
     def add_text(self, data: str) -> None:
         if not self._open[-1].is_unread:

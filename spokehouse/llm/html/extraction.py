@@ -1,6 +1,6 @@
 """Telling a page's article from the menus, adverts, notices and comments around it.
 
-Gradient-boosted trees give every node of the page the odds that it holds main text. Taken one by one, such verdicts
+Gradient-boosted trees give every node of the page the odds that it holds main text. Taken one by one, these odds
 could keep a paragraph inside a sidebar that is dropped. So they are decoded together, as the likeliest choice in
 which the parent of every kept node is kept, and every kept node leads down to kept text.
 """
@@ -40,6 +40,7 @@ class Extractor:
 
         A line break ends a block. Character references are decoded, and white space inside a block is one space.
         A null or empty page, or one without main text, gives the empty text. Broken markup is read as far as it goes.
+        No page is too long or too deeply nested. The result depends on the page alone, so equal pages give equal texts.
         """
         return batch_function(partial(_main_texts, self), "string", utf8_bytes(html), slice_bytes=SLICE_BYTES)
 

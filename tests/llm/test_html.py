@@ -66,8 +66,8 @@ def test_blocks_hold_the_visible_text_only():
     html = """<head><title>no</title><style>p{}</style><script>x = "</p>no"</script><body><!-- no -->
         <p> A&amp;B &lt;i&gt;\n\t&#233;&nbsp;<b>bo</b>ld<br>next<p hidden>no
         <p>last <span style="display: none">no</span>
-        <ul><li>one<li>two <button>no</button></ul>tail</body></html> end"""
-    assert texts_of(html) == ["A&B <i> é bold", "next", "last", "one", "two", "tail end"]
+        <ul><li>one<li>two <button>no</button></ul>tail</body></html> end</p>after"""
+    assert texts_of(html) == ["A&B <i> é bold", "next", "last", "one", "two", "tail end", "after"]
 
 
 @pytest.mark.parametrize("fragment", ["<a x='", "<!--", "<![", "<script>", "<", "</b>", "<b>", "&#1111", "<p "])
