@@ -9,7 +9,9 @@
 - ``sharding``: even shards that change little when their number does.
 
 Work on a single text is offered as a column function, to be used in ``select`` or ``where`` like a built-in one.
-Work across rows takes a DataFrame and the names of the columns to use. No other column can get in its way; one that
-has the name of a result is replaced. Such an operator writes what it needs twice to the session's checkpoint folder
-straight away, so a lost executor costs only the tasks that it ran.
+Work across rows takes a DataFrame and the names of the columns to use. Whatever such an operator reads twice, it first
+writes to the session's checkpoint folder, so a lost executor costs only the tasks that it ran.
+
+Throughout, a text of any length is processed whole, and an empty table gives an empty result. No other column can get
+in an operator's way, whatever its name; one that has the name of a result is replaced.
 """

@@ -30,7 +30,7 @@ def encode(text: Column, model_path: str) -> Column:
     Piece ``n`` stands for the UTF-8 bytes from ``bounds[n]`` up to ``bounds[n + 1]``. Where several pieces come from
     one character, the last has all its bytes and the others none. White space that the model strips from either end
     lies outside the bounds. A null or empty text has no ids and the one bound 0. Bytes that are not UTF-8 are first
-    turned into replacement characters.
+    turned into replacement characters. No text is cut short, and equal texts give equal results.
     """
     source = utf8_bytes(F.make_valid_utf8(text))
     return batch_function(partial(_encode_all, Path(model_path).read_bytes()), ENCODING, source)

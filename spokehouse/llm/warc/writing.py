@@ -42,6 +42,7 @@ def write_packages(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and
     the others revisit it. Rows that repeat that id are responses too, and so are pages without an id. Null html is an
     empty payload and a null URL is ``about:blank``. Spaces and control characters in URLs are percent-encoded.
+    Pages of any size are stored whole, other columns are ignored, and no pages give no packages.
 
     Every task attempt writes under names of its own, and Spark commits the names to the folder's manifest.
     What a failed attempt leaves behind is therefore never read.
