@@ -97,7 +97,7 @@ def with_attributes(
 def read_with_natural_keys(warehouse: Store, table: Table) -> DataFrame:
     """A stored table with the natural key of every dimension that it points to."""
     rows = warehouse.read(table)
-    hot = HotKeys(rows, table.key)
+    hot = HotKeys(rows, table.key, [dimension.key for dimension in table.parents])
     for dimension in table.parents:
         rows = with_attributes(rows, warehouse, dimension, *dimension.natural_key, hot=hot)
     return rows

@@ -39,7 +39,7 @@ def key_health(source: Source, tables: Iterable[Table]) -> DataFrame:
 
     def health(table: Table) -> DataFrame:
         rows, dangling = source.read(table), F.lit(False)
-        hot = HotKeys(rows, table.key)
+        hot = HotKeys(rows, table.key, [parent.key for parent in table.parents])
         for parent in table.parents:
             rows = with_membership(rows, source.read(parent), parent.key, f"_in_{parent.name}", hot)
             dangling |= F.col(parent.key).isNotNull() & ~F.col(f"_in_{parent.name}")

@@ -37,7 +37,8 @@ def load_payment_facts(
         {"payment_method": folded("payment_method"), "payment_year": F.year("date")}
     )
     paid_for = matching(rentals, new, "rental_id")
-    rides = with_surrogate_keys(paid_for, warehouse, *OF_THE_RIDE, hot=HotKeys(rentals, "rental_id"))
+    hot_in_rides = HotKeys(rentals, "rental_id", [dimension.natural_key[0] for dimension in OF_THE_RIDE])
+    rides = with_surrogate_keys(paid_for, warehouse, *OF_THE_RIDE, hot=hot_in_rides)
     ride_keys = rides.select("rental_id", *(dimension.key for dimension in OF_THE_RIDE))
     hot = HotKeys(dated, "payment_id")
     facts = lookup(with_surrogate_keys(new, warehouse, DIM_TIME, hot=hot), ride_keys, ["rental_id"], hot=hot)

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.model.warehouse import DIM_USERS, DIMENSIONS, FACT_RIDES
 from spokehouse.operators.dedupe import first_per_key
-from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import absent_from
 from spokehouse.plans.dimensions import stage_calendar, stage_users, with_surrogate_keys
-from spokehouse.plans.facts import keyed_rides, rides_of
+from spokehouse.plans.facts import hot_parents, keyed_rides, rides_of
 from spokehouse.plans.star import LoadSettings
 from spokehouse.sources.scratch import Batch
 from spokehouse.sources.store import Load, Store
@@ -37,7 +36,7 @@ def feed_ride_facts(
 
     def stage_batch(batch: Batch, _batch_no: int) -> list[Load]:
         warehouse.publish(stage_calendar(warehouse, batch.rows, settings.weekend))
-        stored, hot = warehouse.read(FACT_RIDES, batch.partitions), HotKeys(batch.rows, "rental_id")
+        stored, hot = warehouse.read(FACT_RIDES, batch.partitions), hot_parents(batch.rows)
         new = absent_from(first_per_key(batch.rows, ["rental_id"], ["recorded_at"]), stored, "rental_id")
         facts = with_surrogate_keys(keyed_rides(warehouse, new, settings.statuses, hot), warehouse, DIM_USERS, hot=hot)
         return [warehouse.stage(FACT_RIDES, facts, partitions=batch.partitions)]
