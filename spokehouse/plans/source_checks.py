@@ -54,8 +54,9 @@ def check_source(warehouse: Store, tables: Sequence[Table], run_no: int, strict:
     """
     mark, findings = f"checked source{' strictly' * strict}", []
     live = {table: set(warehouse.folders(STAGED[table])) for table in tables}
+    passed = set(warehouse.mark(mark, ()))
     for table, paths in live.items():
-        if unchecked := paths.difference(warehouse.mark(mark, ())):
+        if unchecked := {path for path in paths - passed if path.rpartition("/")[0] not in passed}:
             new, old = (warehouse.read_files(STAGED[table], part) for part in (unchecked, paths - unchecked))
             findings += _broken_rules(table, new, old)
             if strict and table in MASTER_TABLES:
