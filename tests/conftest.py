@@ -14,7 +14,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A session that retries a failed task, in a zone with daylight saving so that any dependence on it shows."""
     session = build_session(
         "spokehouse-tests",
@@ -24,6 +24,7 @@ def spark() -> SparkSession:
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
