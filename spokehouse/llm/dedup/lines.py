@@ -23,10 +23,12 @@ from spokehouse.operators.keys import PLACE_BITS
 from spokehouse.session import default_settings
 from spokehouse.sources.scratch import bucketed_snapshot, snapshot
 
-# A step's shuffle files are useless once its result is stored, and stored text is worth packing tightly.
-SPARING_DISK = {
+SEARCH_SETTINGS = {
+    # A step's shuffle files are useless once its result is stored, and stored text is worth packing tightly.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Where every partition of the index is found to be this small, the probes are hashed against it and not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -67,11 +69,12 @@ def dedup_lines(
 
     Blank lines always stay and are not counted. A null text stays null. Every row is returned with all its columns,
     even if it keeps no line. Rows that are equal in id and text count as one document and get the same result.
+    Lines of any length are compared whole. Columns with the names of the counts are replaced, and no rows give none.
     """
     text = named(text_column)
     rows = wrapped(documents, id=named(id_column), text_hash=F.xxhash64(text))
     lines = F.split(F.col("row")[text_column], "\n")
-    with default_settings(documents.sparkSession, SPARING_DISK):
+    with default_settings(documents.sparkSession, SEARCH_SETTINGS):
         distinct = bucketed_snapshot(_with_writer(_distinct_lines(rows, lines)), "writer")
         if tolerance.max_edits:
             distinct = distinct.join(snapshot(_near_repeats(distinct, tolerance, tile_rows)), "line_id", "left_anti")
@@ -126,8 +129,13 @@ def _segment_keys(lines: DataFrame, probes: list[Probe], tolerance: Tolerance) -
     edits, shorter_by, segment, shift = map(F.col, Probe._fields)
     length = F.col("length") - shorter_by
     start, end = (F.floor(length / (edits + 1) * cut + 0.5).cast("int") for cut in (segment, segment + 1))
-    key = F.xxhash64(length, segment, F.col("line").substr(start + shift + 1, end - start))
-    applying = lines.select("line_id", "line", "length", every_probe).where(tolerance.edits(length) == edits)
+    # A string must be scanned to find a character. ASCII can be cut as bytes, which hash alike.
+    of_bytes, of_string = (
+        F.xxhash64(length, segment, F.col(form).substr(start + shift + 1, end - start)) for form in ("ascii", "line")
+    )
+    key = F.when(F.col("ascii").isNotNull(), of_bytes).otherwise(of_string)
+    prepared = lines.withColumn("ascii", F.expr("if(octet_length(line) = length, binary(line), NULL)"))
+    applying = prepared.select("*", every_probe).where(tolerance.edits(length) == edits)
     return applying.select(key.alias("key"), "line_id", ((shorter_by == 0) & (shift == 0)).alias("is_own"))
 
 
