@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import named
-from spokehouse.operators.ordered import Ordering, sum_before
+from spokehouse.session import shuffle_partitions
+
+SLICES_PER_PARTITION = 4
 
 
 def group_sizes(rows: DataFrame, group: str) -> dict[int, int]:
@@ -18,30 +21,52 @@ def group_sizes(rows: DataFrame, group: str) -> dict[int, int]:
     return dict(rows.groupBy(group).count().collect())
 
 
-def deal(
-    rows: DataFrame, group: str, order: Sequence[str], runs: Iterable[Sequence[int]], fields: Sequence[str]
-) -> DataFrame:
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of every column that can be hashed, which puts the rows of a group in a repeatable order."""
+    hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.lit(0), *hashable)
+
+
+def deal(rows: DataFrame, group: str, order: str, runs: Iterable[Sequence[int]], fields: Sequence[str]) -> DataFrame:
     """Give each row the ``fields`` of the run that it falls into, and its ``place`` in that run, from 0.
 
-    A run is a group, a number of rows and one integer per field. The runs of a group take its rows in ``order`` and
-    must take them all. A group of any size is ranked in slices, so none has to fit into one task.
+    A run is a group, a number of rows and one integer per field. The runs of a group must take all its rows, and do so
+    by the column ``order``, which holds a ``row_hash``.
     """
-    dealt, table = Counter(), []
+    sizes, table = Counter(), []
     for value, count, *extras in runs:
-        table.append([value, dealt[value], count, *extras])
-        dealt[value] += count
-    cells = F.explode(F.from_json(F.lit(json.dumps(table, separators=",:")), "array<array<bigint>>")).alias("cells")
-    names = ["run_group", "run_start", "run_rows", *fields]
-    plan = rows.sparkSession.range(1, numPartitions=1).select(cells)
-    plan = plan.select(*(F.col("cells")[index].alias(name) for index, name in enumerate(names)))
-
-    ranked = Ordering(rows, [group], order, dealt.total()).scan(rows, rank=sum_before(F.lit(1)))
+        table.append([value, sizes[value], count, *extras])
+        sizes[value] += count
+    plan = _broadcast_table(rows.sparkSession, table, [group, "run_start", "run_rows", *fields])
     place = F.col("rank") - F.col("run_start")
-    in_run = (F.col(group) == F.col("run_group")) & (place >= 0) & (place < F.col("run_rows"))
-    return ranked.join(F.broadcast(plan), in_run).select(*rows.columns, *fields, place.alias("place"))
+    in_runs = _ranked(rows, group, order, sizes).join(plan, group).where((place >= 0) & (place < F.col("run_rows")))
+    return in_runs.select(*rows.columns, *fields, place.alias("place"))
 
 
-def row_hash(rows: DataFrame) -> Column:
-    """A hash of every column that can be hashed, to put rows that tie on their key in a repeatable order."""
-    hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(F.lit(0), *hashable)
+def _ranked(rows: DataFrame, group: str, order: str, sizes: Counter[int]) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 0.
+
+    A large group is cut into equal ranges of the hash. Each such slice is ranked on its own and shifted by the slices
+    before it, so the ranks are the same however many there are. There are a few slices per partition at most.
+    """
+    spark = rows.sparkSession
+    slice_rows = math.ceil(sizes.total() / (SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    large = [[value, math.ceil(size / slice_rows)] for value, size in sizes.items() if size > slice_rows]
+    sliced = rows.join(_broadcast_table(spark, large, [group, "slices"]), group, "left")
+    sliced = sliced.withColumn("slice", F.shiftright((F.shiftright(order, 32) + 2**31) * F.col("slices"), 32))
+
+    slice_sizes = sliced.dropna(subset="slice").groupBy(group, "slice").count().collect() if large else []
+    before, shifts = Counter(), []
+    for value, number, count in sorted(slice_sizes):
+        shifts.append([value, number, before[value]])
+        before[value] += count
+    within = F.row_number().over(Window.partitionBy(group, "slice").orderBy(order)) - 1
+    shifted = sliced.join(_broadcast_table(spark, shifts, [group, "slice", "shift"]), [group, "slice"], "left")
+    return shifted.withColumn("rank", F.coalesce("shift", F.lit(0)) + within)
+
+
+def _broadcast_table(spark: SparkSession, table: Sequence[Sequence[int]], names: Sequence[str]) -> DataFrame:
+    """A bounded table of integers. It enters the plan as one literal, so that no Python runs on the executors."""
+    cells = F.explode(F.from_json(F.lit(json.dumps(table, separators=",:")), "array<array<bigint>>")).alias("cells")
+    rows = spark.range(1, numPartitions=1).select(cells)
+    return F.broadcast(rows.select(*(F.col("cells")[index].alias(name) for index, name in enumerate(names))))

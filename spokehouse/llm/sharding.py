@@ -46,7 +46,8 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 5
     the mean, rounded up, and fewer rows overflow. One more shard moves little more than its own share of the rows.
 
     Null is a key like any other. Rows that share a key, or repeat, each get a slot of their own, and they overflow
-    like any others, so a hot key cannot unbalance the shards. The rows are read three times: pass a scan or a snapshot.
+    like any others, so a hot key cannot unbalance the shards. A hash of the whole row breaks ties. All columns are
+    kept but an earlier ``shard`` or ``slot``, and no rows give none. The rows are read repeatedly: pass a snapshot.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0 or shards * virtual_nodes > MAX_NODES:
         raise ValueError(f"a ring needs 1 to {MAX_NODES} nodes and a slack that is not negative")
@@ -57,7 +58,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 5
     sizes = group_sizes(placed, "arc")
     nodes = [Node(*node) for node in ring.orderBy("arc").select("shard", "replica").collect()]
     transfers = plan_transfers(nodes, sizes, capacities(sum(sizes.values()), shards, slack))
-    dealt = deal(placed, "arc", ["point", "tie"], transfers, ["shard", "first_slot"])
+    dealt = deal(placed, "arc", "tie", transfers, ["shard", "first_slot"])
     return unwrapped(dealt, {"shard": F.col("shard").cast("int"), "slot": F.col("first_slot") + F.col("place")})
 
 

@@ -49,7 +49,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_column: str = "length")
     # Out-of-range lengths are counted together, so that there can be no more counts than the capacity allows.
     allowed = rows.select(F.when(F.col("length").between(1, capacity), F.col("length")).alias("length"))
     patterns = plan_sequences(group_sizes(allowed, "length"), capacity)
-    dealt = deal(rows, "length", ["tie"], _runs(patterns), ["first_sequence", "first_offset", "per_sequence"])
+    dealt = deal(rows, "length", "tie", _runs(patterns), ["first_sequence", "first_offset", "per_sequence"])
     return unwrapped(
         dealt,
         {

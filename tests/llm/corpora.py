@@ -16,7 +16,7 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu".split()
 CLASHING_NAMES = (
     "row id node key tile line lines first kept blank point tie arc rank place text_hash digest _salt a.b c`d".split()
 )
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.spokehouse.minSliceRows": "40"}
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def prose(seed: int, words: int) -> str:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spokehouse.llm.tokens.packing import assemble_sequences, document_pieces, pack_pieces
@@ -14,7 +15,6 @@ from spokehouse.llm.tokens.word_ids import ID_TYPE, Encoder
 from spokehouse.sources.scratch import snapshot
 from tests.building import rows_of
 from tests.llm.corpora import (
-    NOTHING_IS_SMALL,
     ODD_TEXTS,
     assert_clashing_columns_survive,
     documents,
@@ -109,12 +109,18 @@ def test_sequences_hold_every_document_whole(spark):
 def test_a_hot_length_and_repeated_rows_are_packed_the_same_under_any_partitioning(spark, configure):
     pieces = spark.range(3000).selectExpr("id div 2 AS n", "if(id % 6 < 2, 7, id div 2 % 64 + 1) AS length")
     whole = rows_of(pack_pieces(pieces.coalesce(1), 64))
-    configure(NOTHING_IS_SMALL)
+    configure({"spark.sql.shuffle.partitions": "50"})
     sliced = pack_pieces(pieces.repartition(7), 64)
     assert assert_gapless(sliced, 64) <= 1.01 * math.ceil(sum(row[1] for row in whole) / 64)
     assert rows_of(sliced) == whole
 
 
+def test_a_length_that_a_third_of_the_pieces_have_is_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"})
+    packed = pack_pieces(spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id % 500 + 1) AS length"), 512)
+    assert max(count for _, count in rows_of(packed.groupBy(F.spark_partition_id()).count())) < 3 * 30_000 / 40
+
+
 def test_pieces_keep_their_columns(spark):
     assert_clashing_columns_survive(pack_pieces(with_clashing_columns(spark.range(1, 5).toDF("length")), 4))
 

@@ -7,13 +7,7 @@ from hypothesis import strategies as st
 
 from spokehouse.llm.sharding import Node, assign_shards, capacities, plan_transfers, write_shards
 from tests.building import rows_of
-from tests.llm.corpora import (
-    NOTHING_IS_SMALL,
-    ODD_TEXTS,
-    assert_clashing_columns_survive,
-    documents,
-    with_clashing_columns,
-)
+from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
 
 
 def loads_of(sharded) -> list[int]:
@@ -59,7 +53,7 @@ def test_loads_are_bounded_and_one_more_shard_moves_few_rows(spark, slack, most_
 def test_a_hot_key_is_balanced_the_same_under_any_partitioning(spark, configure):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS source")
     whole = rows_of(assign_shards(rows.coalesce(1), "source", 10))
-    configure(NOTHING_IS_SMALL)
+    configure({"spark.sql.shuffle.partitions": "50"})
     sliced = assign_shards(rows.repartition(7), "source", 10)
     assert loads_of(sliced) == [300] * 10
     assert rows_of(sliced) == whole
