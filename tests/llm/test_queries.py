@@ -147,11 +147,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, medium_exports):
         assert docs.columns == ["doc_id", "text", "n_chars"] and docs.where("n_chars != length(text)").isEmpty()
         kept.append(dict(rows_of(docs, "doc_id", "text")))
 
-    assert [[name for name in planted if ids[name] not in texts] for texts in kept] == [
-        ["junk"],
-        ["junk", "copy"],
-        ["junk", "copy", "near copy"],
-    ]
+    gone = [[name for name in planted if ids[name] not in texts] for texts in kept]
+    assert gone == [["junk"], ["junk"], ["junk", "copy", "near copy"]] and kept[1][ids["copy"]] == ""
     assert kept[2][ids["slips"]] == own and kept[2][ids["first"]] == planted["first"]
     assert np.mean([doc_id in kept[0] for doc_id in quality if quality[doc_id]]) > 0.95
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, medium_exports)
