@@ -77,5 +77,14 @@ class HotKeys:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is under its threshold for broadcasting."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether every table that the rows come from is small enough to broadcast, whatever is done to them after."""
+    tables, threshold = rows._jdf.queryExecution().analyzed().collectLeaves(), _broadcast_threshold(rows)
+    return all(tables.apply(index).stats().sizeInBytes() <= threshold for index in range(tables.size()))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return max(rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)

@@ -10,7 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.sources.scratch import measured_snapshot
+from spokehouse.operators.hot_keys import reads_little
+from spokehouse.sources.scratch import snapshot
 
 ROWS_PER_BUCKET = 20_000
 MAX_BUCKETS = 16_384
@@ -40,11 +41,13 @@ def with_new_keys(rows: DataFrame, column: str, after: int) -> DataFrame:
     if column in rows.columns:
         has_key = F.col(column).isNotNull()
         return rows.where(has_key).unionByName(with_new_keys(rows.where(~has_key).drop(column), column, after))
+    if reads_little(rows):
+        # One task can number all of a small load. Sorting does for it what the snapshot does for many.
+        in_order = rows.coalesce(1).sortWithinPartitions(*rows.columns)
+        return in_order.withColumn(column, F.monotonically_increasing_id() + (after + 1))
     task, place = F.shiftright(column, PLACE_BITS).cast("int"), F.col(column) % 2**PLACE_BITS + 1
-    numbered, is_spread = measured_snapshot(
-        rows.withColumn(column, F.monotonically_increasing_id()), F.min(task) < F.max(task)
-    )
-    sizes = dict(numbered.groupBy(task).count().collect()) if is_spread else {}
+    numbered = snapshot(rows.withColumn(column, F.monotonically_increasing_id()))
+    sizes = dict(numbered.groupBy(task).count().collect())
     return numbered.withColumn(column, _rows_before(task, sizes) + place + after)
 
 

@@ -89,12 +89,20 @@ class Judgement:
     blocked_files: int
 
     @cached_property
-    def winners(self) -> DataFrame:
-        """The accepted candidate that supplies each new key. Only keys and file names are shuffled to find it."""
+    def wins(self) -> DataFrame:
+        """The ``count`` of keys that each ``_winner`` among the files supplies. A contested key has a row to itself.
+
+        Only keys and file names are shuffled to find this, and only once.
+        """
         key = self.table.key
         offers = self.accepted.groupBy(key).agg(F.count("*").alias("_offers"), F.min("file_name").alias("_winner"))
-        contested = snapshot(offers.where("_offers > 1").drop("_offers"))
-        return lookup(self.accepted, contested, [key]).where("_winner IS NULL OR _winner = file_name").drop("_winner")
+        return snapshot(offers.groupBy("_winner", F.expr(f"if(_offers > 1, {key}, NULL) AS {key}")).count())
+
+    @property
+    def winners(self) -> DataFrame:
+        """The accepted candidate that supplies each new key."""
+        contested = self.wins.dropna(subset=self.table.key).drop("count")
+        return lookup(self.accepted, contested, [self.table.key]).where("_winner IS NULL OR _winner = file_name")
 
 
 def ingest_uploads(store: Store, folder: str, tables: Iterable[Table] = OPERATIONAL_TABLES) -> DataFrame:
@@ -214,7 +222,9 @@ def stage_judgement(
     table = judgement.table
     rows = judgement.winners.withColumn("recorded_at", F.localtimestamp())
     log = (
-        judgement.files.join(judgement.winners.groupBy("file_name").count(), "file_name", "left")
+        union_all([judgement.files, judgement.wins.selectExpr("_winner AS file_name", "count")])
+        .groupBy("file_name")
+        .agg(F.max("records").alias("records"), F.max("fault").alias("fault"), F.sum("count").alias("count"))
         .selectExpr(
             "file_name",
             "records",

@@ -26,12 +26,14 @@ def create_schemas(spark: SparkSession, location: str) -> list[Table]:
 
 def row_counts(source: Source, tables: Iterable[Table], **figures: Mapping[Table, int]) -> DataFrame:
     """Each ``table_name`` with any ``figures`` given for it and its ``row_count``, as it stands at this call."""
+    numbered = list(enumerate(tables))
 
-    def count(table: Table) -> DataFrame:
-        given = (f"bigint({by_table[table]}) AS {name}" for name, by_table in figures.items())
-        return source.read(table).selectExpr(f"'{table.name}' AS table_name", *given, "count(*) AS row_count")
+    def row(number: int, table: Table) -> str:
+        given = (f"bigint({by_table[table]}) AS {name}, " for name, by_table in figures.items())
+        return f"struct('{table.name}' AS table_name, {''.join(given)}count_if(_table = {number}) AS row_count)"
 
-    return union_all(map(count, tables))
+    everything = union_all(source.read(table).selectExpr(f"{number} AS _table") for number, table in numbered)
+    return everything.agg(F.array(*(F.expr(row(*each)) for each in numbered)).alias("rows")).select(F.inline("rows"))
 
 
 def key_health(source: Source, tables: Iterable[Table]) -> DataFrame:

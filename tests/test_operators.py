@@ -31,7 +31,9 @@ def test_dense_keys_have_no_gaps_and_ignore_partitioning(spark):
     assert sorted(key for _, key in keyed) == list(range(11, 70_011))
 
 
-def test_new_keys_go_only_to_rows_without_one(spark):
+@pytest.mark.parametrize("small_up_to", ["-1", "10m"])
+def test_new_keys_go_only_to_rows_without_one(spark, configure, small_up_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": small_up_to})
     rows = spark.range(0, 100, 1, 4).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
     keys = [key for _, key in rows_of(with_new_keys(rows, "key", after=9))]
     assert keys == list(range(100))

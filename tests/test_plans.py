@@ -108,7 +108,17 @@ def test_the_top_list_is_cut_before_its_shuffle(spark, small_exports):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(top_riders_by_station(spark, small_exports)))
 
 
-@pytest.mark.parametrize("name", ["fact_rentals_incremental", "fact_maintenance_load", "cascade_delete_users"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fact_rentals_incremental",
+        "fact_maintenance_load",
+        "cascade_delete_users",
+        "ingest_rentals",
+        "check_foreign_keys",
+        "changes_to_report",
+    ],
+)
 def test_salting_changes_no_query(spark, configure, monkeypatch, odd_exports, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("spokehouse.operators.hot_keys.SAMPLED_SHARE", 1.0)

@@ -108,7 +108,10 @@ def test_two_loads_cannot_both_issue_the_same_keys(spark, store):
         store.publish(second)
 
 
-def test_tasks_that_die_midway_leave_no_row_or_key_twice(spark, store):
+@pytest.mark.parametrize("small_up_to", ["-1", "10m"])
+def test_tasks_that_die_midway_leave_no_row_or_key_twice(spark, store, configure, small_up_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": small_up_to})
+
     def dies_on_first_attempt(number):
         if number % 5000 == 4999 and TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("stopped by the test")
@@ -123,7 +126,8 @@ def test_tasks_that_die_midway_leave_no_row_or_key_twice(spark, store):
     assert len(set(keys)) == store.highest_key(table) == max(keys) == 20_000
 
 
-def test_a_load_over_many_tasks_raises_the_highest_key_by_its_rows(spark, store):
+def test_a_load_over_many_tasks_raises_the_highest_key_by_its_rows(spark, store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = Table("numbers", (Field("key", BIGINT), Field("id", BIGINT)), generated_key=True)
     store.create(table)
     with watched(spark) as work:
