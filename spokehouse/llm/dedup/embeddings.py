@@ -25,9 +25,12 @@ from spokehouse.llm.tiles import tiled
 from spokehouse.llm.workers import batch_function, int_lists
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
+from spokehouse.session import shuffle_partitions
 from spokehouse.sources.scratch import measured_snapshot, snapshot
 
 SAMPLED_PER_LIST = 16
+# Where partitions are small, so are tiles, but each must still be worth a call to Python.
+MIN_TILE_ROWS = 128
 TILE_KEYS = ("scope", "list_no", "tile")
 
 
@@ -51,7 +54,8 @@ def embedding_groups(
 
     Only vectors of equal length, and with equal values in the column ``within``, are compared. One that is null,
     empty or zero, holds a null or non-finite component, or is null in ``within``, links with nothing.
-    Repeated rows are linked like any copies. A null id is never the smallest while there is another.
+    Repeated rows are linked like any copies. A null id is never the smallest while there is another. Other columns are
+    ignored, and no rows give none.
     """
     vector, label = named(vector_column), named(within) if within else F.lit(0)
     scope = F.struct(label.alias("label"), F.size(vector).alias("width"))
@@ -67,7 +71,8 @@ def embedding_groups(
     if node_count > 1:
         radius = math.sqrt(max(2 - 2 * min_cosine, 0))
         quantiser = _fit(nodes, node_count, usual_width, subspaces, sample_values, radius, recall)
-        found = snapshot(_search(nodes, quantiser, min_cosine, radius, tile_rows))
+        partition_rows = max(node_count // shuffle_partitions(nodes.sparkSession), MIN_TILE_ROWS)
+        found = snapshot(_search(nodes, quantiser, min_cosine, radius, min(tile_rows, partition_rows)))
         others = found.groupBy("node").agg(F.sum("links").alias("others"))
         linked = others.join(component_ids(nodes, found.selectExpr("node AS a", "root AS b")), "node")
         groups = groups.join(linked, "node", "left").selectExpr(
