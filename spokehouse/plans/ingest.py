@@ -128,7 +128,7 @@ def ingest_files(store: Store, tables_by_name: Mapping[str, Table], folder: str
         files = list_uploads(spark, folder)
     else:
         files = [file._replace(name=path) for path in tables_by_name for file in list_uploads(spark, path)]
-    patterns = {name: table for name, table in tables_by_name.items() if "*" in name}
+    patterns = {name: table for name, table in tables_by_name.items() if folder and "*" in name}
 
     def table_for(name: str) -> Table | None:
         fitting = (table for pattern, table in patterns.items() if fnmatchcase(name, pattern))
