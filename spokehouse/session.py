@@ -35,6 +35,8 @@ RECOMMENDED_SETTINGS = {
     # A refresh runs many short queries: keep their generated code, and skip noting each column's Python call site.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM's usual room for compiled code fills within a minute of such queries, and all stalls while it is cleared.
+    "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=1g",
     "spark.ui.enabled": "false",
 }
 
