@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import named, unwrapped, wrapped
 from spokehouse.llm.dedup.edit_distance import bounded_edit_distance, character_parities
+from spokehouse.llm.dedup.numbered import Numbered
 from spokehouse.llm.tiles import tiled
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
-from spokehouse.operators.keys import PLACE_BITS
 from spokehouse.session import default_settings
-from spokehouse.sources.scratch import bucketed_snapshot, snapshot
+from spokehouse.sources.scratch import snapshot
 
 SEARCH_SETTINGS = {
     # A step's shuffle files are useless once its result is stored, and stored text is worth packing tightly.
@@ -75,10 +75,11 @@ def dedup_lines(
     rows = wrapped(documents, id=named(id_column), text_hash=F.xxhash64(text))
     lines = F.split(F.col("row")[text_column], "\n")
     with default_settings(documents.sparkSession, SEARCH_SETTINGS):
-        distinct = bucketed_snapshot(_with_writer(_distinct_lines(rows, lines)), "writer")
+        distinct = Numbered(_distinct_lines(rows, lines), "line_id")
+        firsts = distinct.rows
         if tolerance.max_edits:
-            distinct = distinct.join(snapshot(_near_repeats(distinct, tolerance, tile_rows)), "line_id", "left_anti")
-    kept = distinct.groupBy("first.id", "first.text_hash").agg(F.collect_list("first.line_no").alias("kept"))
+            firsts = firsts.join(snapshot(_near_repeats(distinct, tolerance, tile_rows)), "line_id", "left_anti")
+    kept = firsts.groupBy("first.id", "first.text_hash").agg(F.collect_list("first.line_no").alias("kept"))
 
     # Only line numbers are gathered per document. Its text is then cut to them where it is.
     numbered = F.transform("lines", lambda line, line_no: F.when(_is_blank(line), line_no))
@@ -110,17 +111,12 @@ def _is_blank(line: Column) -> Column:
 
 
 def _distinct_lines(rows: DataFrame, lines: Column) -> DataFrame:
-    """Each ``line`` once, with the place where it comes ``first`` and a ``line_id`` that holds once it is stored."""
+    """Each ``line`` once, with its ``length`` and the place where it comes ``first``."""
     line = F.col("line")
     occurrences = rows.select("id", "text_hash", F.posexplode(lines).alias("line_no", "line")).where(~_is_blank(line))
     # Grouping sorts the lines, and a leading hash spares it nearly all comparisons of text.
     grouped = occurrences.groupBy(F.xxhash64(line), line).agg(F.expr("min(struct(id, text_hash, line_no)) AS first"))
-    return grouped.selectExpr("monotonically_increasing_id() AS line_id", "first", "line", "length(line) AS length")
-
-
-def _with_writer(rows: DataFrame) -> DataFrame:
-    """Add the task that gave each ``line_id``. Lines are stored by it, so a request for a text travels to the text."""
-    return rows.withColumn("writer", F.shiftright("line_id", PLACE_BITS))
+    return grouped.selectExpr("first", "line", "length(line) AS length")
 
 
 def _segment_keys(lines: DataFrame, probes: list[Probe], tolerance: Tolerance) -> DataFrame:
@@ -154,12 +150,9 @@ def _shared_segments(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     return found.groupBy("key", "line_id").agg(F.bool_or("is_own").alias("is_own"))
 
 
-def _near_repeats(lines: DataFrame, tolerance: Tolerance, tile_rows: int) -> DataFrame:
+def _near_repeats(lines: Numbered, tolerance: Tolerance, tile_rows: int) -> DataFrame:
     """The ``line_id`` of each line that matches an earlier one. A semi join stops at the first and lists no pairs."""
-    wanted = _with_writer(snapshot(_shared_segments(lines, tolerance))).hint("shuffle_hash")
-    with default_settings(lines.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        fetched = lines.join(wanted, ["writer", "line_id"])
-        suspects = snapshot(fetched.withColumn("parities", character_parities(F.col("line"))))
+    suspects = lines.fetch(_shared_segments(lines.rows, tolerance), parities=character_parities(F.col("line")))
     left, right = tiled(suspects, suspects, ["key"], "line_id", tile_rows)
 
     def both(column: str) -> tuple[Column, Column]:

@@ -28,7 +28,7 @@ def tiled(
     sizes = sides.groupBy(*keys).agg(parts(F.col("is_left")).alias("_left"), parts(~F.col("is_left")).alias("_right"))
     large, large_count = measured_snapshot(sizes.where("_left * _right > 1"))
     if not large_count:
-        return left.withColumn("tile", F.lit(0)), right.withColumn("tile", F.lit(0))
+        return left.selectExpr("*", "0L AS tile"), right.selectExpr("*", "0L AS tile")
 
     left_parts, right_parts = F.coalesce("_left", F.lit(1)), F.coalesce("_right", F.lit(1))
     left_part, right_part = F.pmod(F.xxhash64(row_id), left_parts), F.pmod(F.xxhash64(row_id), right_parts)
