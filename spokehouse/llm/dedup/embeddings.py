@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by product quantisation.
 
-Every distinct vector is a member of one inverted list, where it is known by a short code of its residual. It also
-probes the lists that its neighbours could be in. Spark brings a list's members and probes together, in tiles of a
-bounded size. There, table lookups rule out nearly all pairs and the exact cosine decides the rest. A tile reports
-link counts and a spanning forest, so a crowd of near copies is never written out as pairs.
+Every distinct vector has one inverted list for its home, and probes each list that its neighbours could be at home in.
+A probe enters the list as a short code of the vector's residual there, so it costs some forty bytes however wide the
+vectors are. Spark brings a list's coded probes and its exact residents together, in tiles of a bounded size, and table
+lookups rule out nearly all pairs. Exact vectors are then fetched for the few that are left, and their cosine decides.
+A tile reports link counts and a spanning forest, so a crowd of near copies is never written out as pairs.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import named
 from spokehouse.llm.dedup.components import component_ids
+from spokehouse.llm.dedup.numbered import Numbered
 from spokehouse.llm.dedup.quantiser import ROUNDING, ROWS_PER_STEP, Quantiser, unit_rows
 from spokehouse.llm.sampling import bounded_sample
 from spokehouse.llm.tiles import tiled
-from spokehouse.llm.workers import batch_function, int_lists
+from spokehouse.llm.workers import batch_function
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
 from spokehouse.session import shuffle_partitions
@@ -62,23 +64,23 @@ def embedding_groups(
     halves = (F.xxhash64(F.lit(half), scope, vector) for half in range(2))
     digest = F.when(label.isNotNull() & _has_direction(vector), F.struct(*halves))
     rows = embeddings.select(named(id_column), digest, scope, vector).toDF("id", "digest", "scope", "vector")
-    copies = rows.dropna(subset="digest").groupBy("digest", "scope", "vector")
-    distinct = copies.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    nodes, (node_count, usual_width) = measured_snapshot(
-        distinct.withColumn("node", F.monotonically_increasing_id()), F.expr("struct(count(*), ceil(avg(scope.width)))")
+    members, (usable_count, usual_width) = measured_snapshot(
+        rows.selectExpr("id", "digest", "if(digest IS NULL, NULL, scope.width) AS width"),
+        F.expr("struct(count(width), coalesce(ceil(avg(width)), 1))"),
+    )
+    usable, radius = rows.dropna(subset="digest"), math.sqrt(max(2 - 2 * min_cosine, 0))
+    quantiser = _fit(usable, usable_count, usual_width, subspaces, sample_values, radius, recall)
+    distinct = usable.groupBy("digest", "scope", "vector").agg(F.expr("min(id) first_id"), F.expr("count(*) copies"))
+    index = Numbered(_with_probes(distinct, quantiser), "node")
+
+    partition_rows = max(usable_count // shuffle_partitions(rows.sparkSession), MIN_TILE_ROWS)
+    shortlisted = index.fetch(_shortlist(index.rows, quantiser, radius, min(tile_rows, partition_rows)))
+    found = snapshot(_reranked(shortlisted, min_cosine))
+    others = found.groupBy("node").agg(F.sum("links").alias("others"))
+    linked = others.join(component_ids(index.rows, found.selectExpr("node AS a", "root AS b")), "node")
+    groups = index.rows.join(linked, "node", "left").selectExpr(
+        "digest", "copies - 1 + coalesce(others, 0) AS links", "coalesce(component_id, first_id) AS smallest"
     )
-    groups = nodes.selectExpr("node", "digest", "copies - 1 AS links", "first_id AS smallest")
-    if node_count > 1:
-        radius = math.sqrt(max(2 - 2 * min_cosine, 0))
-        quantiser = _fit(nodes, node_count, usual_width, subspaces, sample_values, radius, recall)
-        partition_rows = max(node_count // shuffle_partitions(nodes.sparkSession), MIN_TILE_ROWS)
-        found = snapshot(_search(nodes, quantiser, min_cosine, radius, min(tile_rows, partition_rows)))
-        others = found.groupBy("node").agg(F.sum("links").alias("others"))
-        linked = others.join(component_ids(nodes, found.selectExpr("node AS a", "root AS b")), "node")
-        groups = groups.join(linked, "node", "left").selectExpr(
-            "digest", "links + coalesce(others, 0) AS links", "coalesce(component_id, smallest) AS smallest"
-        )
-    members = snapshot(rows.select("id", "digest"))
     component = F.coalesce("smallest", "id")
     return (
         lookup(members, groups, ["digest"], hot=HotKeys(members, "id"))
@@ -93,35 +95,55 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _fit(
-    nodes: DataFrame, node_count: int, width: int, subspaces: int, sample_values: int, radius: float, recall: float
+    rows: DataFrame, row_count: int, width: int, subspaces: int, sample_values: int, radius: float, recall: float
 ) -> Quantiser:
     subspaces = min(subspaces, width)
     width = math.ceil(width / subspaces) * subspaces
-    chosen = bounded_sample(nodes, node_count, max(sample_values // width, 1), F.col("digest"))
+    chosen = bounded_sample(rows, row_count, max(sample_values // width, 1), F.struct("id", "digest"))
     sample = _index_points(chosen.select(F.slice("vector", 1, width)).toArrow()[0].combine_chunks(), width)
-    lists = max(min(math.isqrt(node_count), len(sample) // SAMPLED_PER_LIST), 1)
-    return Quantiser.fit(sample, lists, subspaces, radius, recall)
+    lists = max(min(math.isqrt(row_count), len(sample) // SAMPLED_PER_LIST), 1)
+    return Quantiser.fit(sample if len(sample) else np.ones((1, width)), lists, subspaces, radius, recall)
 
 
-def _search(nodes: DataFrame, quantiser: Quantiser, min_cosine: float, radius: float, tile_rows: int) -> DataFrame:
-    """For every tile in which a ``node`` is linked: to how many rows, and a ``root`` that it reaches there."""
+def _with_probes(rows: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Add each vector's ``home`` list and its ``probes``: a list, its codes there, and by how much those miss it."""
     entry = batch_function(
         partial(_index_entries, quantiser),
-        "struct<home: bigint, probed: array<int>, codes: binary, error: double>",
+        "struct<home: bigint, probes: array<struct<list_no: bigint, codes: binary, error: float>>>",
         F.col("vector"),
         slice_bytes=ROWS_PER_STEP * quantiser.width * 4,
     )
-    index = snapshot(nodes.withColumn("entry", entry).select("node", "scope", "copies", "vector", "entry.*"))
-    probes = index.select("node", "scope", "copies", "vector", "home", F.explode("probed").alias("list_no"))
-    members = index.withColumn("list_no", F.col("home").cast("int")).drop("home")
+    return rows.withColumn("entry", entry).select(*rows.columns, "entry.*")
+
+
+def _shortlist(index: DataFrame, quantiser: Quantiser, radius: float, tile_rows: int) -> DataFrame:
+    """Each ``node`` that may have a link in some tile, with that tile and whether it ``is_probe`` or resident there."""
+    probes = index.select("scope", "node", "home", F.inline("probes"))
+    residents = index.selectExpr("scope", "node", "home AS list_no", "probes.list_no AS probed", "vector")
     # Both sides come from one table. Naming their columns anew lets Spark tell them apart.
-    probes, members = (side.toDF(*side.columns) for side in tiled(probes, members, TILE_KEYS[:2], "node", tile_rows))
+    sides = (side.toDF(*side.columns) for side in tiled(probes, residents, TILE_KEYS[:2], "node", tile_rows))
+    probe_tiles, resident_tiles = (side.groupBy(*TILE_KEYS) for side in sides)
+
+    def search(probing: pa.Table, at_home: pa.Table) -> pa.Table:
+        is_close = np.zeros((len(probing), len(at_home)), bool)
+        if is_close.size:
+            is_close = _may_be_close(probing, at_home, quantiser, radius) & _counts_here(probing, at_home)
+        picked = probing.filter(is_close.any(axis=1)), at_home.filter(is_close.any(axis=0))
+        both = pa.concat_tables(picked, promote_options="default").select(["list_no", "tile", "node"])
+        return both.append_column("is_probe", pa.array(np.arange(len(both)) < len(picked[0])))
+
+    requests = "list_no bigint, tile bigint, node bigint, is_probe boolean"
+    return probe_tiles.cogroup(resident_tiles).applyInArrow(search, requests)
+
+
+def _reranked(shortlisted: DataFrame, min_cosine: float) -> DataFrame:
+    """For every tile in which a ``node`` has ``links``: to how many rows, and a ``root`` that it reaches there."""
 
-    def link(probing: pa.Table, listed: pa.Table) -> pa.Table:
-        return _link_tile(probing, listed, quantiser, min_cosine, radius)
+    def link(tile: pa.Table) -> pa.Table:
+        return _links(tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"])), min_cosine)
 
-    tiles = probes.groupBy(*TILE_KEYS).cogroup(members.groupBy(*TILE_KEYS))
-    return tiles.applyInArrow(link, "node bigint, links bigint, root bigint")
+    needed = shortlisted.selectExpr(*TILE_KEYS, "is_probe", "node", "home", "probes.list_no probed", "copies", "vector")
+    return needed.groupBy(*TILE_KEYS).applyInArrow(link, "node bigint, links bigint, root bigint")
 
 
 def _index_points(vectors: pa.Array, width: int) -> np.ndarray:
@@ -139,20 +161,39 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _index_entries(quantiser: Quantiser, vectors: pa.Array) -> pa.Array:
     points = _index_points(vectors, quantiser.width)
     homes, borders = quantiser.borders(points)
-    codes, errors = quantiser.encode(points, homes)
-    probed = int_lists([np.flatnonzero(is_near) for is_near in borders <= quantiser.margin])
-    fields = [pa.array(homes), probed, pa.array(list(map(bytes, codes))), pa.array(errors)]
-    return pa.StructArray.from_arrays(fields, ["home", "probed", "codes", "error"])
+    probers, lists = np.nonzero(borders <= quantiser.margin)
+    steps = np.array_split(np.arange(len(lists)), len(lists) // ROWS_PER_STEP + 1)
+    encoded = (quantiser.encode(points[probers[step]], lists[step]) for step in steps)
+    codes, errors = map(np.concatenate, zip(*encoded, strict=True))
+    fields = [lists, list(map(bytes, codes)), errors.astype(np.float32)]
+    probes = pa.StructArray.from_arrays(fields, ["list_no", "codes", "error"])
+    offsets = np.searchsorted(probers, np.arange(len(points) + 1)).astype(np.int32)
+    return pa.StructArray.from_arrays([homes, pa.ListArray.from_arrays(offsets, probes)], ["home", "probes"])
 
 
-def _link_tile(probes: pa.Table, members: pa.Table, quantiser: Quantiser, min_cosine: float, radius: float) -> pa.Table:
-    member_at = probe_at = np.empty(0, int)
-    if len(probes) and len(members):
-        shortlist = _shortlist(probes, members, quantiser, radius)
-        member_at, probe_at = _reranked(shortlist, members["vector"], probes["vector"], min_cosine)
+def _may_be_close(probes: pa.Table, residents: pa.Table, quantiser: Quantiser, radius: float) -> np.ndarray:
+    """Which probes (rows) may be near which residents. Allowing for each code's own error loses no true pair."""
+    codes = np.frombuffer(b"".join(probes["codes"].to_pylist()), np.uint8).reshape(len(probes), -1)
+    exact = _index_points(residents["vector"].combine_chunks(), quantiser.width)
+    distances = quantiser.distances(exact, probes["list_no"][0].as_py(), codes)
+    return distances <= (radius + probes["error"].to_numpy()[:, None]) ** 2 + ROUNDING
+
+
+def _counts_here(probes: pa.Table, residents: pa.Table) -> np.ndarray:
+    """Two vectors that probe each other's homes meet twice. That pair counts only where the lower node is the probe."""
+    probed, homes = residents["probed"].combine_chunks(), probes["home"].to_numpy()
+    lists = probed.flatten().to_numpy()
+    is_probed_by = np.zeros((max(lists.max(), homes.max()) + 1, len(residents)), bool)
+    is_probed_by[lists, probed.value_parent_indices().to_numpy()] = True
+    return ~is_probed_by[homes] | (probes["node"].to_numpy()[:, None] < residents["node"].to_numpy())
+
+
+def _links(probes: pa.Table, residents: pa.Table, min_cosine: float) -> pa.Table:
+    cosines = _unit_vectors(probes["vector"]) @ _unit_vectors(residents["vector"]).T
+    probe_at, resident_at = np.nonzero((cosines >= min_cosine) & _counts_here(probes, residents))
 
     def ends(column: str) -> np.ndarray:
-        return np.stack([members[column].to_numpy()[member_at], probes[column].to_numpy()[probe_at]])
+        return np.stack([probes[column].to_numpy()[probe_at], residents[column].to_numpy()[resident_at]])
 
     nodes, positions = np.unique(ends("node"), return_inverse=True)
     positions = positions.reshape(2, -1)
@@ -160,33 +201,6 @@ def _link_tile(probes: pa.Table, members: pa.Table, quantiser: Quantiser, min_co
     return pa.table({"node": nodes, "links": links, "root": nodes[_roots(len(nodes), *positions)]})
 
 
-def _shortlist(probes: pa.Table, members: pa.Table, quantiser: Quantiser, radius: float) -> np.ndarray:
-    """Which members (rows) may be near which probes. Allowing for each code's own error loses no true pair."""
-    codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(members), -1)
-    queries = _index_points(probes["vector"].combine_chunks(), quantiser.width)
-    distances = quantiser.distances(queries, members["list_no"][0].as_py(), codes)
-    is_close = distances <= (radius + members["error"].to_numpy()[:, None]) ** 2 + ROUNDING
-
-    # Two vectors that probe each other's homes meet twice. That pair counts where the lower node is the probe.
-    probed = members["probed"].combine_chunks()
-    visits = np.zeros((len(members), len(quantiser.centroids)), bool)
-    visits[probed.value_parent_indices().to_numpy(), probed.flatten().to_numpy()] = True
-    meet_twice = visits[:, probes["home"].to_numpy()]
-    return is_close & (~meet_twice | (probes["node"].to_numpy() < members["node"].to_numpy()[:, None]))
-
-
-def _reranked(
-    shortlist: np.ndarray, members: pa.ChunkedArray, probes: pa.ChunkedArray, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the shortlisted pairs whose exact cosine is high enough."""
-    rows, columns = np.flatnonzero(shortlist.any(axis=1)), np.flatnonzero(shortlist.any(axis=0))
-    if not len(rows):
-        return rows, columns
-    cosines = _unit_vectors(members.take(rows)) @ _unit_vectors(probes.take(columns)).T
-    row_at, column_at = np.nonzero(shortlist[np.ix_(rows, columns)] & (cosines >= min_cosine))
-    return rows[row_at], columns[column_at]
-
-
 def _roots(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the smallest one that the links connect it with."""
     roots = np.arange(count)

@@ -49,15 +49,15 @@ class Quantiser:
         apart = np.sqrt(_squared_distances(self.centroids[homes], self.centroids).clip(ROUNDING**2))
         return homes, (distances - distances.min(axis=1, keepdims=True)) / (2 * apart)
 
-    def encode(self, vectors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One byte per subspace of each vector's residual, and the distance by which these codes miss the vector."""
-        residuals = vectors - self.centroids[homes]
+    def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One byte per subspace of each vector's residual in a list, and the distance by which these codes miss it."""
+        residuals = vectors - self.centroids[lists]
         parts = np.hsplit(residuals, len(self.codebooks))
         codes = np.column_stack(list(map(_nearest, parts, self.codebooks))).astype(np.uint8)
         return codes, np.linalg.norm(residuals - self._decode(codes), axis=1)
 
     def distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
-        """The squared distance from every coded member of a list (rows) to every exact query, by table lookups."""
+        """The squared distance from every coded entry of a list (rows) to every exact query, by table lookups."""
         residuals = (queries - self.centroids[list_no]).astype(np.float32)
         total = np.zeros((len(codes), len(queries)), np.float32)
         for codebook, part, column in zip(self.codebooks, np.hsplit(residuals, codes.shape[1]), codes.T, strict=True):
