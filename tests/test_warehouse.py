@@ -152,7 +152,8 @@ def test_a_refresh_copies_and_checks_only_files_that_it_has_not_seen(spark, stor
         return work
 
     first = refresh_after(SOURCE | {RENTALS: [rental(n, phone=str(n)) for n in range(5000)]})
-    assert (first.written_rows < 15_000) == immutable
+    times_written = 1 if immutable else 2
+    assert first.written_rows // 5000 == times_written
     for delivery in ({}, {RENTALS: [rental(5000)], USERS: [user("2")]}):
         work = refresh_after(delivery)
         assert work.written_rows < 50 and work.shuffled_rows < 50
