@@ -7,6 +7,7 @@ labelled documents that the dictionaries had not seen, turns it into the probabi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,10 @@ from spokehouse.sources.scratch import measured_snapshot
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 64 * 2**10
 COMPRESSION_LEVEL = 3
+# A dictionary is made of snippets this long, so that it holds a little of many documents and not much of a few.
+SNIPPET_BYTES = 50
+# The trainer refuses a handful of blocks, so these are repeated.
+MIN_TRAINING_BLOCKS = 16
 FOLDS = 4
 # Beyond about this margin the curve flattens, so that a few extreme documents cannot tilt it.
 MARGIN_SCALE = 0.02
@@ -47,11 +52,16 @@ class Dictionaries:
 
     @classmethod
     def train(cls, examples: Sequence[Example]) -> Dictionaries:
+        """Train both alike, however little text there is: a trained one beats raw text on documents of any kind."""
+
         def dictionary(is_good: bool) -> bytes:
-            blocks = [block for example in examples if example.is_good == is_good for block in example.blocks]
-            if sum(map(len, blocks)) <= DICTIONARY_BYTES:
-                return b"".join(blocks)
-            return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
+            own = (block for example in examples if example.is_good == is_good for block in example.blocks)
+            if not (blocks := list(dict.fromkeys(own))):
+                return b""
+            blocks *= math.ceil(MIN_TRAINING_BLOCKS / len(blocks))
+            return zstandard.train_dictionary(
+                DICTIONARY_BYTES, blocks, k=SNIPPET_BYTES, d=8, split_point=1.0, level=COMPRESSION_LEVEL
+            ).as_bytes()
 
         return cls(dictionary(True), dictionary(False))
 

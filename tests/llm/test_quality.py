@@ -1,9 +1,13 @@
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spokehouse.llm.quality import fit_quality_model
+from spokehouse.llm.quality import BLOCK_BYTES, Dictionaries, Example, fit_quality_model
+from spokehouse.llm.queries import quality_scores, read_table
 from spokehouse.sources.frames import small_frame
 from tests.building import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -58,6 +62,20 @@ def test_odd_texts_can_be_learned_from_and_scored(spark):
     assert all(0 <= score <= 1 for score in found) and found[0] == found[1]
 
 
+def test_junk_is_recognised_from_less_of_it_than_fills_a_dictionary(spark, medium_exports):
+    held_out = quality_scores(spark, medium_exports).where("held_out")
+    labelled = held_out.join(read_table(spark, medium_exports, "labels"), "doc_id")
+    kept_share = dict(rows_of(labelled.groupBy("quality").avg("predicted")))
+    assert kept_share[0] < 0.15 and kept_share[1] > 0.95
+
+
+@settings(deadline=None)
+@given(st.lists(st.builds(Example, st.booleans(), st.lists(st.binary(min_size=1, max_size=BLOCK_BYTES), max_size=8))))
+def test_any_blocks_can_be_trained_on(examples):
+    margins = Dictionaries.train(examples).margins([[b"text"], *(example.blocks for example in examples)])
+    assert np.isfinite(margins).all()
+
+
 def test_a_label_that_only_copies_carry(spark):
     texts = documents(spark, [(n, "spam " * 900 if n % 2 else prose(n, 300)) for n in range(200)])
     model = fit_quality_model(texts, labels(spark, [(n, 1 - n % 2) for n in range(200)]))
