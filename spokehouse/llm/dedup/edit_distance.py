@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # The band of 2 * limit + 1 diagonals, and the carry out of it, must fit into a bigint.
 MAX_LIMIT = 30
+# A substitution breaks two pairs of neighbours and makes two.
+FLIPS_PER_EDIT = 4
 
 
 def bounded_edit_distance(first: Column, second: Column, limit: int) -> Column:
@@ -29,13 +31,37 @@ def bounded_edit_distance(first: Column, second: Column, limit: int) -> Column:
     return F.when(length_gap > limit, limit + 1).when(length_gap <= limit, distance)
 
 
-def character_parities(text: Column) -> Column:
-    """64 bits that tell which classes of characters occur an odd number of times. One edit flips two at most."""
+def pair_parities(text: Column) -> Column:
+    """64 bits that tell which classes of neighbouring pairs of characters occur an odd number of times.
 
-    def flipped(parities: Column, character: Column) -> Column:
-        return parities.bitwiseXOR(F.call_function("shiftleft", _bits(1), F.ascii(character) % 64))
+    One edit flips ``FLIPS_PER_EDIT`` at most. Pairs tell even numbers apart, whose few digits would fill few bits.
+    """
+
+    def of_characters(characters: Column) -> Column:
+        def flipped(parities: Column, at: Column) -> Column:
+            bit = F.hash(F.get(characters, at - 1), F.get(characters, at)).bitwiseAND(63)
+            return parities.bitwiseXOR(F.call_function("shiftleft", _bits(1), bit))
+
+        return F.aggregate(F.sequence(F.lit(0), F.array_size(characters)), _bits(0), flipped)
+
+    return _let(_characters(text), of_characters)
+
+
+def strand_hashes(text: Column, limit: int) -> Column:
+    """An array of hashes, of which texts that are at most ``limit`` edits apart share one or more.
+
+    The alphabet is dealt into ``2 * limit + 1`` classes, and a strand is the text's characters of one class, in order.
+    An edit takes a character from one strand and gives one to another at most, so some strand stays as it was.
+    """
+    classes = 2 * limit + 1
+
+    def hashes(codes: Column) -> Column:
+        def strand(number: Column) -> Column:
+            return F.xxhash64(number, F.filter(codes, lambda code: code % classes == number))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), strand)
 
-    return F.aggregate(_characters(text), _bits(0), flipped)
+    return _let(F.transform(_characters(text), F.ascii), hashes)
 
 
 def _reversed_after_shared(pair: Column) -> Column:

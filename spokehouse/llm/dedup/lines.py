@@ -4,6 +4,9 @@ Near copies are found as in Pass-Join (Li, Deng, Wang and Feng, 2011). A line th
 t + 1 segments, of which t edits must leave one intact. Every line looks for the segments of lines of its own length,
 or a little shorter, at the few places where such a segment could have ended up. Lines that share one are compared by
 banded bit-parallel edit distance. The search moves only hashes; texts are fetched for the lines that it finds.
+
+Lines from one template all share a segment, however much they differ elsewhere. Such a crowd is split by a second
+set of keys that no match can escape either, so that its lines are not compared each with each.
 """
 
 from __future__ import annotations
@@ -15,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import named, unwrapped, wrapped
-from spokehouse.llm.dedup.edit_distance import bounded_edit_distance, character_parities
+from spokehouse.llm.dedup.edit_distance import FLIPS_PER_EDIT, bounded_edit_distance, pair_parities, strand_hashes
 from spokehouse.llm.dedup.numbered import Numbered
 from spokehouse.llm.tiles import tiled
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
 from spokehouse.session import default_settings
-from spokehouse.sources.scratch import snapshot
+from spokehouse.sources.scratch import measured_snapshot, snapshot
 
 SEARCH_SETTINGS = {
     # A step's shuffle files are useless once its result is stored, and stored text is worth packing tightly.
@@ -150,9 +153,23 @@ def _shared_segments(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     return found.groupBy("key", "line_id").agg(F.bool_or("is_own").alias("is_own"))
 
 
+def _crowds_split(suspects: DataFrame, max_edits: int, crowd_rows: int) -> DataFrame:
+    """The suspects, with one ``key`` per strand of the line in place of a key that over ``crowd_rows`` lines have."""
+    crowded = suspects.groupBy("key").count().where(F.col("count") > crowd_rows).select("key")
+    crowded, crowd_count = measured_snapshot(crowded)
+    if not crowd_count:
+        return suspects
+    hot = HotKeys(suspects, "line_id")
+    inside, outside = (lookup(suspects, crowded, ["key"], how, hot) for how in ("left_semi", "left_anti"))
+    stranded = snapshot(inside.withColumn("strand", strand_hashes(F.col("line"), max_edits)))
+    split = stranded.withColumn("strand", F.explode("strand")).withColumn("key", F.xxhash64("key", "strand"))
+    return outside.unionByName(split.drop("strand"))
+
+
 def _near_repeats(lines: Numbered, tolerance: Tolerance, tile_rows: int) -> DataFrame:
     """The ``line_id`` of each line that matches an earlier one. A semi join stops at the first and lists no pairs."""
-    suspects = lines.fetch(_shared_segments(lines.rows, tolerance), parities=character_parities(F.col("line")))
+    suspects = lines.fetch(_shared_segments(lines.rows, tolerance), parities=pair_parities(F.col("line")))
+    suspects = _crowds_split(suspects, tolerance.max_edits, tile_rows)
     left, right = tiled(suspects, suspects, ["key"], "line_id", tile_rows)
 
     def both(column: str) -> tuple[Column, Column]:
@@ -163,6 +180,6 @@ def _near_repeats(lines: Numbered, tolerance: Tolerance, tile_rows: int) -> Data
         "later.key = earlier.key AND later.tile = earlier.tile"
         " AND (later.is_own OR earlier.is_own) AND earlier.first < later.first"
     )
-    could_match = F.expr("bit_count(later.parities ^ earlier.parities)") <= 2 * allowed
+    could_match = F.expr("bit_count(later.parities ^ earlier.parities)") <= FLIPS_PER_EDIT * allowed
     matches = F.when(could_match, bounded_edit_distance(*both("line"), tolerance.max_edits) <= allowed)
     return left.alias("later").join(right.alias("earlier"), is_candidate & matches, "left_semi").select("line_id")

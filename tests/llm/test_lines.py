@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.llm.dedup.edit_distance import bounded_edit_distance, character_parities
+from spokehouse.llm.dedup.edit_distance import FLIPS_PER_EDIT, bounded_edit_distance, pair_parities, strand_hashes
 from spokehouse.llm.dedup.lines import Tolerance, dedup_lines
 from spokehouse.sources.frames import small_frame
 from tests.building import rows_of
@@ -18,6 +18,7 @@ from tests.llm.corpora import (
 )
 
 LETTERS = "abé🚲"
+TEMPLATE = "'The checksum of the file is ' || md5(string(id))"
 
 
 def edited(dice: random.Random, text: str, edits: int) -> str:
@@ -51,11 +52,24 @@ def test_the_banded_distance_equals_the_full_matrix(spark, limit):
     pairs = [(text, edited(dice, text, dice.randint(0, limit + 4))) for text in texts]
     pairs += [("", ""), ("", "a"), ("a", "")]
     a, b = F.col("a"), F.col("b")
-    flipped = F.bit_count(character_parities(a).bitwiseXOR(character_parities(b)))
+    flipped = F.bit_count(pair_parities(a).bitwiseXOR(pair_parities(b)))
     found = small_frame(spark, pairs, "a string, b string").select(a, b, bounded_edit_distance(a, b, limit), flipped)
     for first, second, distance, flipped_bits in found.collect():
         assert distance == min(edit_distance(first, second), limit + 1)
-        assert flipped_bits <= 2 * edit_distance(first, second)
+        assert flipped_bits <= FLIPS_PER_EDIT * edit_distance(first, second)
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3])
+def test_texts_within_the_limit_share_a_strand(spark, limit):
+    dice = random.Random(limit)
+    texts = ["".join(dice.choices("abcdefgé🚲", k=dice.randint(0, 40))) for _ in range(1500)]
+    pairs = small_frame(spark, [(text, edited(dice, text, limit)) for text in texts], "a string, b string")
+    assert pairs.where(F.arrays_overlap(*(strand_hashes(F.col(side), limit) for side in "ab"))).count() == len(texts)
+
+
+def test_strands_tell_nearly_all_lines_of_a_template_apart(spark):
+    strands = spark.range(3000).select(F.explode(strand_hashes(F.expr(TEMPLATE), 2)).alias("strand"))
+    assert strands.groupBy("strand").count().selectExpr("sum(count * (count - 1))").first()[0] < 3000**2 / 100
 
 
 def test_the_distance_to_null_is_null(spark):
@@ -77,6 +91,13 @@ def test_a_crowd_of_templated_lines_leaves_its_first(spark):
     assert rows_of(dedup_lines(rows, tile_rows=500).where("lines_kept > 0"), "doc_id") == [(0,)]
 
 
+def test_near_copies_are_found_in_a_crowd_of_lines_that_only_start_alike(spark):
+    originals = spark.range(3000).selectExpr("id AS doc_id", f"{TEMPLATE} AS text")
+    copies = originals.where("doc_id % 10 = 0").selectExpr("doc_id + 3000", "overlay(text, '#', 40) || '!'")
+    cleaned = dedup_lines(originals.union(copies))
+    assert rows_of(cleaned.where("lines_kept > 0"), "doc_id") == rows_of(originals, "doc_id")
+
+
 def test_edits_far_apart_in_a_very_long_line_are_found(spark):
     line = prose(0, 8000)
     rows = [(1, line), (2, f"#{line[:-9]}#{line[-8:]}"), (3, f"{line[:500]}§§§{line[500:]}")]
