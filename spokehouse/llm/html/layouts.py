@@ -87,7 +87,13 @@ class _Site(random.Random):
             return head + body + appendix
         if self._maybe(0.08):
             return head + self._region("content", body + appendix)
-        return self._region("content", self._some((0.1, self._menu)) + head + body + appendix)
+        article = self._region("content", self._some((0.1, self._menu)) + head + body + appendix)
+        return self._stray_text() + article + self._stray_text()
+
+    def _stray_text(self) -> str:
+        """Where a site always marks its article, text beside it is furniture even if nothing else says so."""
+        is_marked = max(self._tagging, self._naming) == 1
+        return self._some((0.15 * is_marked, lambda: self._element("div", self._blurb(20))))
 
     def _main(self, text: str) -> str:
         self.main_lines.append(text)

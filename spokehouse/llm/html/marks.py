@@ -32,14 +32,14 @@ ATTRIBUTE_WORDS = {
     "named content": "article body content entry main post prose story text",
     "named menu": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager pagination skip "
     "tabs toc toolbar topnav",
-    "named header": "banner brand branding hdr head header logo masthead topbar",
+    "named header": "brand branding hdr head header logo masthead topbar",
     "named footer": "bottom colophon contentinfo copyright foot footer ftr imprint legal",
     "named sidebar": "aside complementary more popular rail recommended recommendations related side sidebar teaser "
     "teasers trending widget widgets",
     "named notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice notification overlay "
     "paywall popup privacy",
-    "named advert": "ad ads adsbygoogle adslot adv advert advertisement advertising adverts promo promoted promotion "
-    "sponsor sponsored",
+    "named advert": "ad ads adsbygoogle adslot adv advert advertisement advertising adverts banner promo promoted "
+    "promotion sponsor sponsored",
     "named form": "cta form login newsletter search signin signup subscribe subscription",
     "named comments": "comment commentlist comments discussion disqus feedback replies reply respond responses thread",
     "named extras": "author byline follow meta share sharing social tags",
