@@ -22,15 +22,18 @@ def bounded_edit_distance(first: Column, second: Column, limit: int) -> Column:
     """
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"the limit must be from 0 to {MAX_LIMIT}")
-    pair = F.struct(first.alias("a"), second.alias("b"))
-    # Reversing both strings keeps their distance, so one step serves for the start and then for the end.
-    middles = F.aggregate(F.array(F.lit("start"), F.lit("end")), pair, lambda rest, _: _reversed_after_shared(rest))
+    middles = _middles(first, second)
     characters = _let(middles, lambda rest: F.struct(*(_characters(rest[side]).alias(side) for side in "ab")))
     distance = _let(characters, lambda both: _banded_distance(both["a"], both["b"], limit))
     length_gap = F.abs(F.length(first) - F.length(second))
     return F.when(length_gap > limit, limit + 1).when(length_gap <= limit, distance)
 
 
+def within_edits(first: Column, second: Column, limit: Column) -> Column:
+    """Whether two strings are ``limit`` edits apart at most. Spark's own banded distance takes a band of any width."""
+    return _let(_middles(first, second), lambda rest: F.call_function("levenshtein", rest["a"], rest["b"], limit)) >= 0
+
+
 def pair_parities(text: Column) -> Column:
     """64 bits that tell which classes of neighbouring pairs of characters occur an odd number of times.
 
@@ -64,6 +67,13 @@ def strand_hashes(text: Column, limit: int) -> Column:
     return _let(F.transform(_characters(text), F.ascii), hashes)
 
 
+def _middles(first: Column, second: Column) -> Column:
+    """The strings as ``a`` and ``b``, without what they share at either end."""
+    pair = F.struct(first.alias("a"), second.alias("b"))
+    # Reversing both strings keeps their distance, so one step serves for the start and then for the end.
+    return F.aggregate(F.array(F.lit("start"), F.lit("end")), pair, lambda rest, _: _reversed_after_shared(rest))
+
+
 def _reversed_after_shared(pair: Column) -> Column:
     """Both strings without their common prefix, whose length a binary search finds, and then reversed."""
     a, b = pair["a"], pair["b"]

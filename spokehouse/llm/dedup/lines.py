@@ -7,6 +7,8 @@ banded bit-parallel edit distance. The search moves only hashes; texts are fetch
 
 Lines from one template all share a segment, however much they differ elsewhere. Such a crowd is split by a second
 set of keys that no match can escape either, so that its lines are not compared each with each.
+
+That search serves the lines that tolerate ``FEW_EDITS`` at most. ``long_lines`` finds the matches among all others.
 """
 
 from __future__ import annotations
@@ -19,14 +21,17 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import named, unwrapped, wrapped
 from spokehouse.llm.dedup.edit_distance import FLIPS_PER_EDIT, bounded_edit_distance, pair_parities, strand_hashes
-from spokehouse.llm.dedup.numbered import Numbered
+from spokehouse.llm.dedup.long_lines import long_repeats
+from spokehouse.llm.dedup.numbered import IN_PLACE, Numbered
 from spokehouse.llm.tiles import tiled
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup
 from spokehouse.session import default_settings
 from spokehouse.sources.scratch import measured_snapshot, snapshot
 
+FEW_EDITS = 2
 SEARCH_SETTINGS = {
+    **IN_PLACE,
     # A step's shuffle files are useless once its result is stored, and stored text is worth packing tightly.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -37,16 +42,18 @@ SEARCH_SETTINGS = {
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Two lines match if they are one edit apart per ``chars_per_edit`` of the shorter, and ``max_edits`` at most.
+    """Two lines match if they are one edit apart per ``chars_per_edit`` of the shorter, up to any ``max_edits``.
 
-    So lines too short to tell a slip from a different word only match if they are equal.
+    So lines too short to tell a slip from a different word only match if they are equal, and long ones may differ in
+    whole words.
     """
 
-    max_edits: int = 2
+    max_edits: int | None = None
     chars_per_edit: int = 12
 
     def edits(self, length: Column) -> Column:
-        return F.least(F.floor(length / self.chars_per_edit).cast("int"), F.lit(self.max_edits))
+        by_rate = F.call_function("div", length, F.lit(self.chars_per_edit)).cast("int")
+        return by_rate if self.max_edits is None else F.least(by_rate, F.lit(self.max_edits))
 
 
 class Probe(NamedTuple):
@@ -80,7 +87,7 @@ def dedup_lines(
     with default_settings(documents.sparkSession, SEARCH_SETTINGS):
         distinct = Numbered(_distinct_lines(rows, lines), "line_id")
         firsts = distinct.rows
-        if tolerance.max_edits:
+        if tolerance.max_edits != 0:
             firsts = firsts.join(snapshot(_near_repeats(distinct, tolerance, tile_rows)), "line_id", "left_anti")
     kept = firsts.groupBy("first.id", "first.text_hash").agg(F.collect_list("first.line_no").alias("kept"))
 
@@ -167,8 +174,18 @@ def _crowds_split(suspects: DataFrame, max_edits: int, crowd_rows: int) -> DataF
 
 
 def _near_repeats(lines: Numbered, tolerance: Tolerance, tile_rows: int) -> DataFrame:
-    """The ``line_id`` of each line that matches an earlier one. A semi join stops at the first and lists no pairs."""
-    suspects = lines.fetch(_shared_segments(lines.rows, tolerance), parities=pair_parities(F.col("line")))
+    """The ``line_id`` of each line that matches an earlier one. The shorter of two decides which search finds them."""
+    if tolerance.max_edits is not None and tolerance.max_edits <= FEW_EDITS:
+        return _close_repeats(lines, lines.rows, tolerance, tile_rows)
+    long_from = (FEW_EDITS + 1) * tolerance.chars_per_edit
+    short = lines.rows.where(F.col("length") < long_from + FEW_EDITS)
+    close = _close_repeats(lines, short, Tolerance(FEW_EDITS, tolerance.chars_per_edit), tile_rows)
+    return close.union(long_repeats(lines, tolerance, long_from, tile_rows))
+
+
+def _close_repeats(lines: Numbered, among: DataFrame, tolerance: Tolerance, tile_rows: int) -> DataFrame:
+    """The ``_near_repeats`` within a few edits. A semi join stops at the first match and lists no pairs."""
+    suspects = lines.fetch(_shared_segments(among, tolerance), parities=pair_parities(F.col("line")))
     suspects = _crowds_split(suspects, tolerance.max_edits, tile_rows)
     left, right = tiled(suspects, suspects, ["key"], "line_id", tile_rows)
 

@@ -9,6 +9,8 @@ from spokehouse.operators.keys import PLACE_BITS
 from spokehouse.session import default_settings
 from spokehouse.sources.scratch import bucketed_snapshot, snapshot
 
+IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 class Numbered:
     """A snapshot of ``rows``, each with a unique number in ``column``.
@@ -24,9 +26,13 @@ class Numbered:
 
     def fetch(self, requests: DataFrame, **computed: Column) -> DataFrame:
         """A snapshot of the requests, each with the row of its number and any columns ``computed`` from the two."""
-        wanted = self._with_writer(snapshot(requests)).hint("shuffle_hash")
-        with default_settings(requests.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-            return snapshot(self.rows.join(wanted, ["writer", self._column]).withColumns(computed))
+        found = self.joined(snapshot(requests))
+        with default_settings(requests.sparkSession, IN_PLACE):
+            return snapshot(found.withColumns(computed))
+
+    def joined(self, requests: DataFrame, how: str = "inner", method: str = "shuffle_hash") -> DataFrame:
+        """The rows joined to the requests by number. Under the settings ``IN_PLACE``, only the requests move."""
+        return self.rows.join(self._with_writer(requests).hint(method), ["writer", self._column], how)
 
     def _with_writer(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("writer", F.shiftright(self._column, PLACE_BITS))

@@ -131,7 +131,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from every document the lines that an earlier line repeats, exactly or within two edits."""
+    """Remove from every document the lines that an earlier line repeats, within one edit per 12 characters."""
     return without_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

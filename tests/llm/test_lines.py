@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ def brute_force(texts: list[str], tolerance: Tolerance) -> list[str]:
 
     def stays(line: str) -> bool:
         def matches(other: str) -> bool:
-            allowed = min(tolerance.max_edits, min(len(line), len(other)) // tolerance.chars_per_edit)
+            allowed = min(len(line), len(other)) // tolerance.chars_per_edit
+            if tolerance.max_edits is not None:
+                allowed = min(allowed, tolerance.max_edits)
             return abs(len(line) - len(other)) <= allowed and edit_distance(line, other) <= allowed
 
         if not line:
@@ -76,7 +79,11 @@ def test_the_distance_to_null_is_null(spark):
     assert rows_of(spark.range(1).select(bounded_edit_distance(F.lit("a"), F.lit(None).cast("string"), 2))) == [(None,)]
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(0), Tolerance(1, 1), Tolerance(3, 5)], ids=str)
+@pytest.mark.parametrize(
+    "tolerance",
+    [Tolerance(), Tolerance(0), Tolerance(2), Tolerance(1, 1), Tolerance(3, 5), Tolerance(None, 1)],
+    ids=str,
+)
 def test_the_join_equals_brute_force(spark, configure, tolerance):
     configure(NOTHING_IS_SMALL)
     dice = random.Random(1)
@@ -86,6 +93,34 @@ def test_the_join_equals_brute_force(spark, configure, tolerance):
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(brute_force(texts, tolerance)))
 
 
+def test_a_long_line_with_one_word_changed_goes(spark):
+    words = prose(0, 50).split()
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:25], "workshop", *words[26:]])), (3, prose(1, 50))]
+    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "lines_removed") == [(1, 0), (2, 1), (3, 0)]
+
+
+def test_the_allowance_grows_with_any_length_and_is_exact(spark):
+    texts, expected = [], []
+    for seed, (length, kind, excess) in enumerate(product([35, 36, 47, 120, 264, 400, 3000], range(3), [0, 1])):
+        line, edits = prose(seed, length)[:length], length // 12 + excess
+        # Made up for the test: marks that are spread from end to end, in place of a character or before it.
+        marked = {edit * (length - 1) // (edits - 1) for edit in range(edits)}
+        copy = "".join("🚲" + char * bool(kind) if at in marked else char for at, char in enumerate(line))
+        texts += [copy, line] if kind == 2 else [line, copy]
+        expected += [0, 1 - excess]
+    cleaned = dedup_lines(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned, "doc_id", "lines_removed") == list(enumerate(expected))
+
+
+def test_long_lines_equal_brute_force_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr("spokehouse.llm.dedup.long_lines.PASS_CHARS", 5000)
+    dice = random.Random(2)
+    stock = ["".join(dice.choices(LETTERS, k=length)) for length in range(30, 150, 6)] + ["ab" * 40, "a" * 60]
+    texts = ["\n".join(edited(dice, dice.choice(stock), dice.randint(0, 12)) for _ in range(4)) for _ in range(40)]
+    cleaned = dedup_lines(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(brute_force(texts, Tolerance())))
+
+
 def test_a_crowd_of_templated_lines_leaves_its_first(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "printf('Printed as page %04d of the manual', id) AS text")
     assert rows_of(dedup_lines(rows, tile_rows=500).where("lines_kept > 0"), "doc_id") == [(0,)]
@@ -101,7 +136,9 @@ def test_near_copies_are_found_in_a_crowd_of_lines_that_only_start_alike(spark):
 def test_edits_far_apart_in_a_very_long_line_are_found(spark):
     line = prose(0, 8000)
     rows = [(1, line), (2, f"#{line[:-9]}#{line[-8:]}"), (3, f"{line[:500]}§§§{line[500:]}")]
-    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "lines_removed") == [(1, 0), (2, 1), (3, 0)]
+    capped = dedup_lines(documents(spark, rows), tolerance=Tolerance(2))
+    assert rows_of(capped, "doc_id", "lines_removed") == [(1, 0), (2, 1), (3, 0)]
+    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "lines_removed") == [(1, 0), (2, 1), (3, 1)]
 
 
 def test_odd_texts_only_lose_their_repeats(spark):
