@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_start
@@ -66,26 +66,36 @@ def reconcile_payments(rentals: DataFrame, payments: DataFrame) -> DataFrame:
 def age_receivables(rentals: DataFrame, payments: DataFrame, year: int) -> DataFrame:
     """What was owed by riders, and to them, at the end of each month of the year, by the age of the charge in months.
 
-    A rental is charged its price on the day on which it ends. Its payments are first reduced to one row, with what
-    had been paid by each month's end, so a rental with very many payments is no larger than any other.
+    A rental is charged its price on the day on which it ends. Its payments are first reduced to one narrow row per
+    month in which any was made, so a rental with very many payments has twelve at most.
     """
-    month_ends = [F.last_day(F.lit(date(year, month, 1))) for month in range(1, 13)]
-    paid_by = (F.sum(F.when(F.to_date("payment_time") <= month_end, F.col("amount"))) for month_end in month_ends)
-    in_time = payments.where(F.to_date("payment_time") <= month_ends[-1])
-    paid = in_time.groupBy("rental_id").agg(F.array(*paid_by).alias("_paid"))
-    closings = (
-        F.struct(month_end.alias("month_end"), (F.col("total_price") - or_zero(F.col("_paid")[n])).alias("balance"))
-        for n, month_end in enumerate(month_ends)
+
+    def month_of(column: str) -> Column:
+        """The months from the start of the year: 1 in its January, and 0 or less before."""
+        return (F.year(column) - year) * 12 + F.month(column)
+
+    paid_in, charged_in, month = month_of("payment_time"), F.col("_charged_in"), F.col("_month")
+    monthly = payments.where(paid_in <= 12).groupBy("rental_id", F.greatest(paid_in, F.lit(1)).alias("_since"))
+    in_order = Window.partitionBy("rental_id").orderBy("_since")
+    paid = monthly.agg(F.sum("amount").alias("amount")).select(
+        "rental_id",
+        "_since",
+        F.sum("amount").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_paid"),
+        F.when(F.row_number().over(in_order) > 1, F.col("_since")).alias("_from"),
+        (F.lead("_since").over(in_order) - 1).alias("_to"),
     )
-    balance, charged_on = F.col("balance"), F.to_date("end_time")
+    # A rental's rows share out the year between them. Its first also stands for the months before any payment.
+    months = F.sequence(F.coalesce("_from", F.lit(1)), F.coalesce("_to", F.lit(12)))
+    balance, month_end = F.col("balance"), F.last_day(F.make_date(F.lit(year), month, F.lit(1)))
     owing, credit = F.when(balance > 0, balance), F.when(balance < 0, -balance)
-    age = (year - F.year(charged_on)) * 12 + F.month("month_end") - F.month(charged_on)
     return (
-        rentals.where(charged_on <= month_ends[-1])
+        rentals.withColumn("_charged_in", month_of("end_time"))
+        .where(charged_in <= 12)
         .join(paid, "rental_id", "left")
-        .select("user_phone", "end_time", F.inline(F.array(*closings)))
-        .where((charged_on <= F.col("month_end")) & (balance != 0))
-        .groupBy("month_end", age.alias("age_months"))
+        .withColumn("_month", F.explode(months))
+        .withColumn("balance", F.col("total_price") - or_zero(F.when(month >= F.col("_since"), F.col("_paid"))))
+        .where((charged_in <= month) & (balance != 0))
+        .groupBy(month_end.alias("month_end"), (month - charged_in).alias("age_months"))
         .agg(
             F.count(owing).alias("owing_rentals"),
             or_zero(money_sum(owing)).alias("owed"),

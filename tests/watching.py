@@ -28,6 +28,8 @@ class Work:
     jobs: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
+    most_stage_memory: int = 0
+    most_stage_tasks: int = 0
 
     def operators(self, pattern: str) -> list[str]:
         """The operators, with their arguments, whose name matches."""
@@ -67,6 +69,8 @@ def _note(event: dict, work: Work) -> None:
         totals = {total.get("Name"): total["Value"] for total in event["Stage Info"]["Accumulables"]}
         work.shuffled_rows += totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
         work.written_rows += totals.get("internal.metrics.output.recordsWritten", 0)
+        work.most_stage_memory = max(work.most_stage_memory, totals.get("internal.metrics.peakExecutionMemory", 0))
+        work.most_stage_tasks = max(work.most_stage_tasks, event["Stage Info"]["Number of Tasks"])
 
 
 def _operators(node: dict) -> Iterator[str]:
