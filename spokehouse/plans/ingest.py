@@ -35,7 +35,7 @@ from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import small_frame, union_all
 from spokehouse.sources.scratch import Batch, capture, measured_snapshot, scratch_scope, snapshot
 from spokehouse.sources.store import Load, Store
-from spokehouse.sources.upload_files import list_uploads, scan_uploads
+from spokehouse.sources.upload_files import list_uploads, reading_uploads, scan_uploads
 from spokehouse.sources.uploads import Uploads, parse_uploads, read_uploads
 
 ACCEPTED = "accepted"
@@ -169,7 +169,7 @@ def ingest_in_passes(store: Store, folder: str, order: Sequence[Table]) -> DataF
             pending[table] = _still_blocked(waiting, judgement, store.staged_rows(loads[0])) if is_news else waiting
         return loads
 
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), reading_uploads(store.spark):
         pending = for_each(store.spark, order, lambda table: _pending(store, read_uploads(store.spark, folder, table)))
         due, pass_no = set(order), 0
         while due:
@@ -266,7 +266,7 @@ def _ingest(
     def stage(files: Pending) -> list[Load]:
         return stage_judgement(store, judge(files, store), run["run_no"], pass_no=1)
 
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), reading_uploads(store.spark):
         pending = for_each(store.spark, remaining, lambda table: _pending(store, read(table)))
         for wave in waves(parents_first(remaining)):
             staged = concurrently(store.spark, (partial(stage, pending[table]) for table in wave))

@@ -10,12 +10,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.session import default_settings
 from spokehouse.sources.files import Folder, is_hidden
 from spokehouse.sources.frames import small_frame, union_all
 
@@ -45,6 +47,17 @@ def list_uploads(spark: SparkSession, location: str, prefix: str = "") -> list[U
     return found
 
 
+def reading_uploads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark is set up to scan and parse very many small files, unless told otherwise."""
+    settings = {
+        # Spark would start a task for each file or folder, only to list it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # The JVM never compiles a longer method, and that which parses and checks a whole record can be one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
+    return default_settings(spark, settings)
+
+
 def scan_uploads(
     spark: SparkSession, files: Sequence[UploadFile], folder: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -29,6 +29,7 @@ from spokehouse.sources.store import Store
 from tests.building import NOON, frame, rental, rows_of, user, write_uploads
 from tests.comparing import assert_matches_sql, duckdb_over
 from tests.failing import stopping_at
+from tests.watching import watched
 
 
 def user_line(phone: str, name: str = "Ann", email: str = "") -> str:
@@ -239,3 +240,12 @@ def test_retry_passes_equal_the_rules_applied_file_by_file(request, spark, datas
     expected = retry_file_by_file(folder)
     assert {None, 1, 2} <= {accepted_pass for _, accepted_pass, _ in expected}
     assert rows_of(upload_retry_passes(spark, folder)) == expected
+
+
+def test_many_named_files_do_not_take_a_task_each(spark, store, tmp_path):
+    many = 40 + 10 * spark.sparkContext.defaultParallelism
+    folder = write_uploads(tmp_path / "flat", {f"types-{n}.csv": [f"Type {n},6"] for n in range(many)})
+    with watched(spark) as work:
+        log = ingest_files(store, {"types-*": BIKE_TYPES}, folder)
+    assert rows_of(log, "outcome", "rows_added") == [("accepted", 1)] * many
+    assert work.most_stage_tasks < many / 2
