@@ -12,6 +12,7 @@ from spokehouse.operators.dedupe import first_per_key
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import absent_from, lookup
 from spokehouse.operators.keys import with_new_keys
+from spokehouse.operators.sieve import might_match
 from spokehouse.sources.frames import union_all
 from spokehouse.sources.scratch import Batch, scratch_scope, snapshot
 from spokehouse.sources.store import Load, Store, files_of
@@ -57,15 +58,18 @@ def stage_upsert(
     ``touched`` has one row per value of ``on``. Where the table can have many, ``row_id`` tells them apart.
     A row that replaces a stored one takes over its surrogate key and its values in the columns named in ``keeping``.
     The ``on`` columns of the partitions that ``touched`` falls into are scanned, and only the files that hold a match
-    are rewritten.
+    are rewritten. Only those of their rows that might match are joined.
     """
     if not touched.count:
         return Load(table)
 
     def joined(stored: DataFrame, how: str) -> DataFrame:
-        return lookup(stored, touched.rows.select(*on), on, how, HotKeys(stored, row_id) if row_id else None)
+        hot = HotKeys(stored, row_id) if row_id else None
+        return lookup(stored.where(is_suspect), touched.rows.select(*on), on, how, hot)
 
-    files = files_of(joined(store.read_with_files(table, touched.partitions), "left_semi"))
+    located = store.read_with_files(table, touched.partitions)
+    is_suspect = might_match(located, touched.rows, *on)
+    files = files_of(joined(located, "left_semi"))
     stored = store.read_files(table, files)
     if lasting := [*keeping, *[table.key] * table.generated_key]:
         earlier = joined(stored, "left_semi").groupBy(*on).agg(F.max(F.struct(*lasting)).alias("_earlier"))
@@ -74,4 +78,5 @@ def stage_upsert(
         rows = rows.join(earlier, list(on), "left").withColumns(values).drop("_earlier")
     if table.generated_key:
         rows = with_new_keys(snapshot(rows.sortWithinPartitions(*on)), table.key, store.highest_key(table))
-    return store.stage_rewrite(table, union_all([joined(stored, "left_anti"), rows]), files, touched.partitions)
+    rewritten = union_all([stored.where(~is_suspect), joined(stored, "left_anti"), rows])
+    return store.stage_rewrite(table, rewritten, files, touched.partitions)

@@ -15,6 +15,7 @@ from spokehouse.operators.dedupe import CHANGE_ORDER, first_per_key
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.joins import lookup, matching
 from spokehouse.operators.keys import with_new_keys
+from spokehouse.operators.sieve import might_match
 from spokehouse.plans import facts
 from spokehouse.plans.change_logs import stage_merge
 from spokehouse.plans.dimensions import stage_calendar, stage_users, start_dates
@@ -68,7 +69,8 @@ def stage_corrected_facts(
     concerned = snapshot(union_all(side.select("rental_id", "user_phone") for side in (before, after)).distinct())
     rentals, located = future.read(RENTALS), store.read_with_files(FACT_RENTALS)
     riders = concerned.withColumnRenamed("user_phone", "source_phone")
-    their_rentals = matching(rentals, concerned, "user_phone", hot=HotKeys(rentals, "rental_id"))
+    suspects = rentals.where(might_match(rentals, concerned, "user_phone"))
+    their_rentals = matching(suspects, concerned, "user_phone", hot=HotKeys(rentals, "rental_id"))
     their_facts = matching(located, riders, "source_phone", hot=HotKeys(located, "fact_id"))
     totals, files = snapshot(facts.rider_totals(their_rentals)), files_of(their_facts)
     stored = store.read_files(FACT_RENTALS, files)
@@ -77,12 +79,14 @@ def stage_corrected_facts(
     rides = facts.rides_of(after, held_years)
     hot = facts.hot_parents(rides)
     built = facts.with_riders(future, facts.keyed_rides(future, rides, settings.statuses, hot), totals, hot)
-    old_ids = matching(stored, concerned, "rental_id").groupBy("rental_id").agg(F.max("fact_id").alias("fact_id"))
+    is_suspect = might_match(stored, concerned, "rental_id")
+    old_facts = matching(stored.where(is_suspect), concerned, "rental_id")
+    old_ids = old_facts.groupBy("rental_id").agg(F.max("fact_id").alias("fact_id"))
     built = snapshot(facts.as_facts(built, FACT_RENTALS, start_run(store)).join(old_ids, "rental_id", "left"))
 
     restated = totals.select(F.col("user_phone").alias("source_phone"), F.struct(*facts.RIDER_TOTALS).alias("_new"))
     current = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in facts.RIDER_TOTALS}
-    others = stored.join(concerned, "rental_id", "left_anti")
+    others = union_all([stored.where(~is_suspect), stored.where(is_suspect).join(concerned, "rental_id", "left_anti")])
     others = lookup(others, restated, ["source_phone"], hot=HotKeys(stored, "rental_id")).withColumns(current)
     rows = union_all([others, with_new_keys(built, "fact_id", store.highest_key(FACT_RENTALS))])
     return store.stage(FACT_RENTALS, rows, files, partitions=held_years)

@@ -12,8 +12,9 @@ from spokehouse.model.table import Table
 from spokehouse.model.warehouse import DIM_BIKE_TYPES, DIM_BIKES, DIM_USERS, FACT_MAINTENANCE, WAREHOUSE_TABLES
 from spokehouse.operators.hot_keys import HotKeys
 from spokehouse.operators.integrity import orphans, refuse_violations
-from spokehouse.operators.joins import absent_from, known_in, matching, with_membership
+from spokehouse.operators.joins import absent_from, known_in, lookup, matching, with_membership
 from spokehouse.operators.merge import stage_upsert
+from spokehouse.operators.sieve import might_match
 from spokehouse.plans import dimensions
 from spokehouse.plans.change_logs import StagedMerge, applied_changes, newer_changes, stage_changes, stage_merge
 from spokehouse.plans.fact_corrections import stage_corrected_facts
@@ -77,7 +78,8 @@ def _stage_rentals(store: Store, users: StagedMerge, changes: DataFrame) -> Stag
     newer = newer_changes(store, RENTALS, changes)
     flagged = with_membership(newer, closed, PHONE, "_closed", HotKeys(changes, "rental_id"))
     logged = snapshot(flagged.withColumn("is_deleted", F.expr("is_deleted OR _closed")).drop("_closed"))
-    erased = known_in(stored, closed, PHONE, HotKeys(stored, "rental_id")).join(logged, "rental_id", "left_anti")
+    suspects = stored.where(might_match(stored, closed, PHONE))
+    erased = known_in(suspects, closed, PHONE, HotKeys(stored, "rental_id")).join(logged, "rental_id", "left_anti")
     both = union_all([logged, erased.selectExpr("rental_id", "true AS is_deleted")])
     return stage_changes(store, RENTALS, capture(both, RENTALS))
 
@@ -93,13 +95,15 @@ def _stage_rental_facts(
 
     switched = snapshot(rentable(store).union(rentable(future)).groupBy(SERIAL).count().where("count = 1"))
     joined = snapshot(absent_from(users.surviving.select(PHONE), store.read(DIM_USERS), PHONE))
-    everything = future.read(RENTALS)
+    everything, changed = future.read(RENTALS), rentals.changes.rows
     hot = HotKeys(everything, "rental_id", [SERIAL, PHONE])
-    flagged = with_membership(everything, switched, SERIAL, "_switched", hot)
-    flagged = with_membership(flagged, joined, PHONE, "_joined", hot)
-    indirect = flagged.where("_switched OR _joined").join(rentals.changes.rows, "rental_id", "left_anti")
+    on_switched = known_in(everything.where(might_match(everything, switched, SERIAL)), switched, SERIAL, hot)
+    of_joined = known_in(everything.where(might_match(everything, joined, PHONE)), joined, PHONE, hot)
+    indirect = union_all([on_switched, lookup(of_joined, switched.select(SERIAL), [SERIAL], "left_anti", hot)])
+    indirect = indirect.join(changed, "rental_id", "left_anti")
     after = snapshot(union_all(side.select(*RENTALS.upload_columns) for side in (rentals.surviving, indirect)))
-    before = matching(store.read(RENTALS, rentals.changes.partitions), rentals.changes.rows, "rental_id")
+    stored = store.read(RENTALS, rentals.changes.partitions)
+    before = matching(stored.where(might_match(stored, changed, "rental_id")), changed, "rental_id")
     return stage_corrected_facts(store, future, before, after, settings)
 
 

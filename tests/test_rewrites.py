@@ -114,6 +114,18 @@ def test_one_rental_change_rewrites_one_file(spark, store, many_rentals):
     assert store.read(RENTALS).count() == MANY - 1
 
 
+def test_changes_too_many_to_broadcast_keep_other_rentals_out_of_the_shuffle(spark, store, many_rentals, configure):
+    store.create(RENTALS)
+    store.append(RENTALS, many_rentals)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ids = range(0, MANY, MANY // FILES)
+    changes = frame(spark, RENTAL_CHANGES, *(rental_change(n, 1, rental(n, price="9.00")) for n in ids))
+    with watched(spark) as work:
+        merge_rental_changes(store, changes)
+    assert work.shuffled_rows < MANY / 2 and store.read(RENTALS).count() == MANY
+    assert rows_of(store.read(RENTALS).where("total_price = 9"), "rental_id") == list(zip(ids))
+
+
 def test_one_rental_change_restates_one_rider(spark, store, many_rentals):
     store.create(RENTALS)
     store.append(RENTALS, many_rentals)
