@@ -31,19 +31,18 @@ class UploadFile(NamedTuple):
 
     name: str
     path: str
-    size: int
     is_hidden: bool
 
 
 def list_uploads(spark: SparkSession, location: str, prefix: str = "") -> list[UploadFile]:
     """Every file below a folder, named by the ``prefix`` and its path from there; or the one file at the location."""
     root, found = Folder(spark, location), []
-    for path, size, _ in root.files():
+    for path in root.paths():
         below = path.rpartition("/")[2] if path == root.path else path.removeprefix(f"{root.path}/")
         in_parts = re.search(r"(?:^|/)upload=([^/]+)/[^/]+$", below)
         name = unquote(in_parts[1]) if in_parts else below
         if not JOB_MARKERS.search(below):
-            found.append(UploadFile(prefix + name, path, size, is_hidden(below)))
+            found.append(UploadFile(prefix + name, path, is_hidden(below)))
     return found
 
 

@@ -12,6 +12,7 @@ from spokehouse.model.table import BIGINT, TEXT, Field, Table
 from spokehouse.operators.joins import absent_from, matching
 from spokehouse.plans.ingest import ACCEPTED, UPLOAD_LOG, judge, screen, stage_judgement, stage_unread
 from spokehouse.session import concurrently
+from spokehouse.sources.files import Folder
 from spokehouse.sources.frames import small_frame
 from spokehouse.sources.store import Load, Store
 from spokehouse.sources.upload_files import list_uploads
@@ -64,7 +65,8 @@ def ingest_continuously(store: Store, folder: str, table: Table, every: str | No
 def _stage_passed_over(store: Store, folder: str, table: Table) -> Load:
     """Log the files that a stream yields no line of, unless they are logged already."""
     files = list_uploads(store.spark, f"{folder}/{table.name}", f"{table.name}/")
-    streamed = {file.name for file in files if file.size and not file.is_hidden}
+    filled = {file.path for file in Folder(store.spark, f"{folder}/{table.name}").files() if file.size}
+    streamed = {file.name for file in files if file.path in filled and not file.is_hidden}
     outcomes = {file.name: HIDDEN if file.is_hidden else ACCEPTED for file in files if file.name not in streamed}
     names = small_frame(store.spark, zip(outcomes), "file_name string")
     unlogged = absent_from(names, store.read(UPLOAD_LOG), "file_name").collect() if outcomes else []
