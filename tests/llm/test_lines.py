@@ -17,6 +17,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
+from tests.watching import watched
 
 LETTERS = "abé🚲"
 TEMPLATE = "'The checksum of the file is ' || md5(string(id))"
@@ -121,6 +122,30 @@ def test_long_lines_equal_brute_force_over_several_passes(spark, monkeypatch):
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(brute_force(texts, Tolerance())))
 
 
+@pytest.mark.parametrize("max_parts", [4, 0], ids=["text is shuffled", "probes are shuffled"])
+def test_zones_and_parts_lose_no_match_at_the_limit(spark, monkeypatch, max_parts):
+    for name, value in {"CHARS_PER_ZONE": 100, "CHARS_PER_PART": 20_000, "MAX_PARTS": max_parts}.items():
+        monkeypatch.setattr(f"spokehouse.llm.dedup.passages.{name}", value)
+    dice, texts, expected = random.Random(3), [], []
+    for length in [*range(36, 40)] * 300 + [*range(40, 140)]:
+        # Made up for the test: random letters, and a copy with about as many slips as it may have.
+        line = copy = "".join(dice.choices("abcdefghijklmnopqrstuvwxyzé中🚲", k=length))
+        for _ in range(length // 12 + (dice.random() < 0.2)):
+            at, (put, cut) = dice.randrange(len(copy)), dice.choice([("#", 0), ("#", 1), ("", 1)])
+            copy = copy[:at] + put + copy[at + cut :]
+        texts += dice.sample([line, copy], 2)
+        expected += [0, int(edit_distance(line, copy) <= min(len(line), len(copy)) // 12)]
+    cleaned = dedup_lines(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned, "doc_id", "lines_removed") == list(enumerate(expected))
+
+
+def test_the_pairs_of_a_crowd_of_long_lines_are_never_listed(spark):
+    rows = spark.range(600).selectExpr("id AS doc_id", f"{TEMPLATE} || ', as the nightly job has confirmed' AS text")
+    with watched(spark) as work:
+        assert dedup_lines(rows).where("lines_kept = 1").count() == 600
+    assert work.written_rows < 600**2 / 10
+
+
 def test_a_crowd_of_templated_lines_leaves_its_first(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "printf('Printed as page %04d of the manual', id) AS text")
     assert rows_of(dedup_lines(rows, tile_rows=500).where("lines_kept > 0"), "doc_id") == [(0,)]
