@@ -1,4 +1,8 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 from spokehouse.llm.dedup.lines import dedup_lines
+from spokehouse.sources.scratch import scratch_path, scratch_scope
 from tests.llm.corpora import documents, prose
 from tests.watching import watched
 
@@ -9,3 +13,21 @@ def test_long_lines_shuffle_far_fewer_rows_than_characters(spark, configure):
     with watched(spark) as work:
         assert dedup_lines(documents(spark, enumerate(texts))).where("lines_kept = 1").count() == len(texts)
     assert work.shuffled_rows < sum(map(len, texts)) / 10
+
+
+def test_near_copies_that_have_found_a_match_do_not_search_for_each_other(spark):
+    line = prose(0, 450)
+    # Made up for the test: each copy has a mark of another length in another place.
+    texts = [line, *(f"{line[:at]}{'#' * (1 + at % 11)}{line[at:]}" for at in range(30, 130))]
+    with watched(spark) as work:
+        assert dedup_lines(documents(spark, enumerate(texts))).where("lines_kept = 1").count() == 1
+    assert work.written_rows < 20 * len(texts)
+
+
+def test_only_line_numbers_stay_in_scratch_space(spark):
+    texts = [prose(seed, 100) for seed in range(500)]
+    with scratch_scope(spark):
+        cleaned = dedup_lines(documents(spark, enumerate(texts)))
+        files = Path(urlparse(scratch_path(spark, "any")).path).parent.rglob("*.parquet")
+        assert 0 < sum(file.stat().st_size for file in files) < sum(map(len, texts)) / 10
+        assert cleaned.where("lines_kept = 1").count() == len(texts)

@@ -139,6 +139,22 @@ def test_zones_and_parts_lose_no_match_at_the_limit(spark, monkeypatch, max_part
     assert rows_of(cleaned, "doc_id", "lines_removed") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("doc_id", ["doc_id", "printf('%04d', doc_id)"], ids=["numbers", "strings"])
+def test_a_line_goes_if_it_only_matches_a_repeat_of_any_length(spark, doc_id):
+    texts, expected = [], []
+    for seed, (length, kind, excess) in enumerate(product([60, 150, 420, 2400], range(3), [0, 1])):
+        # Made up for the test: a line, a repeat of it, and a copy of the repeat that differs at both ends.
+        line = prose(seed, length)[:length]
+        repeat = f"{line[:22]}§§{line[24:]}"
+        edits = length // (13 if kind == 0 else 12) + excess
+        marked = {edit * (length - 1) // (edits - 1) for edit in range(edits)}
+        copy = "".join(("", "#", f"#{char}")[kind] if at in marked else char for at, char in enumerate(repeat))
+        texts += [line, repeat, copy]
+        expected += [0, 1, 1 - excess]
+    cleaned = dedup_lines(documents(spark, enumerate(texts)).selectExpr(f"{doc_id} AS doc_id", "text"))
+    assert [removed for _, removed in rows_of(cleaned, "doc_id", "lines_removed")] == expected
+
+
 def test_the_pairs_of_a_crowd_of_long_lines_are_never_listed(spark):
     rows = spark.range(600).selectExpr("id AS doc_id", f"{TEMPLATE} || ', as the nightly job has confirmed' AS text")
     with watched(spark) as work:
