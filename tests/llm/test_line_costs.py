@@ -1,8 +1,14 @@
+import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark.sql import functions as F
+
+from spokehouse.llm.dedup.edit_distance import evidently_within_edits, within_edits
 from spokehouse.llm.dedup.lines import dedup_lines
+from spokehouse.sources.frames import small_frame
 from spokehouse.sources.scratch import scratch_path, scratch_scope
+from tests.building import rows_of
 from tests.llm.corpora import documents, prose
 from tests.watching import watched
 
@@ -31,3 +37,26 @@ def test_only_line_numbers_stay_in_scratch_space(spark):
         files = Path(urlparse(scratch_path(spark, "any")).path).parent.rglob("*.parquet")
         assert 0 < sum(file.stat().st_size for file in files) < sum(map(len, texts)) / 10
         assert cleaned.where("lines_kept = 1").count() == len(texts)
+
+
+def test_a_passage_that_only_one_line_has_needs_no_full_comparison(spark):
+    line = prose(0, 1000)
+    copy = f"#{line[:2000]}{prose(1, 50)}{line[2000:]}#"
+    pairs = small_frame(spark, [(line, copy), (copy, line)], "a string, b string")
+    assert pairs.where(evidently_within_edits(F.col("a"), F.col("b"), F.lit(len(line) // 12))).count() == 2
+
+
+def test_comparing_in_pieces_never_undercounts_the_edits(spark):
+    dice, rows = random.Random(0), []
+    for seed in range(400):
+        # Made up for the test: stretches of a line are replaced by others.
+        line = copy = prose(seed, dice.randint(20, 150)) if seed % 10 else "aé🚲" * seed
+        for _ in range(dice.randint(1, 12)):
+            at, put = dice.randint(0, len(copy)), "é🚲 ba ce"[: dice.randint(0, 8)] * dice.randint(1, 5)
+            copy = copy[:at] + put + copy[at + dice.randint(0, 40) :]
+        rows.append((line, f"#{copy}"))
+    a, b = F.col("a"), F.col("b")
+    distance = F.levenshtein(a, b)
+    checks = within_edits(a, b, distance), within_edits(a, b, distance - 1), evidently_within_edits(a, b, distance - 1)
+    verdicts = small_frame(spark, rows, "a string, b string").select(*checks).toDF("at", "below", "evidently_below")
+    assert set(rows_of(verdicts)) == {(True, False, False)}
