@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm.dedup.edit_distance import evidently_within_edits, within_edits
@@ -30,6 +31,15 @@ def test_near_copies_that_have_found_a_match_do_not_search_for_each_other(spark)
     assert work.written_rows < 20 * len(texts)
 
 
+@pytest.mark.parametrize("passage", [prose(0, 200)[:800], "Ride on. " * 250], ids=["prose", "refrain"])
+def test_a_passage_common_to_different_lines_is_not_found_at_each_character(spark, passage):
+    # Made up for the test: lines that end alike, but differ too much to match.
+    texts = [prose(seed, 200)[: 500 + seed] + passage for seed in range(1, 61)]
+    with watched(spark) as work:
+        assert dedup_lines(documents(spark, enumerate(texts))).where("lines_kept = 1").count() == len(texts)
+    assert work.written_rows < len(texts) * len(passage) / 10
+
+
 def test_only_line_numbers_stay_in_scratch_space(spark):
     texts = [prose(seed, 100) for seed in range(500)]
     with scratch_scope(spark):

@@ -155,6 +155,26 @@ def test_a_line_goes_if_it_only_matches_a_repeat_of_any_length(spark, doc_id):
     assert [removed for _, removed in rows_of(cleaned, "doc_id", "lines_removed")] == expected
 
 
+def test_shifted_passages_and_refrains_lose_no_match_at_the_limit(spark):
+    dice, pairs = random.Random(4), []
+    for length, period, _ in product([130, 400, 2400], [1, 7, 22, 2400], range(12)):
+        # Made up for the test: a refrain, and a copy with all its edits in two bursts and at its ends.
+        refrain = "".join(chr(dice.randrange(0x4E00, 0x9F00)) for _ in range(period))
+        line = copy = (refrain * length)[:length]
+        edits = length // dice.choice([12, 13]) - dice.randint(1, 2)
+        for burst in (first := dice.choice([edits, edits // 2, dice.randint(0, edits)]), edits - first):
+            at = dice.choice([0, dice.randrange(len(copy) - burst)])
+            copy = copy[:at] + dice.choice(["#" * burst + copy[at:], copy[at + burst :]])
+        pairs.append(tuple(dice.sample([line, f"§{copy[1:-1]}§"], 2)))
+    texts = [text for pair in pairs for text in pair]
+    rows = documents(spark, enumerate(texts))
+    is_near = F.expr("levenshtein(a.text, b.text, int(least(length(a.text), length(b.text)) / 12)) >= 0")
+    repeats = rows.alias("a").join(rows.alias("b"), F.expr("a.doc_id = b.doc_id + 1") & is_near, "left_semi")
+    expected = rows_of(repeats, "doc_id")
+    assert len(pairs) / 2 < len(expected) < len(pairs)
+    assert rows_of(dedup_lines(rows).where("lines_removed = 1"), "doc_id") == expected
+
+
 def test_the_pairs_of_a_crowd_of_long_lines_are_never_listed(spark):
     rows = spark.range(600).selectExpr("id AS doc_id", f"{TEMPLATE} || ', as the nightly job has confirmed' AS text")
     with watched(spark) as work:
