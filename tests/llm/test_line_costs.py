@@ -70,3 +70,11 @@ def test_comparing_in_pieces_never_undercounts_the_edits(spark):
     checks = within_edits(a, b, distance), within_edits(a, b, distance - 1), evidently_within_edits(a, b, distance - 1)
     verdicts = small_frame(spark, rows, "a string, b string").select(*checks).toDF("at", "below", "evidently_below")
     assert set(rows_of(verdicts)) == {(True, False, False)}
+
+
+def test_lines_of_repeated_words_need_no_full_comparison(spark):
+    # Made up for the test: each word comes many times over, and the copy has a mark in a few places.
+    line = "".join(f"{word} " * 60 for word in prose(0, 40).split())
+    copy = "".join(f"#{line[at : at + 1000]}" for at in range(0, len(line), 1000)) + "#"
+    pairs = small_frame(spark, [(line, copy), (copy, line)], "a string, b string")
+    assert pairs.where(evidently_within_edits(F.col("a"), F.col("b"), F.lit(len(line) // 12))).count() == 2
