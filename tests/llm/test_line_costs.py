@@ -78,3 +78,34 @@ def test_lines_of_repeated_words_need_no_full_comparison(spark):
     copy = "".join(f"#{line[at : at + 1000]}" for at in range(0, len(line), 1000)) + "#"
     pairs = small_frame(spark, [(line, copy), (copy, line)], "a string, b string")
     assert pairs.where(evidently_within_edits(F.col("a"), F.col("b"), F.lit(len(line) // 12))).count() == 2
+
+
+def test_an_index_too_heavy_for_a_task_is_built_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("spokehouse.llm.dedup.passages.INDEX_BYTES", 1_200_000)
+    lines = [prose(seed, 100)[:300] for seed in range(1500)]
+    # Made up for the test: copies that differ at both ends, so that only the index can find them.
+    texts = [*lines, *(f"#{line[1:-1]}#" for line in lines[:100])]
+    with watched(spark) as work:
+        removed = rows_of(dedup_lines(documents(spark, enumerate(texts))).where("lines_removed = 1"), "doc_id")
+    assert removed == [(doc_id,) for doc_id in range(len(lines), len(texts))]
+    assert 0 < work.most_hashed_bytes < 5_000_000
+
+
+def test_a_segment_too_common_for_any_index_is_not_hashed(spark, monkeypatch):
+    monkeypatch.setattr("spokehouse.llm.dedup.passages.INDEX_BYTES", 500_000)
+    # Made up for the test: a crowd of near copies, one more that differs at both ends, and an unrelated line.
+    crowd = [f"Printed by the nightly job as page {no:04d} of the manual for the cargo bicycle" for no in range(6500)]
+    texts = [*crowd, f"#{crowd[-1][1:-1]}#", prose(0, 50)[:75]]
+    with watched(spark) as work:
+        kept = rows_of(dedup_lines(documents(spark, enumerate(texts))).where("lines_kept = 1"), "doc_id")
+    assert kept == [(0,), (len(texts) - 1,)]
+    assert work.most_hashed_bytes < 5_000_000
+
+
+def test_strings_without_a_stretch_in_common_are_compared_exactly(spark):
+    line = prose(0, 100)[:400]
+    # Made up for the test: every eighth character is replaced.
+    copy = "".join(char if at % 8 else "#" for at, char in enumerate(line))
+    checks = (within_edits(F.col("a"), F.col("b"), F.lit(limit)) for limit in (50, 49))
+    verdicts = small_frame(spark, [(line, copy), (copy, line)], "a string, b string").select(*checks)
+    assert rows_of(verdicts.toDF("at", "below")) == [(True, False)] * 2

@@ -30,6 +30,7 @@ class Work:
     written_rows: int = 0
     most_stage_memory: int = 0
     most_stage_tasks: int = 0
+    most_hashed_bytes: int = 0
 
     def operators(self, pattern: str) -> list[str]:
         """The operators, with their arguments, whose name matches."""
@@ -71,6 +72,9 @@ def _note(event: dict, work: Work) -> None:
         work.written_rows += totals.get("internal.metrics.output.recordsWritten", 0)
         work.most_stage_memory = max(work.most_stage_memory, totals.get("internal.metrics.peakExecutionMemory", 0))
         work.most_stage_tasks = max(work.most_stage_tasks, event["Stage Info"]["Number of Tasks"])
+        for total in event["Stage Info"]["Accumulables"]:
+            if total.get("Name") == "data size of build side":
+                work.most_hashed_bytes = max(work.most_hashed_bytes, int(total["Value"]))
 
 
 def _operators(node: dict) -> Iterator[str]:
